@@ -23,6 +23,11 @@ def row_total(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"coalesce(`{name}`, 0D)" for name in columns))
 
 
+def without_negatives(columns: Sequence[str]) -> dict[str, Column]:
+    """Replacements for `columns` in which null and negative values are zero."""
+    return {name: F.expr(f"greatest(`{name}`, 0D)") for name in columns}
+
+
 def generation() -> Column:
     """Output of all ten sources. Storage and trade are not generation."""
     return row_total(SOURCES)

@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of one group that an operator gives to a single task, after counting them.
+TASK_ROWS = 100_000
+
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's one row in `summary`. Null keys match.

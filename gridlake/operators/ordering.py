@@ -75,11 +75,12 @@ def _all_before(window):
 
 
 def split_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """The exact median of `value` per key, as column `name`, for groups of any size."""
+    """Per key, the exact median of `value` as column `name` and the count `n`, at any size."""
     counts = rows.groupBy(*keys, value.alias("value")).count().where("value IS NOT NULL")
     placed = with_running_totals(
         counts, keys, ["value"], magnitude_band(F.col("value")), n=F.col("count")
     )
     # One value covers the middle, or two meet there.
     in_middle = F.expr("2 * n_before <= n_total AND n_total <= 2 * (n_before + `count`)")
-    return placed.where(in_middle).groupBy(*keys).agg(F.avg("value").alias(name))
+    middle = placed.where(in_middle).groupBy(*keys)
+    return middle.agg(F.avg("value").alias(name), F.max("n_total").alias("n"))

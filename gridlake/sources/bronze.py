@@ -71,10 +71,7 @@ class Bronze:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream of the files that have been and will be landed."""
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = files.file_stream(self.spark, files_per_batch)
         return self._parse(_documents(reader.text(self.path, **_ANY_DEPTH)))
 
     def _folder_of(self, day) -> str:

@@ -6,6 +6,7 @@ They go through Hadoop, so they work wherever Spark can write: local disk, HDFS
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +34,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a folder that files keep arriving in, however late."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class OwnedFolder:
     """A folder under a fresh random name. These are the only paths the library ever removes."""
 
