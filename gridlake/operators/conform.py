@@ -14,12 +14,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {field.name: field.dataType.simpleString() for field in rows.schema}
 
     def fitted(name: str, kind: DataType) -> Column:
-        if name not in present:
-            return F.lit(None).cast(kind).alias(name)
-        column = F.col(f"`{name}`")
-        return column if present[name] == kind.simpleString() else column.cast(kind).alias(name)
-
-    return rows.select([fitted(field.name, field.dataType) for field in schema])
+        return (F.col(f"`{name}`") if name in present else F.lit(None)).cast(kind)
+
+    changes = {
+        field.name: fitted(field.name, field.dataType)
+        for field in schema
+        if present.get(field.name) != field.dataType.simpleString()
+    }
+    changed = rows.withColumns(changes) if changes else rows
+    return changed.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,44 +1,53 @@
-"""Choosing the current version among the rows of a key."""
+"""Choosing the current version among the rows of a key.
+
+In every form, each task sends at most one row per key into the shuffle, so a key with very many
+versions does no harm. Null keys match each other, and rows that tie must be copies.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import is_whole_hour
 from gridlake.schemas import FLOWS, MIX
 
 
-def keep_latest(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """For each `key`, the whole row that is greatest in `order`. Null keys match each other.
+def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each `key`, the whole row that is greatest in `order`.
 
-    Rows that tie must be copies. This is an aggregation, so each task sends at most one row per
-    key into the shuffle, and a key with very many versions does no harm. `aggregates` adds
-    columns that are computed over all versions of the key.
+    Spark plans a filter on the first rank as a group limit, which it applies before the shuffle.
     """
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
+def summarize_versions(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Like `keep_latest`, with further columns that are aggregated over all of a key's versions."""
     values = [f"`{name}`" for name in rows.columns if name not in key]
-    extras = [column.alias(name) for name, column in aggregates.items()]
-    grouped = rows.groupBy(*key)
-    if len(order) == 1:
-        # Separate columns allow hash aggregation, and those that nobody uses are never read.
-        winners = [F.expr(f"max_by({name}, `{order[0]}`) AS {name}") for name in values]
-        latest = grouped.agg(*winners, *extras)
-    else:
-        winner = F.max_by(F.struct(*values), F.struct(*order))
-        latest = grouped.agg(winner.alias("winner"), *extras).select(*key, "winner.*", *aggregates)
-    return latest.selectExpr(*(f"`{name}`" for name in [*rows.columns, *aggregates]))
+    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
+    grouped = rows.groupBy(*key).agg(latest, *(v.alias(name) for name, v in aggregates.items()))
+    return grouped.select(*key, "_latest.*", *aggregates)
 
 
 def current_mix(readings: DataFrame) -> DataFrame:
     """The last fetched generation reading of every zone and time."""
-    return keep_latest(readings, MIX.key, ["ingestion_timestamp"])
+    return _last_ingested(readings, MIX.key)
 
 
 def current_flows(readings: DataFrame) -> DataFrame:
     """The last fetched flow of every zone, time, direction and neighbour."""
-    return keep_latest(readings, FLOWS.key, ["ingestion_timestamp"])
+    return _last_ingested(readings, FLOWS.key)
+
+
+def _last_ingested(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One aggregate per column, which needs no sort as long as the caller only uses numbers."""
+    values = [name for name in readings.columns if name not in key]
+    latest = [F.expr(f"max_by(`{name}`, ingestion_timestamp) AS `{name}`") for name in values]
+    return readings.groupBy(*key).agg(*latest)
 
 
 def located(readings: DataFrame) -> DataFrame:

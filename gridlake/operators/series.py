@@ -5,26 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.times import add_hours, epoch_hour, hour_start
+from gridlake.functions.times import epoch_hour, hour_start
 from gridlake.operators.groups import TASK_ROWS, largest_group
 
 BLOCK_HOURS = 28 * 24
 
 
-def with_earlier(rows: DataFrame, keys: Sequence[str], hours: int, **earlier: Column) -> DataFrame:
-    """Add values from the key's row exactly `hours` before; null if there is no such row.
-
-    The join key includes the time, so a long series is spread over all tasks. Both sides are as
-    large as the data, so a broadcast is ruled out whatever Spark estimates.
-    """
-    shifted = rows.select(
-        *keys,
-        add_hours("datetime", hours).alias("datetime"),
-        *(value.alias(name) for name, value in earlier.items()),
-    )
-    return rows.join(shifted.hint("merge"), [*keys, "datetime"], "left")
-
-
 def in_blocks(rows: DataFrame, lookback_hours: int) -> DataFrame:
     """Cut time into blocks of four weeks, each preceded by copies of the hours just before it.
 
@@ -36,6 +22,17 @@ def in_blocks(rows: DataFrame, lookback_hours: int) -> DataFrame:
     return blocks.withColumn("is_copy", F.col("block") != home)
 
 
+def with_earlier(rows: DataFrame, keys: Sequence[str], hours: int, **earlier: Column) -> DataFrame:
+    """Add values from the key's row exactly `hours` before; null if there is no such row.
+
+    `rows` has at most one row per key and whole hour.
+    """
+    block = Window.partitionBy(*keys, "block").orderBy(epoch_hour("datetime"))
+    back_then = block.rangeBetween(-hours, -hours)
+    values = {name: F.first(value).over(back_then) for name, value in earlier.items()}
+    return in_blocks(rows, hours).withColumns(values).where("NOT is_copy").drop("block", "is_copy")
+
+
 def hour_runs(rows: DataFrame, keys: Sequence[str], min_hours: int, **sums: Column) -> DataFrame:
     """Each maximal chain of at least `min_hours` consecutive hours that a key has rows for.
 

@@ -10,7 +10,7 @@ from gridlake.functions.times import is_among_dates, utc_date
 from gridlake.operators import history
 from gridlake.operators.daily import is_among_zones
 from gridlake.operators.groups import distinct_dates, join_back
-from gridlake.operators.latest import keep_latest
+from gridlake.operators.latest import keep_latest, summarize_versions
 from gridlake.plans.etl.silver import append_readings, checked_entries, load_readings, quarantine
 from gridlake.runtime import cached, materialize, run_together
 from gridlake.schemas import DATE_PARTS, FLOWS, HOME_ZONE, MIX, Signal
@@ -47,7 +47,7 @@ def compact(lake: Lake, signal: Signal, dates: Dates | None = None) -> DataFrame
     stored = table.read_for_rewrite(dates)
     versions = stored.groupBy(stored.columns).count()
     tallies = {"stored": F.sum("count"), "versions": F.count("*")}
-    survivors = keep_latest(versions, signal.key, ["ingestion_timestamp"], **tallies)
+    survivors = summarize_versions(versions, signal.key, ["ingestion_timestamp"], **tallies)
     day = F.make_date(*DATE_PARTS)
     with cached(survivors):
         audit = materialize(

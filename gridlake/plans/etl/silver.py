@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from gridlake.functions.times import date_parts, utc_date
 from gridlake.operators import history
 from gridlake.operators.groups import distinct_dates
-from gridlake.operators.latest import current_flows, current_mix, keep_latest
+from gridlake.operators.latest import keep_latest, summarize_versions
 from gridlake.operators.triage import require_none
 from gridlake.runtime import cached, run_together
 from gridlake.schemas import DATE_PARTS, FLOWS, MEASURES, MIX, Signal
-from gridlake.sources.inputs import read_input
+from gridlake.sources.inputs import read_input, read_payloads
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import WriteReport
 
@@ -85,7 +85,7 @@ def _upsert(incoming: DataFrame, dates: list[date | None], lake: Lake, signal: S
     stored = table.read_for_rewrite(dates).drop(*DATE_PARTS).withColumn("is_stored", F.lit(True))
     both = stored.unionByName(incoming.withColumn("is_stored", F.lit(False)), True)
     order = [*history.FETCH_ORDER, "is_stored"]
-    winners = keep_latest(both, signal.key, order, was_stored=F.max("is_stored"))
+    winners = summarize_versions(both, signal.key, order, was_stored=F.max("is_stored"))
     action = (
         F.when(F.col("is_stored"), F.col("action"))
         .when(F.col("was_stored"), "updated")
@@ -138,14 +138,14 @@ def describe_partitions(flows: DataFrame) -> DataFrame:
 def silver_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly generation table from the mix payloads and return it as stored."""
     lake = Lake.fresh(spark)
-    build_silver(read_input(spark, data_dir, "mix_payloads"), lake, MIX)
+    build_silver(read_payloads(spark, data_dir, MIX), lake, MIX)
     return lake.silver(MIX).read()
 
 
 def silver_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly flows table from the flow payloads and return it as stored."""
     lake = Lake.fresh(spark)
-    build_silver(read_input(spark, data_dir, "flow_payloads"), lake, FLOWS)
+    build_silver(read_payloads(spark, data_dir, FLOWS), lake, FLOWS)
     return lake.silver(FLOWS).read()
 
 
@@ -159,14 +159,14 @@ def _merge_and_read(readings: DataFrame, payloads: DataFrame, signal: Signal) ->
 def silver_mix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the mix payloads into the stored mix readings, and show what became of each key."""
     readings = read_input(spark, data_dir, "mix_readings")
-    merged = _merge_and_read(readings, read_input(spark, data_dir, "mix_payloads"), MIX)
+    merged = _merge_and_read(readings, read_payloads(spark, data_dir, MIX), MIX)
     return merged.select(*MIX.key, "updatedAt", "ingestion_timestamp", *MEASURES, "action")
 
 
 def silver_flows_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the flow payloads into the stored flow readings, and show what became of each key."""
     readings = read_input(spark, data_dir, "flow_readings")
-    merged = _merge_and_read(readings, read_input(spark, data_dir, "flow_payloads"), FLOWS)
+    merged = _merge_and_read(readings, read_payloads(spark, data_dir, FLOWS), FLOWS)
     return merged.select(*FLOWS.key, "power_mw", "updatedAt", "ingestion_timestamp", "action")
 
 
@@ -200,9 +200,11 @@ def unpivot_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended mix readings without copies and superseded versions."""
-    return current_mix(read_input(spark, data_dir, "mix_readings"))
+    readings = read_input(spark, data_dir, "mix_readings")
+    return keep_latest(readings, MIX.key, ["ingestion_timestamp"])
 
 
 def latest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended flow readings without copies and superseded versions."""
-    return current_flows(read_input(spark, data_dir, "flow_readings"))
+    readings = read_input(spark, data_dir, "flow_readings")
+    return keep_latest(readings, FLOWS.key, ["ingestion_timestamp"])

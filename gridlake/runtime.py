@@ -30,9 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder. It can be expired once the application ends."""
+    return f"{shared_folder(spark)}/gridlake/{spark.sparkContext.applicationId}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/gridlake/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses."""
+    return f"{work_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +54,7 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The frame returned for the previous one becomes unusable."""
         spark = rows.sparkSession
-        folder = OwnedFolder(spark, f"{shared_folder(spark)}/gridlake/passes")
+        folder = OwnedFolder(spark, f"{work_folder(spark)}/passes")
         stored = _write_and_reopen(rows, folder.path)
         if self._current:
             self._current.remove()

@@ -1,29 +1,42 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""The Spark settings that suit the library's jobs. They change speed and layout, never results."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these: every job also runs on a session that the caller made.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
+DEFAULTS = {
+    # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes each and a daily report fills one file per date. So even a
+    # megabyte is worth sharing among the cores. Inputs that fill the cluster are not affected.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
+# These only take effect when a session starts.
+_AT_START = {
     # Recording a call site for every Column dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give the session each of `DEFAULTS` for which it has no value of its own."""
+    # Spark would otherwise start a task for every date folder that it lists.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    defaults = DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. `settings` take precedence over the recommended ones."""
-    conf = SparkConf().setAppName("gridlake")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. `settings` take precedence over the library's own."""
+    builder = SparkSession.builder.appName("gridlake").config(map={**_AT_START, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())

@@ -1,6 +1,7 @@
 """Bronze: the provider's JSON documents, kept as they came and never changed."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class Bronze:
             indented: Each file is one document that may span several lines.
         """
         folders = [self.path] if dates is None else [self._folder_of(day) for day in dates]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        folders = files.existing(self.spark, folders)
         if not folders:
             return empty_frame(self.spark, struct(document=STRING, source_file=STRING))
         return _documents(self.spark.read.text(folders, wholetext=indented, **_ANY_DEPTH))
@@ -74,7 +75,7 @@ class Bronze:
         reader = files.file_stream(self.spark, files_per_batch)
         return self._parse(_documents(reader.text(self.path, **_ANY_DEPTH)))
 
-    def _folder_of(self, day) -> str:
+    def _folder_of(self, day: date) -> str:
         return f"{self.path}/year={day.year:04d}/month={day:%m}/day={day:%d}"
 
     def _parse(self, documents: DataFrame) -> DataFrame:

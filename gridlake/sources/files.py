@@ -4,13 +4,19 @@ They go through Hadoop, so they work wherever Spark can write: local disk, HDFS
 """
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of `paths`, all on one file system, at which a file or folder lies."""
+    if not paths:
+        return []
+    file_system, _ = _locate(spark, paths[0])
+    location_of = _path_class(spark)
+    return [path for path in paths if file_system.exists(location_of(path))]
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside `folder`, sorted; none if it is missing."""
     file_system, location = _locate(spark, folder)

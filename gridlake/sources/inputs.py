@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
+from gridlake.schemas import FLOWS, MIX, Signal
+from gridlake.session import apply_defaults
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.RESPONSE,
@@ -12,12 +14,16 @@ INPUT_SCHEMAS = {
     "flow_readings": schemas.FLOW_READING,
     "zone_lookup": schemas.ZONE_NAME,
 }
+_PAYLOAD_TABLES = {MIX.name: "mix_payloads", FLOWS.name: "flow_payloads"}
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, a Parquet file or a folder of them, with its declared schema."""
-    schema = INPUT_SCHEMAS[table]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    """One input table, a Parquet file or a folder of them, with its declared schema.
+
+    Every named query starts here, so this also gives the session the library's default settings.
+    """
+    reader = apply_defaults(spark).read.schema(INPUT_SCHEMAS[table])
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -32,3 +38,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log, ready for jobs that parse its bodies."""
     return spread(read_input(spark, data_dir, "api_responses"))
+
+
+def read_payloads(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
+    """A signal's payload table, ready for jobs that flatten all of it."""
+    return spread(read_input(spark, data_dir, _PAYLOAD_TABLES[signal.name]))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridlake.errors import UnsupportedFormatError
-from gridlake.functions.times import is_among_dates
 from gridlake.operators.conform import conform, empty_frame
 from gridlake.operators.groups import distinct_dates, without_keys_of
 from gridlake.runtime import cached
@@ -24,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 Dates = Collection[date | None]
 
+# How Spark writes a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -75,13 +77,13 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
-        """The stored rows with their declared types; only the partitions of `dates`, if given."""
-        if not self.exists():
+        """The stored rows with their declared types. With `dates`, no other folder is listed."""
+        folders = [self.path] if dates is None else [self._folder_of(day) for day in set(dates)]
+        folders = files.existing(self.spark, folders)
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if dates is not None:
-            rows = rows.where(is_among_dates(self._partition_date(), dates))
-        return conform(rows, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return conform(reader.parquet(*folders), self.schema)
 
     def dates_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that `rows` belong to."""
@@ -143,6 +145,14 @@ class Table:
         (column,) = self.partition_by
         return F.col(column)
 
+    def _folder_of(self, day: date | None) -> str:
+        if day is None:
+            values = [_NULL_PARTITION] * len(self.partition_by)
+        else:
+            values = [day.year, day.month, day.day] if self.partition_by == DATE_PARTS else [day]
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+        return "/".join([self.path, *levels])
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for few files; Spark splits a date that is too large."""
         return conform(rows, self.schema).hint("rebalance", *self.partition_by)

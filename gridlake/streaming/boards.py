@@ -9,7 +9,7 @@ from gridlake.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from gridlake.operators.daily import sum_generation
 from gridlake.operators.latest import current_mix, located
 from gridlake.operators.names import with_zone_names
-from gridlake.runtime import cached
+from gridlake.runtime import LoopState
 from gridlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, SOURCES, STRING, TIMESTAMP, struct
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
@@ -87,15 +87,14 @@ def start_zone_status(
         )
         .select("zone", "newest.*", "latest_metered_hour")
     )
+    snapshots = LoopState()
 
     def publish(batch: DataFrame) -> None:
-        # Spark 4.1 fails on a cached batch that is still in the sort order of its aggregation.
-        with cached(batch.hint("rebalance")) as board:
-            front = board.agg(F.max(F.unix_micros("latest_hour"))).first()[0]
-            lag = seconds_between("latest_hour", F.timestamp_micros(F.lit(front).cast("long")))
-            named = with_zone_names(board, lake.zone_names().read(), "zone")
-            status = named.withColumn("hours_behind", lag / SECONDS_PER_HOUR)
-            zone_status(lake).replace(status, derived_from=board)
+        board = snapshots.advance(batch)
+        front = board.agg(F.max("latest_hour")).scalar()
+        lag = seconds_between("latest_hour", front) / SECONDS_PER_HOUR
+        named = with_zone_names(board, lake.zone_names().read(), "zone")
+        zone_status(lake).replace(named.withColumn("hours_behind", lag), derived_from=board)
 
     # One zone's progress changes how far all others lag, so each batch gives the whole board.
     return start(zones, publish, lake.stream_progress("zone_status"), every, "complete")
