@@ -29,7 +29,7 @@ _STRICT_READING = {
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the last value of a repeated field name count, instead of failing the whole document.
 
-    Spark offers this only as a session setting. It is the only one that the library changes.
+    Spark offers this only as a session setting.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
@@ -130,7 +130,7 @@ def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
         fits = parsed[_MISFIT].isNull() & text.endswith("}") & is_one_value
         loose = F.try_variant_get(parse_enclosed(text), "$[0]", _numbers_as_text(schema).toDDL())
         return F.when(
-            fits & ~_repeats_map_key(parsed, schema).eqNullSafe(True), parsed.dropFields(_MISFIT)
+            fits & ~_slipped_through(parsed, schema).eqNullSafe(True), parsed.dropFields(_MISFIT)
         ).otherwise(F.transform(F.array(loose), careful)[0])
 
     return F.transform(F.array(quick), choose)[0]
@@ -159,12 +159,18 @@ def _restore_numbers(value: Column, kind: T.DataType) -> Column:
     return parse_number(value) if kind == DOUBLE else value
 
 
-def _repeats_map_key(value: Column, kind: T.DataType) -> Column:
-    """Whether a map inside `value` has a key twice, which the typed parser lets through."""
-    if isinstance(kind, T.MapType):
-        return F.size(F.array_distinct(F.map_keys(value))) < F.size(value)
-    if "map<" not in kind.simpleString():
-        return F.lit(False)
+def _slipped_through(value: Column, kind: T.DataType) -> Column:
+    """Whether `value` has what the typed parser does not object to: a key twice, or infinity."""
+    if isinstance(kind, T.StructType):
+        numbers = [value[f.name] for f in kind if f.dataType == DOUBLE]
+        nested = [f for f in kind if not isinstance(f.dataType, T.AtomicType)]
+        checks = (_slipped_through(value[f.name], f.dataType) for f in nested)
+        return reduce(or_, checks, _has_infinity(F.array(*numbers)))
     if isinstance(kind, T.ArrayType):
-        return F.exists(value, lambda item: _repeats_map_key(item, kind.elementType))
-    return reduce(or_, (_repeats_map_key(value[f.name], f.dataType) for f in kind))
+        return F.exists(value, lambda item: _slipped_through(item, kind.elementType))
+    repeats_key = F.size(F.array_distinct(F.map_keys(value))) < F.size(value)
+    return repeats_key | _has_infinity(F.map_values(value))
+
+
+def _has_infinity(numbers: Column) -> Column:
+    return F.arrays_overlap(numbers, F.expr("array(double('inf'), double('-inf'))"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from gridlake.operators.groups import TASK_ROWS, join_back, largest_group
+from gridlake.operators.groups import TASK_ROWS, has_rows, join_back, largest_group, split_by_size
 from gridlake.runtime import LoopState, materialize
 from gridlake.schemas import INT, LONG, STRING, extend
 
@@ -88,17 +88,19 @@ def fewest_hops(
     edges: DataFrame, keys: Sequence[str], origin: str, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Each other `node` that `origin` reaches, in how many `hops`, and the least node `via`."""
-    edges = materialize(edges.select(*keys, "src", "dst"))
-    if largest_group(edges, keys) <= task_rows:
-        return _solve_each(edges, keys, partial(_breadth_first, origin), hops=INT, via=STRING)
+    small, large = split_by_size(materialize(edges.select(*keys, "src", "dst")), keys, task_rows)
+    solved = _solve_each(small, keys, partial(_breadth_first, origin), hops=INT, via=STRING)
+    if large is None:
+        return solved
 
     def path(hops: Column) -> Column:
         return F.struct(hops.alias("hops"), F.col("src").alias("via"))
 
-    starts = edges.where(F.col("src") == origin)
+    large = materialize(large)
+    starts = large.where(F.col("src") == origin)
     seeds = starts.select(*keys, F.col("src").alias("node"), path(F.lit(0)).alias("label"))
-    reached = _spread(edges, seeds.distinct(), keys, path(F.col("label.hops") + 1))
-    return reached.where(F.col("node") != origin).select(*keys, "node", "label.*")
+    reached = _spread(large, seeds.distinct(), keys, path(F.col("label.hops") + 1))
+    return solved.union(reached.where(F.col("node") != origin).select(*keys, "node", "label.*"))
 
 
 def widest_paths(edges: DataFrame, origin: str) -> DataFrame:
@@ -122,7 +124,7 @@ def _spread(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], offer: Colu
     """
     state = LoopState()
     labels = state.advance(seeds.withColumn("improved", F.lit(True)))
-    while not (frontier := labels.where("improved")).isEmpty():
+    while has_rows(frontier := labels.where("improved")):
         offers = edges.join(frontier.withColumnRenamed("node", "src"), [*keys, "src"])
         held = labels.select(*keys, "node", "label", F.lit(False).alias("improved"))
         best = (

@@ -21,6 +21,11 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataF
     return _join_null_safe(rows, summary, keys, "left")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. Null keys match."""
+    return _join_null_safe(rows, others.select(*keys), keys, "left_semi")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Null keys match."""
     return _join_null_safe(rows, others.select(*keys), keys, "left_anti")
@@ -32,6 +37,21 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike `isEmpty`, this does not start a task per partition."""
+    return bool(rows.select().take(1))
+
+
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], task_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that have at most `task_rows`, and those of larger ones, if any."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > task_rows)
+    if not has_rows(large):
+        return rows, None
+    return without_keys_of(rows, large, keys), with_keys_of(rows, large, keys)
+
+
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the largest group. Runs a job."""
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

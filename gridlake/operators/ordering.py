@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.functions.energy import or_zero
@@ -12,6 +12,9 @@ from gridlake.operators.groups import join_back
 
 _BANDS_PER_LOG_UNIT = 32
 
+# Spark pads the number in a file's name to five digits. More files would not sort by name.
+_MAX_ORDERED_FILES = 100_000
+
 
 def write_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     """Write Parquet files that hold `rows` in `order` when read by name, into a new folder.
@@ -20,7 +23,11 @@ def write_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataFr
     files plus the row's index in its own, so numbering needs no further sort or shuffle.
     """
     spark = rows.sparkSession
-    rows.orderBy(*order).write.option("maxRecordsPerFile", 0).parquet(folder)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
 
@@ -70,7 +77,7 @@ def with_running_totals(
     return totals.drop("_band", *(f"_{name}_offset" for name in amounts))
 
 
-def _all_before(window):
+def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

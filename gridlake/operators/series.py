@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import epoch_hour, hour_start
@@ -104,7 +104,7 @@ def with_episodes(
     return carried.withColumn("episode", F.col("episode") + offset).drop(*helpers)
 
 
-def _begins_episode(window) -> Column:
+def _begins_episode(window: WindowSpec) -> Column:
     """1 for a first row or a change of state, else 0."""
     current = F.struct("_state")
     return (~current.eqNullSafe(F.lag(current).over(window))).cast("int")

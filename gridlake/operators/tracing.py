@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.energy import generation
-from gridlake.operators.groups import TASK_ROWS, largest_group
+from gridlake.operators.groups import TASK_ROWS, has_rows, split_by_size
 from gridlake.runtime import LoopState, materialize
 from gridlake.schemas import SOURCES
 
-# The share of a zone's supply that may remain without a source.
+# The share of a zone's supply that may remain without a source. A pass of joins costs far more
+# than a sweep within a task, so those stop a little sooner.
 _UNTRACED = 1e-12
+_UNTRACED_BY_JOINS = 1e-9
 _SWEEPS_PER_CHECK = 16
 _DIRECT_SOLVE_ZONES = 1_000
 
@@ -28,14 +30,14 @@ def trace_supply(generated: DataFrame, imports: DataFrame, task_rows: int = TASK
     Args:
         generated: zone, datetime and the ten sources, none negative and their total above zero.
         imports: zone, datetime, flow_zone and a positive power_mw.
-        task_rows: While no instant has more rows, the instants are solved side by side, each
-            within one task. Beyond it, all are solved together by repeated joins.
+        task_rows: Instants with no more rows are solved side by side, each within one task.
+            Larger ones are solved across tasks, by repeated joins.
     """
     terms = materialize(generated.unionByName(imports, allowMissingColumns=True))
-    if largest_group(terms, ["datetime"]) > task_rows:
-        return _trace_by_joins(terms)
+    small, large = split_by_size(terms, ["datetime"], task_rows)
     schema = terms.select("zone", "datetime", *SOURCES).schema
-    return terms.groupBy("datetime").applyInArrow(_trace_instant, schema)
+    traced = small.groupBy("datetime").applyInArrow(_trace_instant, schema)
+    return traced if large is None else traced.union(_trace_by_joins(materialize(large)))
 
 
 def _trace_by_joins(terms: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def _trace_by_joins(terms: DataFrame) -> DataFrame:
             .agg(*(F.sum(c).alias(c) for c in (*SOURCES, "supply")), F.max("own").alias("own"))
             .where("own")
         )
-        if traced.where(1 - generation() / F.col("supply") > _UNTRACED * 1_000).isEmpty():
+        if not has_rows(traced.where(1 - generation() / F.col("supply") > _UNTRACED_BY_JOINS)):
             return traced.select(*hour, *SOURCES)
 
 
@@ -80,7 +82,9 @@ def _trace_instant(terms: pa.Table) -> pa.Table:
     return pa.table(columns | dict(zip(SOURCES, supplied.T)))
 
 
-def _solve(fixed: np.ndarray, importer: np.ndarray, supplier: np.ndarray, mw: np.ndarray):
+def _solve(
+    fixed: np.ndarray, importer: np.ndarray, supplier: np.ndarray, mw: np.ndarray
+) -> np.ndarray:
     """Solve `supplied = fixed + imports of supplied`, with a row per zone and a column per source.
 
     Sweeps over the borders settle most zones quickly. Zones in a loop that carries far more than

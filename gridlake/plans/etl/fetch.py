@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.errors import DataQualityError
+from gridlake.operators.groups import has_rows
 from gridlake.operators.names import listed_names
 from gridlake.sources import files
 from gridlake.sources.inputs import read_input
@@ -47,7 +48,7 @@ def fetch(
 def _listed_zones(lake: Lake, provider: Provider, run_id: str) -> DataFrame:
     attempt = f"{run_id}-{uuid.uuid4().hex}"
     zones = listed_names(fetch(lake, provider, zone_frame(lake.spark, []), run_id=attempt))
-    if zones.isEmpty():
+    if not has_rows(zones):
         raise DataQualityError(f"The provider listed no zones; its answer is kept as {attempt}")
     return zones
 

@@ -12,10 +12,10 @@ from gridlake.operators.daily import Zones
 from gridlake.operators.groups import distinct_dates
 from gridlake.operators.latest import current_flows, current_mix
 from gridlake.runtime import run_together
-from gridlake.schemas import DATE_PARTS, DIRECTIONS, GOLD_FLOW_COLUMNS
+from gridlake.schemas import DATE_PARTS, DIRECTIONS, GOLD_FLOW_COLUMNS, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
-from gridlake.sources.tables import WriteReport
+from gridlake.sources.tables import Dates, WriteReport
 
 LAST_REFRESH = datetime(2025, 1, 2, tzinfo=UTC)
 
@@ -47,6 +47,14 @@ def store_relative_mix(mix: DataFrame, lookup: DataFrame, lake: Lake) -> WriteRe
     return lake.gold_relative_mix().replace(daily.relative_mix(mix, lookup), derived_from=mix)
 
 
+def rebuild_gold(lake: Lake, signal: Signal, dates: Dates | None = None) -> list[WriteReport]:
+    """Rebuild a signal's daily reports from stored Silver and names, on `dates` or on all."""
+    hours, lookup = lake.silver(signal).read(dates), lake.zone_names().read()
+    if signal == MIX:
+        return [store_relative_mix(hours, lookup, lake)]
+    return store_flow_reports(hours, lookup, lake)
+
+
 def refresh_flow_reports(readings: DataFrame, since: datetime, lake: Lake) -> list[date | None]:
     """Rebuild the dates on which `readings` has a row ingested at or after `since`; list them.
 

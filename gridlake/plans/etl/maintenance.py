@@ -16,25 +16,27 @@ from gridlake.runtime import cached, materialize, run_together
 from gridlake.schemas import DATE_PARTS, FLOWS, HOME_ZONE, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
-from gridlake.sources.tables import Dates, WriteReport
+from gridlake.sources.tables import Dates
 
 
-def reload_zone(payloads: DataFrame, lake: Lake, signal: Signal, zone: str) -> WriteReport:
+def reload_zone(payloads: DataFrame, lake: Lake, signal: Signal, zone: str) -> Dates:
     """Replace `zone`'s Silver rows, whatever their stamps, on each date that its payloads cover.
 
-    The other zones' rows in those partitions are carried over. Entries without a time are left.
+    Returns those dates. The other zones' rows in their partitions are carried over, and entries
+    without a time are left out.
     """
     table = lake.silver_with_lineage(signal)
     with checked_entries(payloads.where(is_among_zones(zone))) as entries:
         versions = history.versions(entries, signal).where("datetime IS NOT NULL")
         fresh = history.last_fetched(versions, signal).withColumn("action", F.lit("reloaded"))
-        stored = table.read_for_rewrite(distinct_dates(versions, utc_date("datetime")))
-        report, _ = run_together(
+        dates = distinct_dates(versions, utc_date("datetime"))
+        others = table.read_for_rewrite(dates).where(~is_among_zones(zone))
+        run_together(
             lake.spark,
-            partial(table.rewrite, stored.where(~is_among_zones(zone)).unionByName(fresh)),
+            partial(table.rewrite, others.unionByName(fresh)),
             partial(quarantine, entries, lake, signal),
         )
-    return report
+    return dates
 
 
 def compact(lake: Lake, signal: Signal, dates: Dates | None = None) -> DataFrame:

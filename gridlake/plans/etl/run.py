@@ -5,20 +5,20 @@ any point, calling the same function again finishes the work without duplicates.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.energy import generation, per_source
 from gridlake.operators.daily import Zones, is_among_zones
-from gridlake.plans.etl.gold import read_flow_reports, store_flow_reports, store_relative_mix
+from gridlake.plans.etl.gold import read_flow_reports, rebuild_gold
 from gridlake.plans.etl.landing import land
 from gridlake.plans.etl.silver import build_silver
 from gridlake.plans.etl.zones import store_zone_names
 from gridlake.runtime import run_together
-from gridlake.schemas import DATE_PARTS, FLOWS, MIX, ZONE_LISTING, Signal
-from gridlake.sources.inputs import read_input, read_responses
+from gridlake.schemas import DATE_PARTS, FLOWS, MIX, SIGNALS, ZONE_LISTING, Signal
+from gridlake.sources.inputs import read_input, read_payloads, read_responses
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import WriteReport
 
@@ -35,13 +35,18 @@ def run(
             of Bronze, because every zone shares their partitions.
         strict: Fail on a rejected response or a malformed time instead of setting it aside.
     """
+    ingest(lake, responses, zones, strict=strict)
+    return replay(lake, strict=strict)
+
+
+def ingest(lake: Lake, responses: DataFrame, zones: Zones = None, *, strict: bool = False) -> None:
+    """The first half of `run`: land histories in Bronze and store the listed zone names."""
     wanted = responses.where(is_among_zones(zones) | (F.col("signal") == ZONE_LISTING))
     run_together(
         lake.spark,
-        lambda: land(wanted, lake, strict=strict),
-        lambda: store_zone_names(wanted, lake),
+        partial(land, wanted, lake, strict=strict),
+        partial(store_zone_names, wanted, lake),
     )
-    return replay(lake, strict=strict)
 
 
 def replay(
@@ -51,22 +56,13 @@ def replay(
 
     `archive` gives the payloads of signals whose Bronze is kept as a table instead of as files.
     """
-    lookup = lake.zone_names().read()
 
-    def rebuild_silver(signal: Signal) -> tuple[WriteReport, DataFrame]:
+    def rebuild(signal: Signal) -> list[WriteReport]:
         payloads = archive[signal] if signal in (archive or {}) else lake.bronze(signal).read()
-        return build_silver(payloads, lake, signal, strict=strict), lake.silver(signal).read()
-
-    def rebuild_mix() -> list[WriteReport]:
-        report, mix = rebuild_silver(MIX)
-        return [report, store_relative_mix(mix, lookup, lake)]
-
-    def rebuild_flows() -> list[WriteReport]:
-        report, flows = rebuild_silver(FLOWS)
-        return [report, *store_flow_reports(flows, lookup, lake)]
+        return [build_silver(payloads, lake, signal, strict=strict), *rebuild_gold(lake, signal)]
 
-    mix_reports, flow_reports = run_together(lake.spark, rebuild_mix, rebuild_flows)
-    return mix_reports + flow_reports
+    mix, flows = run_together(lake.spark, partial(rebuild, MIX), partial(rebuild, FLOWS))
+    return mix + flows
 
 
 def gold_figures(lake: Lake) -> DataFrame:
@@ -117,10 +113,7 @@ def replay_from_bronze(spark: SparkSession, data_dir: str, replays: int = 2) ->
     """Replay the payload tables into one lake and total what it holds; repeats change nothing."""
     lake = Lake.fresh(spark)
     lake.zone_names().replace(read_input(spark, data_dir, "zone_lookup"))
-    archive = {
-        MIX: read_input(spark, data_dir, "mix_payloads"),
-        FLOWS: read_input(spark, data_dir, "flow_payloads"),
-    }
+    archive = {signal: read_payloads(spark, data_dir, signal) for signal in SIGNALS}
     for _ in range(replays):
         replay(lake, archive)
     return stored_totals(lake)

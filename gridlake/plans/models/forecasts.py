@@ -72,8 +72,8 @@ class LoadModel:
         load = F.col("load_mw")
         hours = loads.withColumns(cls._slot()).join(profile, ["zone", *cls._slot()], "left")
         surprise = clamp(ratio(load, F.col("usual_mw")) - 1, cls.MAX_SURPRISE)
-        hours = hours.withColumn("surprise", surprise)
-        return with_earlier(hours, ["zone"], 24, baseline_mw=load, surprise_before=F.col("surprise"))
+        yesterday = {"baseline_mw": load, "surprise_before": F.col("surprise")}
+        return with_earlier(hours.withColumn("surprise", surprise), ["zone"], 24, **yesterday)
 
 
 def forecast_load(mix_readings: DataFrame, trained_until: datetime) -> DataFrame:
@@ -100,7 +100,8 @@ def correct_estimates(mix_readings: DataFrame, trained_until: datetime) -> DataF
         pairs.select(*MIX.key, F.col("estimated_mw").alias("estimate_mw"), "metered_mw")
     )
     is_past = F.col("datetime") < trained_until
-    scored = join_back(estimates.where(~is_past), fit_estimate_bias(estimates.where(is_past)), ["zone"])
+    factors = fit_estimate_bias(estimates.where(is_past))
+    scored = join_back(estimates.where(~is_past), factors, ["zone"])
     corrected = F.col("estimate_mw") * F.coalesce("factor", F.lit(1))
     return scored.withColumn("corrected_mw", corrected).drop("factor")
 
@@ -137,8 +138,8 @@ class DirectionModel:
         habits = materialize(by_hour.withColumns(totals))
 
         # An example is taken out of its own habits, or they would give its answer away.
-        features = cls._features(F.lit(1), exported)
-        cells = [(F.rint(v / cls.CELL_WIDTH) * cls.CELL_WIDTH).alias(n) for n, v in features.items()]
+        features, width = cls._features(F.lit(1), exported), cls.CELL_WIDTH
+        cells = [(F.rint(value / width) * width).alias(name) for name, value in features.items()]
         examples = hours.where("net_before IS NOT NULL").join(habits, [*BORDER, "hour"])
         with cached(examples.groupBy(*cells, exported.alias("label")).count()) as counted:
             if counted.select("label").distinct().count() < 2:

@@ -14,7 +14,7 @@ from gridlake.functions.energy import generation, or_zero, per_source, row_total
 from gridlake.functions.statistics import correlation, slope, varies
 from gridlake.functions.times import utc_date
 from gridlake.operators.borders import zone_trade
-from gridlake.operators.groups import join_back
+from gridlake.operators.groups import has_rows, join_back
 from gridlake.operators.latest import current_mix, located, on_the_hour
 from gridlake.operators.series import with_earlier
 from gridlake.runtime import materialize
@@ -37,12 +37,13 @@ def cluster_days(mix_readings: DataFrame, clusters: int = 6, seed: int = 1) -> D
         .where("total > 0")
     )
     points = materialize(days.withColumns({s: F.col(s) / F.col("total") for s in SOURCES}))
-    if points.isEmpty():
+    if not has_rows(points):
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*SOURCES)))
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-        assigned = kmeans.fit(vectors).transform(vectors)
+        # The default solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        assigned = kmeans.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster")
 
     # One row per cluster, so this is safe to broadcast.
     means = assigned.groupBy("cluster").agg(*(F.avg(s).alias(f"mean_{s}") for s in SOURCES))
@@ -79,6 +80,11 @@ def describe_days(mix_readings: DataFrame, flow_readings: DataFrame, min_hours:
     Trade is the sum over the borders, or the mix's total for an hour without flow readings.
     """
     has_borders = F.coalesce("import_mw", "export_mw").isNotNull()
+
+    def trade(direction: str) -> Column:
+        by_borders, by_totals = F.col(f"{direction}_mw"), F.col(f"flows_{direction}s")
+        return or_zero(F.when(has_borders, by_borders).otherwise(by_totals))
+
     features = {
         "nuclear": or_zero("nuclear"),
         "fossil": row_total(FOSSIL_SOURCES),
@@ -87,8 +93,8 @@ def describe_days(mix_readings: DataFrame, flow_readings: DataFrame, min_hours:
         "hydro": or_zero("hydro"),
         "other": row_total(["geothermal", "biomass", "unknown"]),
         "storage": energy.storage_net(),
-        "imports": or_zero(F.when(has_borders, F.col("import_mw")).otherwise(F.col("flows_imports"))),
-        "exports": or_zero(F.when(has_borders, F.col("export_mw")).otherwise(F.col("flows_exports"))),
+        "imports": trade("import"),
+        "exports": trade("export"),
     }
     hours = current_mix(on_the_hour(mix_readings))
     days = (
@@ -99,13 +105,14 @@ def describe_days(mix_readings: DataFrame, flow_readings: DataFrame, min_hours:
     return days.where(F.col("hours") >= min_hours).drop("hours")
 
 
-def score_days(days: DataFrame, shrinkage: float = 0.1) -> DataFrame:
+def score_days(days: DataFrame, shrinkage: float = 0.1, noise_mw: float = 1.0) -> DataFrame:
     """Rank each zone's days by their Mahalanobis distance from its own joint pattern.
 
     `days` has zone, date and any number of features. A day scores high if a feature is extreme,
     and also if ordinary values occur in a combination that the zone never shows. About 1 is
     normal. `leading_feature` adds most to the score. `shrinkage` draws the correlations towards
-    zero, which keeps zones with few days stable.
+    zero, which keeps zones with few days stable. Every feature is taken to vary by at least
+    `noise_mw`, so that rounding in a constant one does not count.
     """
     features = [name for name in days.columns if name not in ("zone", "date")]
     patterns = days.groupBy("zone").agg(
@@ -120,22 +127,22 @@ def score_days(days: DataFrame, shrinkage: float = 0.1) -> DataFrame:
     def invert(flat: pa.Array) -> pa.Array:
         size = len(features)
         covariance = flat.flatten().to_numpy().reshape(-1, size, size)
-        variance = np.einsum("zii->zi", covariance)
-        # A constant feature never deviates, so any variance will do in its place.
-        diagonal = np.where(variance > 0, variance, 1)[:, None, :] * np.eye(size)
-        return pa.array(np.linalg.inv((1 - shrinkage) * covariance + shrinkage * diagonal).tolist())
+        shrunk = covariance * np.where(np.eye(size), 1, 1 - shrinkage)
+        return pa.array(np.linalg.inv(shrunk + noise_mw**2 * np.eye(size)).tolist())
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda s, p: s + p)
+    def contribution(weights: Column, own_deviation: Column) -> Column:
+        return own_deviation * total(F.zip_with(weights, "deviation", lambda w, other: w * other))
 
-    deviation = F.col("deviation")
     compared = (
         join_back(days, patterns.withColumn("precision", invert("covariance")), ["zone"])
         .withColumn("deviation", F.zip_with(F.array(*features), "usual", lambda v, mean: v - mean))
-        .withColumn("parts", F.zip_with("precision", deviation, lambda row, d: dot(row, deviation) * d))
+        .withColumn("parts", F.zip_with("precision", "deviation", contribution))
         .withColumn("leading", F.array_position("parts", F.array_max("parts")).cast("int"))
     )
-    squared = F.greatest(F.aggregate("parts", F.lit(0.0), lambda s, p: s + p), F.lit(0))
+    squared = F.greatest(total("parts"), F.lit(0))
     scored = compared.withColumn("score", F.sqrt(squared / F.greatest("varying", F.lit(1))))
     most_unusual_first = Window.partitionBy("zone").orderBy(F.desc("score"), "date")
     return scored.select(

@@ -82,6 +82,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     Results come back in the order of `steps`. A failure is raised once all have ended.
     """
+
+    def in_session(step: Callable[[], Result]) -> Result:
+        # Spark reads some settings from the thread's active session, and a new thread has none.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), s) for s in steps]
     return [step.result() for step in running]

@@ -26,8 +26,8 @@ _AT_START = {
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session each of `DEFAULTS` for which it has no value of its own."""
     # Spark would otherwise start a task for every date folder that it lists.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    defaults = DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

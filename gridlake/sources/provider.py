@@ -26,6 +26,9 @@ ENDPOINTS = {
 GRANULARITY = "hourly"
 TOKEN_HEADER = "auth-token"
 
+# No answer at all, a rate limit, and the server errors that tend to pass.
+_WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
+
 ANSWER = extend(RESPONSE, path=STRING, granularity=STRING)
 
 
@@ -79,13 +82,17 @@ class HttpProvider:
     Attributes:
         token: Sent as a header only. It appears in no row, plan or log.
         connections: How many tasks share the requests, each with one connection.
-        open_session: Makes the HTTP session of a task; the place to set up proxies or retries.
+        retries: How often a request is repeated after a timeout, rate limit or server error.
+        backoff_seconds: The wait before the first repeat. It doubles with each further one.
+        open_session: Makes the HTTP session of a task; the place to set up proxies.
     """
 
     base_url: str
     token: str = field(repr=False)
     timeout_seconds: float = 30
     connections: int = 16
+    retries: int = 0
+    backoff_seconds: float = 1
     open_session: Callable[[], requests.Session] = requests.Session
 
     def answer(self, planned: DataFrame) -> DataFrame:
@@ -99,9 +106,18 @@ class HttpProvider:
         with self.open_session() as session:
             for batch in batches:
                 for request in batch.to_pylist():
-                    answer = request | self._fetch(session, request)
+                    answer = request | self._fetch_patiently(session, request)
                     yield pa.RecordBatch.from_pylist([answer], schema)
 
+    def _fetch_patiently(self, session: requests.Session, request: dict) -> dict:
+        answer = self._fetch(session, request)
+        for retry in range(self.retries):
+            if answer["status"] not in _WORTH_RETRYING:
+                break
+            time.sleep(self.backoff_seconds * 2**retry)
+            answer = self._fetch(session, request)
+        return answer
+
     def _fetch(self, session: requests.Session, request: dict) -> dict:
         query = {"zone": request["zone"], "temporalGranularity": request["granularity"]}
         address = self.base_url.rstrip("/") + request["path"]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gridlake.errors import UnsupportedFormatError
 from gridlake.operators.conform import conform, empty_frame
-from gridlake.operators.groups import distinct_dates, without_keys_of
+from gridlake.operators.groups import distinct_dates, has_rows, without_keys_of
 from gridlake.runtime import cached
 from gridlake.schemas import DATE_PARTS
 from gridlake.sources import files
@@ -91,7 +91,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> WriteReport:
         """Add `rows`. An empty batch writes nothing."""
-        if rows.isEmpty():
+        if not has_rows(rows):
             return self.nothing_written()
         self._finish_interrupted_rewrite()
         return self._save(self._clustered(rows), "append")
@@ -108,7 +108,7 @@ class Table:
         `rows` must not be computed from this table, so that repeating the call repairs a stop
         midway. `derived_from` is a cheaper frame that is empty exactly when `rows` is.
         """
-        if (rows if derived_from is None else derived_from).isEmpty():
+        if not has_rows(rows if derived_from is None else derived_from):
             return self.nothing_written()
         self._finish_interrupted_rewrite()
         return self._save(self._clustered(rows), "overwrite")

@@ -100,7 +100,9 @@ def start_incidents(responses: DataFrame, lake: Lake, every: str | None = None)
 def _chain_slots(counted: DataFrame) -> DataFrame:
     """Join slots into incidents. A slot is no longer than the gap, so it never holds two."""
     slot = ["signal", "slot"]
-    spans = counted.groupBy(*slot).agg(F.min("first_at").alias("from"), F.max("last_at").alias("to"))
+    spans = counted.groupBy(*slot).agg(
+        F.min("first_at").alias("from"), F.max("last_at").alias("to")
+    )
     in_order = Window.partitionBy("signal").orderBy("slot")
     continues = seconds_between(F.lag("to").over(in_order), "from") <= INCIDENT_GAP_SECONDS
     opened = spans.withColumn("opened_at", F.when(~continues.eqNullSafe(True), F.col("from")))

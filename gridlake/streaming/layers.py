@@ -4,17 +4,22 @@ The stored tables are these jobs' only state. A batch reads and writes just the
 so its cost does not grow with the length of the history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.functions.energy import sum_or_zero
-from gridlake.functions.times import parse_instant, utc_date
-from gridlake.plans.etl.gold import read_flow_reports, store_flow_reports, store_relative_mix
+from gridlake.functions.times import is_among_dates, parse_instant, utc_date
+from gridlake.operators.groups import distinct_dates
+from gridlake.plans.etl.gold import read_flow_reports, rebuild_gold
 from gridlake.plans.etl.landing import history_responses, land
+from gridlake.plans.etl.run import gold_figures, ingest
 from gridlake.plans.etl.silver import merge_into_silver
+from gridlake.runtime import run_together
 from gridlake.schemas import FLOWS, MEASURES, MIX, Signal
-from gridlake.sources.inputs import read_input
+from gridlake.sources.inputs import read_input, read_responses
 from gridlake.sources.lake import Lake
 from gridlake.streaming.feeds import start, stream_input
 
@@ -39,16 +44,30 @@ def start_merging(
 
     `lake.bronze(signal).read_stream()` is such a stream.
     """
-    store_gold = store_relative_mix if signal == MIX else store_flow_reports
 
     def merge_batch(batch: DataFrame) -> None:
         dates = merge_into_silver(batch, lake, signal)
         if gold:
-            store_gold(lake.silver(signal).read(dates), lake.zone_names().read(), lake)
+            rebuild_gold(lake, signal, dates)
 
     return start(payloads, merge_batch, lake.stream_progress(f"merge_{signal.name}"), every)
 
 
+def catch_up(lake: Lake, files_per_batch: int | None = None) -> None:
+    """Take the Bronze files that have landed since the last call through Silver to Gold.
+
+    This gives the figures of a replay for the cost of the new files and the dates they touch.
+    Other dates keep the zone names that they were written with.
+    """
+
+    def merge_new_files(signal: Signal) -> None:
+        bronze = lake.bronze(signal)
+        if bronze.exists():
+            start_merging(bronze.read_stream(files_per_batch), lake, signal).awaitTermination()
+
+    run_together(lake.spark, partial(merge_new_files, MIX), partial(merge_new_files, FLOWS))
+
+
 def count_landings(lake: Lake) -> DataFrame:
     """Documents, rejects and history records in a lake, per signal, requested zone and date."""
     names = ("requested_zone", "ingestion_timestamp", "history")
@@ -77,6 +96,20 @@ def count_landings(lake: Lake) -> DataFrame:
     )
 
 
+def etl_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the response log but for its last day, then add that day without a replay.
+
+    Returns the stored Gold figures, which are those of a full run.
+    """
+    lake, log = Lake.fresh(spark), read_responses(spark, data_dir)
+    day = utc_date("fetched_at")
+    is_last_day = is_among_dates(day, sorted(distinct_dates(log, day))[-1:])
+    for responses in (log.where(~is_last_day), log.where(is_last_day)):
+        ingest(lake, responses)
+        catch_up(lake)
+    return gold_figures(lake).drop("zone_name")
+
+
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the response log as a stream, and count what was stored."""
     lake = Lake.fresh(spark)

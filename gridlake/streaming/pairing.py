@@ -97,7 +97,8 @@ def _pair(headers: DataFrame) -> DataFrame:
         .where(F.abs(F.col("mix_at_ms") - F.col("flow_at_ms")) <= TOLERANCE_MS)
     )
     runs = pairs.withColumn("state", F.lit("paired"))
-    for rows, key, state in ((mix, "mix_payload_id", "mix_only"), (flows, "flow_payload_id", "flows_only")):
+    sides = (mix, "mix_payload_id", "mix_only"), (flows, "flow_payload_id", "flows_only")
+    for rows, key, state in sides:
         alone = rows.join(pairs, key, "left_anti").withColumn("state", F.lit(state))
         runs = runs.unionByName(alone, allowMissingColumns=True)
 
