@@ -1,0 +1,27 @@
+"""Finding the library's named queries: its functions of `(spark, data_dir)`."""
+
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+from pkgutil import walk_packages
+
+from gridlake import plans, streaming
+from tests.comparison import Query
+
+
+def _is_named_query(function: object) -> bool:
+    if not isfunction(function):
+        return False
+    parameters = signature(function).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
+def _find() -> list[Query]:
+    return [
+        query
+        for package in (plans, streaming)
+        for module in walk_packages(package.__path__, f"{package.__name__}.")
+        for _, query in getmembers(import_module(module.name), _is_named_query)
+    ]
+
+
+NAMED_QUERIES = _find()
