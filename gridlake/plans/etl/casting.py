@@ -14,7 +14,7 @@ from gridlake.schemas import BOOLEAN, DOUBLE, MEASURE_PATHS, MIX, STRING, TIMEST
 from gridlake.sources.inputs import read_responses
 
 _FROM_TEXT = {DOUBLE: json.parse_number, TIMESTAMP: parse_instant}
-_FROM_VALUE = {BOOLEAN: json.as_boolean, STRING: json.as_string}
+_FROM_VARIANT = {BOOLEAN: json.as_boolean, STRING: json.as_string}
 
 
 @dataclass(frozen=True)
@@ -31,19 +31,21 @@ class TargetColumn:
     paths: tuple[tuple[str, ...], ...]
     counted: bool = True
 
-    def value(self, entry: Column) -> Column:
-        """The typed value, or null if none of the paths has one that fits."""
-        return F.coalesce(*(self._value_at(entry, path) for path in self.paths))
+    def find(self, entry: Column) -> Column:
+        """An array of what lies at each path: a variant if its JSON type matters, else text."""
+        form = "variant" if self.kind in _FROM_VARIANT else "string"
+        paths = ("$" + "".join(f'["{name}"]' for name in path) for path in self.paths)
+        return F.array(*(F.try_variant_get(entry, path, form) for path in paths))
 
-    def is_present(self, entry: Column) -> Column:
-        """Whether any of the paths has a value other than JSON's null."""
-        return F.coalesce(*(_at(entry, path, "string") for path in self.paths)).isNotNull()
+    def value(self, found: Column) -> Column:
+        """The first of the `found` values that fits the type, or null."""
+        cast = (_FROM_TEXT | _FROM_VARIANT).get(self.kind, lambda text: text.try_cast(self.kind))
+        return F.coalesce(*(cast(found[place]) for place in range(len(self.paths))))
 
-    def _value_at(self, entry: Column, path: tuple[str, ...]) -> Column:
-        if self.kind in _FROM_VALUE:
-            return _FROM_VALUE[self.kind](_at(entry, path, "variant"))
-        text = _at(entry, path, "string")
-        return _FROM_TEXT[self.kind](text) if self.kind in _FROM_TEXT else text.try_cast(self.kind)
+    def is_present(self, found: Column) -> Column:
+        """Whether any of the `found` values is something other than JSON's null."""
+        texts = (found[place].cast("string") for place in range(len(self.paths)))
+        return F.coalesce(*texts).isNotNull()
 
 
 MIX_COLUMNS = (
@@ -54,10 +56,6 @@ MIX_COLUMNS = (
 )
 
 
-def _at(entry: Column, path: tuple[str, ...], kind: str) -> Column:
-    return F.try_variant_get(entry, "$" + "".join(f'["{name}"]' for name in path), kind)
-
-
 def cast_entries(
     responses: DataFrame,
     signal: Signal = MIX,
@@ -70,21 +68,27 @@ def cast_entries(
     Absent values become null and undeclared fields are dropped. `bad_values` counts the values
     that were there but could not be cast; `strict` raises `DataQualityError` if there is one.
     """
-    fields, entry = F.col("fields"), F.col("entry")
-    entries = accepted(responses, signal.name).select(
+    fields, found = F.col("fields"), F.col("found")
+    histories = accepted(responses, signal.name).select(
         "response_id",
         json.as_string(fields["zone"]).alias("zone"),
         fields["history"].cast("array<variant>").alias("history"),
     )
-    typed = entries.select(
-        "response_id", F.posexplode("history").alias("position", "entry"), "zone"
-    ).withColumns({column.name: column.value(entry) for column in columns})
+    entries = histories.select("*", F.posexplode("history").alias("position", "entry"))
+    findings = F.struct(*(column.find(F.col("entry")).alias(column.name) for column in columns))
+    typed = entries.withColumn("found", json.evaluated_once(findings)).select(
+        "response_id",
+        "position",
+        "zone",
+        *(column.value(found[column.name]).alias(column.name) for column in columns),
+        found,
+    )
     misfits = [
-        (F.col(f"`{column.name}`").isNull() & column.is_present(entry)).cast("int")
+        (F.col(f"`{column.name}`").isNull() & column.is_present(found[column.name])).cast("int")
         for column in columns
         if column.counted
     ]
-    result = typed.withColumn("bad_values", sum(misfits, F.lit(0))).drop("entry")
+    result = typed.withColumn("bad_values", sum(misfits, F.lit(0))).drop("found")
     if strict:
         offenders = result.where("bad_values > 0").select("response_id", "position")
         require_none(offenders, "An entry has a value that cannot be cast")

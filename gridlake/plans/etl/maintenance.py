@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.energy import generation
-from gridlake.functions.times import is_among_dates, utc_date
+from gridlake.functions.times import utc_date
 from gridlake.operators import history
 from gridlake.operators.daily import is_among_zones
 from gridlake.operators.groups import distinct_dates, join_back
-from gridlake.operators.latest import keep_latest, summarize_versions
+from gridlake.operators.latest import keep_latest
 from gridlake.plans.etl.silver import append_readings, checked_entries, load_readings, quarantine
-from gridlake.runtime import cached, materialize, run_together
+from gridlake.runtime import materialize, run_together
 from gridlake.schemas import DATE_PARTS, FLOWS, HOME_ZONE, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
@@ -42,26 +42,23 @@ def reload_zone(payloads: DataFrame, lake: Lake, signal: Signal, zone: str) -> D
 def compact(lake: Lake, signal: Signal, dates: Dates | None = None) -> DataFrame:
     """Remove copies and superseded versions from an appended Silver table, on `dates` or on all.
 
-    Returns `rows_before`, `copies_removed` and `superseded_removed` per `date`. Dates with
-    nothing to remove are not rewritten.
+    Returns `rows_before`, `copies_removed` and `superseded_removed` per `date`. These are counted
+    from the keys alone, and only the dates with something to remove are then read in full.
     """
-    table = lake.silver_with_lineage(signal)
-    stored = table.read_for_rewrite(dates)
-    versions = stored.groupBy(stored.columns).count()
-    tallies = {"stored": F.sum("count"), "versions": F.count("*")}
-    survivors = summarize_versions(versions, signal.key, ["ingestion_timestamp"], **tallies)
-    day = F.make_date(*DATE_PARTS)
-    with cached(survivors):
-        audit = materialize(
-            survivors.groupBy(day.alias("date")).agg(
-                F.sum("stored").alias("rows_before"),
-                F.sum(F.col("stored") - F.col("versions")).alias("copies_removed"),
-                F.sum(F.col("versions") - 1).alias("superseded_removed"),
-            )
+    table, day = lake.silver_with_lineage(signal), utc_date("datetime").alias("date")
+    fetches = table.read_for_rewrite(dates).groupBy(*signal.key, "ingestion_timestamp").count()
+    keys = fetches.groupBy(*signal.key).agg(
+        F.sum("count").alias("stored"), F.count("*").alias("versions")
+    )
+    audit = materialize(
+        keys.groupBy(day).agg(
+            F.sum("stored").alias("rows_before"),
+            F.sum(F.col("stored") - F.col("versions")).alias("copies_removed"),
+            F.sum(F.col("versions") - 1).alias("superseded_removed"),
         )
-        untidy = distinct_dates(audit.where("copies_removed + superseded_removed > 0"), audit.date)
-        if untidy:
-            table.rewrite(survivors.where(is_among_dates(day, untidy)))
+    )
+    if untidy := distinct_dates(audit.where("copies_removed + superseded_removed > 0"), audit.date):
+        table.rewrite(keep_latest(table.read(untidy), signal.key, history.FETCH_ORDER))
     return audit
 
 

@@ -67,9 +67,15 @@ def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _activate(spark: SparkSession) -> None:
+    """Spark reads some settings from the thread's active session, and a new thread has none."""
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for several actions. Blocks of a lost executor are recomputed."""
+    _activate(rows.sparkSession)
     rows.persist()
     try:
         yield rows
@@ -84,8 +90,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     """
 
     def in_session(step: Callable[[], Result]) -> Result:
-        # Spark reads some settings from the thread's active session, and a new thread has none.
-        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        _activate(spark)
         return step()
 
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -9,25 +9,33 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to a few bytes each and a daily report fills one file per date. So even a
-    # megabyte is worth sharing among the cores. Inputs that fill the cluster are not affected.
+}
+
+SINGLE_MACHINE_DEFAULTS = {
+    # Readings compress to a few bytes each, so even a megabyte is worth sharing among the cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # Listing a few years of date folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 # These only take effect when a session starts.
 _AT_START = {
     # Recording a call site for every Column dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of the ETL generates more classes than Spark keeps for the next by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session each of `DEFAULTS` for which it has no value of its own."""
-    # Spark would otherwise start a task for every date folder that it lists.
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    """Give the session each default for which it has no value of its own."""
+    defaults, context = DEFAULTS, spark.sparkContext
+    if context.master.startswith("local"):
+        one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS | one_per_core
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

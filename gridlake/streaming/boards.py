@@ -16,6 +16,7 @@ from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Table
 from gridlake.streaming.feeds import start, stream_input
 
+_READING = ("zone", "datetime", "ingestion_timestamp", *SOURCES)
 _RECEIVED = struct(
     zone=STRING,
     datetime=TIMESTAMP,
@@ -102,8 +103,8 @@ def start_zone_status(
 
 def stream_daily_source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the mix readings per zone, day and source as a stream, and return the stored days."""
-    lake = Lake.fresh(spark)
-    start_source_shares(stream_input(spark, data_dir, "mix_readings"), lake).awaitTermination()
+    lake, readings = Lake.fresh(spark), stream_input(spark, data_dir, "mix_readings", *_READING)
+    start_source_shares(readings, lake).awaitTermination()
     return source_shares(lake).read()
 
 
@@ -111,5 +112,6 @@ def stream_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the mix readings to the status board as a stream, and return the stored board."""
     lake = Lake.fresh(spark)
     lake.zone_names().replace(read_input(spark, data_dir, "zone_lookup"))
-    start_zone_status(stream_input(spark, data_dir, "mix_readings"), lake).awaitTermination()
+    readings = stream_input(spark, data_dir, "mix_readings", *_READING, "isEstimated")
+    start_zone_status(readings, lake).awaitTermination()
     return zone_status(lake).read()

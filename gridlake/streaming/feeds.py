@@ -21,12 +21,16 @@ def read_feed(
     return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole input table as a stream of several batches, as for a backfill.
+def stream_input(
+    spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = 3
+) -> DataFrame:
+    """All rows of an input table as a stream of several batches, as for a backfill.
 
-    A batch consists of whole files, so a table of too few is first copied into more.
+    A batch consists of whole files, so a table of too few is first copied into more. Naming the
+    `columns` that the job reads keeps the others out of that copy.
     """
     rows, folder = read_input(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+    rows = rows.select(*columns or rows.columns)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = new_work_folder(spark, "feed")
         per_file = ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))

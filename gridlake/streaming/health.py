@@ -16,6 +16,7 @@ from gridlake.streaming.feeds import start, stream_input
 
 INCIDENT_GAP_SECONDS = 600
 
+_ATTEMPT = ("signal", "zone", "fetched_at", "duration_ms", "status")
 _HEALTH = struct(
     window_start=TIMESTAMP,
     signal=STRING,
@@ -121,13 +122,13 @@ def _chain_slots(counted: DataFrame) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the response log as a stream, and return the stored sliding windows."""
-    lake = Lake.fresh(spark)
-    start_fetch_health(stream_input(spark, data_dir, "api_responses"), lake).awaitTermination()
+    lake, attempts = Lake.fresh(spark), stream_input(spark, data_dir, "api_responses", *_ATTEMPT)
+    start_fetch_health(attempts, lake).awaitTermination()
     return fetch_health(lake).read().drop("date")
 
 
 def stream_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the failures of the response log as a stream, and return the stored incidents."""
-    lake = Lake.fresh(spark)
-    start_incidents(stream_input(spark, data_dir, "api_responses"), lake).awaitTermination()
+    lake, attempts = Lake.fresh(spark), stream_input(spark, data_dir, "api_responses", *_ATTEMPT)
+    start_incidents(attempts, lake).awaitTermination()
     return incidents(lake).read()
