@@ -1,4 +1,4 @@
-"""Holding a query to its SQL definition."""
+"""Comparing results with SQL, and looking at plans."""
 
 import math
 from collections.abc import Callable
@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.definitions import sql_definition
 from gridlake.sources.inputs import INPUT_SCHEMAS
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -25,10 +24,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_definition(spark: SparkSession, query: Query, data_dir: str) -> None:
-    """The query gives the columns, types and rows of the SQL that has its name."""
-    expected = run_sql(sql_definition(query.__name__), data_dir)
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one if `rows` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No step pairs all rows, gathers them in one task or calls Python once per row."""
+    steps = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
+    plan = plan_of(rows)
+    assert [step for step in steps if step in plan] == []
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

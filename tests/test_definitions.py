@@ -1,28 +1,42 @@
-"""Every named query gives the result of its SQL definition."""
+"""Every named query gives the result of its SQL definition, by a plan that can scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from gridlake.definitions import has_definition
-from tests.comparison import assert_matches_definition
+from gridlake.definitions import has_definition, sql_definition
+from tests.comparison import Query, assert_same_table, assert_scalable, run_sql
 from tests.named_queries import NAMED_QUERIES
 
 DEFINED = [query for query in NAMED_QUERIES if has_definition(query.__name__)]
 UNDEFINED = [query for query in NAMED_QUERIES if query not in DEFINED]
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_definition(spark, query, odd_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, started side by side because each alone leaves most cores idle."""
 
+    def compute(query: Query, data_dir: str):
+        rows = query(spark, data_dir)
+        return rows, rows.toArrow()
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_definition(spark, query, sample_dir)
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (query, tables): pool.submit(compute, query, request.getfixturevalue(tables))
+            for query, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_definition(spark, query, empty_dir)
+def test_query_matches_its_definition(request, results, query, tables):
+    rows, computed = results[query, tables].result()
+    expected = run_sql(sql_definition(query.__name__), request.getfixturevalue(tables))
+    assert_same_table(computed, expected)
+    assert_scalable(rows)
 
 
 @pytest.mark.parametrize("query", UNDEFINED)

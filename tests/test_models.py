@@ -58,7 +58,8 @@ def checked_corrections(spark, data_dir: str) -> list[tuple]:
             if row["isEstimated"]:
                 estimates.setdefault(key, total)
     found = tuples(forecasts.estimate_correction(spark, data_dir))
-    assert {row[:2]: row[2:4] for row in found} == {k: (v, outcomes[k]) for k, v in estimates.items()}
+    expected = {key: (estimate, outcomes[key]) for key, estimate in estimates.items()}
+    assert {row[:2]: row[2:4] for row in found} == expected
     assert np.isfinite([row[4] for row in found]).all()
     return [row[2:] for row in found if row[3] is not None]
 
@@ -89,7 +90,8 @@ def test_load_forecasts_beat_repeating_the_day_before(spark, sample_dir):
 def test_corrections_beat_the_estimates(spark, sample_dir):
     rows = checked_corrections(spark, sample_dir)
     estimate_error = median(abs(metered - estimate) for estimate, metered, _ in rows)
-    assert median(abs(metered - corrected) for _, metered, corrected in rows) <= 0.8 * estimate_error
+    corrected_error = median(abs(metered - corrected) for _, metered, corrected in rows)
+    assert corrected_error <= 0.8 * estimate_error
 
 
 def test_direction_forecasts_beat_repeating_the_day_before(spark, sample_dir):
@@ -148,7 +150,8 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir):
 
 def test_fewer_kinds_of_days_than_clusters(spark):
     readings = [mix_reading("FR", 24 * day, 99, wind=1.0 + day) for day in range(3)]
-    found = tuples(patterns.cluster_days(frame(spark, MIX_READING, readings)), "cluster", "distance")
+    days = patterns.cluster_days(frame(spark, MIX_READING, readings))
+    found = tuples(days, "cluster", "distance")
     assert found == [(found[0][0], 0.0)] * 3
 
 

@@ -7,7 +7,12 @@ import pytest
 
 from gridlake.errors import DataQualityError
 from gridlake.plans.etl.maintenance import compact, reload_zone
-from gridlake.plans.etl.silver import append_readings, build_silver, load_readings, merge_into_silver
+from gridlake.plans.etl.silver import (
+    append_readings,
+    build_silver,
+    load_readings,
+    merge_into_silver,
+)
 from gridlake.plans.etl.zones import merge_zone_names, store_zone_names
 from gridlake.schemas import FLOW_READING, FLOWS, MIX, MIX_PAYLOAD, MIX_READING, RESPONSE
 from tests.rows import (
