@@ -85,14 +85,9 @@ def per_source(**columns: Callable[[str], Column]) -> Column:
 
     Each keyword maps a source's name to the value that its row gets, as in `mwh=F.col`.
     """
-    rows = [
-        F.struct(
-            F.lit(source).alias("source"),
-            *(value(source).alias(name) for name, value in columns.items()),
-        )
-        for source in SOURCES
-    ]
-    return F.inline(F.array(*rows))
+    names = F.expr(f"array{SOURCES} AS source")
+    values = (F.array(*map(value, SOURCES)).alias(name) for name, value in columns.items())
+    return F.inline(F.arrays_zip(names, *values))
 
 
 def country(zone: Column | str) -> Column:

@@ -1,41 +1,17 @@
-"""The grid as a graph: islands, reach, loops, bottlenecks and where supply comes from."""
+"""The grid as a graph: islands, reach, loops and bottlenecks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.energy import generation, per_source, without_negatives
 from gridlake.functions.times import utc_date
 from gridlake.operators import graph
 from gridlake.operators.borders import border_days, transfers
-from gridlake.operators.daily import select_flows
-from gridlake.operators.latest import current_flows, current_mix, located
-from gridlake.operators.tracing import trace_supply
+from gridlake.operators.latest import current_flows, located
 from gridlake.runtime import materialize
-from gridlake.schemas import HOME_ZONE, MIX, SOURCES
+from gridlake.schemas import HOME_ZONE
 from gridlake.sources.inputs import read_input
 
 
-def trace_consumption(
-    mix_readings: DataFrame, flow_readings: DataFrame, min_share: float = 0.001
-) -> DataFrame:
-    """Each source's share of what a zone was supplied with per day, where at least `min_share`.
-
-    Supply is generation plus the imports that the zone itself reports. Storage is left out, and
-    negative values count as zero.
-    """
-    mix = current_mix(located(mix_readings)).select(*MIX.key, *SOURCES)
-    generated = mix.withColumns(without_negatives(SOURCES)).where(generation() > 0)
-    imports = current_flows(select_flows(located(flow_readings), "import")).where("power_mw > 0")
-    days = (
-        trace_supply(generated, imports.select(*MIX.key, "flow_zone", "power_mw"))
-        .groupBy("zone", utc_date("datetime").alias("date"))
-        .agg(*(F.sum(source).alias(source) for source in SOURCES))
-        .withColumn("supply", generation())
-    )
-    shares = per_source(share=lambda source: F.col(source) / F.col("supply"))
-    return days.select("zone", "date", shares).where(F.col("share") >= min_share)
-
-
 def find_islands(mix_readings: DataFrame, flow_readings: DataFrame) -> DataFrame:
     """Per day, each zone's island: the zones it is joined to by nonzero flows, however far."""
     day, own, other = utc_date("datetime").alias("date"), F.col("zone"), F.col("flow_zone")
@@ -100,13 +76,6 @@ def find_widest_routes(flow_readings: DataFrame, origin: str) -> DataFrame:
     return routes.toDF("zone", "transfer_mw", "direct_mw")
 
 
-def consumption_mix_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mix that each zone is supplied with, rather than the one it generates."""
-    return trace_consumption(
-        read_input(spark, data_dir, "mix_readings"), read_input(spark, data_dir, "flow_readings")
-    )
-
-
 def grid_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the groups of zones that are joined by flows and the zones that run alone."""
     return find_islands(

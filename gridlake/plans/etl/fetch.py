@@ -25,7 +25,8 @@ def fetch(
 ) -> DataFrame:
     """Ask for both histories of `zones` and for the zone listing; return the stored answers.
 
-    A fetch cannot be repeated with the same result, so later steps only ever read the store.
+    A fetch cannot be repeated with the same result. So the task that makes a request also stores
+    its answer, with no shuffle in between, and later steps only ever read the store.
 
     Args:
         zones: A frame with the column `zone`. By default, every zone that the provider lists.
@@ -34,7 +35,8 @@ def fetch(
     """
     run_id = run_id or uuid.uuid4().hex
     stored = lake.table(f"responses/{run_id}", ANSWER)
-    if not files.exists(lake.spark, f"{stored.path}/_SUCCESS"):
+    complete = f"{stored.path}/_FETCHED"
+    if not files.exists(lake.spark, complete):
         if zones is None:
             zones = _listed_zones(lake, provider, f"{run_id}-listing")
         planned = plan_requests(zones)
@@ -42,6 +44,7 @@ def fetch(
         if stamp is not None:
             answers = answers.withColumn("fetched_at", F.lit(stamp))
         stored.replace(answers, derived_from=planned)
+        files.touch(lake.spark, complete)
     return stored.read()
 
 

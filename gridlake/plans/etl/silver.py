@@ -49,6 +49,8 @@ def build_silver(
     `payloads` must be all that Bronze has for those dates; `merge_into_silver` takes a part.
     """
     with checked_entries(payloads, strict=strict) as entries:
+        # Fill the cache first, so that both writes can run where its blocks lie.
+        entries.count()
         versions = history.versions(entries, signal)
         rows = history.last_fetched(versions, signal)
         report, _ = run_together(

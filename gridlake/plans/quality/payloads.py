@@ -1,5 +1,7 @@
 """Checks on the structure of what the provider sends."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def _entry_rules(signal: Signal, instants: Column) -> dict[str, Column]:
             return _least_value(entry, signal).isNull()
         return F.coalesce(*(entry[direction] for direction in DIRECTIONS)).isNull()
 
-    def entries(breaks_rule) -> Column:
+    def entries(breaks_rule: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter("history", breaks_rule))
 
     return {
@@ -122,7 +124,7 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = find_violations(read_input(spark, data_dir, "mix_payloads"), MIX)
     violations = mix.union(find_violations(read_input(spark, data_dir, "flow_payloads"), FLOWS))
     report = Lake.fresh(spark).table("reports/payload_violations", violations.schema)
-    report.replace(violations)
+    report.replace(violations.hint("rebalance"), derived_from=violations)
     return report.read()
 
 

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.energy import generation, is_metered, per_source
-from gridlake.functions.times import utc_date
+from gridlake.functions.energy import generation, is_metered, per_source, sum_or_zero
+from gridlake.functions.times import add_hours, utc_date
 from gridlake.operators.groups import join_back
 from gridlake.operators.latest import current_flows, located
 from gridlake.operators.series import with_episodes
-from gridlake.schemas import MIX, SOURCES
+from gridlake.schemas import FLOWS, MIX, SOURCES
 from gridlake.sources.inputs import read_input
 
 AUDITED_AT = datetime(2024, 12, 31, 12, tzinfo=UTC)
@@ -90,6 +90,28 @@ def measure_withdrawn(flow_readings: DataFrame) -> DataFrame:
     )
 
 
+def measure_restatements(flow_readings: DataFrame, wait_hours: int) -> DataFrame:
+    """The daily trade totals that have changed since `wait_hours` after the end of their day.
+
+    `reported_mwh` is what a report made then said. Of the flows behind `current_mwh`,
+    `late_flows` had not arrived by then and `revised_flows` had another value.
+    """
+    fetched, day = F.col("ingestion_timestamp"), utc_date("datetime")
+    in_time = F.when(utc_date(add_hours(fetched, -wait_hours)) <= day, fetched)
+    by_key = located(flow_readings).groupBy(*FLOWS.key)
+    flows = by_key.agg(
+        F.max_by("power_mw", in_time).alias("reported_mw"),
+        F.max_by("power_mw", fetched).alias("current_mw"),
+    )
+    days = flows.groupBy("zone", day.alias("date"), "direction").agg(
+        sum_or_zero("reported_mw").alias("reported_mwh"),
+        F.sum("current_mw").alias("current_mwh"),
+        F.count_if(F.col("reported_mw").isNull()).alias("late_flows"),
+        F.count_if(F.col("reported_mw") != F.col("current_mw")).alias("revised_flows"),
+    )
+    return days.where("late_flows + revised_flows > 0")
+
+
 def pair_estimates(mix_readings: DataFrame, **values: Column) -> DataFrame:
     """For each hour that was ever estimated, its first estimate beside its metered outcome.
 
@@ -147,6 +169,11 @@ def withdrawn_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_withdrawn(read_input(spark, data_dir, "flow_readings"))
 
 
+def trade_restatements(spark: SparkSession, data_dir: str, wait_hours: int = 24) -> DataFrame:
+    """Which daily imports and exports would need restating if published after `wait_hours`."""
+    return measure_restatements(read_input(spark, data_dir, "flow_readings"), wait_hours)
+
+
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the provider's estimation methods were from the metered values that followed."""
     return score_estimates(read_input(spark, data_dir, "mix_readings"))

@@ -18,6 +18,11 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Listing a few years of date folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # On a local disk, the usual manager starts several processes for each file of a stream's state.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # These only take effect when a session starts.

@@ -39,10 +39,7 @@ class Bronze:
         return files.exists(self.spark, self.path)
 
     def append_documents(self, documents: DataFrame) -> None:
-        """Land the text column `document` in the folders of its `ingestion_date`.
-
-        A run's responses share one or two dates, so the large texts are not shuffled first.
-        """
+        """Land the text column `document` in the folders of its `ingestion_date`."""
         rows = documents.withColumns(_folder_names(F.col("ingestion_date")))
         writer = rows.select("document", *DATE_PARTS).write
         writer.mode("append").partitionBy(*DATE_PARTS).text(self.path)

@@ -125,12 +125,9 @@ class Table:
         the two would lose rows that exist nowhere else. So the new content is staged beside the
         table first, and the next writer publishes a staged copy that it finds.
         """
-        staging = files.OwnedFolder(self.spark, self._staging_root())
-        staged = Observation()
-        self._clustered(rows).observe(staged, F.count("*").alias("rows")).write.parquet(
-            staging.path
-        )
-        report = self._publish(staging.path) if staged.get["rows"] else self.nothing_written()
+        staging, tally = files.OwnedFolder(self.spark, self._staging_root()), Observation()
+        _counted(self._clustered(rows), tally).write.parquet(staging.path)
+        report = self._publish(staging.path) if tally.get["rows"] else self.nothing_written()
         staging.remove()
         return report
 
@@ -155,31 +152,33 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for few files; Spark splits a date that is too large."""
-        return conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        fitted = conform(rows, self.schema)
+        return fitted.hint("rebalance", *self.partition_by) if self.partition_by else fitted
 
     def _staging_root(self) -> str:
         return f"{self.location}_staging"
 
     def _publish(self, staged: str) -> WriteReport:
+        files.touch(self.spark, f"{staged}/_STAGED")
         report = self._save(self.spark.read.schema(self.schema).parquet(staged), "overwrite")
         files.touch(self.spark, f"{staged}/_PUBLISHED")
         return report
 
     def _finish_interrupted_rewrite(self) -> None:
         for staged in files.children(self.spark, self._staging_root()):
-            complete = files.exists(self.spark, f"{staged}/_SUCCESS")
+            complete = files.exists(self.spark, f"{staged}/_STAGED")
             if complete and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
                 logger.warning("Completing an interrupted rewrite of %s", self.location)
                 self._publish(staged)
 
     def _save(self, rows: DataFrame, mode: str) -> WriteReport:
-        written = Observation()
+        tally = Observation()
         with cached(rows) if self.mirror_format else nullcontext():
             if self.mirror_format:
                 require_format(self.spark, self.mirror_format)
                 self._write_files(rows, self.mirror_format, mode)
-            self._write_files(rows.observe(written, F.count("*").alias("rows")), "parquet", mode)
-        report = WriteReport(self.location, written.get["rows"], len(self.schema))
+            self._write_files(_counted(rows, tally), "parquet", mode)
+        report = WriteReport(self.location, tally.get["rows"], len(self.schema))
         logger.info("Wrote %d rows of %d columns to %s", report.rows, report.columns, report.table)
         return report
 
@@ -192,3 +191,7 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(f"{self.location}_{table_format}")
+
+
+def _counted(rows: DataFrame, tally: Observation) -> DataFrame:
+    return rows.observe(tally, F.count("*").alias("rows"))

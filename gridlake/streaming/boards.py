@@ -1,5 +1,7 @@
 """Live views of generation, from a feed of hourly readings with repeats and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from gridlake.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from gridlake.operators.daily import sum_generation
 from gridlake.operators.latest import current_mix, located
 from gridlake.operators.names import with_zone_names
-from gridlake.runtime import LoopState
+from gridlake.runtime import LoopState, run_together
 from gridlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, SOURCES, STRING, TIMESTAMP, struct
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
@@ -54,11 +56,15 @@ def start_source_shares(
     received = lake.table("live/received_readings", _RECEIVED, ("date",))
 
     def update_days(batch: DataFrame) -> None:
-        received.append(batch)
-        days = sum_generation(current_mix(received.read(received.dates_of(batch))), whole_day=True)
+        readings = received.read(received.dates_of(batch)).union(batch)
+        days = sum_generation(current_mix(readings), whole_day=True)
         amounts = per_source(mwh=F.col, share=lambda source: F.try_divide(source, "total_mw"))
         shares = days.select("zone", "date", amounts, F.col("readings").alias("hours"))
-        source_shares(lake).replace(shares, derived_from=batch)
+        run_together(
+            lake.spark,
+            partial(received.append, batch),
+            partial(source_shares(lake).replace, shares, derived_from=batch),
+        )
 
     dated = located(mix_readings).withColumn("date", utc_date("datetime")).select(_RECEIVED.names)
     return start(dated, update_days, lake.stream_progress("source_shares"), every)

@@ -50,6 +50,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_rows())
 
 
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The odd tables and the sample tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Input tables without any row."""

@@ -12,11 +12,6 @@ from tests.brute_force import current_flow_rows
 from tests.rows import records
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in sorted(current_flow_rows(data_dir), key=lambda row: row["power_mw"]):

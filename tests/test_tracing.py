@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from gridlake.operators.tracing import trace_supply
-from gridlake.plans.analytics.network import consumption_mix_tracing
+from gridlake.plans.analytics.supply import (
+    EMISSION_FACTORS,
+    consumption_mix_tracing,
+    daily_carbon_intensity,
+)
 from gridlake.schemas import FLOW_READING, MIX, MIX_READING, SOURCES
 from tests.brute_force import current_flow_rows, current_mix_rows, output_by_source
 from tests.rows import flow_reading, frame, mix_reading, tuples
@@ -67,13 +71,15 @@ def test_a_loop_that_carries_far_more_than_it_generates(spark):
     assert_traced(spark, outputs, borders, task_rows=1_000)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_daily_shares(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def daily_supply(mix: list[dict], flows: list[dict]) -> dict[tuple, np.ndarray]:
     days = defaultdict(float)
-    supplied = solve_densely(current_mix_rows(data_dir), current_flow_rows(data_dir))
-    for (zone, instant), mw in supplied.items():
+    for (zone, instant), mw in solve_densely(mix, flows).items():
         days[zone, instant.date()] += mw
+    return days
+
+
+def test_daily_shares(spark, data_dir):
+    days = daily_supply(current_mix_rows(data_dir), current_flow_rows(data_dir))
     expected = {
         (*day, source): share
         for day, mwh in days.items()
@@ -82,3 +88,14 @@ def test_daily_shares(spark, request, tables):
     }
     found = {row[:3]: row[3] for row in tuples(consumption_mix_tracing(spark, data_dir))}
     assert found == pytest.approx(expected, abs=1e-9)
+
+
+def test_daily_carbon_intensity(spark, data_dir):
+    mix, factors = current_mix_rows(data_dir), [EMISSION_FACTORS[source] for source in SOURCES]
+    generated, supplied = daily_supply(mix, []), daily_supply(mix, current_flow_rows(data_dir))
+    found = {row[:2]: row[2:] for row in tuples(daily_carbon_intensity(spark, data_dir))}
+    assert found.keys() == generated.keys()
+    for day, figures in found.items():
+        own, total = generated[day], supplied[day]
+        expected = own.sum(), own @ factors / own.sum(), total.sum(), total @ factors / total.sum()
+        assert figures == pytest.approx(expected)
