@@ -17,7 +17,15 @@ from gridlake.schemas import DOUBLE, STRING, extend, struct
 FIELDS = "map<string,variant>"
 
 _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+
+# White space between tokens always touches punctuation, which is far quicker to rule out than the
+# text is to tokenize.
+_MAYBE_LOOSE_SPACE = r"\s(?:[\[\]{},:]|(?<=[\[\]{},:]\s))"
 _UP_TO_LOOSE_SPACE = r'\G((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
+
+# A cast to this type tells an object from other values without reading its content.
+_UNREAD = "struct<>"
+
 _MISFIT = "_misfit"
 _STRICT_READING = {
     "columnNameOfCorruptRecord": _MISFIT,
@@ -58,14 +66,19 @@ def parse_enclosed(text: Column) -> Column:
     return F.get(sealed, 0)
 
 
-def object_fields(enclosed: Column) -> Column:
-    """The fields of a `parse_enclosed` value by name, or null if it is not an object."""
-    return F.try_variant_get(enclosed, "$[0]", FIELDS)
+def part_of(enclosed: Column, path: str = "", kind: str = "variant") -> Column:
+    """A `parse_enclosed` value, or its part at a `path` like `.history`; null unless a `kind`."""
+    return F.try_variant_get(enclosed, f"$[0]{path}", kind)
 
 
-def array_length(value: Column) -> Column:
-    """The length of a variant array, or null for any other value."""
-    return F.array_size(F.try_variant_get(value, "$", "array<boolean>"))
+def field_names(enclosed: Column) -> Column:
+    """The names in a `parse_enclosed` value, or null if it is not an object."""
+    return F.map_keys(part_of(enclosed, kind=f"map<string,{_UNREAD}>"))
+
+
+def array_length(enclosed: Column, path: str) -> Column:
+    """The length of the array at `path` in a `parse_enclosed` value, or null if there is none."""
+    return F.array_size(part_of(enclosed, path, f"array<{_UNREAD}>"))
 
 
 def as_string(value: Column) -> Column:
@@ -84,29 +97,29 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def json_type(variant_type: Column) -> Column:
-    """JSON's name for a type as `schema_of_variant` writes it."""
+def json_type(value: Column) -> Column:
+    """JSON's name for the type of a variant."""
+    scalars = F.expr("map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string')")
     return (
-        F.when(variant_type.isNull() | (variant_type == "VOID"), "null")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type == "STRING", "string")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "object")
-        .otherwise("number")
+        F.when(value.try_cast(_UNREAD).isNotNull(), "object")
+        .when(value.try_cast(f"array<{_UNREAD}>").isNotNull(), "array")
+        .otherwise(F.coalesce(scalars[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
-def with_fields(text: Column, fields: Column, added: Mapping[str, Column]) -> Column:
+def with_fields(text: Column, enclosed: Column, added: Mapping[str, Column]) -> Column:
     """The non-empty JSON object `text` on one line, with the `added` fields set.
 
-    `fields` is its `object_fields`. The text is kept as it was sent, apart from white space,
+    `enclosed` is its `parse_enclosed`. The text is kept as it was sent, apart from white space,
     unless it already has a field of an added name; only then is it written anew.
     """
     additions = F.struct(*(value.alias(name) for name, value in added.items()))
-    others = F.map_filter(fields, lambda name, _: ~name.isin(*added))
-    compact = F.when(
-        F.size(others) == F.size(fields), F.regexp_replace(text, _UP_TO_LOOSE_SPACE, "$1")
-    ).otherwise(F.to_json(others))
+    others = F.map_filter(part_of(enclosed, kind=FIELDS), lambda name, _: ~name.isin(*added))
+    compact = (
+        F.when(F.arrays_overlap(field_names(enclosed), F.lit(list(added))), F.to_json(others))
+        .when(text.rlike(_MAYBE_LOOSE_SPACE), F.regexp_replace(text, _UP_TO_LOOSE_SPACE, "$1"))
+        .otherwise(text)
+    )
     opened = F.transform(F.array(compact), lambda whole: F.left(whole, F.length(whole) - 1))[0]
     closing = F.substr(F.to_json(additions, {"ignoreNullFields": "false"}), F.lit(2))
     return F.concat(opened, F.lit(","), closing)
@@ -128,7 +141,7 @@ def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
 
     def choose(parsed: Column) -> Column:
         fits = parsed[_MISFIT].isNull() & text.endswith("}") & is_one_value
-        loose = F.try_variant_get(parse_enclosed(text), "$[0]", _numbers_as_text(schema).toDDL())
+        loose = part_of(parse_enclosed(text), kind=_numbers_as_text(schema).toDDL())
         return F.when(
             fits & ~_slipped_through(parsed, schema).eqNullSafe(True), parsed.dropFields(_MISFIT)
         ).otherwise(F.transform(F.array(loose), careful)[0])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.documents import as_string
+from gridlake.functions.documents import FIELDS, as_string, part_of
 from gridlake.operators.latest import keep_latest
 from gridlake.operators.triage import accepted
 from gridlake.schemas import ZONE_LISTING
@@ -14,7 +14,7 @@ LISTING_ORDER = ("fetched_at", "response_id")
 def listed_names(responses: DataFrame) -> DataFrame:
     """One row per accepted listing and code in it. A name that is not a string is null."""
     entries = accepted(responses, ZONE_LISTING).select(
-        F.explode("fields").alias("zone", "details"), *LISTING_ORDER
+        F.explode(part_of(F.col("parsed"), kind=FIELDS)).alias("zone", "details"), *LISTING_ORDER
     )
     name = as_string(F.try_variant_get("details", "$.zoneName", "variant"))
     return entries.select("zone", name.alias("zoneName"), *LISTING_ORDER)

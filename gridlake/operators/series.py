@@ -76,18 +76,21 @@ def with_episodes(
     state: Column,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Number the stretches in which a key's `state` stays the same along a unique `order`.
+    """Number the stretches in which a key's `state` stays the same along `order`.
+
+    Rows that tie in `order` must be copies, and become one. Adds `episode`, counted from 1, and
+    `next_at`, the first order column of the key's next row.
 
-    Adds `episode`, counted from 1, and `next_at`, the first order column of the key's next row.
     If a key has more than `task_rows` rows, the sorted table is cut into ranges that are numbered
     apart; only each range's first and last row then meet, to carry the count across the cuts.
     """
-    rows = rows.withColumn("_state", state)
     helpers = ("_state", "_range", "_place", "_carried")
     if largest_group(rows, keys) <= task_rows:
-        return _number_episodes(rows, keys, order).drop(*helpers)
+        whole_keys = rows.repartition(*keys).distinct().withColumn("_state", state)
+        return _number_episodes(whole_keys, keys, order).drop(*helpers)
 
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges = rows.distinct().repartitionByRange(*keys, *order)
+    ranges = ranges.withColumns({"_state": state, "_range": F.spark_partition_id()})
     numbered = _number_episodes(ranges, [*keys, "_range"], order)
 
     opens_range, closes_range = F.col("_place") == 1, F.col("next_at").isNull()

@@ -26,7 +26,7 @@ def is_rate_limited() -> Column:
 def triage(responses: DataFrame) -> DataFrame:
     """Parse each body once and add what the checks found.
 
-    Adds `fields`, the top-level fields of a body that came with status 200 and is a JSON object;
+    Adds `parsed`, the `parse_enclosed` form of a body that came with status 200 and is JSON;
     `history_records`, the length of an accepted history; `ingestion_date`; and `outcome`, which
     is `accepted` or the first of `no_response`, `http_error`, `not_json`, `not_object` and
     `no_history` that applies. A zone listing needs no history.
@@ -34,21 +34,19 @@ def triage(responses: DataFrame) -> DataFrame:
     json.accept_repeated_names(responses.sparkSession)
     is_history = F.col("signal") != ZONE_LISTING
     parsed = json.parse_enclosed(F.when(~has_failed(), F.col("body")))
-    records = F.when(is_history, json.array_length(F.col("fields")["history"]))
+    records = F.when(is_history, json.array_length(F.col("parsed"), ".history"))
     outcome = (
         F.when(F.col("status").isNull(), "no_response")
         .when(has_failed(), "http_error")
         .when(F.col("parsed").isNull(), "not_json")
-        .when(F.col("fields").isNull(), "not_object")
+        .when(json.field_names(F.col("parsed")).isNull(), "not_object")
         .when(is_history & F.col("history_records").isNull(), "no_history")
         .otherwise(ACCEPTED)
     )
     return (
         responses.withColumn("parsed", json.evaluated_once(parsed))
-        .withColumn("fields", json.evaluated_once(json.object_fields(F.col("parsed"))))
         .withColumn("history_records", records)
         .withColumns({"outcome": outcome, "ingestion_date": utc_date("fetched_at")})
-        .drop("parsed")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.energy import country, generation, ratio
+from gridlake.functions.energy import country, generation, ratio, sum_or_zero
 from gridlake.functions.times import utc_date, utc_month
 from gridlake.operators.borders import BORDER, border_days, border_hours, net_export, transfers
 from gridlake.operators.groups import join_back
@@ -118,33 +118,26 @@ def measure_dependency(mix_readings: DataFrame, flow_readings: DataFrame) -> Dat
 
     `concentration` is the Herfindahl index of the suppliers: 1 if there is only one.
     """
-    hour, month = list(MIX.key), utc_month("datetime").alias("month")
-    mix = current_mix(located(mix_readings)).select(*hour, generation().alias("generation_mw"))
-    borders = border_hours(flow_readings)
-
-    shared_hours = mix.join(borders.select(*hour).distinct().hint("merge"), hour)
-    generated = shared_hours.groupBy("zone", month).agg(
-        F.count("*").alias("hours"), F.sum("generation_mw").alias("generation_mwh")
-    )
-    supplied = (
-        borders.join(mix.select(*hour).hint("merge"), hour)
-        .groupBy(*BORDER, month)
-        .agg(F.sum("import_mw").alias("mwh"))
-        .where("mwh > 0")
-        .groupBy("zone", "month")
-        .agg(
-            F.sum("mwh").alias("imports_mwh"),
-            F.count("*").alias("suppliers"),
-            F.sum(F.col("mwh") * F.col("mwh")).alias("squares"),
-        )
+    mix = current_mix(located(mix_readings)).select(*MIX.key, generation().alias("generation_mw"))
+    shared = border_hours(flow_readings).join(mix.hint("merge"), [*MIX.key])
+
+    # One pass gives a row per hour, for its generation, and a row per neighbour, for its imports.
+    month, levels = ["zone", "month"], ["datetime", "flow_zone"]
+    parts = (
+        shared.withColumn("month", utc_month("datetime"))
+        .groupingSets([[*month, level] for level in levels], *month, *levels)
+        .agg(F.max("generation_mw").alias("generation_mw"), F.sum("import_mw").alias("mwh"))
     )
-    imports = F.col("imports_mwh")
-    return (
-        generated.join(supplied, ["zone", "month"], "left")
-        .fillna({"imports_mwh": 0, "suppliers": 0})
-        .withColumn("import_share", ratio(imports, F.col("generation_mwh") + imports))
-        .withColumn("concentration", ratio(F.col("squares"), imports * imports))
-        .drop("squares")
+    generated = F.when(F.col("datetime").isNotNull(), F.col("generation_mw"))
+    supplied = F.when(F.col("datetime").isNull() & (F.col("mwh") > 0), F.col("mwh"))
+    imports = sum_or_zero(supplied)
+    return parts.groupBy(*month).agg(
+        F.count(generated).alias("hours"),
+        F.sum(generated).alias("generation_mwh"),
+        imports.alias("imports_mwh"),
+        F.count(supplied).alias("suppliers"),
+        ratio(imports, F.sum(generated) + imports).alias("import_share"),
+        ratio(F.sum(supplied * supplied), imports * imports).alias("concentration"),
     )
 
 

@@ -70,11 +70,11 @@ def cast_entries(
     Absent values become null and undeclared fields are dropped. `bad_values` counts the values
     that were there but could not be cast; `strict` raises `DataQualityError` if there is one.
     """
-    fields, entry = F.col("fields"), F.col("entry")
+    parsed, entry = F.col("parsed"), F.col("entry")
     entries = accepted(responses, signal.name).select(
         "response_id",
-        json.as_string(fields["zone"]).alias("zone"),
-        fields["history"].cast("array<variant>").alias("history"),
+        json.as_string(json.part_of(parsed, ".zone")).alias("zone"),
+        json.part_of(parsed, ".history", "array<variant>").alias("history"),
     )
     typed = entries.select(
         "response_id", F.posexplode("history").alias("position", "entry"), "zone"

@@ -45,14 +45,16 @@ def find_outliers(
     gives a group one value per day, which a task sorts with ease. If one turns out to have more
     than `task_rows`, the medians are found across tasks instead, just as exactly.
     """
-    hours = current_mix(located(mix_readings)).withColumn("hour", utc_hour("datetime"))
+    versions = located(mix_readings).withColumn("hour", utc_hour("datetime"))
+    hours = current_mix(versions)
     group = ["zone", "hour", "source"]
     value, distance = F.col("value_mw"), F.abs(F.col("value_mw") - F.col("median_mw"))
 
     def values_of(rows: DataFrame) -> DataFrame:
         return rows.select(*MIX.key, "hour", per_source(value_mw=F.col)).where(value.isNotNull())
 
-    if largest_group(hours, ["zone", "hour"]) <= task_rows:
+    # Counting all versions is cheaper, and usually settles the question.
+    if any(largest_group(rows, ["zone", "hour"]) <= task_rows for rows in (versions, hours)):
         peers = Window.partitionBy(*group)
         measured = (
             values_of(hours.repartition("zone", "hour"))

@@ -76,17 +76,17 @@ def profile_fields(responses: DataFrame) -> DataFrame:
 
     A field that is not `declared`, or that shows up with a second type, is drift.
     """
-    documents = triage(history_responses(responses)).where("fields IS NOT NULL")
-    origin = ("signal", "response_id", "fetched_at")
+    origin, parsed = ("signal", "response_id", "fetched_at"), F.col("parsed")
     objects = (
-        documents.select(*origin, "fields", _entry_objects(F.col("fields")).alias("entries"))
+        triage(history_responses(responses))
+        .withColumn("payload", json.part_of(parsed, kind=json.FIELDS))
+        .withColumn("entries", json.part_of(parsed, ".history", f"array<{json.FIELDS}>"))
         .select(*origin, F.explode(_objects_by_level()).alias("level", "objects"))
         .select(*origin, "level", F.explode("objects").alias("object"))
     )
     fields = objects.select(*origin, "level", F.explode("object").alias("field", "value"))
-    typed = fields.withColumn("variant_type", F.schema_of_variant("value"))
-    kind = json.json_type(F.col("variant_type")).alias("json_type")
-    per_response = typed.groupBy(*origin, "level", "field", kind).count()
+    kind = json.json_type(F.col("value")).alias("json_type")
+    per_response = fields.groupBy(*origin, "level", "field", kind).count()
     seen = per_response.groupBy("signal", "level", "field", "json_type").agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("responses"),
@@ -97,13 +97,9 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     return seen.withColumn("declared", place.isin(_declared_places()))
 
 
-def _entry_objects(fields: Column) -> Column:
-    return F.try_variant_get(fields["history"], "$", f"array<{json.FIELDS}>")
-
-
 def _objects_by_level() -> Column:
     levels = {
-        "payload": F.array("fields"),
+        "payload": F.array("payload"),
         "entry": F.col("entries"),
         "mix": F.transform("entries", lambda e: F.try_variant_get(e["mix"], "$", json.FIELDS)),
     }

@@ -19,18 +19,14 @@ AUDITED_AT = datetime(2024, 12, 31, 12, tzinfo=UTC)
 def known_at(mix_readings: DataFrame, instant: datetime) -> DataFrame:
     """Each hour's generation as it was known at `instant`, and whether it has changed since."""
     fetched = F.col("ingestion_timestamp")
-    in_time = F.when(fetched <= instant, fetched)
-    hours = (
-        located(mix_readings)
-        .groupBy(*MIX.key)
-        .agg(
-            F.max(in_time).alias("ingestion_timestamp"),
-            *(F.max_by(name, in_time).alias(name) for name in ("isEstimated", *SOURCES)),
-            F.array(*(F.max_by(source, fetched) for source in SOURCES)).alias("today"),
-        )
+    reading = F.struct(fetched, "isEstimated", *SOURCES)
+    by_hour = located(mix_readings).groupBy(*MIX.key)
+    hours = by_hour.agg(
+        F.max_by(reading, F.when(fetched <= instant, fetched)).alias("known"),
+        F.max_by(F.struct(*SOURCES), fetched).alias("today"),
     )
-    known = hours.where(fetched.isNotNull())
-    return known.withColumn("revised_later", F.array(*SOURCES) != F.col("today")).drop("today")
+    known = hours.where("known IS NOT NULL").select(*MIX.key, "known.*", "today")
+    return known.withColumn("revised_later", F.struct(*SOURCES) != F.col("today")).drop("today")
 
 
 def list_revisions(mix_readings: DataFrame) -> DataFrame:
@@ -39,8 +35,7 @@ def list_revisions(mix_readings: DataFrame) -> DataFrame:
     A fetch that repeats the flag and all ten sources of the one before starts no new version.
     """
     order = ["ingestion_timestamp"]
-    fetches = located(mix_readings).dropDuplicates([*MIX.key, *order])
-    fetches = fetches.select(*MIX.key, *order, "isEstimated", *SOURCES)
+    fetches = located(mix_readings).select(*MIX.key, *order, "isEstimated", *SOURCES)
     numbered = with_episodes(fetches, MIX.key, order, F.struct("isEstimated", *SOURCES))
     return numbered.groupBy(*MIX.key, F.col("episode").cast("int").alias("version")).agg(
         F.min("ingestion_timestamp").alias("valid_from"),

@@ -62,6 +62,16 @@ def test_a_landed_document_is_the_body_with_lineage_on_one_line(spark, lake, old
     assert report == LandingReport(documents=1, history_records=1, rejected=0)
 
 
+def test_white_space_goes_wherever_it_stands_between_tokens(spark, lake):
+    tokens = ["{", '"a b"', ":", "1", ",", '"history"', ":", "[", "null", "]", "}"]
+    bodies = ["".join([*tokens[:n], " \n ", *tokens[n:]]) for n in range(len(tokens) + 1)]
+    log = [response(n, "mix", "FR", 0, text) for n, text in enumerate(bodies)]
+    land(frame(spark, RESPONSE, log), lake)
+    landed = [text for (text,) in tuples(lake.bronze(MIX).read_documents(), "document")]
+    assert len(landed) == len(bodies)
+    assert all(text.startswith('{"a b":1,"history":[null],"ingestion_') for text in landed)
+
+
 def test_landing_again_adds_only_new_responses_and_changes_no_file(spark, lake):
     first = [
         response(1, "mix", "FR", 0, body("FR", [])),

@@ -83,7 +83,7 @@ def test_episodes_are_counted_across_ranges(spark, task_rows):
         )
         for key, step, state in rows
     ]
-    steps = frame(spark, "key string, step int, state int", rows)
+    steps = frame(spark, "key string, step int, state int", rows + rows[:50])
     numbered = with_episodes(steps, ["key"], ["step"], F.col("state"), task_rows)
     assert tuples(numbered) == sorted(expected)
 
