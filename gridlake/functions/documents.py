@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlake.schemas import DOUBLE, STRING, extend, struct
+from gridlake.schemas import BOOLEAN, DOUBLE, STRING, extend, struct
 
 FIELDS = "map<string,variant>"
 
@@ -128,20 +128,20 @@ def with_fields(text: Column, enclosed: Column, added: Mapping[str, Column]) ->
 def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
     """The JSON object `text` as a struct of `schema`. Corrupt text fails, naming `origin`.
 
-    Text that spells a number fills a double, and any other value that does not fit its field
-    becomes null. Spark's fast typed parser reads the documents that fit the schema; only the
-    rest go through the slower variant parser.
+    Text that spells a number or a boolean counts as one, a string field takes any value as text,
+    and what else does not fit its field becomes null. Spark's fast typed parser reads the
+    documents that fit the schema; only the rest go through the slower variant parser.
     """
     quick = F.from_json(text, extend(schema, **{_MISFIT: STRING}), _STRICT_READING)
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
     def careful(loose: Column) -> Column:
         corrupt = F.raise_error(F.concat(F.lit("Corrupt JSON document in "), origin))
-        return F.when(loose.isNull(), corrupt).otherwise(_restore_numbers(loose, schema))
+        return F.when(loose.isNull(), corrupt).otherwise(_from_text(loose, schema))
 
     def choose(parsed: Column) -> Column:
         fits = parsed[_MISFIT].isNull() & text.endswith("}") & is_one_value
-        loose = part_of(parse_enclosed(text), kind=_numbers_as_text(schema).toDDL())
+        loose = part_of(parse_enclosed(text), kind=_as_text(schema).toDDL())
         return F.when(
             fits & ~_slipped_through(parsed, schema).eqNullSafe(True), parsed.dropFields(_MISFIT)
         ).otherwise(F.transform(F.array(loose), careful)[0])
@@ -149,26 +149,28 @@ def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
     return F.transform(F.array(quick), choose)[0]
 
 
-def _numbers_as_text(kind: T.DataType) -> T.DataType:
-    """`kind` with a string in place of every double, at any depth."""
+def _as_text(kind: T.DataType) -> T.DataType:
+    """`kind` with a string in place of every double and boolean, at any depth."""
     if isinstance(kind, T.StructType):
-        return struct(**{field.name: _numbers_as_text(field.dataType) for field in kind})
+        return struct(**{field.name: _as_text(field.dataType) for field in kind})
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_numbers_as_text(kind.elementType))
+        return T.ArrayType(_as_text(kind.elementType))
     if isinstance(kind, T.MapType):
-        return T.MapType(kind.keyType, _numbers_as_text(kind.valueType))
-    return STRING if kind == DOUBLE else kind
+        return T.MapType(kind.keyType, _as_text(kind.valueType))
+    return STRING if kind in (DOUBLE, BOOLEAN) else kind
 
 
-def _restore_numbers(value: Column, kind: T.DataType) -> Column:
-    """Turn a value of type `_numbers_as_text(kind)` into one of type `kind`."""
+def _from_text(value: Column, kind: T.DataType) -> Column:
+    """Turn a value of type `_as_text(kind)` into one of type `kind`."""
     if isinstance(kind, T.StructType):
-        fields = [_restore_numbers(value[f.name], f.dataType).alias(f.name) for f in kind]
+        fields = [_from_text(value[f.name], f.dataType).alias(f.name) for f in kind]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda item: _restore_numbers(item, kind.elementType))
+        return F.transform(value, lambda item: _from_text(item, kind.elementType))
     if isinstance(kind, T.MapType):
-        return F.transform_values(value, lambda _, item: _restore_numbers(item, kind.valueType))
+        return F.transform_values(value, lambda _, item: _from_text(item, kind.valueType))
+    if kind == BOOLEAN:
+        return F.when(value.isin("true", "false"), value == "true")
     return parse_number(value) if kind == DOUBLE else value
 
 

@@ -152,6 +152,12 @@ def test_loose_values_are_read_without_losing_their_neighbours(lake):
     }
 
 
+def test_only_true_and_false_are_flags(lake):
+    history = [{"isEstimated": flag} for flag in (True, "false", "yes", 1)]
+    put(lake.bronze(MIX), "a.json", json.dumps(body("FR", history)))
+    assert tuples(lake.bronze(MIX).read(), "history.isEstimated") == [([True, False, None, None],)]
+
+
 def test_entries_are_cast_to_the_columns_asked_for(spark):
     history = [entry(0, meter={"count": "7"}), entry(1, meter={"count": "many"}), text_at(2)]
     log = frame(spark, RESPONSE, [response(1, "mix", "FR", 5, body("FR", history))])
