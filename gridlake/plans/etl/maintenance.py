@@ -67,7 +67,9 @@ def payload_lineage(mix_payloads: DataFrame) -> DataFrame:
 
     A payload without a winning entry is `archivable`: a replay without it gives the same Silver.
     """
-    entries = history.explode_history(mix_payloads)
+    # Spark does not prune the fields of an exploded array, so the scan is narrowed beforehand.
+    times = (F.col("history")[name].alias(name) for name in ("datetime", "updatedAt"))
+    entries = history.explode_history(mix_payloads.withColumn("history", F.arrays_zip(*times)))
     sound = F.col("reason").isNull()
     contenders = entries.where(sound).select(*MIX.key, *history.FETCH_ORDER)
     winners = keep_latest(contenders, MIX.key, history.FETCH_ORDER)

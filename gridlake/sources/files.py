@@ -5,6 +5,7 @@ They go through Hadoop, so they work wherever Spark can write: local disk, HDFS
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +36,12 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if file_system.exists(location_of(path))]
 
 
+def total_bytes(spark: SparkSession, uris: Sequence[str]) -> int:
+    """The size of the files that `DataFrame.inputFiles` lists."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside `folder`, sorted; none if it is missing."""
     file_system, location = _locate(spark, folder)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake import schemas
 from gridlake.schemas import FLOWS, MIX, Signal
 from gridlake.session import apply_defaults
+from gridlake.sources import files
 
 INPUT_SCHEMAS = {
     "api_responses": schemas.RESPONSE,
@@ -15,6 +16,7 @@ INPUT_SCHEMAS = {
     "zone_lookup": schemas.ZONE_NAME,
 }
 _PAYLOAD_TABLES = {MIX.name: "mix_payloads", FLOWS.name: "flow_payloads"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,12 +29,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a table of very few files out to all cores, ahead of costly parsing.
+    """Deal the rows of a few small files out to all cores, ahead of costly parsing.
 
-    A table of many files already keeps the cores busy and is not shuffled.
+    A table with a file or a full row group for each core keeps them busy and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or files.total_bytes(spark, paths) >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Watching the provider: failure rates over a sliding hour, and incidents across zones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.functions.times import seconds_between, time_slot, utc_date
-from gridlake.operators.groups import join_back
+from gridlake.functions.times import is_among_dates, seconds_between, time_slot, utc_date
+from gridlake.operators.groups import distinct_dates, join_back
 from gridlake.operators.latest import keep_latest
 from gridlake.operators.triage import has_failed, is_rate_limited
-from gridlake.runtime import cached
-from gridlake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from gridlake.runtime import cached, run_together
+from gridlake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Table
 from gridlake.streaming.feeds import start, stream_input
 
 INCIDENT_GAP_SECONDS = 600
 
-_ATTEMPT = ("signal", "zone", "fetched_at", "duration_ms", "status")
+_ATTEMPT = ("response_id", "signal", "zone", "fetched_at", "duration_ms", "status")
 _HEALTH = struct(
     window_start=TIMESTAMP,
     signal=STRING,
@@ -27,6 +29,9 @@ _HEALTH = struct(
     mean_duration_ms=DOUBLE,
     date=DATE,
 )
+_FAILURE = struct(
+    response_id=LONG, signal=STRING, zone=STRING, fetched_at=TIMESTAMP, status=INT, date=DATE
+)
 _INCIDENT = struct(
     signal=STRING,
     started_at=TIMESTAMP,
@@ -77,44 +82,52 @@ def incidents(lake: Lake) -> Table:
 def start_incidents(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep `incidents` current. A late failure can join two incidents into one.
 
-    A session window would sort all failures of a signal in one task. Instead the stream counts
-    them per zone and ten-minute slot, and only the slots are chained.
+    The failures are kept in a table by date. A batch forms anew the incidents on the dates within
+    its reach, for which it reads just the dates that those incidents span.
     """
-    slots = (
-        responses.where(has_failed())
-        .groupBy("signal", time_slot("fetched_at", INCIDENT_GAP_SECONDS).alias("slot"), "zone")
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("failures"),
-            F.count_if(F.col("status").isNull()).alias("timeouts"),
+    received, table = lake.table("live/received_failures", _FAILURE, ("date",)), incidents(lake)
+    spanned = F.sequence(utc_date("started_at"), utc_date("ended_at"))
+    gap = F.expr(f"INTERVAL {INCIDENT_GAP_SECONDS} SECONDS")
+    reach = F.array(utc_date(F.col("fetched_at") - gap), utc_date(F.col("fetched_at") + gap))
+
+    def regroup(batch: DataFrame) -> None:
+        touched, stored = distinct_dates(batch, F.explode(reach)), table.read_for_rewrite()
+        is_touched = F.exists(spanned, lambda day: is_among_dates(day, touched))
+        dates = touched + distinct_dates(stored.where(is_touched), F.explode(spanned))
+        formed = group_failures(received.read(dates).union(batch).distinct()).where(is_touched)
+        run_together(
+            lake.spark,
+            partial(received.append, batch),
+            partial(table.rewrite, stored.where(~is_touched).union(formed)),
         )
-    )
 
-    def publish(counted: DataFrame) -> None:
-        with cached(counted):
-            incidents(lake).replace(_chain_slots(counted), derived_from=counted)
+    failures = responses.where(has_failed()).withColumn("date", utc_date("fetched_at"))
+    return start(failures.select(_FAILURE.names), regroup, lake.stream_progress("incidents"), every)
 
-    return start(slots, publish, lake.stream_progress("incidents"), every, "complete")
 
+def group_failures(failures: DataFrame) -> DataFrame:
+    """The incidents that failed responses form.
 
-def _chain_slots(counted: DataFrame) -> DataFrame:
-    """Join slots into incidents. A slot is no longer than the gap, so it never holds two."""
+    A session window would sort all failures of a signal in one task. Instead they are reduced to
+    slots of time, and only those are chained. A slot is no longer than the gap that ends an
+    incident, so it never holds two.
+    """
     slot = ["signal", "slot"]
-    spans = counted.groupBy(*slot).agg(
-        F.min("first_at").alias("from"), F.max("last_at").alias("to")
+    slotted = failures.withColumn("slot", time_slot("fetched_at", INCIDENT_GAP_SECONDS))
+    spans = slotted.groupBy(*slot).agg(
+        F.min("fetched_at").alias("from"), F.max("fetched_at").alias("to")
     )
     in_order = Window.partitionBy("signal").orderBy("slot")
     continues = seconds_between(F.lag("to").over(in_order), "from") <= INCIDENT_GAP_SECONDS
     opened = spans.withColumn("opened_at", F.when(~continues.eqNullSafe(True), F.col("from")))
     chained = opened.select(*slot, F.max("opened_at").over(in_order).alias("started_at"))
     return (
-        join_back(counted, chained, slot)
+        join_back(slotted, chained, slot)
         .groupBy("signal", "started_at")
         .agg(
-            F.max("last_at").alias("ended_at"),
-            F.sum("failures").alias("failures"),
-            F.sum("timeouts").alias("timeouts"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_if(F.col("status").isNull()).alias("timeouts"),
             F.count_distinct("zone").alias("zones"),
         )
     )

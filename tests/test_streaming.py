@@ -84,14 +84,19 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, lake, odd_dir,
     assert_same_table(read(lake).toArrow(), run_sql(sql_definition(name), odd_dir))
 
 
-def test_a_late_failure_joins_two_incidents_across_midnight(lake):
-    def failure(minute: int) -> dict:
-        return response(minute, "mix", "FR", minute / 60, None, 503)
-
-    deliver(lake, health.start_incidents, api_responses=[failure(-10), failure(10)])
-    assert health.incidents(lake).read().count() == 2
-    deliver(lake, health.start_incidents, api_responses=[failure(0)])
-    assert tuples(health.incidents(lake).read()) == [("mix", at(-1 / 6), at(1 / 6), 3, 0, 1)]
+def test_a_late_failure_joins_incidents_that_span_other_days(lake):
+    def fail_at(*minutes: int) -> list[tuple]:
+        failures = [response(minute, "mix", "FR", minute / 60, None, 503) for minute in minutes]
+        deliver(lake, health.start_incidents, api_responses=failures)
+        return tuples(health.incidents(lake).read(), "started_at", "ended_at", "failures")
+
+    # The first incident ends on a day that is read again, but begins on one that is not.
+    earlier, long = range(-4350, -4289, 10), range(-3000, -9, 10)
+    untouched = (at(-72.5), at(-71.5), 7)
+    apart = [untouched, (at(-50), at(-1 / 6), 300), (at(1 / 6), at(1 / 6), 1)]
+    assert fail_at(*earlier, *long, 10) == apart
+    assert fail_at() == apart
+    assert fail_at(0) == [untouched, (at(-50), at(1 / 6), 302)]
 
 
 def test_a_late_partner_from_the_day_before_ends_a_payloads_wait(lake):
