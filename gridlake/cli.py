@@ -37,7 +37,8 @@ def _run(lake: Lake, options: argparse.Namespace) -> None:
     """Fetch, land in Bronze, and bring Silver and Gold up to date."""
     responses = _responses(lake, options)
     if options.incremental:
-        ingest(lake, responses, options.zones)
+        may_be_repeat = bool(options.responses or options.run_id)
+        ingest(lake, responses, options.zones, skip_landed=may_be_repeat)
         catch_up(lake)
     else:
         run(lake, responses, options.zones, strict=options.strict)
@@ -59,6 +60,7 @@ def _replay(lake: Lake, options: argparse.Namespace) -> None:
 
 def _reload(lake: Lake, options: argparse.Namespace) -> None:
     """Replace one zone's Silver rows with what Bronze has, and rebuild Gold on those dates."""
+    lake.zone_names().recover()
     for signal in SIGNALS:
         dates = reload_zone(lake.bronze(signal).read(), lake, signal, options.zone)
         rebuild_gold(lake, signal, dates)

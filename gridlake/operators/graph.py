@@ -1,10 +1,10 @@
 """Paths and components in many graphs at once.
 
 An edge list has the columns `src` and `dst`, and `keys` that tell its graphs apart, such as a
-date. The edges of each graph are counted first. Graphs of at most `task_rows` edges are solved
-side by side, each within one task; larger ones by repeated joins. Both ways are exact and go on
-until nothing changes. Every pass is written to the shared folder, which keeps plans short and
-lets the job survive lost executors.
+date. The edges of each graph are counted first. While one has more than `task_rows`, the work is
+done by repeated joins. Graphs that fit are solved side by side, each within one task. Both ways
+are exact and go on until nothing changes. Every pass is written to the shared folder, which keeps
+plans short and lets the job survive lost executors.
 """
 
 from collections import defaultdict

@@ -39,12 +39,19 @@ def run(
     return replay(lake, strict=strict)
 
 
-def ingest(lake: Lake, responses: DataFrame, zones: Zones = None, *, strict: bool = False) -> None:
-    """The first half of `run`: land histories in Bronze and store the listed zone names."""
+def ingest(
+    lake: Lake,
+    responses: DataFrame,
+    zones: Zones = None,
+    *,
+    skip_landed: bool = True,
+    strict: bool = False,
+) -> None:
+    """The first half of `run`: `land` the histories in Bronze and store the listed zone names."""
     wanted = responses.where(is_among_zones(zones) | (F.col("signal") == ZONE_LISTING))
     run_together(
         lake.spark,
-        partial(land, wanted, lake, strict=strict),
+        partial(land, wanted, lake, skip_landed=skip_landed, strict=strict),
         partial(store_zone_names, wanted, lake),
     )
 
@@ -61,6 +68,7 @@ def replay(
         payloads = archive[signal] if signal in (archive or {}) else lake.bronze(signal).read()
         return [build_silver(payloads, lake, signal, strict=strict), *rebuild_gold(lake, signal)]
 
+    lake.zone_names().recover()
     mix, flows = run_together(lake.spark, partial(rebuild, MIX), partial(rebuild, FLOWS))
     return mix + flows
 

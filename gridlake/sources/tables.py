@@ -92,8 +92,8 @@ class Table:
     def append(self, rows: DataFrame) -> WriteReport:
         """Add `rows`. An empty batch writes nothing."""
         if not has_rows(rows):
-            return self.nothing_written()
-        self._finish_interrupted_rewrite()
+            return self._nothing_written()
+        self.recover()
         return self._save(self._clustered(rows), "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> WriteReport:
@@ -109,13 +109,13 @@ class Table:
         midway. `derived_from` is a cheaper frame that is empty exactly when `rows` is.
         """
         if not has_rows(rows if derived_from is None else derived_from):
-            return self.nothing_written()
-        self._finish_interrupted_rewrite()
+            return self._nothing_written()
+        self.recover()
         return self._save(self._clustered(rows), "overwrite")
 
     def read_for_rewrite(self, dates: Dates | None = None) -> DataFrame:
-        """Like `read`, after completing a rewrite that an earlier run left unfinished."""
-        self._finish_interrupted_rewrite()
+        """Like `read`, after `recover`."""
+        self.recover()
         return self.read(dates)
 
     def rewrite(self, rows: DataFrame) -> WriteReport:
@@ -127,12 +127,19 @@ class Table:
         """
         staging, tally = files.OwnedFolder(self.spark, self._staging_root()), Observation()
         _counted(self._clustered(rows), tally).write.parquet(staging.path)
-        report = self._publish(staging.path) if tally.get["rows"] else self.nothing_written()
+        report = self._publish(staging.path) if tally.get["rows"] else self._nothing_written()
         staging.remove()
         return report
 
-    def nothing_written(self) -> WriteReport:
-        """The report of a write that had no rows."""
+    def recover(self) -> None:
+        """Complete a rewrite that an earlier run staged but did not finish publishing."""
+        for staged in files.children(self.spark, self._staging_root()):
+            complete = files.exists(self.spark, f"{staged}/_STAGED")
+            if complete and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
+                logger.warning("Completing an interrupted rewrite of %s", self.location)
+                self._publish(staged)
+
+    def _nothing_written(self) -> WriteReport:
         logger.info("No rows for %s; nothing written", self.location)
         return WriteReport(self.location, 0, len(self.schema))
 
@@ -164,13 +171,6 @@ class Table:
         files.touch(self.spark, f"{staged}/_PUBLISHED")
         return report
 
-    def _finish_interrupted_rewrite(self) -> None:
-        for staged in files.children(self.spark, self._staging_root()):
-            complete = files.exists(self.spark, f"{staged}/_STAGED")
-            if complete and not files.exists(self.spark, f"{staged}/_PUBLISHED"):
-                logger.warning("Completing an interrupted rewrite of %s", self.location)
-                self._publish(staged)
-
     def _save(self, rows: DataFrame, mode: str) -> WriteReport:
         tally = Observation()
         with cached(rows) if self.mirror_format else nullcontext():

@@ -65,6 +65,7 @@ def catch_up(lake: Lake, files_per_batch: int | None = None) -> None:
         if bronze.exists():
             start_merging(bronze.read_stream(files_per_batch), lake, signal).awaitTermination()
 
+    lake.zone_names().recover()
     run_together(lake.spark, partial(merge_new_files, MIX), partial(merge_new_files, FLOWS))
 
 

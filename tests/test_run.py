@@ -4,7 +4,10 @@ import pytest
 
 from gridlake import cli
 from gridlake.plans.etl import run as etl
+from gridlake.plans.etl.fetch import fetch
 from gridlake.schemas import FLOWS, MIX, RESPONSE
+from gridlake.sources.provider import RecordedProvider, zone_frame
+from gridlake.sources.tables import Table
 from tests.rows import body, entry, flow_entry, frame, response, text_at, tuples, write_rows
 
 
@@ -36,6 +39,10 @@ def expected(**amounts: float) -> list[tuple]:
     return sorted((zone, report, mw) for zone, mw in amounts.items() for report in reports)
 
 
+def stop(*_, **__) -> None:
+    raise OSError("stopped")
+
+
 def test_runs_for_different_zones_share_the_tables(spark, lake):
     log = frame(spark, RESPONSE, LOG)
     reports = etl.run(lake, log, ["FR"])
@@ -48,9 +55,6 @@ def test_runs_for_different_zones_share_the_tables(spark, lake):
 
 @pytest.mark.parametrize("failing_step", ["build_silver", "rebuild_gold"])
 def test_a_restart_after_a_stop_between_layers_adds_no_copy(spark, lake, monkeypatch, failing_step):
-    def stop(*_, **__):
-        raise OSError("stopped")
-
     log = frame(spark, RESPONSE, LOG)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(etl, failing_step, stop)
@@ -62,6 +66,25 @@ def test_a_restart_after_a_stop_between_layers_adds_no_copy(spark, lake, monkeyp
     assert [store.read().count() for store in stores] == [2, 4, 2, 1]
 
 
+def test_a_replay_completes_an_interrupted_update_of_the_names(spark, lake, monkeypatch):
+    etl.ingest(lake, frame(spark, RESPONSE, LOG), ["FR"])
+    renamed = frame(spark, RESPONSE, [response(9, "zones", None, 6, {"FR": {"zoneName": "Gaul"}})])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "_write_files", stop)
+        etl.ingest(lake, renamed)
+    etl.replay(lake)
+    assert tuples(lake.gold_relative_mix().read(), "zone_name") == [("Gaul",)]
+
+
+def test_requests_that_a_log_cannot_answer_become_rejects(spark, lake):
+    recorded = RecordedProvider(frame(spark, RESPONSE, LOG))
+    for unknown in ("XX", "YY"):
+        etl.ingest(lake, fetch(lake, recorded, zone_frame(spark, ["FR", unknown])))
+    assert lake.bronze(MIX).read().count() == 1
+    rejects = lake.rejects().read().where("signal = 'mix'")
+    assert tuples(rejects, "zone", "reason") == [("XX", "no_response"), ("YY", "no_response")]
+
+
 def test_the_last_value_of_a_repeated_name_reaches_gold(spark, lake):
     hour = f'{{"datetime": "{text_at(0)}", "import": {{"BE": 1, "BE": "2"}}}}'
     log = [
