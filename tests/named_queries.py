@@ -21,6 +21,7 @@ def _find() -> list[Query]:
         for package in (plans, streaming)
         for module in walk_packages(package.__path__, f"{package.__name__}.")
         for _, query in getmembers(import_module(module.name), _is_named_query)
+        if query.__module__ == module.name
     ]
 
 
