@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from gridlake.operators.groups import TASK_ROWS, has_rows, join_back, largest_group, split_by_size
-from gridlake.runtime import LoopState, materialize
+from gridlake.runtime import LoopState, materialize, run_together
 from gridlake.schemas import INT, LONG, STRING, extend
 
 Edges = list[tuple[str, str]]
@@ -65,11 +65,11 @@ def strong_components(
         nodes = _ends(edges).select(*keys, "node").distinct()
         seeds = nodes.withColumn("label", _priority("node", len(found)))
         backwards = edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-        above, below = (
-            _spread(links, seeds, keys, F.col("label")).withColumnRenamed("label", name)
-            for links, name in ((edges, "above"), (backwards, "below"))
+        above, below = run_together(
+            edges.sparkSession,
+            *(partial(_spread, links, seeds, keys, F.col("label")) for links in (edges, backwards)),
         )
-        nodes = above.join(below, [*keys, "node"])
+        nodes = above.join(below, [*keys, "node"]).toDF(*keys, "node", "above", "below")
         settled = nodes.where("above = below")
         found.append(settled.select(*keys, "node", F.col("above.node").alias("component")))
         parts = nodes.where("above <> below").withColumn("label", F.xxhash64("above", "below"))

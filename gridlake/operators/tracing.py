@@ -16,13 +16,13 @@ from gridlake.operators.groups import TASK_ROWS, has_rows, split_by_size
 from gridlake.runtime import LoopState, materialize
 from gridlake.schemas import SOURCES
 
-# The share of a zone's supply that may remain without a source. A pass of joins costs far more
-# than a sweep within a task, so those stop a little sooner.
-_UNTRACED = 1e-12
-_UNTRACED_BY_JOINS = 1e-9
+# A zone is settled once no more than this share of its supply is without a source.
+_UNTRACED = 1e-11
 _SWEEPS_PER_CHECK = 16
 _DIRECT_SOLVE_ZONES = 1_000
 
+_HOUR, _SUPPLIER_HOUR = ["zone", "datetime"], ["flow_zone", "datetime"]
+
 
 def trace_supply(generated: DataFrame, imports: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The MW of each source in the supply of every zone and time of `generated`.
@@ -31,38 +31,66 @@ def trace_supply(generated: DataFrame, imports: DataFrame, task_rows: int = TASK
         generated: zone, datetime and the ten sources, none negative and their total above zero.
         imports: zone, datetime, flow_zone and a positive power_mw.
         task_rows: Instants with no more rows are solved side by side, each within one task.
-            Larger ones are solved across tasks, by repeated joins.
+            Larger ones are worked on by repeated joins until what is unsettled is that small.
     """
     terms = materialize(generated.unionByName(imports, allowMissingColumns=True))
+    schema = terms.select(*_HOUR, *SOURCES).schema
+
+    def solve(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("datetime").applyInArrow(_trace_instant, schema)
+
     small, large = split_by_size(terms, ["datetime"], task_rows)
-    schema = terms.select("zone", "datetime", *SOURCES).schema
-    traced = small.groupBy("datetime").applyInArrow(_trace_instant, schema)
-    return traced if large is None else traced.union(_trace_by_joins(materialize(large)))
+    if large is None:
+        return solve(small)
+    settled, rest = _settle_by_joins(materialize(large), task_rows)
+    return solve(small.unionByName(rest)).unionByName(settled)
 
 
-def _trace_by_joins(terms: DataFrame) -> DataFrame:
-    """Start from each zone's own generation and let it travel one border further per pass."""
-    hour = ["zone", "datetime"]
-    generated = terms.where("flow_zone IS NULL")
-    own = generated.select(*hour, *SOURCES, generation().alias("supply"), F.lit(True).alias("own"))
-    imports = terms.where("flow_zone IS NOT NULL").select(*hour, "flow_zone", "power_mw")
+def _settle_by_joins(terms: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The supply of the zones that settle, and the terms of the equations that remain.
+
+    Generation travels one border further per pass. In the remaining equations, what settled zones
+    deliver counts as the importer's own generation.
+    """
+    generated = terms.where("flow_zone IS NULL").select(*_HOUR, *SOURCES)
+    imports = terms.where("flow_zone IS NOT NULL").drop(*SOURCES)
+    is_settled = 1 - generation() / F.col("supply") <= _UNTRACED
+
+    def too_much_is_open(traced: DataFrame) -> bool:
+        instants = traced.where(~is_settled).groupBy("datetime").agg(F.sum("terms").alias("terms"))
+        return has_rows(instants.where(F.col("terms") > task_rows))
+
+    state = LoopState()
+    untraced = generated.withColumns({"supply": generation(), **dict.fromkeys(SOURCES, F.lit(0.0))})
+    traced = state.advance(_deliver(generated, imports, untraced))
+    while too_much_is_open(traced):
+        traced = state.advance(_deliver(generated, imports, traced))
+
+    unsettled = traced.where(~is_settled).select(*_HOUR)
+    finished = traced.withColumns({name: F.col(name) * is_settled.cast("int") for name in SOURCES})
+    open_imports = imports.join(unsettled, _HOUR, "semi")
+    fixed = _deliver(generated.join(unsettled, _HOUR, "semi"), open_imports, finished)
+    mutual = open_imports.join(unsettled.toDF(*_SUPPLIER_HOUR), _SUPPLIER_HOUR, "semi")
+    rest = fixed.select(generated.columns).unionByName(mutual, allowMissingColumns=True)
+    return traced.where(is_settled).select(generated.columns), rest
+
+
+def _deliver(generated: DataFrame, imports: DataFrame, traced: DataFrame) -> DataFrame:
+    """Each zone's generation plus its imports, split by source as far as they are `traced`."""
+    suppliers = traced.withColumnRenamed("zone", "flow_zone")
     delivered = [
         F.col("power_mw") * F.coalesce(F.col(name) / F.col("supply"), F.lit(int(name == "unknown")))
         for name in SOURCES
     ]
-
-    state, traced = LoopState(), own.withColumns(dict.fromkeys(SOURCES, F.lit(0.0)))
-    while True:
-        suppliers = traced.withColumnRenamed("zone", "flow_zone")
-        deliveries = imports.join(suppliers, ["flow_zone", "datetime"], "left")
-        traced = state.advance(
-            own.union(deliveries.select(*hour, *delivered, "power_mw", F.lit(False)))
-            .groupBy(*hour)
-            .agg(*(F.sum(c).alias(c) for c in (*SOURCES, "supply")), F.max("own").alias("own"))
-            .where("own")
-        )
-        if not has_rows(traced.where(1 - generation() / F.col("supply") > _UNTRACED_BY_JOINS)):
-            return traced.select(*hour, *SOURCES)
+    deliveries = imports.join(suppliers, _SUPPLIER_HOUR, "left")
+    sums = (F.sum(name).alias(name) for name in (*SOURCES, "supply"))
+    return (
+        generated.withColumns({"supply": generation(), "generates": F.lit(True)})
+        .union(deliveries.select(*_HOUR, *delivered, "power_mw", F.lit(False)))
+        .groupBy(*_HOUR)
+        .agg(*sums, F.max("generates").alias("generates"), F.count("*").alias("terms"))
+        .where("generates")
+    )
 
 
 def _trace_instant(terms: pa.Table) -> pa.Table:

@@ -65,10 +65,12 @@ def test_chains_loops_and_silent_neighbours(spark, task_rows):
     assert_traced(spark, [*outputs, ("A", 1, "solar", 6.0)], borders + silent, task_rows)
 
 
-def test_a_loop_that_carries_far_more_than_it_generates(spark):
-    outputs = [("A", 0, "wind", 0.25), ("B", 0, "gas", 0.75)]
-    borders = [("A", 0, "B", 9_000.0), ("B", 0, "A", 9_000.0), ("A", 0, "A", 5.0)]
-    assert_traced(spark, outputs, borders, task_rows=1_000)
+@pytest.mark.parametrize("task_rows", [1_000, 7])
+def test_a_loop_that_carries_far_more_than_it_generates(spark, task_rows):
+    outputs = [("A", 0, "wind", 0.25), ("B", 0, "gas", 0.75), ("C", 0, "oil", 5.0)]
+    loop = [("A", 0, "B", 9_000.0), ("B", 0, "A", 9_000.0), ("A", 0, "A", 5.0)]
+    feeders = [("A", 0, "C", 2.0), ("B", 0, "SILENT", 1.0), ("C", 0, "SILENT", 3.0)]
+    assert_traced(spark, outputs, loop + feeders, task_rows)
 
 
 def daily_supply(mix: list[dict], flows: list[dict]) -> dict[tuple, np.ndarray]:
