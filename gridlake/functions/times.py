@@ -13,6 +13,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = date(1970, 1, 1)
+
 # The provider writes instants like 2025-01-31T23:00:00.000Z. There is no year zero.
 _INSTANT_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
@@ -98,5 +100,5 @@ def date_parts(instant: Column | str) -> dict[str, Column]:
 
 def is_among_dates(day: Column, dates: Collection[date | None]) -> Column:
     """Whether `day` is one of `dates`, where `None` stands for the null date. Never null."""
-    listed = day.isin([value for value in dates if value is not None])
+    listed = F.unix_date(day).isin([(value - _EPOCH).days for value in dates if value is not None])
     return day.isNull() | listed if None in dates else day.isNotNull() & listed

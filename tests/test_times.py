@@ -70,8 +70,8 @@ def test_calendar_fields_are_those_of_utc(spark):
     assert rows.dtypes[-3:] == [("year", "int"), ("month", "tinyint"), ("day", "tinyint")]
 
 
-def test_a_list_of_dates_may_hold_the_null_date(spark):
-    first, second, day = date(2025, 1, 1), date(2025, 1, 2), F.col("day")
+def test_a_list_of_dates_may_hold_the_earliest_and_the_null_date(spark):
+    first, second, day = date.min, date(2025, 1, 2), F.col("day")
     lists = {"without": [first], "with_null": [first, None], "empty": []}
     rows = frame(spark, "day date", [(first,), (second,), (None,)])
     found = rows.select(*(times.is_among_dates(day, v).alias(name) for name, v in lists.items()))
