@@ -1,13 +1,14 @@
 """The jobs that a scheduler starts, as commands. `gridlake --help` lists them."""
 
-import argparse
 import logging
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from gridlake.catalog import named_queries
 from gridlake.plans.etl.fetch import fetch
 from gridlake.plans.etl.gold import rebuild_gold
 from gridlake.plans.etl.maintenance import compact, reload_zone
@@ -21,6 +22,8 @@ from gridlake.streaming.layers import catch_up
 # The token is not an option, because a process's arguments are visible to others.
 TOKEN_VARIABLE = "GRIDLAKE_TOKEN"
 
+_STRICT = {"action": "store_true", "help": "fail on unsound input instead of setting it aside"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark is configured as usual, through `spark-submit` or its defaults."""
@@ -30,11 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"--base-url needs the provider's token in {TOKEN_VARIABLE}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridlake").setLevel(logging.INFO)
-    options.job(Lake(build_session(), options.data_root, options.mirror_format), options)
+    options.job(options)
 
 
-def _run(lake: Lake, options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Fetch, land in Bronze, and bring Silver and Gold up to date."""
+    lake = _open_lake(options)
     responses = _responses(lake, options)
     if options.incremental:
         may_be_repeat = bool(options.responses or options.run_id)
@@ -44,56 +48,74 @@ def _run(lake: Lake, options: argparse.Namespace) -> None:
         run(lake, responses, options.zones, strict=options.strict)
 
 
-def _responses(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    if options.responses:
-        return lake.spark.read.schema(RESPONSE).parquet(options.responses)
-    token = os.environ[TOKEN_VARIABLE]
-    provider = HttpProvider(options.base_url, token, options.timeout, retries=options.retries)
-    zones = zone_frame(lake.spark, options.zones) if options.zones else None
-    return fetch(lake, provider, zones, run_id=options.run_id, stamp=datetime.now(UTC))
-
-
-def _replay(lake: Lake, options: argparse.Namespace) -> None:
+def _replay(options: Namespace) -> None:
     """Rebuild Silver and Gold from all of Bronze, without fetching."""
-    replay(lake, strict=options.strict)
+    replay(_open_lake(options), strict=options.strict)
 
 
-def _reload(lake: Lake, options: argparse.Namespace) -> None:
+def _reload(options: Namespace) -> None:
     """Replace one zone's Silver rows with what Bronze has, and rebuild Gold on those dates."""
+    lake = _open_lake(options)
     lake.zone_names().recover()
     for signal in SIGNALS:
         dates = reload_zone(lake.bronze(signal).read(), lake, signal, options.zone)
         rebuild_gold(lake, signal, dates)
 
 
-def _compact(lake: Lake, _: argparse.Namespace) -> None:
+def _compact(options: Namespace) -> None:
     """Remove copies and superseded versions from Silver tables that were appended to."""
+    lake = _open_lake(options)
     for signal in SIGNALS:
         compact(lake, signal)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridlake", description="Electricity data jobs on Spark.")
-    subparsers = parser.add_subparsers(title="commands", required=True)
-    jobs = {"run": _run, "replay": _replay, "reload": _reload, "compact": _compact}
-    commands = {}
-    for name, job in jobs.items():
-        command = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--data-root", required=True, help="the folder or URI of the lake")
-        command.add_argument("--mirror-format", help="keep each table in this format too: delta")
-        command.set_defaults(job=job)
-        commands[name] = command
-
-    _add_fetch_options(commands["run"])
-    mode = commands["run"].add_mutually_exclusive_group()
-    mode.add_argument("--incremental", action="store_true", help="read only new Bronze files")
-    for command in (mode, commands["replay"]):
-        command.add_argument("--strict", action="store_true", help="fail on unsound input")
-    commands["reload"].add_argument("--zone", required=True, help="the zone's code")
+def _query(options: Namespace) -> None:
+    """Run a named query on a folder of input tables and store its result as Parquet."""
+    named_queries()[options.name](build_session(), options.data_dir).write.parquet(options.output)
+
+
+def _list(_: Namespace) -> None:
+    """List the named queries and what each gives."""
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    print("".join(f"{name:28} {summary}\n" for name, summary in summaries.items()), end="")
+
+
+def _open_lake(options: Namespace) -> Lake:
+    return Lake(build_session(), options.data_root, options.mirror_format)
+
+
+def _responses(lake: Lake, options: Namespace) -> DataFrame:
+    if options.responses:
+        return lake.spark.read.schema(RESPONSE).parquet(options.responses)
+    token = os.environ[TOKEN_VARIABLE]
+    provider = HttpProvider(options.base_url, token, options.timeout, retries=options.retries)
+    zones = zone_frame(lake.spark, options.zones) if options.zones else None
+    return fetch(lake, provider, zones, run_id=options.run_id, stamp=datetime.now(UTC))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="gridlake", description="Electricity data jobs on Spark.")
+    commands = parser.add_subparsers(title="commands", required=True)
+
+    def command(name: str, job: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        texts = {"help": job.__doc__, "description": job.__doc__}
+        added = commands.add_parser(name, parents=parents, **texts)
+        added.set_defaults(job=job)
+        return added
+
+    on_lake = ArgumentParser(add_help=False)
+    on_lake.add_argument("--data-root", required=True, help="the folder or URI of the lake")
+    on_lake.add_argument("--mirror-format", help="keep each table in this format too: delta")
+    _add_run_options(command("run", _run, on_lake))
+    command("replay", _replay, on_lake).add_argument("--strict", **_STRICT)
+    command("reload", _reload, on_lake).add_argument("--zone", required=True, help="its code")
+    command("compact", _compact, on_lake)
+    _add_query_options(command("query", _query))
+    command("list", _list)
     return parser
 
 
-def _add_fetch_options(command: argparse.ArgumentParser) -> None:
+def _add_run_options(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--base-url", help=f"the provider's address; set {TOKEN_VARIABLE} too")
     source.add_argument("--responses", help="a Parquet log of responses to load instead")
@@ -103,3 +125,12 @@ def _add_fetch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--timeout", type=float, default=30, help="seconds per request")
     command.add_argument("--retries", type=int, default=3, help="repeats of a failed request")
     command.add_argument("--run-id", help="a restart under the same id does not fetch again")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--incremental", action="store_true", help="read only new Bronze files")
+    mode.add_argument("--strict", **_STRICT)
+
+
+def _add_query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="NAME", help="as `list` shows it")
+    command.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    command.add_argument("--output", required=True, help="a folder that does not exist yet")

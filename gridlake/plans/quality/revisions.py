@@ -165,7 +165,7 @@ def withdrawn_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_restatements(spark: SparkSession, data_dir: str, wait_hours: int = 24) -> DataFrame:
-    """Which daily imports and exports would need restating if published after `wait_hours`."""
+    """Which daily imports and exports would need restating if published a day later."""
     return measure_restatements(read_input(spark, data_dir, "flow_readings"), wait_hours)
 
 

@@ -11,7 +11,7 @@ from gridlake.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from gridlake.operators.daily import sum_generation
 from gridlake.operators.latest import current_mix, located
 from gridlake.operators.names import with_zone_names
-from gridlake.runtime import LoopState, run_together
+from gridlake.runtime import LoopState, cached, run_together
 from gridlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, SOURCES, STRING, TIMESTAMP, struct
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
@@ -56,20 +56,24 @@ def start_source_shares(
     received = lake.table("live/received_readings", _RECEIVED, ("date",))
 
     def update_days(batch: DataFrame) -> None:
-        readings = received.read(received.dates_of(batch)).union(batch)
-        days = sum_generation(current_mix(readings), whole_day=True)
-        amounts = per_source(mwh=F.col, share=lambda source: F.try_divide(source, "total_mw"))
-        shares = days.select("zone", "date", amounts, F.col("readings").alias("hours"))
-        run_together(
-            lake.spark,
-            partial(received.append, batch),
-            partial(source_shares(lake).replace, shares, derived_from=batch),
-        )
+        with cached(current_mix(batch)) as arrived:
+            shares = _share_out(received.read(received.dates_of(arrived)).unionByName(arrived))
+            run_together(
+                lake.spark,
+                partial(received.append, arrived),
+                partial(source_shares(lake).replace, shares, derived_from=arrived),
+            )
 
     dated = located(mix_readings).withColumn("date", utc_date("datetime")).select(_RECEIVED.names)
     return start(dated, update_days, lake.stream_progress("source_shares"), every)
 
 
+def _share_out(readings: DataFrame) -> DataFrame:
+    days = sum_generation(current_mix(readings), whole_day=True)
+    amounts = per_source(mwh=F.col, share=lambda source: F.try_divide(source, "total_mw"))
+    return days.select("zone", "date", amounts, F.col("readings").alias("hours"))
+
+
 def zone_status(lake: Lake) -> Table:
     """Each zone's newest hour of generation, and how far it lags behind the newest of all."""
     return lake.table("live/zone_status", _STATUS)

@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gridlake.catalog import Query, named_queries
 from gridlake.definitions import has_definition, sql_definition
-from tests.comparison import Query, assert_same_table, assert_scalable, run_sql
-from tests.named_queries import NAMED_QUERIES
+from tests.comparison import assert_same_table, assert_scalable, run_sql
 
-DEFINED = [query for query in NAMED_QUERIES if has_definition(query.__name__)]
-UNDEFINED = [query for query in NAMED_QUERIES if query not in DEFINED]
+DEFINED = [query for name, query in named_queries().items() if has_definition(name)]
+UNDEFINED = [query for query in named_queries().values() if query not in DEFINED]
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ import pytest
 from gridlake import cli
 from gridlake.plans.etl import run as etl
 from gridlake.plans.etl.fetch import fetch
+from gridlake.plans.etl.silver import latest_flows
 from gridlake.schemas import FLOWS, MIX, RESPONSE
 from gridlake.sources.provider import RecordedProvider, zone_frame
 from gridlake.sources.tables import Table
@@ -110,6 +111,14 @@ def test_incremental_runs_give_what_the_other_commands_leave_unchanged(lake, tmp
     assert lake.quarantine(MIX).read().count() == 3
 
 
+def test_a_listed_query_can_be_run_by_name(spark, odd_dir, tmp_path, capsys):
+    cli.main(["list"])
+    assert "\nlatest_flows " in capsys.readouterr().out
+    output = str(tmp_path / "result")
+    cli.main(["query", "latest_flows", "--data-dir", odd_dir, "--output", output])
+    assert tuples(spark.read.parquet(output)) == tuples(latest_flows(spark, odd_dir))
+
+
 def test_a_live_run_needs_the_token(monkeypatch, capsys):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
