@@ -1,16 +1,15 @@
 """Cross-border trade: balances, partners, use of borders, transit and dependency."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.energy import country, generation, ratio, sum_or_zero
-from gridlake.functions.times import utc_date, utc_month
+from gridlake.functions.energy import country, generation, or_zero, ratio, sum_or_zero
+from gridlake.functions.times import epoch_hour, utc_date, utc_month
 from gridlake.operators.borders import BORDER, border_days, border_hours, net_export, transfers
-from gridlake.operators.groups import join_back
 from gridlake.operators.latest import current_flows, current_mix, located, on_the_hour
 from gridlake.operators.names import with_zone_names
 from gridlake.operators.ordering import magnitude_band, with_running_totals
-from gridlake.operators.series import with_earlier
+from gridlake.operators.series import in_blocks
 from gridlake.schemas import MIX
 from gridlake.sources.inputs import read_input
 
@@ -80,17 +79,39 @@ def sum_country_trade(flow_readings: DataFrame) -> DataFrame:
 
 
 def measure_border_use(flow_readings: DataFrame) -> DataFrame:
-    """Per border and month: mean use of its all-time peak, hours near that peak, and reversals."""
+    """Per border and month: mean use of its all-time peak, hours near that peak, and reversals.
+
+    Only an hour near the peak of its own block of time can be near the all-time peak. All other
+    hours are summed up before a border's blocks meet.
+    """
+
+    def is_near(size: Column, peak: Column) -> Column:
+        return (size > 0) & (size * 10 >= peak * 9)
+
     hours = border_hours(on_the_hour(flow_readings)).withColumn("net", net_export())
-    size, peak = F.abs("net"), F.col("peak_mw")
-    peaks = hours.groupBy(*BORDER).agg(F.max(size).alias("peak_mw"))
-    compared = join_back(with_earlier(hours, BORDER, 1, net_before=F.col("net")), peaks, BORDER)
-    return compared.groupBy(*BORDER, utc_month("datetime").alias("month")).agg(
-        F.count("*").alias("hours"),
-        F.max(peak).alias("peak_mw"),
-        ratio(F.avg(size), F.max(peak)).alias("utilisation"),
-        F.count_if((size > 0) & (size * 10 >= peak * 9)).alias("congested_hours"),
-        F.count_if(F.signum("net") * F.signum("net_before") < 0).alias("reversals"),
+    size, block = F.abs("net"), Window.partitionBy(*BORDER, "block")
+    hour_before = block.orderBy(epoch_hour("datetime")).rangeBetween(-1, -1)
+    marks = {
+        "reverses": F.signum("net") * F.signum(F.first("net").over(hour_before)) < 0,
+        "high_mw": F.when(is_near(size, F.max(size).over(block)), size),
+    }
+    levels = (
+        in_blocks(hours, lookback_hours=1)
+        .withColumns(marks)
+        .where("NOT is_copy")
+        .groupBy(*BORDER, utc_month("datetime").alias("month"), "high_mw")
+        .agg(
+            F.count("*").alias("n"), F.sum(size).alias("mwh"), F.count_if("reverses").alias("turns")
+        )
+        .withColumn("peak", or_zero(F.max("high_mw").over(Window.partitionBy(*BORDER))))
+    )
+    congested = F.when(is_near(F.col("high_mw"), F.col("peak")), F.col("n"))
+    return levels.groupBy(*BORDER, "month").agg(
+        F.sum("n").alias("hours"),
+        F.max("peak").alias("peak_mw"),
+        ratio(F.sum("mwh") / F.sum("n"), F.max("peak")).alias("utilisation"),
+        sum_or_zero(congested).alias("congested_hours"),
+        F.sum("turns").alias("reversals"),
     )
 
 

@@ -115,11 +115,11 @@ def score_days(days: DataFrame, shrinkage: float = 0.1, noise_mw: float = 1.0) -
     `noise_mw`, so that rounding in a constant one does not count.
     """
     features = [name for name in days.columns if name not in ("zone", "date")]
+    # Spark computes equal aggregates once, so sorting each pair halves the work.
+    pairs = map(sorted, product(features, features))
     patterns = days.groupBy("zone").agg(
         F.array(*map(F.avg, features)).alias("usual"),
-        F.array(*(F.expr(f"covar_pop({a}, {b})") for a, b in product(features, features))).alias(
-            "covariance"
-        ),
+        F.array(*(F.expr(f"covar_pop({a}, {b})") for a, b in pairs)).alias("covariance"),
         sum(varies(feature).cast("int") for feature in features).alias("varying"),
     )
 

@@ -1,5 +1,6 @@
 """The Spark settings that suit the library's jobs. They change speed and layout, never results."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ DEFAULTS = {
 }
 
 SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     # Readings compress to a few bytes each, so even a megabyte is worth sharing among the cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
@@ -37,10 +39,8 @@ _AT_START = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give the session each default for which it has no value of its own."""
-    defaults, context = DEFAULTS, spark.sparkContext
-    if context.master.startswith("local"):
-        one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS | one_per_core
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS if on_one_machine else DEFAULTS
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

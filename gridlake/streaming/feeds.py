@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -22,12 +22,12 @@ def read_feed(
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = 3
+    spark: SparkSession, data_dir: str, table: str, *columns: Column | str, batches: int = 3
 ) -> DataFrame:
     """All rows of an input table as a stream of several batches, as for a backfill.
 
     A batch consists of whole files, so a table of too few is first copied into more. Naming the
-    `columns` that the job reads keeps the others out of that copy.
+    `columns` that the job reads, or the parts of them, keeps the rest out of that copy.
     """
     rows, folder = read_input(spark, data_dir, table), f"{data_dir}/{table}.parquet"
     rows = rows.select(*columns or rows.columns)

@@ -5,14 +5,15 @@ Here the payloads' headers are kept in a table, and each batch pairs the days ar
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlake.functions.times import parse_instant, utc_date
+from gridlake.functions.times import is_among_dates, parse_instant, utc_date
 from gridlake.operators.groups import distinct_dates
-from gridlake.runtime import cached
+from gridlake.runtime import cached, run_together
 from gridlake.schemas import BOOLEAN, DATE, FLOWS, INT, LONG, MIX, STRING, Signal, struct
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Table
@@ -49,13 +50,16 @@ def start_pairing(
     received = lake.table("live/received_payloads", _HEADER, ("date",))
 
     def pair_batch(batch: DataFrame) -> None:
-        with cached(batch):
-            received.append(batch)
-            reach = batch.select(F.explode(_reach()).alias("at_ms"))
-            touched = distinct_dates(reach, _date_of("at_ms"))
-            around = {day + timedelta(days=shift) for day in touched for shift in (-1, 0, 1)}
-            runs = _pair(received.read(around).distinct())
-            _runs(lake).replace(runs.where(F.col("date").isin(touched)), derived_from=batch)
+        reach = batch.select(F.explode(_reach()).alias("at_ms"))
+        touched = distinct_dates(reach, _date_of("at_ms"))
+        around = {day + timedelta(days=shift) for day in touched for shift in (-1, 0, 1)}
+        with cached(received.read(around).unionByName(batch).distinct()) as known:
+            runs = _pair(known).where(is_among_dates(F.col("date"), touched))
+            run_together(
+                lake.spark,
+                partial(received.append, batch),
+                partial(_runs(lake).replace, runs, derived_from=batch),
+            )
 
     headers = _headers(mix_payloads, MIX).union(_headers(flow_payloads, FLOWS))
     return start(headers, pair_batch, lake.stream_progress("pairing"), every)
@@ -75,32 +79,36 @@ def _date_of(millis: str) -> Column:
     return utc_date(F.timestamp_millis(millis))
 
 
-def _reach(at_ms: str = "at_ms") -> Column:
+def _reach() -> Column:
     """The earliest and the latest stamp that a partner can have."""
-    return F.array(F.col(at_ms) - TOLERANCE_MS, F.col(at_ms) + TOLERANCE_MS)
+    return F.array(F.col("at_ms") - TOLERANCE_MS, F.col("at_ms") + TOLERANCE_MS)
 
 
 def _pair(headers: DataFrame) -> DataFrame:
-    def side(signal: Signal, prefix: str) -> DataFrame:
-        own = ("payload_id", "records", "at_ms", "date")
-        rows = headers.where(F.col("signal") == signal.name)
-        return rows.select("zone", *(F.col(name).alias(f"{prefix}_{name}") for name in own))
-
     def slot(at_ms: Column) -> Column:
         return F.floor(at_ms / (2 * TOLERANCE_MS))
 
+    def side(signal: Signal, prefix: str) -> tuple[DataFrame, DataFrame]:
+        """A signal's headers in their own slot, and in both slots that a partner can lie in."""
+        rows = headers.where(F.col("signal") == signal.name)
+        names = [f"{prefix}_{name}" for name in (*rows.columns, "slot")]
+        own, reached = slot(F.col("at_ms")), F.explode(F.transform(_reach(), slot))
+        return rows.select("*", own).toDF(*names), rows.select("*", reached).toDF(*names)
+
     # Joining on a two-second slot as well as the zone keeps a busy zone's other runs apart.
-    mix, flows = side(MIX, "mix"), side(FLOWS, "flow")
-    pairs = (
-        mix.withColumn("slot", F.explode(F.transform(_reach("mix_at_ms"), slot)))
-        .join(flows.withColumn("slot", slot(F.col("flow_at_ms"))), ["zone", "slot"])
-        .where(F.abs(F.col("mix_at_ms") - F.col("flow_at_ms")) <= TOLERANCE_MS)
+    same_slot = F.expr("mix_zone = flow_zone AND mix_slot = flow_slot")
+    are_partners = same_slot & (F.expr("abs(mix_at_ms - flow_at_ms)") <= TOLERANCE_MS)
+    (mix, mix_reach), (flows, flows_reach) = side(MIX, "mix"), side(FLOWS, "flow")
+    state = (
+        F.when(F.col("mix_payload_id").isNull(), "flows_only")
+        .when(F.col("flow_payload_id").isNull(), "mix_only")
+        .otherwise("paired")
+    )
+    runs = (
+        mix.join(flows_reach, are_partners, "left")
+        .unionByName(flows.join(mix_reach, are_partners, "anti"), allowMissingColumns=True)
+        .withColumns({"zone": F.coalesce("mix_zone", "flow_zone"), "state": state})
     )
-    runs = pairs.withColumn("state", F.lit("paired"))
-    sides = (mix, "mix_payload_id", "mix_only"), (flows, "flow_payload_id", "flows_only")
-    for rows, key, state in sides:
-        alone = rows.join(pairs, key, "left_anti").withColumn("state", F.lit(state))
-        runs = runs.unionByName(alone, allowMissingColumns=True)
 
     # A pair across midnight is stored under both dates. Every payload then has a row under its
     # own date, so rewriting that date is sure to displace the row that had it without a partner.
@@ -111,8 +119,9 @@ def _pair(headers: DataFrame) -> DataFrame:
 
 def stream_run_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the two payload tables as streams, and return the stored pairs and lone payloads."""
-    lake = Lake.fresh(spark)
-    mix_payloads = stream_input(spark, data_dir, "mix_payloads")
-    flow_payloads = stream_input(spark, data_dir, "flow_payloads")
+    lake, times = Lake.fresh(spark), F.col("history.datetime").alias("datetime")
+    columns = ("payload_id", "zone", "ingestion_timestamp", F.arrays_zip(times).alias("history"))
+    mix_payloads = stream_input(spark, data_dir, "mix_payloads", *columns)
+    flow_payloads = stream_input(spark, data_dir, "flow_payloads", *columns)
     start_pairing(mix_payloads, flow_payloads, lake).awaitTermination()
     return read_runs(lake)

@@ -6,6 +6,7 @@ import pytest
 
 from gridlake.definitions import sql_definition
 from gridlake.plans.etl.gold import read_flow_reports
+from gridlake.runtime import work_folder
 from gridlake.schemas import FLOWS, MIX
 from gridlake.sources.inputs import INPUT_SCHEMAS, read_input
 from gridlake.streaming import boards, health, layers, pairing
@@ -84,6 +85,18 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, lake, odd_dir,
     assert_same_table(read(lake).toArrow(), run_sql(sql_definition(name), odd_dir))
 
 
+@pytest.mark.parametrize("query", [pairing.stream_run_pairing, boards.stream_zone_status])
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, tmp_path, odd_dir, query):
+    for table, rows in odd_rows().items():
+        for part in range(4):
+            path = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            write_rows(path, INPUT_SCHEMAS[table], rows[part::4])
+    copies = set(Path(work_folder(spark)).glob("feed-*"))
+    expected = run_sql(sql_definition(query.__name__), odd_dir)
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), expected)
+    assert set(Path(work_folder(spark)).glob("feed-*")) == copies
+
+
 def test_a_late_failure_joins_incidents_that_span_other_days(lake):
     def fail_at(*minutes: int) -> list[tuple]:
         failures = [response(minute, "mix", "FR", minute / 60, None, 503) for minute in minutes]
