@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, so that a task opens it on the file system that Spark would use."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Those of `paths`, all on one file system, at which a file or folder lies."""
     if not paths:
