@@ -83,6 +83,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(epoch_hour(instant), F.lit(24)).cast("int")
 
 
+def count_hours(hour: Column) -> Column:
+    """Aggregate: the number of distinct `utc_hour` values, without the shuffle of a distinct."""
+    return F.coalesce(F.bit_count(F.bit_or(F.pow(2, hour).cast("int"))), F.lit(0))
+
+
 def is_weekend(instant: Column | str) -> Column:
     """Whether the UTC date is a Saturday or a Sunday."""
     return F.weekday(utc_date(instant)) >= 5
@@ -102,3 +107,21 @@ def is_among_dates(day: Column, dates: Collection[date | None]) -> Column:
     """Whether `day` is one of `dates`, where `None` stands for the null date. Never null."""
     listed = F.unix_date(day).isin([(value - _EPOCH).days for value in dates if value is not None])
     return day.isNull() | listed if None in dates else day.isNotNull() & listed
+
+
+def falls_on_dates(instant: Column, dates: Collection[date | None]) -> Column:
+    """Whether the UTC date of `instant` is one of `dates`, as ranges that a scan can skip by."""
+    days = {(value - _EPOCH).days for value in dates if value is not None}
+    starts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
+    tests = [instant.isNull() if None in dates else F.lit(False)]
+    for bounds in zip(starts, ends):
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in bounds)
+        tests.append((instant >= start) & (instant < end))
+    return _any_of(tests)
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced tree of ORs. A chain of a thousand would overflow the optimizer's stack."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

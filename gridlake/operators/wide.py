@@ -9,39 +9,25 @@ from pyspark.sql import functions as F
 from gridlake.schemas import DIRECTIONS
 
 _INDEX = ("zone", "datetime")
-_OVERFLOW = ("other_border", "other_mw")
 
 
-def to_wide(flows: DataFrame, max_columns: int = 500) -> DataFrame:
-    """Current flows as one row per zone and time, with columns like `import_DE`.
+def to_wide(flows: DataFrame) -> DataFrame:
+    """Current flows as one row per zone and time, with a column like `import_DE` for each border.
 
-    A table cannot have unlimited columns, so the `max_columns` most reported borders get one.
-    No flow is lost: if there are more, each of theirs gets a row of its own, in the two extra
-    columns `other_border` and `other_mw`.
+    The borders' names make up the schema, so they are collected, however many there are.
     """
     labelled = flows.withColumn("border", F.concat_ws("_", "direction", "flow_zone"))
-    by_use = labelled.groupBy("border").count().orderBy(F.desc("count"), "border")
-    found = [row.border for row in by_use.take(max_columns + 1)]
-    borders = sorted(found[:max_columns])
-
-    slot = F.array_position(F.lit(borders).cast("array<string>"), F.col("border"))
-    slotted = labelled.withColumn("slot", slot)
-    other_border = F.when(F.col("slot") == 0, F.col("border")).alias("other_border")
-    pivoted = (
-        slotted.groupBy(*_INDEX, other_border)
-        .pivot("slot", list(range(len(borders) + 1)))
-        .agg(F.max("power_mw"))
-        .toDF(*_INDEX, *_OVERFLOW, *map(_column_name, borders))
-    )
-    return pivoted if len(found) > max_columns else pivoted.drop(*_OVERFLOW)
+    borders = sorted(row.border for row in labelled.select("border").distinct().collect())
+    if not borders:
+        return flows.select(*_INDEX)
+    pivoted = labelled.groupBy(*_INDEX).pivot("border", borders).agg(F.max("power_mw"))
+    return pivoted.toDF(*_INDEX, *map(_column_name, borders))
 
 
 def to_long(wide: DataFrame) -> DataFrame:
     """The inverse of `to_wide`: zone, datetime, direction, flow_zone and power_mw."""
     names = [name for name in wide.columns if name.partition("_")[0] in DIRECTIONS]
     cells = [(F.lit(unquote(name)), F.col(f"`{name}`")) for name in names]
-    if _OVERFLOW[0] in wide.columns:
-        cells.append(tuple(map(F.col, _OVERFLOW)))
     pairs = F.array(*(F.struct(border.alias("border"), mw.alias("mw")) for border, mw in cells))
     long = wide.select(*_INDEX, F.inline(pairs.cast("array<struct<border:string,mw:double>>")))
     direction, neighbour = (F.split("border", "_", 2)[part] for part in (0, 1))

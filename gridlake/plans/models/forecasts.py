@@ -121,9 +121,6 @@ class DirectionModel:
     habits: DataFrame
     weights: dict[str, float]
 
-    # Training examples are counted in cells of this width, and the regression sees the counts.
-    CELL_WIDTH = 0.25
-
     @classmethod
     def fit(cls, hours: DataFrame) -> "DirectionModel":
         """Learn from zone, flow_zone, datetime, hour, net and net_before."""
@@ -137,16 +134,19 @@ class DirectionModel:
         totals = {f"all_{c}": F.sum(c).over(whole_border) for c in ("seen", "exported", "moved")}
         habits = materialize(by_hour.withColumns(totals))
 
-        # An example is taken out of its own habits, or they would give its answer away.
-        features, width = cls._features(F.lit(1), exported), cls.CELL_WIDTH
-        cells = [(F.rint(value / width) * width).alias(name) for name, value in features.items()]
+        # An example is taken out of its own hour's habit, which would give its answer away. Taking
+        # it out of the whole border's would too: that would then vary with nothing but the answer.
+        features = cls._features(F.lit(1), exported)
         examples = hours.where("net_before IS NOT NULL").join(habits, [*BORDER, "hour"])
-        with cached(examples.groupBy(*cells, exported.alias("label")).count()) as counted:
-            if counted.select("label").distinct().count() < 2:
-                return cls(habits, {"intercept": 0.0, "hour_odds": 1.0, "was_export": 1.0})
-            vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-            regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-            fitted = regression.fit(vectors.transform(counted))
+        examples = examples.select(*features.values(), exported).toDF(*features, "label")
+        # One imagined hour in each direction that repeats the day before: both labels always occur.
+        prior = hours.sparkSession.range(2, numPartitions=1)
+        prior = prior.selectExpr("2D * id - 1 AS was_export", "id AS label")
+        examples = examples.unionByName(prior, allowMissingColumns=True).fillna(0)
+
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features")
+        with cached(vectors.transform(examples).select("features", "label")) as training:
+            fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
         weights = dict(zip(features, map(float, fitted.coefficients)))
         return cls(habits, {"intercept": fitted.intercept, **weights})
 
@@ -165,15 +165,13 @@ class DirectionModel:
 
     @staticmethod
     def _features(own_hours: Column, own_exports: Column) -> dict[str, Column]:
-        def log_odds(prefix: str) -> Column:
-            exported = or_zero(f"{prefix}exported") - own_exports
-            others = or_zero(f"{prefix}seen") - own_hours - exported
-            return F.log((exported + 1) / (others + 1))
+        def log_odds(exported: Column, seen: Column) -> Column:
+            return F.log((exported + 1) / (seen - exported + 1))
 
         relative = ratio(F.col("net_before") * F.col("all_seen"), F.col("all_moved"))
         return {
-            "hour_odds": log_odds(""),
-            "border_odds": log_odds("all_"),
+            "hour_odds": log_odds(or_zero("exported") - own_exports, or_zero("seen") - own_hours),
+            "border_odds": log_odds(or_zero("all_exported"), or_zero("all_seen")),
             "was_export": F.when(F.col("net_before") > 0, 1.0).otherwise(-1.0),
             "size_before": or_zero(clamp(relative, 3.0)),
         }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridlake.functions import energy
 from gridlake.functions.energy import generation, or_zero, per_source, row_total
 from gridlake.functions.statistics import correlation, slope, varies
-from gridlake.functions.times import utc_date
+from gridlake.functions.times import count_hours, utc_date, utc_hour
 from gridlake.operators.borders import zone_trade
 from gridlake.operators.groups import has_rows, join_back
 from gridlake.operators.latest import current_mix, located, on_the_hour
@@ -74,10 +74,12 @@ def fit_marginal_sources(mix_readings: DataFrame, min_samples: int = 24) -> Data
     return fitted.where(F.col("samples") >= min_samples)
 
 
-def describe_days(mix_readings: DataFrame, flow_readings: DataFrame, min_hours: int) -> DataFrame:
-    """Mean MW of each kind of generation, of storage and of trade, per zone and nearly whole day.
+def describe_days(mix_readings: DataFrame, flow_readings: DataFrame) -> DataFrame:
+    """Each kind of generation, storage and trade on every zone's day, and its number of `hours`.
 
-    Trade is the sum over the borders, or the mix's total for an hour without flow readings.
+    A feature is a struct of the day's mean `mw`, its `excess` over what the zone usually has in
+    those same hours of the day, and the `variance` that the zone shows in them. Trade is the sum
+    over the borders, or the mix's total for an hour without flow readings.
     """
     has_borders = F.coalesce("import_mw", "export_mw").isNotNull()
 
@@ -96,63 +98,78 @@ def describe_days(mix_readings: DataFrame, flow_readings: DataFrame, min_hours:
         "imports": trade("import"),
         "exports": trade("export"),
     }
-    hours = current_mix(on_the_hour(mix_readings))
-    days = (
-        hours.join(zone_trade(flow_readings).hint("merge"), ["zone", "datetime"], "left")
-        .groupBy("zone", utc_date("datetime").alias("date"))
-        .agg(F.count("*").alias("hours"), *(F.avg(v).alias(n) for n, v in features.items()))
+    readings = materialize(
+        current_mix(located(mix_readings))
+        .join(zone_trade(flow_readings).hint("merge"), ["zone", "datetime"], "left")
+        .select("zone", utc_date("datetime"), utc_hour("datetime"), *features.values())
+        .toDF("zone", "date", "hour", *features)
     )
-    return days.where(F.col("hours") >= min_hours).drop("hours")
+    usual = readings.groupBy("zone", "hour").agg(
+        *(F.avg(name).alias(f"usual_{name}") for name in features),
+        *(F.var_pop(name).alias(f"variance_{name}") for name in features),
+    )
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.avg(name).alias("mw"),
+            F.avg(F.col(name) - F.col(f"usual_{name}")).alias("excess"),
+            F.avg(f"variance_{name}").alias("variance"),
+        ).alias(name)
+
+    days = join_back(readings, usual, ["zone", "hour"]).groupBy("zone", "date")
+    return days.agg(count_hours(F.col("hour")).alias("hours"), *map(summary, features))
 
 
 def score_days(days: DataFrame, shrinkage: float = 0.1, noise_mw: float = 1.0) -> DataFrame:
-    """Rank each zone's days by their Mahalanobis distance from its own joint pattern.
+    """Rank each zone's `describe_days` by their Mahalanobis distance from its own joint pattern.
 
-    `days` has zone, date and any number of features. A day scores high if a feature is extreme,
-    and also if ordinary values occur in a combination that the zone never shows. About 1 is
-    normal. `leading_feature` adds most to the score. `shrinkage` draws the correlations towards
-    zero, which keeps zones with few days stable. Every feature is taken to vary by at least
-    `noise_mw`, so that rounding in a constant one does not count.
+    A day scores high if a feature is extreme, and also if ordinary values occur in a combination
+    that the zone never shows. About 1 is normal. `leading_feature` adds most to the score. The
+    mean of a few hours scatters more than that of a whole day, so a day is allowed more of its
+    hours' variance the more hours it lacks.
+
+    `shrinkage` draws the correlations towards zero, which keeps zones with few days stable. Every
+    feature is taken to vary by at least `noise_mw`, so that rounding does not count.
     """
-    features = [name for name in days.columns if name not in ("zone", "date")]
+    features = [name for name in days.columns if name not in ("zone", "date", "hours")]
+    excesses = [f"{name}.excess" for name in features]
     # Spark computes equal aggregates once, so sorting each pair halves the work.
-    pairs = map(sorted, product(features, features))
+    pairs = map(sorted, product(excesses, excesses))
     patterns = days.groupBy("zone").agg(
-        F.array(*map(F.avg, features)).alias("usual"),
-        F.array(*(F.expr(f"covar_pop({a}, {b})") for a, b in pairs)).alias("covariance"),
-        sum(varies(feature).cast("int") for feature in features).alias("varying"),
+        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariance"),
+        sum(varies(f"{name}.mw").cast("int") for name in features).alias("varying"),
     )
 
-    @F.arrow_udf("array<array<double>>")
-    def invert(flat: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<double>")
+    def parts_of_distance(excess: pa.Array, covariance: pa.Array, slack: pa.Array) -> pa.Array:
         size = len(features)
-        covariance = flat.flatten().to_numpy().reshape(-1, size, size)
-        shrunk = covariance * np.where(np.eye(size), 1, 1 - shrinkage)
-        return pa.array(np.linalg.inv(shrunk + noise_mw**2 * np.eye(size)).tolist())
-
-    def total(values: Column | str) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def contribution(weights: Column, own_deviation: Column) -> Column:
-        return own_deviation * total(F.zip_with(weights, "deviation", lambda w, other: w * other))
-
+        excess, covariance, slack = (
+            column.flatten().to_numpy().reshape(len(column), size, -1)
+            for column in (excess, covariance, slack)
+        )
+        shrunk = np.where(np.eye(size), covariance + slack, covariance * (1 - shrinkage))
+        return pa.array(list((excess * np.linalg.solve(shrunk, excess))[:, :, 0]))
+
+    lacking = F.pow(1 - F.col("hours") / 24, 2)
+    slack = F.array(*(F.col(f"{name}.variance") * lacking + noise_mw**2 for name in features))
     compared = (
-        join_back(days, patterns.withColumn("precision", invert("covariance")), ["zone"])
-        .withColumn("deviation", F.zip_with(F.array(*features), "usual", lambda v, mean: v - mean))
-        .withColumn("parts", F.zip_with("precision", "deviation", contribution))
+        join_back(days, patterns, ["zone"])
+        .withColumn("parts", parts_of_distance(F.array(*excesses), "covariance", slack))
         .withColumn("leading", F.array_position("parts", F.array_max("parts")).cast("int"))
     )
-    squared = F.greatest(total("parts"), F.lit(0))
+    squared = F.greatest(F.aggregate("parts", F.lit(0.0), lambda a, b: a + b), F.lit(0))
     scored = compared.withColumn("score", F.sqrt(squared / F.greatest("varying", F.lit(1))))
     most_unusual_first = Window.partitionBy("zone").orderBy(F.desc("score"), "date")
+    leading = F.element_at(F.array(*features), F.col("leading"))
     return scored.select(
         "zone",
         "date",
+        "hours",
         "score",
         F.row_number().over(most_unusual_first).alias("zone_rank"),
         F.element_at(F.lit(features), F.col("leading")).alias("leading_feature"),
-        F.element_at(F.array(*features), F.col("leading")).alias("leading_mw"),
-        F.element_at("usual", F.col("leading")).alias("usual_mw"),
+        leading["mw"].alias("leading_mw"),
+        (leading["mw"] - leading["excess"]).alias("usual_mw"),
     )
 
 
@@ -166,12 +183,8 @@ def marginal_source_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_marginal_sources(read_input(spark, data_dir, "mix_readings"))
 
 
-def unusual_day_detection(spark: SparkSession, data_dir: str, min_hours: int = 18) -> DataFrame:
-    """Each zone's days, ranked for review by how far they are from its normal pattern.
-
-    A day with fewer than `min_hours` would look unusual only for the hours that it lacks, and is
-    left to the coverage report.
-    """
+def unusual_day_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's days, ranked for review by how far they are from its normal pattern."""
     mix_readings = read_input(spark, data_dir, "mix_readings")
-    days = describe_days(mix_readings, read_input(spark, data_dir, "flow_readings"), min_hours)
+    days = describe_days(mix_readings, read_input(spark, data_dir, "flow_readings"))
     return score_days(materialize(days))

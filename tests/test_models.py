@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from math import copysign
 from random import Random
 from statistics import mean, median
 
@@ -15,7 +16,7 @@ from gridlake.plans.models.forecasts import TRAINED_UNTIL
 from gridlake.schemas import MEASURES, MIX_READING, SOURCES
 from gridlake.sources.inputs import read_input
 from tests.brute_force import current_flow_rows, current_mix_rows, output_by_source
-from tests.rows import DAY, flow_reading, frame, mix_reading, records, tuples, write_inputs
+from tests.rows import DAY, at, flow_reading, frame, mix_reading, records, tuples, write_inputs
 
 ONE_DAY = timedelta(days=1)
 OUTFLOWS = ("hydro_storage_charge", "battery_storage_charge", "flows_exports")
@@ -172,8 +173,39 @@ def test_planted_days_rank_as_the_most_unusual(spark, tmp_path):
 
     days = records(patterns.unusual_day_detection(spark, data_dir))
     first = {row["zone"]: row for row in days if row["zone_rank"] == 1}
-    assert len(days) == 3 * 39
+    assert len(days) == 3 * 40
     assert first["WINDY"]["date"] == DAY + 7 * ONE_DAY
     assert first["TRADER"]["date"] == DAY + 12 * ONE_DAY
     assert (first["TRADER"]["leading_feature"], first["TRADER"]["leading_mw"]) == ("imports", 500)
     assert first["FLAT"]["score"] == pytest.approx(0)
+
+
+def test_a_short_day_is_judged_by_the_hours_that_it_has(spark, tmp_path):
+    random, mix = Random(6), []
+    # Two short days are normal for their hours. The third has the sun shining at night.
+    short_days = {5: range(3), 6: range(11, 14), 7: range(3)}
+    for day in range(40):
+        for hour in short_days.get(day, range(24)):
+            solar = random.uniform(280, 320) if 9 <= hour < 16 or day == 7 else 0.0
+            gas = random.gauss(90, 9)
+            mix.append(mix_reading("FR", 24 * day + hour, 999, solar=solar, gas=gas))
+    days = patterns.unusual_day_detection(spark, write_inputs(tmp_path, mix_readings=mix))
+
+    night, noon, odd = records(days.where("hours = 3").orderBy("date"))
+    assert (odd["zone_rank"], odd["leading_feature"]) == (1, "solar")
+    assert odd["usual_mw"] < 10
+    assert min(night["zone_rank"], noon["zone_rank"]) > 10
+
+
+def test_every_day_with_a_reading_is_ranked(spark, data_dir):
+    days = {(row["zone"], row["datetime"].date()) for row in current_mix_rows(data_dir)}
+    assert tuples(patterns.unusual_day_detection(spark, data_dir), "zone", "date") == sorted(days)
+
+
+def test_direction_is_learned_from_small_differences_in_a_feature(spark):
+    # Only the size of the day before's flow tells the direction, and it varies by a few percent.
+    sizes = [100 + Random(number).uniform(-3, 3) for number in range(400)]
+    rows = [("FR", "DE", at(n), n % 24, copysign(100, mw - 100), mw) for n, mw in enumerate(sizes)]
+    columns = "zone string, flow_zone string, datetime timestamp, hour int, net double"
+    hours = frame(spark, f"{columns}, net_before double", rows)
+    assert forecasts.DirectionModel.fit(hours).weights["size_before"] > 10
