@@ -21,7 +21,9 @@ _NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 # White space between tokens always touches punctuation, which is far quicker to rule out than the
 # text is to tokenize.
 _MAYBE_LOOSE_SPACE = r"\s(?:[\[\]{},:]|(?<=[\[\]{},:]\s))"
-_UP_TO_LOOSE_SPACE = r'\G((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_LOOSE_SPACE = rf'\G((?:[^"\s]++|{_STRING})*+)\s*+'
+_TOKEN = rf'{_STRING}|[\[\]{{}},]|[^"\[\]{{}},]++'
 
 # A cast to this type tells an object from other values without reading its content.
 _UNREAD = "struct<>"
@@ -110,27 +112,57 @@ def json_type(value: Column) -> Column:
 def with_fields(text: Column, enclosed: Column, added: Mapping[str, Column]) -> Column:
     """The non-empty JSON object `text` on one line, with the `added` fields set.
 
-    `enclosed` is its `parse_enclosed`. The text is kept as it was sent, apart from white space,
-    unless it already has a field of an added name; only then is it written anew.
+    `enclosed` is its `parse_enclosed`. White space between tokens goes, and so do top-level fields
+    that have an added name, of which `text` must not consist alone. Every other token is kept.
     """
+    names = F.lit(list(added))
+    tight = F.regexp_replace(text, _UP_TO_LOOSE_SPACE, "$1")
+    compact = F.when(text.rlike(_MAYBE_LOOSE_SPACE), tight).otherwise(text)
+
+    def opened(whole: Column) -> Column:
+        kept = F.filter(_members(whole), lambda member: ~F.array_contains(names, _name_of(member)))
+        without_old = F.concat(F.lit("{"), F.array_join(kept, ","))
+        has_old = F.arrays_overlap(field_names(enclosed), names)
+        return F.when(has_old, without_old).otherwise(F.left(whole, F.length(whole) - 1))
+
     additions = F.struct(*(value.alias(name) for name, value in added.items()))
-    others = F.map_filter(part_of(enclosed, kind=FIELDS), lambda name, _: ~name.isin(*added))
-    compact = (
-        F.when(F.arrays_overlap(field_names(enclosed), F.lit(list(added))), F.to_json(others))
-        .when(text.rlike(_MAYBE_LOOSE_SPACE), F.regexp_replace(text, _UP_TO_LOOSE_SPACE, "$1"))
-        .otherwise(text)
-    )
-    opened = F.transform(F.array(compact), lambda whole: F.left(whole, F.length(whole) - 1))[0]
     closing = F.substr(F.to_json(additions, {"ignoreNullFields": "false"}), F.lit(2))
-    return F.concat(opened, F.lit(","), closing)
+    return F.concat(F.transform(F.array(compact), opened)[0], F.lit(","), closing)
+
+
+def _members(compact: Column) -> Column:
+    """The `"name":value` texts at the top level of a JSON object without white space."""
+
+    def read(so_far: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, place = so_far["depth"] + step, so_far["place"] + F.length(token)
+        ends_member = (depth == 0) | (depth == 1) & (token == ",")
+        cuts = F.when(ends_member, F.array_append(so_far["cuts"], place)).otherwise(so_far["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
 
+    def between_cuts(state: Column) -> Column:
+        cuts = state["cuts"]
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, at: compact.substr(cuts[at] + 1, end - cuts[at] - 1))
 
-def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
+    start = F.expr("CAST(struct(0, 0, array(1)) AS struct<depth:int,place:int,cuts:array<int>>)")
+    return F.aggregate(F.regexp_extract_all(compact, F.lit(_TOKEN), 0), start, read, between_cuts)
+
+
+def _name_of(member: Column) -> Column:
+    """A member's name with its escapes resolved."""
+    return F.try_parse_json(F.regexp_extract(member, _STRING, 0)).cast("string")
+
+
+def parse_typed(text: Column, schema: T.StructType, origin: Column, id_field: str) -> Column:
     """The JSON object `text` as a struct of `schema`. Corrupt text fails, naming `origin`.
 
     Text that spells a number or a boolean counts as one, a string field takes any value as text,
     and what else does not fit its field becomes null. Spark's fast typed parser reads the
     documents that fit the schema; only the rest go through the slower variant parser.
+
+    The fast parser ignores whatever follows the object. Text that ends in the object's own
+    `id_field` shows that nothing does, and needs no second parse to make sure.
     """
     quick = F.from_json(text, extend(schema, **{_MISFIT: STRING}), _STRICT_READING)
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
@@ -140,7 +172,9 @@ def parse_typed(text: Column, schema: T.StructType, origin: Column) -> Column:
         return F.when(loose.isNull(), corrupt).otherwise(_from_text(loose, schema))
 
     def choose(parsed: Column) -> Column:
-        fits = parsed[_MISFIT].isNull() & text.endswith("}") & is_one_value
+        own_ending = F.format_string(f'"{id_field}":%d}}', parsed[id_field])
+        is_whole = text.endswith(own_ending) | text.endswith("}") & is_one_value
+        fits = parsed[_MISFIT].isNull() & is_whole
         loose = part_of(parse_enclosed(text), kind=_as_text(schema).toDDL())
         return F.when(
             fits & ~_slipped_through(parsed, schema).eqNullSafe(True), parsed.dropFields(_MISFIT)

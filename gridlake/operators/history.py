@@ -26,22 +26,23 @@ FETCH_ORDER = ("ingestion_timestamp", "arrival")
 _SHARED = ("zone", "datetime", "updatedAt", "temporalGranularity", *FETCH_ORDER)
 
 
-def explode_history(payloads: DataFrame) -> DataFrame:
+def explode_history(payloads: DataFrame, *carried: str) -> DataFrame:
     """One row per history entry, with parsed times and the untouched `entry`.
 
     A null or empty history gives one entry of nulls. `reason` names the first time that is
     malformed and is null for a sound entry. The ingestion stamp may stand on the payload or
-    inside the entry. Fields that the payloads lack altogether are read as null.
+    inside the entry. Fields that the payloads lack altogether are read as null. `carried` names
+    further text fields of the payload that each entry gets.
     """
     payload_id = field_or_null(payloads, LONG, "payload_id")
+    header = ("zone", "temporalGranularity", "ingestion_timestamp")
+    fields = {name: field_or_null(payloads, STRING, name) for name in (*header, *carried)}
+    content = F.xxhash64(*(fields[name] for name in header), F.to_json("history"))
     entries = payloads.select(
-        *(
-            field_or_null(payloads, STRING, name).alias(name)
-            for name in ("zone", "temporalGranularity", "ingestion_timestamp")
-        ),
+        *(value.alias(name) for name, value in fields.items()),
         # Payloads without an id are ordered by their file, and within one by their content.
         F.when(payload_id.isNull(), field_or_null(payloads, STRING, "source_file")).alias("file"),
-        F.coalesce(payload_id, F.xxhash64(F.to_json(F.struct("*")))).alias("payload_id"),
+        F.coalesce(payload_id, content).alias("payload_id"),
         "history",
     )
     entries = entries.select("*", F.posexplode_outer("history").alias("position", "entry"))
@@ -59,6 +60,7 @@ def explode_history(payloads: DataFrame) -> DataFrame:
     return entries.withColumn("times", evaluated_once(times)).select(
         "zone",
         "temporalGranularity",
+        *carried,
         "times.*",
         F.struct("file", "payload_id", "position").alias("arrival"),
         F.coalesce(*reasons).alias("reason"),
@@ -99,7 +101,7 @@ def flow_versions(entries: DataFrame) -> DataFrame:
     Nulls go before versions are compared, so a flow that a newer fetch omits keeps its value.
     """
     sides = [
-        F.struct(F.lit(direction).alias("direction"), _borders(entries, direction).alias("borders"))
+        F.struct(F.lit(direction).alias("direction"), borders(entries, direction).alias("borders"))
         for direction in DIRECTIONS
     ]
     return (
@@ -110,7 +112,7 @@ def flow_versions(entries: DataFrame) -> DataFrame:
     )
 
 
-def _borders(entries: DataFrame, direction: str) -> Column:
+def borders(entries: DataFrame, direction: str) -> Column:
     """MW by neighbour. Schema inference makes a struct of this object, which is accepted too."""
     by_neighbour = MapType(STRING, DOUBLE)
     if isinstance(type_at(entries, "entry", direction), StructType):

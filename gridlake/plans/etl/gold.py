@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.times import is_among_dates, utc_date
+from gridlake.functions.times import falls_on_dates, is_among_dates, utc_date
 from gridlake.operators import daily
-from gridlake.operators.daily import Zones
+from gridlake.operators.daily import Zones, is_among_zones
 from gridlake.operators.groups import distinct_dates
 from gridlake.operators.latest import current_flows, current_mix
 from gridlake.runtime import run_together
@@ -21,49 +21,75 @@ LAST_REFRESH = datetime(2025, 1, 2, tzinfo=UTC)
 
 
 def store_flow_report(
-    flows: DataFrame, lookup: DataFrame, lake: Lake, direction: str, zones: Zones = None
+    flows: DataFrame,
+    lookup: DataFrame,
+    lake: Lake,
+    direction: str,
+    zones: Zones = None,
+    dates: Dates | None = (),
 ) -> WriteReport:
     """Store one direction's daily sums of the current `flows`, replacing the dates they cover.
 
-    All zones share a date's partition, so naming `zones` carries the other zones' rows over.
+    A date on which they have only the other direction is emptied, and so are any further `dates`
+    (`None` for all). All zones share a date's partition, so naming `zones` carries the other
+    zones' rows over.
     """
     selected = daily.select_flows(flows, direction, zones)
-    report = daily.flow_report(selected, lookup, direction)
-    table = lake.gold_flows(direction)
-    if zones is None or not table.exists():
+    report, table = daily.flow_report(selected, lookup, direction), lake.gold_flows(direction)
+    if not table.exists():
         return table.replace(report, derived_from=selected)
-    stored = table.read_for_rewrite(distinct_dates(selected, utc_date("datetime")))
-    return table.rewrite(stored.where(~daily.is_among_zones(zones)).unionByName(report))
+    if dates is not None:
+        dates = {*dates, *distinct_dates(flows.where(is_among_zones(zones)), utc_date("datetime"))}
+    if zones is None:
+        return table.replace(report, dates, derived_from=selected)
+    stored = table.read_for_rewrite(dates)
+    others = stored.where(~is_among_zones(zones))
+    return table.rewrite(others.unionByName(report), table.dates_of(stored))
+
+
+def store_flow_reports(
+    flows: DataFrame, lookup: DataFrame, lake: Lake, dates: Dates | None = ()
+) -> list[WriteReport]:
+    """Store the imports and the exports of all zones."""
+    store = partial(store_flow_report, flows, lookup, lake, dates=dates)
+    return run_together(lake.spark, *(partial(store, direction) for direction in DIRECTIONS))
 
 
-def store_flow_reports(flows: DataFrame, lookup: DataFrame, lake: Lake) -> list[WriteReport]:
-    """Store the imports and the exports of all zones."""
-    steps = (partial(store_flow_report, flows, lookup, lake, side) for side in DIRECTIONS)
-    return run_together(lake.spark, *steps)
+def store_relative_mix(
+    mix: DataFrame, lookup: DataFrame, lake: Lake, dates: Dates | None = ()
+) -> WriteReport:
+    """Store the daily source shares of the current `mix`, replacing its dates and `dates`."""
+    shares = daily.relative_mix(mix, lookup)
+    return lake.gold_relative_mix().replace(shares, dates, derived_from=mix)
 
 
-def store_relative_mix(mix: DataFrame, lookup: DataFrame, lake: Lake) -> WriteReport:
-    """Store the daily source shares of the current `mix`, replacing the dates it covers."""
-    return lake.gold_relative_mix().replace(daily.relative_mix(mix, lookup), derived_from=mix)
+def store_reports(
+    hours: DataFrame, lookup: DataFrame, lake: Lake, signal: Signal, dates: Dates | None
+) -> list[WriteReport]:
+    """Make a signal's daily reports show exactly the current `hours`, on `dates` or on all."""
+    if signal == MIX:
+        return [store_relative_mix(hours, lookup, lake, dates)]
+    return store_flow_reports(hours, lookup, lake, dates)
 
 
 def rebuild_gold(lake: Lake, signal: Signal, dates: Dates | None = None) -> list[WriteReport]:
     """Rebuild a signal's daily reports from stored Silver and names, on `dates` or on all."""
     hours, lookup = lake.silver(signal).read(dates), lake.zone_names().read()
-    if signal == MIX:
-        return [store_relative_mix(hours, lookup, lake)]
-    return store_flow_reports(hours, lookup, lake)
+    return store_reports(hours, lookup, lake, signal, dates)
 
 
 def refresh_flow_reports(readings: DataFrame, since: datetime, lake: Lake) -> list[date | None]:
     """Rebuild the dates on which `readings` has a row ingested at or after `since`; list them.
 
-    A revision moves an hour from one fetch's row to another's, so whole dates are rebuilt.
+    A revision moves an hour from one fetch's row to another's, so whole dates are rebuilt. Only
+    their folders are read, or in a table without such folders, their row groups.
     """
-    partitioned = set(DATE_PARTS) <= set(readings.columns)
-    day = F.make_date(*DATE_PARTS) if partitioned else utc_date("datetime")
-    dates = distinct_dates(readings.where(F.col("ingestion_timestamp") >= since), day)
-    affected = readings.where(is_among_dates(day, dates))
+    arrived = readings.where(F.col("ingestion_timestamp") >= since)
+    dates = distinct_dates(arrived, utc_date("datetime"))
+    if set(DATE_PARTS) <= set(readings.columns):
+        affected = readings.where(is_among_dates(F.make_date(*DATE_PARTS), dates))
+    else:
+        affected = readings.where(falls_on_dates(F.col("datetime"), dates))
     store_flow_reports(current_flows(affected), lake.zone_names().read(), lake)
     return dates
 

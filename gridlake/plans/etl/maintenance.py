@@ -11,14 +11,15 @@ from gridlake.operators import history
 from gridlake.operators.daily import is_among_zones
 from gridlake.operators.groups import distinct_dates, join_back
 from gridlake.operators.latest import keep_latest
-from gridlake.plans.etl.silver import append_readings, checked_entries, load_readings, quarantine
-from gridlake.runtime import materialize, run_together
+from gridlake.plans.etl.silver import CheckedEntries, append_readings, load_readings
+from gridlake.runtime import materialize, releasing_scratch, run_together
 from gridlake.schemas import DATE_PARTS, FLOWS, HOME_ZONE, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Dates
 
 
+@releasing_scratch()
 def reload_zone(payloads: DataFrame, lake: Lake, signal: Signal, zone: str) -> Dates:
     """Replace `zone`'s Silver rows, whatever their stamps, on each date that its payloads cover.
 
@@ -26,16 +27,16 @@ def reload_zone(payloads: DataFrame, lake: Lake, signal: Signal, zone: str) -> D
     without a time are left out.
     """
     table = lake.silver_with_lineage(signal)
-    with checked_entries(payloads.where(is_among_zones(zone))) as entries:
-        versions = history.versions(entries, signal).where("datetime IS NOT NULL")
-        fresh = history.last_fetched(versions, signal).withColumn("action", F.lit("reloaded"))
-        dates = distinct_dates(versions, utc_date("datetime"))
-        others = table.read_for_rewrite(dates).where(~is_among_zones(zone))
-        run_together(
-            lake.spark,
-            partial(table.rewrite, others.unionByName(fresh)),
-            partial(quarantine, entries, lake, signal),
-        )
+    entries = CheckedEntries(payloads.where(is_among_zones(zone)), signal)
+    fresh = history.last_fetched(entries.versions.where("datetime IS NOT NULL"), signal)
+    fresh = materialize(fresh.withColumn("action", F.lit("reloaded")))
+    dates = table.dates_of(fresh)
+    others = table.read_for_rewrite(dates).where(~is_among_zones(zone))
+    run_together(
+        lake.spark,
+        partial(table.rewrite, others.unionByName(fresh)),
+        partial(entries.quarantine, lake, any_sound=bool(dates)),
+    )
     return dates
 
 

@@ -1,21 +1,22 @@
 """Bronze to Silver: building the hourly tables and merging new payloads into them."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import date_parts, utc_date
 from gridlake.operators import history
-from gridlake.operators.groups import distinct_dates
+from gridlake.operators.conform import field_or_null
+from gridlake.operators.groups import distinct_dates, with_keys_of, without_keys_of
 from gridlake.operators.latest import keep_latest, summarize_versions
 from gridlake.operators.triage import require_none
-from gridlake.runtime import cached, run_together
-from gridlake.schemas import DATE_PARTS, FLOWS, MEASURES, MIX, Signal
+from gridlake.runtime import materialize, releasing_scratch, run_together
+from gridlake.schemas import DATE_PARTS, FLOWS, MEASURES, MIX, STRING, Signal
 from gridlake.sources.inputs import read_input, read_payloads
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import WriteReport
@@ -23,24 +24,40 @@ from gridlake.sources.tables import WriteReport
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-@contextmanager
-def checked_entries(payloads: DataFrame, *, strict: bool = False) -> Iterator[DataFrame]:
-    """The payloads' entries, parsed once for Silver and the quarantine alike.
+class CheckedEntries:
+    """The flat `versions` in some payloads, for one action, and a quarantine for what they omit.
 
-    `strict` raises `DataQualityError` for a malformed time, before anything is written.
+    That action notes the files in which it met malformed times. Only those are read again, so no
+    entry has to be cached. `strict` raises `DataQualityError` for such a time at once instead.
     """
-    with cached(history.explode_history(payloads)) as entries:
+
+    def __init__(self, payloads: DataFrame, signal: Signal, *, strict: bool = False) -> None:
+        self._payloads, self._signal, self._seen = payloads, signal, Observation()
+        self._file = field_or_null(payloads, STRING, "source_file")
+        entries = history.explode_history(payloads, "source_file")
         if strict:
             require_none(history.malformed_entries(entries), "An entry has a malformed time")
-        yield entries
-
-
-def quarantine(entries: DataFrame, lake: Lake, signal: Signal) -> WriteReport:
-    """Set aside the entries with malformed times that are not in the quarantine yet."""
-    malformed = history.malformed_entries(entries)
-    return lake.quarantine(signal).append_new(malformed, history.FETCH_ORDER)
-
-
+        # These are among the files that Spark has listed, so their names fit where that list does.
+        unsound_file = F.when(F.col("reason").isNotNull(), F.coalesce("source_file", F.lit("")))
+        watched = entries.observe(self._seen, F.collect_set(unsound_file).alias("files"))
+        self.versions = history.versions(watched, signal)
+
+    def quarantine(self, lake: Lake, *, any_sound: bool) -> None:
+        """After the action, set aside the malformed entries that are not in the quarantine yet.
+
+        Spark may drop the notes of an action that found no rows, so without `any_sound` entry all
+        the payloads are read.
+        """
+        payloads = self._payloads
+        if any_sound:
+            if not (files := list(self._seen.get["files"])):
+                return
+            payloads = payloads.where(self._file.isNull() | self._file.isin(files))
+        malformed = materialize(history.malformed_entries(history.explode_history(payloads)))
+        lake.quarantine(self._signal).append_new(malformed, history.FETCH_ORDER)
+
+
+@releasing_scratch()
 def build_silver(
     payloads: DataFrame, lake: Lake, signal: Signal, *, strict: bool = False
 ) -> WriteReport:
@@ -48,19 +65,14 @@ def build_silver(
 
     `payloads` must be all that Bronze has for those dates; `merge_into_silver` takes a part.
     """
-    with checked_entries(payloads, strict=strict) as entries:
-        # Fill the cache first, so that both writes can run where its blocks lie.
-        entries.count()
-        versions = history.versions(entries, signal)
-        rows = history.last_fetched(versions, signal)
-        report, _ = run_together(
-            lake.spark,
-            partial(lake.silver(signal).replace, rows, derived_from=versions),
-            partial(quarantine, entries, lake, signal),
-        )
-    return report
+    entries = CheckedEntries(payloads, signal, strict=strict)
+    rows = history.last_fetched(entries.versions, signal)
+    report = lake.silver_with_lineage(signal).replace(rows, derived_from=payloads)
+    entries.quarantine(lake, any_sound=report.rows > 0)
+    return replace(report, columns=len(signal.silver))
 
 
+@releasing_scratch()
 def merge_into_silver(
     payloads: DataFrame, lake: Lake, signal: Signal, *, strict: bool = False
 ) -> list[date | None]:
@@ -69,42 +81,46 @@ def merge_into_silver(
     A stored row gives way to one from the same or a later fetch, so late and repeated files do
     no harm. Nothing is deleted, and the other dates are neither read nor written.
     """
-    with checked_entries(payloads, strict=strict) as entries:
-        incoming = history.versions(entries, signal)
-        dates = distinct_dates(incoming, utc_date("datetime"))
-        run_together(
-            lake.spark,
-            partial(_upsert, incoming, dates, lake, signal),
-            partial(quarantine, entries, lake, signal),
-        )
+    entries = CheckedEntries(payloads, signal, strict=strict)
+    incoming = materialize(history.last_fetched(entries.versions, signal))
+    dates = distinct_dates(incoming, utc_date("datetime"))
+    run_together(
+        lake.spark,
+        partial(_upsert, incoming, dates, lake, signal),
+        partial(entries.quarantine, lake, any_sound=bool(dates)),
+    )
     return dates
 
 
 def _upsert(incoming: DataFrame, dates: list[date | None], lake: Lake, signal: Signal) -> None:
-    if not dates:
+    """Only the stored rows whose key comes in again are compared; the others are carried over."""
+    table, key = lake.silver_with_lineage(signal), signal.key
+    if not dates or not table.exists():
+        table.replace(incoming.withColumn("action", F.lit("inserted")))
         return
-    table = lake.silver_with_lineage(signal)
-    stored = table.read_for_rewrite(dates).drop(*DATE_PARTS).withColumn("is_stored", F.lit(True))
-    both = stored.unionByName(incoming.withColumn("is_stored", F.lit(False)), True)
+    stored = table.read_for_rewrite(dates)
+    rivals = with_keys_of(stored, incoming, key).withColumn("is_stored", F.lit(True))
+    both = rivals.unionByName(incoming.withColumn("is_stored", F.lit(False)), True)
     order = [*history.FETCH_ORDER, "is_stored"]
-    winners = summarize_versions(both, signal.key, order, was_stored=F.max("is_stored"))
+    winners = summarize_versions(both, key, order, was_stored=F.max("is_stored"))
     action = (
         F.when(F.col("is_stored"), F.col("action"))
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
-    merged = winners.withColumns({"action": action, **date_parts("datetime")})
-    if table.exists():
-        table.rewrite(merged)
-    else:
-        table.replace(merged, derived_from=incoming)
+    merged = winners.withColumn("action", action).select(stored.columns)
+    table.rewrite(without_keys_of(stored, incoming, key).union(merged))
+
+
+def as_silver(readings: DataFrame, signal: Signal) -> DataFrame:
+    """The last ingested of the flat `readings` of every key, with Silver's partition columns."""
+    current = keep_latest(readings, signal.key, ["ingestion_timestamp"])
+    return current.withColumns(date_parts("datetime"))
 
 
 def load_readings(readings: DataFrame, lake: Lake, signal: Signal) -> WriteReport:
     """Start Silver from flat readings that may hold copies and old versions."""
-    current = keep_latest(readings, signal.key, ["ingestion_timestamp"])
-    rows = current.withColumns(date_parts("datetime"))
-    return lake.silver(signal).replace(rows, derived_from=readings)
+    return lake.silver(signal).replace(as_silver(readings, signal), derived_from=readings)
 
 
 def append_readings(readings: DataFrame, lake: Lake, signal: Signal) -> WriteReport:

@@ -1,10 +1,10 @@
 """How jobs hold intermediate results and run independent steps side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,8 @@ from gridlake.sources.files import OwnedFolder
 
 Result = TypeVar("Result")
 
+_scratch_folders: ContextVar[list[OwnedFolder]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
@@ -37,7 +39,29 @@ def work_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{work_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _claim_folder(spark, purpose).path
+
+
+def _claim_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    folder = OwnedFolder(spark, work_folder(spark), purpose)
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """At the end of the block, remove the work folders made within it.
+
+    Frames that read them become unusable, so the block must store whatever is to last.
+    """
+    folders = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,8 +77,7 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The frame returned for the previous one becomes unusable."""
-        spark = rows.sparkSession
-        folder = OwnedFolder(spark, f"{work_folder(spark)}/passes")
+        folder = _claim_folder(rows.sparkSession, "pass")
         stored = _write_and_reopen(rows, folder.path)
         if self._current:
             self._current.remove()
@@ -62,6 +85,24 @@ class LoopState:
         return stored
 
 
+class Journal:
+    """The findings of an iterative job, to which each pass adds only what is new."""
+
+    def __init__(self) -> None:
+        self._folder, self._entries = "", []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store `rows`, which have the columns of all earlier entries, and return them."""
+        self._folder = self._folder or new_work_folder(rows.sparkSession, "journal")
+        self._entries.append(_write_and_reopen(rows, f"{self._folder}/{len(self._entries)}"))
+        return self._entries[-1]
+
+    def read(self) -> DataFrame:
+        """The rows of all entries so far. There must be one."""
+        reader = self._entries[0].sparkSession.read.schema(self._entries[0].schema)
+        return reader.parquet(self._folder, recursiveFileLookup=True)
+
+
 def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -94,5 +135,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
         return step()
 
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(in_session), s) for s in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), step)
+            for step in steps
+        ]
     return [step.result() for step in running]

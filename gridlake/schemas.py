@@ -62,6 +62,9 @@ RESPONSE = struct(
 )
 REJECT = extend(RESPONSE, reason=STRING, ingestion_date=DATE)
 
+# The fields by which a Bronze document names its response, prefixed so as not to be a provider's.
+RESPONSE_ID_FIELD, REQUESTED_ZONE_FIELD = "gridlake_response_id", "gridlake_requested_zone"
+
 _STORAGE = struct(charge=DOUBLE, discharge=DOUBLE)
 MIX_VALUES = struct(
     **dict.fromkeys(SOURCES, DOUBLE),

@@ -10,11 +10,11 @@ from pyspark.sql.types import ArrayType
 from gridlake.functions import documents as json
 from gridlake.functions.times import parse_instant, utc_date
 from gridlake.operators.conform import empty_frame
-from gridlake.schemas import DATE_PARTS, STRING, Signal, extend, struct
+from gridlake.schemas import DATE_PARTS, LONG, RESPONSE_ID_FIELD, STRING, Signal, extend, struct
 from gridlake.sources import files
 from gridlake.sources.tables import Dates
 
-# Spark's text writer names its files *.txt; other tools land *.json.
+# Lakes that version 0.1 landed have *.txt files.
 _ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}"}
 
 
@@ -38,16 +38,10 @@ class Bronze:
         """Whether anything was ever landed."""
         return files.exists(self.spark, self.path)
 
-    def append_documents(self, documents: DataFrame) -> None:
-        """Land the text column `document` in the folders of its `ingestion_date`."""
-        rows = documents.withColumns(_folder_names(F.col("ingestion_date")))
-        writer = rows.select("document", *DATE_PARTS).write
-        writer.mode("append").partitionBy(*DATE_PARTS).text(self.path)
-
     def append_payloads(self, payloads: DataFrame) -> None:
         """Lay typed, already stamped payloads out as documents, as when restoring an archive."""
         ingestion_date = utc_date(parse_instant(F.col("ingestion_timestamp")))
-        rows = payloads.withColumns(_folder_names(ingestion_date)).hint("rebalance", *DATE_PARTS)
+        rows = payloads.withColumns(folder_names(ingestion_date)).hint("rebalance", *DATE_PARTS)
         rows.write.mode("append").partitionBy(*DATE_PARTS).json(self.path)
 
     def read_documents(self, dates: Dates | None = None, *, indented: bool = False) -> DataFrame:
@@ -64,12 +58,15 @@ class Bronze:
         return _documents(self.spark.read.text(folders, wholetext=indented, **_ANY_DEPTH))
 
     def read(self, dates: Dates | None = None, *, indented: bool = False) -> DataFrame:
-        """The documents as payloads of the declared schema. Corrupt JSON fails the job."""
+        """The documents as payloads of the declared schema. Corrupt JSON fails the job.
+
+        `payload_id` is the id of the response, where the document names it.
+        """
         return self._parse(self.read_documents(dates, indented=indented))
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """Like `read`, as a stream of the files that have been and will be landed."""
-        reader = files.file_stream(self.spark, files_per_batch)
+        reader = files.file_stream(self.spark, bytes_per_batch)
         return self._parse(_documents(reader.text(self.path, **_ANY_DEPTH)))
 
     def _folder_of(self, day: date) -> str:
@@ -78,10 +75,15 @@ class Bronze:
     def _parse(self, documents: DataFrame) -> DataFrame:
         json.accept_repeated_names(self.spark)
         stamped_entry = extend(self.signal.entry, ingestion_timestamp=STRING)
-        schema = extend(self.signal.payload, history=ArrayType(stamped_entry))
-        payload = json.parse_typed(F.col("document"), schema, F.col("source_file"))
-        parsed = documents.select(json.evaluated_once(payload).alias("payload"), "source_file")
-        return parsed.select("payload.*", "source_file")
+        landed = {"history": ArrayType(stamped_entry), RESPONSE_ID_FIELD: LONG}
+        schema, file = extend(self.signal.payload, **landed), F.col("source_file")
+        payload = json.parse_typed(F.col("document"), schema, file, RESPONSE_ID_FIELD)
+        return (
+            documents.select(json.evaluated_once(payload).alias("payload"), file)
+            .select("payload.*", file)
+            .withColumn("payload_id", F.coalesce(RESPONSE_ID_FIELD, "payload_id"))
+            .drop(RESPONSE_ID_FIELD)
+        )
 
 
 def _documents(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def _documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def _folder_names(day: Column) -> dict[str, Column]:
+def folder_names(day: Column) -> dict[str, Column]:
     """Year, month and day as zero-padded text."""
     parts = F.split(day.cast("string"), "-")
     return {name: parts[index] for index, name in enumerate(DATE_PARTS)}

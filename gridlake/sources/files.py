@@ -62,25 +62,42 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
     """A reader for a folder that files keep arriving in, however late."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
 
 class OwnedFolder:
     """A folder under a fresh random name. These are the only paths the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self._spark = spark
-        self._path = f"{parent}/{uuid.uuid4().hex}"
+        self._path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     @property
     def path(self) -> str:
         """Where to write."""
         return self._path
 
+    def publish(self, part: str, destination: str, extension: str) -> None:
+        """Move the data files below `part` to the same places below `destination`.
+
+        Each keeps its unique name but for the `extension`, and appears there whole.
+        """
+        file_system, source = _locate(self._spark, f"{self._path}/{part}")
+        if not file_system.exists(source):
+            return
+        location_of, root = _path_class(self._spark), file_system.makeQualified(source).toString()
+        written = file_system.listFiles(source, True)
+        while written.hasNext():
+            file = written.next().getPath()
+            stem = file.toString().removeprefix(root).rpartition(".")[0]
+            target = location_of(f"{destination}{stem}.{extension}")
+            if not (file_system.mkdirs(target.getParent()) and file_system.rename(file, target)):
+                raise OSError(f"Could not move {file.toString()} to {target.toString()}")
+
     def remove(self) -> None:
         """Remove the folder with everything that this run wrote into it."""
         file_system, location = _locate(self._spark, self._path)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import schemas
 from gridlake.schemas import FLOWS, MIX, Signal
-from gridlake.session import apply_defaults
 from gridlake.sources import files
 
 INPUT_SCHEMAS = {
@@ -16,16 +15,13 @@ INPUT_SCHEMAS = {
     "zone_lookup": schemas.ZONE_NAME,
 }
 _PAYLOAD_TABLES = {MIX.name: "mix_payloads", FLOWS.name: "flow_payloads"}
+_READING_TABLES = {MIX.name: "mix_readings", FLOWS.name: "flow_readings"}
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, a Parquet file or a folder of them, with its declared schema.
-
-    Every named query starts here, so this also gives the session the library's default settings.
-    """
-    reader = apply_defaults(spark).read.schema(INPUT_SCHEMAS[table])
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    """One input table, a Parquet file or a folder of them, with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -48,3 +44,8 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_payloads(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
     """A signal's payload table, ready for jobs that flatten all of it."""
     return spread(read_input(spark, data_dir, _PAYLOAD_TABLES[signal.name]))
+
+
+def read_readings(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
+    """A signal's table of flat readings."""
+    return read_input(spark, data_dir, _READING_TABLES[signal.name])

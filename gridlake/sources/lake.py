@@ -9,7 +9,7 @@ from gridlake import schemas
 from gridlake.runtime import new_work_folder
 from gridlake.schemas import DATE_PARTS, Signal
 from gridlake.sources.bronze import Bronze
-from gridlake.sources.tables import Table, require_format
+from gridlake.sources.tables import PARQUET, Table, require_format
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,15 @@ class Lake:
     mirror_format: str | None = None
 
     def __post_init__(self) -> None:
+        if self.mirror_format == PARQUET:
+            raise ValueError("Every table is Parquet already; name another format or none.")
         if self.mirror_format:
             require_format(self.spark, self.mirror_format)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Lake":
+    def fresh(cls, spark: SparkSession, mirror_format: str | None = None) -> "Lake":
         """An empty lake in the session's shared folder, for a run that has no data root."""
-        return cls(spark, new_work_folder(spark, "lake"))
+        return cls(spark, new_work_folder(spark, "lake"), mirror_format)
 
     def table(
         self,
@@ -41,8 +43,8 @@ class Lake:
         sort_by: tuple[str, ...] = (),
     ) -> Table:
         """The table `name`, given relative to the root."""
-        location = f"{self.root}/{name}"
-        return Table(self.spark, location, schema, partition_by, sort_by, self.mirror_format)
+        formats = (self.mirror_format, PARQUET) if self.mirror_format else (PARQUET,)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by, formats)
 
     def bronze(self, signal: Signal) -> Bronze:
         """The raw documents of a signal."""
@@ -61,10 +63,10 @@ class Lake:
         return self.table(f"silver/{signal.dataset}", signal.silver, DATE_PARTS, signal.key)
 
     def silver_with_lineage(self, signal: Signal) -> Table:
-        """The same files as `silver`, with two columns that merges keep beside each row.
+        """The same files as `silver`, with two columns that are kept beside each row.
 
-        `arrival` is the row's place in Bronze. `action` is how it got here: `inserted`, `updated`
-        or `reloaded`. Both are null for a row that was written in bulk.
+        `arrival` is the row's place in Bronze, if it came from there, and settles ties in later
+        merges. `action` is `inserted`, `updated` or `reloaded`, or null after a write in bulk.
         """
         schema = schemas.extend(signal.silver, arrival=schemas.ARRIVAL, action=schemas.STRING)
         return self.table(f"silver/{signal.dataset}", schema, DATE_PARTS, signal.key)

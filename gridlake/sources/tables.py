@@ -1,9 +1,9 @@
-"""Date-partitioned Parquet tables that can be appended to, replaced and rewritten."""
+"""Date-partitioned tables that can be appended to, replaced and rewritten."""
 
+import dataclasses
 import logging
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridlake.errors import UnsupportedFormatError
+from gridlake.functions.times import is_among_dates
 from gridlake.operators.conform import conform, empty_frame
 from gridlake.operators.groups import distinct_dates, has_rows, without_keys_of
 from gridlake.runtime import cached
@@ -23,21 +24,25 @@ logger = logging.getLogger(__name__)
 
 Dates = Collection[date | None]
 
+PARQUET, DELTA = "parquet", "delta"
+# In these formats a table is nothing but its folders, whereas Delta keeps a log.
+_PLAIN_FORMATS = (PARQUET, "avro", "orc")
 # How Spark writes a null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class WriteReport:
-    """What one write put into a table."""
+    """What one write put into a table, and on which dates if it is partitioned."""
 
     table: str
     rows: int
     columns: int
+    dates: frozenset[date | None] = frozenset()
 
 
 def require_format(spark: SparkSession, table_format: str) -> None:
-    """Raise `UnsupportedFormatError` unless the session has a connector for the format."""
+    """Raise `UnsupportedFormatError` unless tables can be kept in the format in this session."""
     try:
         spark.read.format(table_format).load()
     except (Py4JJavaError, PySparkException) as error:
@@ -47,17 +52,18 @@ def require_format(spark: SparkSession, table_format: str) -> None:
                 f"This Spark session has no connector for {table_format!r} tables. "
                 "Add its package to the session, or write Parquet only."
             ) from None
+    if table_format not in (*_PLAIN_FORMATS, DELTA):
+        raise UnsupportedFormatError(f"Tables cannot be kept as {table_format!r}.")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
-    """A table stored at `<location>_parquet`, for one writer at a time.
+    """A table stored at `<location>_<format>` in each of its formats, for one writer at a time.
 
     Attributes:
         partition_by: `year`, `month` and `day`, a single date column, or nothing.
         sort_by: The order of the rows within each file.
-        mirror_format: A second format, such as `delta`, that receives every write at
-            `<location>_<format>`.
+        formats: These receive every write in turn. The last one is read.
     """
 
     spark: SparkSession
@@ -65,12 +71,16 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    mirror_format: str | None = None
+    formats: tuple[str, ...] = (PARQUET,)
 
     @property
     def path(self) -> str:
-        """The folder of the Parquet files."""
-        return f"{self.location}_parquet"
+        """The folder of the files that are read."""
+        return f"{self.location}_{self.formats[-1]}"
+
+    def copies(self) -> list["Table"]:
+        """A table for each of the formats, to read or write it alone."""
+        return [dataclasses.replace(self, formats=(name,)) for name in self.formats]
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -78,12 +88,17 @@ class Table:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The stored rows with their declared types. With `dates`, no other folder is listed."""
-        folders = [self.path] if dates is None else [self._folder_of(day) for day in set(dates)]
+        by_folder = dates is not None and self._is_plain_files()
+        folders = [self._folder_of(day) for day in set(dates)] if by_folder else [self.path]
         folders = files.existing(self.spark, folders)
         if not folders:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return conform(reader.parquet(*folders), self.schema)
+        reader = self.spark.read.format(self.formats[-1])
+        if self._is_plain_files():
+            reader = reader.schema(self.schema).option("basePath", self.path)
+            return conform(reader.load(folders), self.schema)
+        rows = conform(reader.load(self.path), self.schema)
+        return rows if dates is None else rows.where(is_among_dates(self._partition_date(), dates))
 
     def dates_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that `rows` belong to."""
@@ -102,33 +117,42 @@ class Table:
             rows = without_keys_of(rows, self.read_for_rewrite(self.dates_of(rows)), key)
         return self.append(rows)
 
-    def replace(self, rows: DataFrame, *, derived_from: DataFrame | None = None) -> WriteReport:
-        """Replace the partitions that `rows` fall into and leave all others. No rows, no write.
+    def replace(
+        self, rows: DataFrame, dates: Dates | None = (), *, derived_from: DataFrame | None = None
+    ) -> WriteReport:
+        """Replace the partitions that `rows` fall into, and empty the others among `dates`.
 
-        `rows` must not be computed from this table, so that repeating the call repairs a stop
-        midway. `derived_from` is a cheaper frame that is empty exactly when `rows` is.
+        `dates=None` stands for all stored dates. `rows` must not be computed from this table, so
+        that repeating the call repairs a stop midway. Without rows nothing is written;
+        `derived_from` is a cheaper frame to tell that by.
         """
-        if not has_rows(rows if derived_from is None else derived_from):
-            return self._nothing_written()
         self.recover()
-        return self._save(self._clustered(rows), "overwrite")
+        if dates is None:
+            dates = self.dates_of(self.read()) if self.exists() else ()
+        if has_rows(rows if derived_from is None else derived_from):
+            report = self._save(self._clustered(rows), "overwrite")
+        else:
+            report = self._nothing_written()
+        self._empty(set(dates) - report.dates)
+        return report
 
     def read_for_rewrite(self, dates: Dates | None = None) -> DataFrame:
         """Like `read`, after `recover`."""
         self.recover()
         return self.read(dates)
 
-    def rewrite(self, rows: DataFrame) -> WriteReport:
-        """Replace partitions with `rows` that were computed from `read_for_rewrite`.
+    def rewrite(self, rows: DataFrame, dates: Dates = ()) -> WriteReport:
+        """Like `replace`, for `rows` that were computed from `read_for_rewrite`.
 
         Spark drops a partition's old files before it moves the new ones in, and a stop between
         the two would lose rows that exist nowhere else. So the new content is staged beside the
         table first, and the next writer publishes a staged copy that it finds.
         """
-        staging, tally = files.OwnedFolder(self.spark, self._staging_root()), Observation()
-        _counted(self._clustered(rows), tally).write.parquet(staging.path)
+        staging, tally = files.OwnedFolder(self.spark, self._staging_root(), "rows"), Observation()
+        self._counted(self._clustered(rows), tally).write.parquet(staging.path)
         report = self._publish(staging.path) if tally.get["rows"] else self._nothing_written()
         staging.remove()
+        self._empty(set(dates) - report.dates)
         return report
 
     def recover(self) -> None:
@@ -143,11 +167,31 @@ class Table:
         logger.info("No rows for %s; nothing written", self.location)
         return WriteReport(self.location, 0, len(self.schema))
 
+    def _is_plain_files(self) -> bool:
+        return self.formats[-1] in _PLAIN_FORMATS
+
+    def _date_sql(self) -> str:
+        columns = ", ".join(self.partition_by)
+        return f"make_date({columns})" if self.partition_by == DATE_PARTS else columns
+
     def _partition_date(self) -> Column:
-        if self.partition_by == DATE_PARTS:
-            return F.make_date(*DATE_PARTS)
-        (column,) = self.partition_by
-        return F.col(column)
+        return F.expr(self._date_sql())
+
+    def _empty(self, dates: Dates) -> None:
+        """Overwrite with no rows each of `dates` that still has some."""
+        for copy in self.copies() if dates else ():
+            for day in copy.dates_of(copy.read(dates)):
+                copy._overwrite_with_nothing(day)
+
+    def _overwrite_with_nothing(self, day: date | None) -> None:
+        nothing, (table_format,) = empty_frame(self.spark, self.schema), self.formats
+        if self._is_plain_files():
+            writer = nothing.drop(*self.partition_by).write
+            writer.save(self._folder_of(day), table_format, "overwrite")
+        else:
+            test = "IS NULL" if day is None else f"= DATE '{day}'"
+            writer = nothing.write.option("replaceWhere", f"{self._date_sql()} {test}")
+            writer.save(self.path, table_format, "overwrite", partitionOverwriteMode="static")
 
     def _folder_of(self, day: date | None) -> str:
         if day is None:
@@ -173,12 +217,13 @@ class Table:
 
     def _save(self, rows: DataFrame, mode: str) -> WriteReport:
         tally = Observation()
-        with cached(rows) if self.mirror_format else nullcontext():
-            if self.mirror_format:
-                require_format(self.spark, self.mirror_format)
-                self._write_files(rows, self.mirror_format, mode)
-            self._write_files(_counted(rows, tally), "parquet", mode)
-        report = WriteReport(self.location, tally.get["rows"], len(self.schema))
+        *earlier, last = self.formats
+        with cached(rows) if earlier else nullcontext():
+            for table_format in earlier:
+                self._write_files(rows, table_format, mode)
+            self._write_files(self._counted(rows, tally), last, mode)
+        dates = frozenset(day for (day,) in tally.get.get("dates", ()))
+        report = WriteReport(self.location, tally.get["rows"], len(self.schema), dates)
         logger.info("Wrote %d rows of %d columns to %s", report.rows, report.columns, report.table)
         return report
 
@@ -192,6 +237,8 @@ class Table:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(f"{self.location}_{table_format}")
 
-
-def _counted(rows: DataFrame, tally: Observation) -> DataFrame:
-    return rows.observe(tally, F.count("*").alias("rows"))
+    def _counted(self, rows: DataFrame, tally: Observation) -> DataFrame:
+        figures = [F.count("*").alias("rows")]
+        if self.partition_by:
+            figures.append(F.collect_set(F.struct(self._partition_date())).alias("dates"))
+        return rows.observe(tally, *figures)

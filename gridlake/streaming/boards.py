@@ -11,7 +11,7 @@ from gridlake.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from gridlake.operators.daily import sum_generation
 from gridlake.operators.latest import current_mix, located
 from gridlake.operators.names import with_zone_names
-from gridlake.runtime import LoopState, cached, run_together
+from gridlake.runtime import cached, materialize, run_together
 from gridlake.schemas import BOOLEAN, DATE, DOUBLE, LONG, SOURCES, STRING, TIMESTAMP, struct
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
@@ -98,10 +98,9 @@ def start_zone_status(
         )
         .select("zone", "newest.*", "latest_metered_hour")
     )
-    snapshots = LoopState()
 
     def publish(batch: DataFrame) -> None:
-        board = snapshots.advance(batch)
+        board = materialize(batch)
         front = board.agg(F.max("latest_hour")).scalar()
         lag = seconds_between("latest_hour", front) / SECONDS_PER_HOUR
         named = with_zone_names(board, lake.zone_names().read(), "zone")

@@ -7,25 +7,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridlake.runtime import new_work_folder
-from gridlake.sources.files import file_stream
+from gridlake.runtime import new_work_folder, releasing_scratch
+from gridlake.sources.files import file_stream, total_bytes
 from gridlake.sources.inputs import read_input
 
 _MIN_FILES_PER_BATCH = 4
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that are, and will be, put into `folder`."""
-    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
+    return file_stream(spark, bytes_per_batch).schema(schema).parquet(folder)
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: str, *columns: Column | str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *columns: Column | str,
+    batches: int = 3,
+    max_batch_bytes: int = 64 * 2**30,
 ) -> DataFrame:
     """All rows of an input table as a stream of several batches, as for a backfill.
 
+    There are about `batches` of them, and more if they would exceed `max_batch_bytes`.
     A batch consists of whole files, so a table of too few is first copied into more. Naming the
     `columns` that the job reads, or the parts of them, keeps the rest out of that copy.
     """
@@ -36,7 +42,11 @@ def stream_input(
         per_file = ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, rows.schema, ceil(len(rows.inputFiles()) / batches))
+    paths = rows.inputFiles()
+    size = total_bytes(spark, paths)
+    # A batch ends before the file that would not fit, so it gets room for one more.
+    share = ceil(size / batches + size / len(paths))
+    return read_feed(spark, folder, rows.schema, min(share, max_batch_bytes))
 
 
 def start(
@@ -52,9 +62,14 @@ def start(
     With an interval such as "1 minute" for `every`, the job runs until it is stopped. Without
     one, it ends when it has caught up.
     """
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        with releasing_scratch():
+            apply_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(**trigger)

@@ -18,7 +18,7 @@ from gridlake.plans.etl.landing import history_responses, land
 from gridlake.plans.etl.run import gold_figures, ingest
 from gridlake.plans.etl.silver import merge_into_silver
 from gridlake.runtime import run_together
-from gridlake.schemas import FLOWS, MEASURES, MIX, Signal
+from gridlake.schemas import FLOWS, MEASURES, MIX, REQUESTED_ZONE_FIELD, Signal
 from gridlake.sources.inputs import read_input, read_responses
 from gridlake.sources.lake import Lake
 from gridlake.streaming.feeds import start, stream_input
@@ -53,7 +53,7 @@ def start_merging(
     return start(payloads, merge_batch, lake.stream_progress(f"merge_{signal.name}"), every)
 
 
-def catch_up(lake: Lake, files_per_batch: int | None = None) -> None:
+def catch_up(lake: Lake, bytes_per_batch: int | None = None) -> None:
     """Take the Bronze files that have landed since the last call through Silver to Gold.
 
     This gives the figures of a replay for the cost of the new files and the dates they touch.
@@ -63,7 +63,7 @@ def catch_up(lake: Lake, files_per_batch: int | None = None) -> None:
     def merge_new_files(signal: Signal) -> None:
         bronze = lake.bronze(signal)
         if bronze.exists():
-            start_merging(bronze.read_stream(files_per_batch), lake, signal).awaitTermination()
+            start_merging(bronze.read_stream(bytes_per_batch), lake, signal).awaitTermination()
 
     lake.zone_names().recover()
     run_together(lake.spark, partial(merge_new_files, MIX), partial(merge_new_files, FLOWS))
@@ -71,7 +71,7 @@ def catch_up(lake: Lake, files_per_batch: int | None = None) -> None:
 
 def count_landings(lake: Lake) -> DataFrame:
     """Documents, rejects and history records in a lake, per signal, requested zone and date."""
-    names = ("requested_zone", "ingestion_timestamp", "history")
+    names = (REQUESTED_ZONE_FIELD, "ingestion_timestamp", "history")
     mix, flows = (
         lake.bronze(signal)
         .read_documents()
@@ -80,7 +80,7 @@ def count_landings(lake: Lake) -> DataFrame:
     )
     landed = mix.union(flows).select(
         "signal",
-        F.col("requested_zone").alias("zone"),
+        F.col(REQUESTED_ZONE_FIELD).alias("zone"),
         utc_date(parse_instant(F.col("ingestion_timestamp"))).alias("ingestion_date"),
         F.json_array_length("history").alias("records"),
     )

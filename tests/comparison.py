@@ -1,23 +1,22 @@
 """Comparing results with SQL, and looking at plans."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from gridlake.sources.inputs import INPUT_SCHEMAS
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of `sql` in DuckDB, with a view for each input table in `data_dir`."""
+    """The result of `sql` in DuckDB, with a view for each table in `data_dir`."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -26,11 +25,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable(rows: DataFrame) -> None:
-    """No step pairs all rows, gathers them in one task or calls Python once per row."""
+@contextmanager
+def recording_writes() -> Iterator[list[str]]:
+    """The physical plan of every frame that is written within the block, in any thread."""
+    plans, begin_write = [], DataFrameWriter.__init__
+
+    def note_plan(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        begin_write(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        yield plans
+
+
+def assert_scalable(rows: DataFrame | str) -> None:
+    """No step of the plan pairs all rows, gathers them in one task or calls Python once per row."""
     steps = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
-    plan = plan_of(rows)
-    assert [step for step in steps if step in plan] == []
+    plan = rows if isinstance(rows, str) else plan_of(rows)
+    assert [step for step in steps if step in plan] == [], plan
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

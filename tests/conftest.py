@@ -1,16 +1,18 @@
 """The Spark session and the folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from gridlake.catalog import Query
 from gridlake.session import build_session
 from gridlake.sources.lake import Lake
+from tests.comparison import recording_writes
 from tests.odd_tables import odd_rows
-from tests.rows import write_inputs
+from tests.rows import tuples, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,24 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a named query on the given rows of its tables. Doubles come back with nine decimals."""
+
+    def run(query: Query, **tables: list[dict]) -> list[tuple]:
+        rows = tuples(query(spark, write_inputs(tmp_path, **tables)))
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows]
+
+    return run
+
+
+@pytest.fixture
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all that the test writes."""
+    with recording_writes() as plans:
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables with three weeks of two dozen zones."""

@@ -51,7 +51,7 @@ def test_a_landed_document_is_the_body_with_lineage_on_one_line(spark, lake, old
     unknown = {"note": 'Île "de" \\ a\tb  c', "empty": None, "numbers": [1, 2.5, 10**20, {}]}
     sent = body("FR", [entry(0, mix={"wind": None})]) | unknown | old_lineage
     row = response(1, "mix", "FR", 4 * 24 + 1e-6, json.dumps(sent, indent=2, ensure_ascii=False))
-    report = land(frame(spark, RESPONSE, [row]), lake, traceable=False)
+    report = land(frame(spark, RESPONSE, [row]), lake, traceable=False, skip_landed=False)
 
     ((name, content),) = data_files(lake.bronze(MIX).path).items()
     (line,) = content.decode("utf-8").splitlines()
@@ -59,9 +59,44 @@ def test_a_landed_document_is_the_body_with_lineage_on_one_line(spark, lake, old
     assert json.loads(line) == sent | lineage
     assert '": ' not in line
     assert name.startswith("year=2025/month=01/day=05/")
+    assert name.endswith(".json")
     assert report == LandingReport(documents=1, history_records=1, rejected=0)
 
 
+def test_old_lineage_is_cut_out_and_every_other_token_is_kept(spark, lake):
+    kept = [
+        f'"big":[1e400,{"7" * 43},-0.10]',
+        r'"history":[{"source_url":"nested"}]',
+        r'"note":"é 😀 \",\"source_url\":{["',
+    ]
+    old = ['"source_url":{"a":[1,"}"]}', r'"source\u005furl":null', '"ingestion_timestamp":1']
+    sent = ", ".join([old[0], kept[0], old[1], kept[1], kept[2], old[2]])
+    land(frame(spark, RESPONSE, [response(1, "mix", "FR", 0, f"{{{sent}}}")]), lake)
+    ((landed,),) = tuples(lake.bronze(MIX).read_documents(), "document")
+    assert landed.startswith("{" + ",".join([*kept, f'"ingestion_timestamp":"{text_at(0)}"']))
+
+
+def test_a_body_keeps_its_own_ids_and_is_still_recognised(spark, lake):
+    own = [{"payload_id": "p-1", "requested_zone": "theirs"}, {"payload_id": 1}]
+    log = [response(n, "mix", "FR", 0, body("FR", []) | fields) for n, fields in enumerate(own, 7)]
+    assert [land(frame(spark, RESPONSE, log), lake).documents for _ in range(2)] == [2, 0]
+    landed = tuples(lake.bronze(MIX).read_documents(), "document")
+    assert all(fields.items() < json.loads(text).items() for fields, (text,) in zip(own, landed))
+    assert tuples(lake.bronze(MIX).read(), "payload_id") == [(7,), (8,)]
+
+
+def test_a_landing_that_could_not_recognise_repeats_does_not_pretend_to(spark, lake):
+    with pytest.raises(ValueError, match="skip_landed"):
+        land(frame(spark, RESPONSE, []), lake, traceable=False)
+
+
+def test_rejects_are_stored_exactly_and_no_staged_file_stays(spark, lake):
+    log = frame(spark, RESPONSE, [response(1, "mix", None, 1e-9, 'é\r\n\x00"\\', None)])
+    land(log, lake)
+    assert tuples(lake.rejects().read(), *RESPONSE.names) == tuples(log)
+    assert all(name.startswith("quarantine/") for name in data_files(lake.root))
+
+
 def test_white_space_goes_wherever_it_stands_between_tokens(spark, lake):
     tokens = ["{", '"a b"', ":", "1", ",", '"history"', ":", "[", "null", "]", "}"]
     bodies = ["".join([*tokens[:n], " \n ", *tokens[n:]]) for n in range(len(tokens) + 1)]

@@ -6,14 +6,20 @@ import pytest
 
 from gridlake.catalog import Query, named_queries
 from gridlake.definitions import has_definition, sql_definition
-from tests.comparison import assert_same_table, assert_scalable, run_sql
+from tests.comparison import assert_same_table, assert_scalable, recording_writes, run_sql
 
 DEFINED = [query for name, query in named_queries().items() if has_definition(name)]
 UNDEFINED = [query for query in named_queries().values() if query not in DEFINED]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def all_written_plans():
+    with recording_writes() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, all_written_plans):
     """The selected queries, started side by side because each alone leaves most cores idle."""
 
     def compute(query: Query, data_dir: str):
@@ -42,3 +48,8 @@ def test_query_matches_its_definition(request, results, query, tables):
 @pytest.mark.parametrize("query", UNDEFINED)
 def test_queries_without_sql_accept_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_what_the_queries_above_stored_on_their_way_can_scale_too(all_written_plans):
+    for plan in all_written_plans:
+        assert_scalable(plan)

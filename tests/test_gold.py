@@ -7,8 +7,31 @@ import pytest
 from gridlake.operators.daily import flow_report, relative_mix
 from gridlake.operators.latest import current_flows
 from gridlake.plans.etl import gold
-from gridlake.schemas import FLOW_READING, GOLD_FLOWS, MIX_READING, ZONE_NAME
-from tests.rows import DAY, NEXT_DAY, at, data_files, flow_reading, frame, mix_reading, tuples
+from gridlake.plans.etl.maintenance import reload_zone
+from gridlake.plans.etl.silver import load_readings
+from gridlake.schemas import (
+    DIRECTIONS,
+    FLOW_PAYLOAD,
+    FLOW_READING,
+    FLOWS,
+    GOLD_FLOWS,
+    MIX_READING,
+    ZONE_NAME,
+)
+from gridlake.sources.inputs import read_input
+from tests.rows import (
+    DAY,
+    NEXT_DAY,
+    at,
+    data_files,
+    flow_entry,
+    flow_reading,
+    frame,
+    mix_reading,
+    payload,
+    tuples,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -89,3 +112,33 @@ def test_a_refresh_replaces_touched_dates_only_and_can_be_repeated(spark, lookup
     stored = tuples(table.read(), "date", "ingestion_timestamp", "imports_mwh")
     assert stored == [(DAY, at(50), 2.0), (NEXT_DAY, at(30), 1.0)]
     assert data_files(f"{table.path}/date={NEXT_DAY}") == untouched
+
+
+@pytest.mark.parametrize("how", ["all dates", "reloaded dates", "one zone"])
+def test_gold_loses_the_last_export_of_a_date_when_silver_does(spark, lookup, lake, how):
+    old = [flow_reading("FR", 0, 5, side, "DE", 77.0) for side in DIRECTIONS]
+    other_day = flow_reading("FR", 24, 30, "export", "DE", 5.0)
+    load_readings(frame(spark, FLOW_READING, [*old, other_day]), lake, FLOWS)
+    gold.rebuild_gold(lake, FLOWS)
+
+    only_import = frame(spark, FLOW_PAYLOAD, [payload(1, "FR", 6, [flow_entry(0, {"DE": 3.0})])])
+    dates, silver = reload_zone(only_import, lake, FLOWS, "FR"), lake.silver(FLOWS)
+    if how == "one zone":
+        for side in DIRECTIONS:
+            gold.store_flow_report(silver.read(dates), lookup, lake, side, ["FR"])
+    else:
+        gold.rebuild_gold(lake, FLOWS, None if how == "all dates" else dates)
+    left = [("export", 5), ("import", 3)]
+    assert tuples(silver.read(), "direction", "power_mw") == left
+    assert tuples(gold.read_flow_reports(lake), "direction", "mwh") == left
+
+
+def test_a_refresh_gives_the_bounds_of_its_dates_to_the_scan(spark, lake, tmp_path, written_plans):
+    readings = [flow_reading("FR", hour, 99, "import", "DE", 1.0) for hour in (0, 47.9, 72, None)]
+    readings += [flow_reading("FR", hour, 5, "import", "DE", 1.0) for hour in (-0.1, 48, 96)]
+    stored = read_input(spark, write_inputs(tmp_path, flow_readings=readings), "flow_readings")
+    gold.refresh_flow_reports(stored, at(40), lake)
+    (plan,) = written_plans
+    assert "GreaterThanOrEqual(datetime," in plan
+    assert "LessThan(datetime," in plan
+    assert tuples(lake.gold_flows("import").read(), "ingestion_timestamp") == [(at(99),)] * 4

@@ -66,6 +66,13 @@ def test_empty_input_and_strict_failures_write_nothing(spark, lake, job):
     assert not Path(lake.root).exists()
 
 
+@pytest.mark.parametrize("job", [build_silver, merge_into_silver])
+def test_payloads_without_any_sound_entry_still_reach_the_quarantine(spark, lake, job):
+    job(frame(spark, MIX_PAYLOAD, [payload(1, "FR", 5, [wind("soon", 2.0)])]), lake, MIX)
+    assert stored_wind(lake) == []
+    assert tuples(lake.quarantine(MIX).read(), "reason") == [("malformed_datetime",)]
+
+
 def test_a_merge_ignores_late_files_leaves_other_dates_and_can_be_repeated(spark, lake):
     readings = [mix_reading("FR", hour, 30, wind=1.0) for hour in (0, 1, 24)]
     load_readings(frame(spark, MIX_READING, readings), lake, MIX)

@@ -66,11 +66,25 @@ def test_the_next_writer_completes_a_rewrite_that_lost_the_old_files(spark, tabl
     assert tuples(table.read_for_rewrite()) == [(3, DAY), (10, DAY), (20, NEXT_DAY)]
 
 
-def test_a_mirror_format_receives_every_write(spark, tmp_path):
-    table = Lake(spark, str(tmp_path), mirror_format="orc").table("numbers", SCHEMA, ("date",))
-    table.append(frame(spark, SCHEMA, [(1, DAY), (2, NEXT_DAY)]))
-    assert table.replace(frame(spark, SCHEMA, [(3, DAY)])).rows == 1
-    mirror = spark.read.orc(f"{table.location}_orc")
+def test_named_dates_that_get_no_rows_are_emptied(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, DAY), (2, NEXT_DAY), (3, None)]))
+    assert table.replace(frame(spark, SCHEMA, [(4, DAY)]), [DAY, None]).dates == {DAY}
+    assert tuples(table.read()) == [(2, NEXT_DAY), (4, DAY)]
+    table.replace(frame(spark, SCHEMA, []), dates=None)
+    assert tuples(table.read()) == []
+
+
+@pytest.mark.parametrize("table_format", ["orc", "delta"])
+def test_a_mirror_format_receives_every_write(spark, tmp_path, table_format):
+    try:
+        lake = Lake(spark, str(tmp_path), mirror_format=table_format)
+    except UnsupportedFormatError:
+        assert table_format == "delta"
+        pytest.skip("the session has no Delta connector")
+    table = lake.table("numbers", SCHEMA, ("date",))
+    table.append(frame(spark, SCHEMA, [(1, DAY), (2, NEXT_DAY), (5, None)]))
+    assert table.replace(frame(spark, SCHEMA, [(3, DAY)]), [None]).rows == 1
+    mirror = spark.read.format(table_format).load(f"{table.location}_{table_format}")
     assert tuples(mirror) == tuples(table.read()) == [(2, NEXT_DAY), (3, DAY)]
 
 
