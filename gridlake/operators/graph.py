@@ -1,27 +1,31 @@
 """Paths and components in many graphs at once.
 
 An edge list has the columns `src` and `dst`, and `keys` that tell its graphs apart, such as a
-date. The edges of each graph are counted first. While one has more than `task_rows`, the work is
-done by repeated joins. Graphs that fit are solved side by side, each within one task. Both ways
-are exact and go on until nothing changes. Every pass is written to the shared folder, which keeps
-plans short and lets the job survive lost executors.
+date. A task gets about `task_rows` edges at most. Graphs that fit are solved side by side; larger
+ones are contracted, or cut into regions that exchange what they find. Every result is exact. Each
+pass is written to the shared folder, which keeps plans short and survives lost executors.
 """
 
+import heapq
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
+from itertools import chain
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from gridlake.operators.groups import TASK_ROWS, has_rows, join_back, largest_group, split_by_size
-from gridlake.runtime import LoopState, materialize, run_together
-from gridlake.schemas import INT, LONG, STRING, extend
+from gridlake.operators.groups import TASK_ROWS, has_rows, join_back, largest_group
+from gridlake.runtime import Journal, materialize, run_together
+from gridlake.schemas import LONG, STRING, extend
 
-Edges = list[tuple[str, str]]
+# What an edge makes of its source's label, given that label, the source and the edge's weight.
+Offer = Callable[[tuple, str, float | None], tuple]
 
 
 def connected_components(
@@ -29,26 +33,14 @@ def connected_components(
 ) -> DataFrame:
     """Each `node`'s `component`, named by its least node, and its `size`. Direction is ignored.
 
-    An edge from a node to itself enters a node that has no other. Large graphs are contracted
-    until they fit: every node merges into its neighbour with the least hash, which removes a
-    constant share of the nodes per pass, so long chains take few passes.
+    An edge from a node to itself enters a node that has no other.
     """
-    edges, contractions = materialize(edges), []
-    while largest_group(edges, keys) > task_rows:
-        first_end = F.least(*(_priority(end, len(contractions)) for end in ("src", "dst")))
-        leaders = _ends(edges).groupBy(*keys, "node").agg(F.min(first_end)["node"].alias("label"))
-        contractions.append(materialize(leaders))
-        merged = _label_ends(edges, contractions[-1], keys).where("src_label <> dst_label")
-        merged = merged.select(*keys, "src_label", "dst_label").toDF(*keys, "src", "dst")
-        edges = materialize(merged.distinct())
-
-    members = _solve_each(edges, keys, _undirected_groups, component=STRING, size=LONG)
-    for leaders in reversed(contractions):
-        merged = members.select(*keys, F.col("node").alias("label"), "component")
-        expanded = join_back(leaders, merged, [*keys, "label"])
-        component = F.coalesce("component", "label").alias("component")
-        members = materialize(expanded.select(*keys, "node", component))
-    return _name_components(members, keys) if contractions else members
+    contracted, merges = _contract(materialize(edges), keys, task_rows)
+    members = _group_each(contracted, keys, _undirected_groups).drop("place")
+    if not merges:
+        return members
+    members = _expand(members, merges, keys, "component", F.coalesce("component", "label"))
+    return _name_components(members, keys)
 
 
 def strong_components(
@@ -64,10 +56,11 @@ def strong_components(
     while largest_group(edges, [*keys, "part"]) > task_rows:
         nodes = _ends(edges).select(*keys, "node").distinct()
         seeds = nodes.withColumn("label", _priority("node", len(found)))
-        backwards = edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        spread = partial(_spread, seeds=seeds, keys=keys, offer=lambda label, src, weight: label)
+        forwards = _in_regions(edges, keys, task_rows)
+        backwards = forwards.withColumns({"src": F.col("dst"), "dst": F.col("src")})
         above, below = run_together(
-            edges.sparkSession,
-            *(partial(_spread, links, seeds, keys, F.col("label")) for links in (edges, backwards)),
+            edges.sparkSession, partial(spread, forwards), partial(spread, backwards)
         )
         nodes = above.join(below, [*keys, "node"]).toDF(*keys, "node", "above", "below")
         settled = nodes.where("above = below")
@@ -76,8 +69,7 @@ def strong_components(
         inside = _label_ends(edges, parts, keys).where("src_label = dst_label")
         edges = materialize(inside.select(*keys, "src", "dst", F.col("src_label").alias("part")))
 
-    rest = _solve_each(edges, [*keys, "part"], _mutual_groups, component=STRING, size=LONG)
-    members = rest.drop("part")
+    members = _group_each(edges, [*keys, "part"], _mutual_groups).drop("part", "place")
     if found:
         everything = reduce(DataFrame.union, found, members.drop("size"))
         members = _name_components(materialize(everything), keys)
@@ -88,52 +80,108 @@ def fewest_hops(
     edges: DataFrame, keys: Sequence[str], origin: str, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Each other `node` that `origin` reaches, in how many `hops`, and the least node `via`."""
-    small, large = split_by_size(materialize(edges.select(*keys, "src", "dst")), keys, task_rows)
-    solved = _solve_each(small, keys, partial(_breadth_first, origin), hops=INT, via=STRING)
-    if large is None:
-        return solved
+    edges = _in_regions(materialize(edges.select(*keys, "src", "dst")), keys, task_rows)
+    start = F.struct(F.lit(0).alias("hops"), F.col("src").alias("via"))
+    return _spread_from(origin, start, edges, keys, lambda path, src, _: (path[0] + 1, src))
 
-    def path(hops: Column) -> Column:
-        return F.struct(hops.alias("hops"), F.col("src").alias("via"))
 
-    large = materialize(large)
-    starts = large.where(F.col("src") == origin)
-    seeds = starts.select(*keys, F.col("src").alias("node"), path(F.lit(0)).alias("label"))
-    reached = _spread(large, seeds.distinct(), keys, path(F.col("label.hops") + 1))
-    return solved.union(reached.where(F.col("node") != origin).select(*keys, "node", "label.*"))
+def widest_paths(edges: DataFrame, origin: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Each other `node` that `origin` reaches, with the best `width` of a route to it.
 
+    A route is as wide as its smallest `capacity`.
+    """
+    edges = materialize(edges.select("src", "dst", (-F.col("capacity")).alias("weight")))
+    start = F.struct(F.lit(float("-inf")).alias("narrowness"))
+    regions = _in_regions(edges, [], task_rows)
+    reached = _spread_from(origin, start, regions, [], lambda path, _, weight: max(path, (weight,)))
+    return reached.select("node", (-F.col("narrowness")).alias("width"))
 
-def widest_paths(edges: DataFrame, origin: str) -> DataFrame:
-    """Each other `node` that `origin` reaches, with the best `width` of a route to it.
 
-    A route is as wide as its smallest `capacity`. There is only one graph here, so it is always
-    solved by joins.
+def _contract(
+    edges: DataFrame, keys: Sequence[str], task_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge nodes until every graph fits a task. Returns what is left, and each pass's merges.
+
+    Every `node` merges into the `label` of its neighbour with the least hash. That removes a
+    constant share of the nodes per pass, so long chains take few passes.
     """
-    edges = edges.where(F.col("dst") != origin)
-    narrowness = -F.col("capacity")
-    seeds = edges.where(F.col("src") == origin).select("dst", narrowness).toDF("node", "label")
-    reached = _spread(edges, seeds, [], F.greatest("label", narrowness))
-    return reached.select("node", (-F.col("label")).alias("width"))
+    merges = []
+    while largest_group(edges, keys) > task_rows:
+        first_end = F.least(*(_priority(end, len(merges)) for end in ("src", "dst")))
+        leaders = _ends(edges).groupBy(*keys, "node").agg(F.min(first_end)["node"].alias("label"))
+        merges.append(materialize(leaders))
+        merged = _label_ends(edges, merges[-1], keys).where("src_label <> dst_label")
+        merged = merged.select(*keys, "src_label", "dst_label").toDF(*keys, "src", "dst")
+        edges = materialize(merged.distinct())
+    return edges, merges
 
 
-def _spread(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], offer: Column) -> DataFrame:
+def _expand(
+    nodes: DataFrame, merges: list[DataFrame], keys: Sequence[str], column: str, inherited: Column
+) -> DataFrame:
+    """Hand `column` down to the nodes that were merged.
+
+    `inherited` makes a node's value from the `label` that it merged into and from that node's
+    value, which is null if it had no edges left.
+    """
+    for leaders in reversed(merges):
+        merged = nodes.select(*keys, F.col("node").alias("label"), column)
+        members = join_back(leaders, merged, [*keys, "label"])
+        nodes = materialize(members.select(*keys, "node", inherited.alias(column)))
+    return nodes
+
+
+def _in_regions(edges: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
+    """Give each edge a `region` that fits a task, so that most paths cross few regions.
+
+    The edges are cut into ranges along a walk through the contracted graph, in which merged nodes
+    stay side by side. A node with very many edges lies in several regions.
+    """
+    contracted, merges = _contract(edges, keys, task_rows)
+    if not merges:
+        return edges.withColumn("region", F.lit(0))
+    walk = _group_each(contracted, keys, _undirected_groups).withColumn("place", F.array("place"))
+    within = F.array_append(F.coalesce("place", F.array()), F.xxhash64("label"))
+    places = _expand(walk, merges, keys, "place", within).toDF(*keys, "src", "place")
+    ranges = edges.join(places, [*keys, "src"]).repartitionByRange(
+        ceil(edges.count() / task_rows), *keys, "place", "src", "dst"
+    )
+    return materialize(ranges.select(*edges.columns, F.spark_partition_id().alias("region")))
+
+
+def _spread_from(
+    origin: str, label: Column, edges: DataFrame, keys: Sequence[str], offer: Offer
+) -> DataFrame:
+    starts = edges.where(F.col("src") == origin).select(*keys, "src", label).distinct()
+    reached = _spread(edges, starts.toDF(*keys, "node", "label"), keys, offer)
+    return reached.where(F.col("node") != origin).select(*keys, "node", "label.*")
+
+
+def _spread(edges: DataFrame, seeds: DataFrame, keys: Sequence[str], offer: Offer) -> DataFrame:
     """Pass labels along edges until every reached `node` has the least `label` it can get.
 
-    `offer` is what an edge makes of its source's label. Only nodes whose label has just improved
-    make offers, and those are reduced to one per node before they are shuffled.
+    In a pass, each region that has received a better label carries it as far as its own edges go.
+    So the passes follow the regions that a path crosses, not its length. Only labels that have
+    improved are written.
     """
-    state = LoopState()
-    labels = state.advance(seeds.withColumn("improved", F.lit(True)))
-    while has_rows(frontier := labels.where("improved")):
-        offers = edges.join(frontier.withColumnRenamed("node", "src"), [*keys, "src"])
-        held = labels.select(*keys, "node", "label", F.lit(False).alias("improved"))
-        best = (
-            held.union(offers.select(*keys, "dst", offer, "improved"))
-            .groupBy(*keys, "node")
-            .agg(F.min(F.struct("label", "improved")).alias("best"))
-        )
-        labels = state.advance(best.select(*keys, "node", "best.*"))
-    return labels.drop("improved")
+    node, region, journal = [*keys, "node"], [*keys, "region"], Journal()
+    improved = journal.add(seeds.withColumn("found_in", F.lit(-1)))
+    label_type = improved.schema["label"].dataType
+    exits = edges.select(*region, "src").distinct()
+
+    def news() -> DataFrame:
+        at_exits = exits.join(improved.withColumnRenamed("node", "src"), [*keys, "src"])
+        return at_exits.where("region <> found_in").drop("found_in")
+
+    while has_rows(received := news()):
+        work = edges.join(received, region, "semi").unionByName(received, allowMissingColumns=True)
+        offers = _solve_each(work, region, partial(_relax, offer), node=STRING, label=label_type)
+        best = offers.groupBy(*node).agg(F.min(F.struct("label", "region")).alias("best"))
+        best, held = best.select(*node, "best.*").alias("best"), journal.read().alias("held")
+        same_node = [F.col(f"best.{name}") == F.col(f"held.{name}") for name in node]
+        better = best.join(held, [*same_node, F.expr("held.label <= best.label")], "anti")
+        improved = journal.add(better.withColumnRenamed("region", "found_in"))
+    return journal.read().groupBy(*node).agg(F.min("label").alias("label"))
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -160,44 +208,62 @@ def _name_components(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _solve_each(
-    edges: DataFrame,
-    keys: Sequence[str],
-    solve: Callable[[Edges], Iterable[tuple]],
-    **columns: DataType,
+    edges: DataFrame, keys: Sequence[str], solve: Callable[[pa.Table], list], **columns: DataType
 ) -> DataFrame:
-    """Apply `solve` to every graph. It yields a node and its `columns`."""
-    schema = extend(edges.select(*keys).schema, node=STRING, **columns)
+    """Apply `solve` to the edges of every key. It returns the values of each of the `columns`."""
+    schema = extend(edges.select(*keys).schema, **columns)
     arrow_schema = to_arrow_schema(schema)
 
     def solve_graph(key, graph):
-        shared = [value.as_py() for value in key]
-        pairs = list(zip(graph["src"].to_pylist(), graph["dst"].to_pylist()))
-        rows = [dict(zip(schema.names, (*shared, *row))) for row in solve(pairs)]
-        return pa.Table.from_pylist(rows, arrow_schema)
+        values = solve(graph)
+        shared = [pa.repeat(value, len(values[0])) for value in key]
+        return pa.table([*shared, *values], schema=arrow_schema)
 
     return edges.groupBy(*keys).applyInArrow(solve_graph, schema)
 
 
-def _adjacency(pairs: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
-    onward = defaultdict(list)
-    for src, dst in pairs:
-        onward[src].append(dst)
-    return onward
+def _group_each(
+    edges: DataFrame, keys: Sequence[str], find_groups: Callable[[list, list], list[list[str]]]
+) -> DataFrame:
+    """Each `node`'s `component` and its `size`, and the node's `place` in the order of finding."""
 
+    def solve(graph: pa.Table) -> list:
+        groups = find_groups(graph["src"].to_pylist(), graph["dst"].to_pylist())
+        sizes = np.array([len(group) for group in groups])
+        group_of = np.repeat(np.arange(len(groups)), sizes)
+        names = pa.array(map(min, groups)).take(group_of)
+        return [list(chain.from_iterable(groups)), names, sizes[group_of], np.arange(len(group_of))]
 
-def _breadth_first(origin: str, pairs: Edges) -> Iterator[tuple[str, int, str]]:
-    onward, seen, level, hops = _adjacency(pairs), {origin}, [origin], 0
-    while level:
-        hops += 1
-        via = {dst: src for src in sorted(level, reverse=True) for dst in onward[src]}
-        level = via.keys() - seen
-        seen |= level
-        yield from ((node, hops, via[node]) for node in level)
+    return _solve_each(edges, keys, solve, node=STRING, component=STRING, size=LONG, place=LONG)
+
+
+def _adjacency(sources: Iterable[str], targets: Iterable) -> dict[str, list]:
+    onward = defaultdict(list)
+    for src, target in zip(sources, targets):
+        onward[src].append(target)
+    return onward
 
 
-def _collect_groups(starts: Iterable[str], pairs: Edges) -> Iterator[tuple[str, str, int]]:
+def _relax(offer: Offer, rows: pa.Table) -> list:
+    """Dijkstra's method from the rows with a label, over the others: nodes and their labels."""
+    starts, edges = rows.filter(rows["dst"].is_null()), rows.filter(rows["dst"].is_valid())
+    weights = edges["weight"] if "weight" in edges.column_names else pa.nulls(len(edges))
+    targets = zip(edges["dst"].to_pylist(), weights.to_pylist())
+    onward = _adjacency(edges["src"].to_pylist(), targets)
+    labels = zip(*(field.to_pylist() for field in starts["label"].flatten()))
+    queue, least = sorted(zip(labels, starts["src"].to_pylist())), {}
+    while queue:
+        label, node = heapq.heappop(queue)
+        if node not in least:
+            least[node] = label
+            for dst, weight in onward[node]:
+                heapq.heappush(queue, (offer(label, node, weight), dst))
+    return [list(least), list(least.values())]
+
+
+def _collect_groups(starts: Iterable[str], onward: dict[str, list[str]]) -> list[list[str]]:
     """From each start in turn, one group of all that it reaches and no earlier start did."""
-    onward, seen = _adjacency(pairs), set()
+    groups, seen = [], set()
     for start in starts:
         if start in seen:
             continue
@@ -207,18 +273,17 @@ def _collect_groups(starts: Iterable[str], pairs: Edges) -> Iterator[tuple[str,
             fresh = set(onward[node]) - seen
             seen |= fresh
             group.extend(fresh)
-        least = min(group)
-        yield from ((node, least, len(group)) for node in group)
+        groups.append(group)
+    return groups
 
 
-def _undirected_groups(pairs: Edges) -> Iterator[tuple[str, str, int]]:
-    both_ways = pairs + [(dst, src) for src, dst in pairs]
-    return _collect_groups((src for src, _ in both_ways), both_ways)
+def _undirected_groups(sources: list[str], targets: list[str]) -> list[list[str]]:
+    return _collect_groups(sources, _adjacency(sources + targets, targets + sources))
 
 
-def _mutual_groups(pairs: Edges) -> Iterator[tuple[str, str, int]]:
+def _mutual_groups(sources: list[str], targets: list[str]) -> list[list[str]]:
     """Kosaraju's method: walk the edges backwards, from the nodes a forward walk left last."""
-    onward, seen, left = _adjacency(pairs), set(), []
+    onward, seen, left = _adjacency(sources, targets), set(), []
     stack = [(node, False) for node in onward]
     while stack:
         node, leaving = stack.pop()
@@ -228,4 +293,4 @@ def _mutual_groups(pairs: Edges) -> Iterator[tuple[str, str, int]]:
             seen.add(node)
             stack.append((node, True))
             stack.extend((dst, False) for dst in onward[node])
-    return _collect_groups(reversed(left), [(dst, src) for src, dst in pairs])
+    return _collect_groups(reversed(left), _adjacency(targets, sources))

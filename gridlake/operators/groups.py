@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.runtime import materialize
+
 # The most rows of one group that an operator gives to a single task, after counting them.
 TASK_ROWS = 100_000
 
@@ -49,6 +51,8 @@ def split_by_size(
     large = rows.groupBy(*keys).count().where(F.col("count") > task_rows)
     if not has_rows(large):
         return rows, None
+    # Once stored, the list has a known size, and Spark broadcasts it if that is small.
+    large = materialize(large)
     return without_keys_of(rows, large, keys), with_keys_of(rows, large, keys)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import epoch_hour, hour_start
-from gridlake.operators.groups import TASK_ROWS, largest_group
+from gridlake.operators.groups import TASK_ROWS, split_by_size
 
 BLOCK_HOURS = 28 * 24
 
@@ -81,14 +81,20 @@ def with_episodes(
     Rows that tie in `order` must be copies, and become one. Adds `episode`, counted from 1, and
     `next_at`, the first order column of the key's next row.
 
-    If a key has more than `task_rows` rows, the sorted table is cut into ranges that are numbered
+    The keys with more than `task_rows` rows are sorted and cut into ranges that are numbered
     apart; only each range's first and last row then meet, to carry the count across the cuts.
     """
-    helpers = ("_state", "_range", "_place", "_carried")
-    if largest_group(rows, keys) <= task_rows:
-        whole_keys = rows.repartition(*keys).distinct().withColumn("_state", state)
-        return _number_episodes(whole_keys, keys, order).drop(*helpers)
+    small, large = split_by_size(rows, keys, task_rows)
+    whole_keys = small.repartition(*keys).distinct().withColumn("_state", state)
+    numbered = _number_episodes(whole_keys, keys, order).drop("_state", "_place")
+    if large is None:
+        return numbered
+    return numbered.union(_number_in_ranges(large, keys, order, state).select(numbered.columns))
 
+
+def _number_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column
+) -> DataFrame:
     ranges = rows.distinct().repartitionByRange(*keys, *order)
     ranges = ranges.withColumns({"_state": state, "_range": F.spark_partition_id()})
     numbered = _number_episodes(ranges, [*keys, "_range"], order)
@@ -104,7 +110,7 @@ def with_episodes(
         }
     )
     offset = F.max("_carried").over(Window.partitionBy(*keys, "_range"))
-    return carried.withColumn("episode", F.col("episode") + offset).drop(*helpers)
+    return carried.withColumn("episode", F.col("episode") + offset)
 
 
 def _begins_episode(window: WindowSpec) -> Column:

@@ -3,25 +3,35 @@
 A zone passes electricity on in the proportions in which it receives it. That gives one linear
 equation per zone, and the equations of one instant must hold together, through any loops. A zone
 that generates nothing has no equation, and what comes from it counts as `unknown`.
+
+Sweeps carry generation one border further each and settle most zones quickly. They stall in loops
+that carry far more than they generate, so the zones that remain are eliminated: each one's supply
+is put in its place wherever it is imported. That is exact and always comes to an end.
 """
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.energy import generation
-from gridlake.operators.groups import TASK_ROWS, has_rows, split_by_size
+from gridlake.functions.energy import generation, row_total
+from gridlake.operators.groups import TASK_ROWS, has_rows, join_back, split_by_size
 from gridlake.runtime import LoopState, materialize
 from gridlake.schemas import SOURCES
 
 # A zone is settled once no more than this share of its supply is without a source.
 _UNTRACED = 1e-11
-_SWEEPS_PER_CHECK = 16
-_DIRECT_SOLVE_ZONES = 1_000
+_SWEEPS_PER_PASS, _SWEEPS_PER_CHECK = 3, 16
+# Sweeps go on while they halve what is untraced in at least this share of the unsettled zones.
+_MIN_ADVANCING = 0.1
+# How many steps of a dense solver take as long as one of a sparse elimination.
+_DENSE_SPEEDUP = 1_000
 
 _HOUR, _SUPPLIER_HOUR = ["zone", "datetime"], ["flow_zone", "datetime"]
+_AMOUNTS = ("power_mw", *SOURCES)
 
 
 def trace_supply(generated: DataFrame, imports: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -31,40 +41,49 @@ def trace_supply(generated: DataFrame, imports: DataFrame, task_rows: int = TASK
         generated: zone, datetime and the ten sources, none negative and their total above zero.
         imports: zone, datetime, flow_zone and a positive power_mw.
         task_rows: Instants with no more rows are solved side by side, each within one task.
-            Larger ones are worked on by repeated joins until what is unsettled is that small.
+            Larger ones are worked on by joins until what is left of them is that small.
     """
     terms = materialize(generated.unionByName(imports, allowMissingColumns=True))
-    schema = terms.select(*_HOUR, *SOURCES).schema
-
-    def solve(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("datetime").applyInArrow(_trace_instant, schema)
-
     small, large = split_by_size(terms, ["datetime"], task_rows)
     if large is None:
-        return solve(small)
+        return _solve_in_tasks(small)
     settled, rest = _settle_by_joins(materialize(large), task_rows)
-    return solve(small.unionByName(rest)).unionByName(settled)
+    eliminated = _eliminate_by_joins(materialize(rest), task_rows)
+    return _solve_in_tasks(small).unionByName(settled).unionByName(eliminated)
+
+
+def _solve_in_tasks(terms: DataFrame) -> DataFrame:
+    schema = terms.select(*_HOUR, *SOURCES).schema
+    return terms.groupBy("datetime").applyInArrow(_trace_instant, schema)
 
 
 def _settle_by_joins(terms: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The supply of the zones that settle, and the terms of the equations that remain.
+    """The supply of the zones that sweeps settle, and the terms of the equations that remain.
 
-    Generation travels one border further per pass. In the remaining equations, what settled zones
-    deliver counts as the importer's own generation.
+    In those, what settled zones deliver counts as the importer's own generation.
     """
     generated = terms.where("flow_zone IS NULL").select(*_HOUR, *SOURCES)
     imports = terms.where("flow_zone IS NOT NULL").drop(*SOURCES)
-    is_settled = 1 - generation() / F.col("supply") <= _UNTRACED
+    untraced = 1 - generation() / F.col("supply")
+    is_settled = untraced <= _UNTRACED
+
+    def worth_sweeping(traced: DataFrame) -> bool:
+        advancing = F.avg((2 * untraced <= F.col("untraced_before")).cast("int"))
+        instants = traced.where(~is_settled).groupBy("datetime")
+        verdicts = instants.agg((F.sum("terms") > task_rows) & (advancing >= _MIN_ADVANCING))
+        return has_rows(verdicts.toDF("datetime", "worth_it").where("worth_it"))
 
-    def too_much_is_open(traced: DataFrame) -> bool:
-        instants = traced.where(~is_settled).groupBy("datetime").agg(F.sum("terms").alias("terms"))
-        return has_rows(instants.where(F.col("terms") > task_rows))
+    def swept(traced: DataFrame) -> DataFrame:
+        before = traced.select(*_HOUR, untraced.alias("untraced_before"))
+        for _ in range(_SWEEPS_PER_PASS):
+            traced = _deliver(generated, imports, traced)
+        return traced.join(before, _HOUR)
 
     state = LoopState()
-    untraced = generated.withColumns({"supply": generation(), **dict.fromkeys(SOURCES, F.lit(0.0))})
-    traced = state.advance(_deliver(generated, imports, untraced))
-    while too_much_is_open(traced):
-        traced = state.advance(_deliver(generated, imports, traced))
+    nothing = generated.withColumns({"supply": generation(), **dict.fromkeys(SOURCES, F.lit(0.0))})
+    traced = state.advance(swept(nothing))
+    while worth_sweeping(traced):
+        traced = state.advance(swept(traced))
 
     unsettled = traced.where(~is_settled).select(*_HOUR)
     finished = traced.withColumns({name: F.col(name) * is_settled.cast("int") for name in SOURCES})
@@ -75,6 +94,56 @@ def _settle_by_joins(terms: DataFrame, task_rows: int) -> tuple[DataFrame, DataF
     return traced.where(is_settled).select(generated.columns), rest
 
 
+def _eliminate_by_joins(terms: DataFrame, task_rows: int) -> DataFrame:
+    """Eliminate zones until every instant fits a task, solve those, and work back to the rest."""
+    supplies, eliminated = _totals(terms), []
+    while (large := split_by_size(terms, ["datetime"], task_rows)[1]) is not None:
+        shares = materialize(_as_shares(large.join(_outranked(large), _HOUR, "anti")))
+        terms = materialize(_substitute(terms.join(shares, _HOUR, "anti"), shares))
+        eliminated.append(shares)
+
+    solved = materialize(terms.limit(0).unionByName(_solve_in_tasks(terms), True))
+    known, state = _as_shares(solved), LoopState()
+    for shares in reversed(eliminated):
+        known = state.advance(known.unionByName(_substitute(shares, known)))
+    in_mw = ((F.col(name) * F.col("total")).alias(name) for name in SOURCES)
+    return known.join(supplies, _HOUR).select(*_HOUR, *in_mw)
+
+
+def _outranked(terms: DataFrame) -> DataFrame:
+    """The end of each border that has more borders. No two of the other zones are neighbours."""
+    borders = terms.where("flow_zone <> zone").select(*_HOUR, "flow_zone")
+    ends = borders.withColumn("end", F.explode(F.array("zone", "flow_zone")))
+    counted = join_back(ends, ends.groupBy("end", "datetime").count(), ["end", "datetime"])
+    busier = F.max(F.struct("count", F.xxhash64("end"), "end"))["end"].alias("busier")
+    return counted.groupBy(borders.columns).agg(busier).select("busier", "datetime").toDF(*_HOUR)
+
+
+def _totals(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_HOUR).agg(F.sum(row_total(_AMOUNTS)).alias("total"))
+
+
+def _as_shares(terms: DataFrame) -> DataFrame:
+    """Each zone's terms scaled to a sum of one. What it takes from itself changes no share."""
+    terms = terms.where("NOT flow_zone <=> zone")
+    scaled = {name: F.col(name) / F.col("total") for name in _AMOUNTS}
+    return join_back(terms, _totals(terms), _HOUR).withColumns(scaled).drop("total")
+
+
+def _substitute(terms: DataFrame, shares: DataFrame) -> DataFrame:
+    """Replace each import from a zone of `shares` by the parts of that zone's supply."""
+    parts = shares.select(*_HOUR, F.struct("flow_zone", *_AMOUNTS)).toDF(*_SUPPLIER_HOUR, "part")
+    part = F.col("part")
+    replaced = {name: F.col("power_mw") * part[name] for name in _AMOUNTS}
+    replaced["flow_zone"] = part["flow_zone"]
+    return (
+        terms.join(parts, _SUPPLIER_HOUR, "left")
+        .withColumns({name: F.nvl2(part, value, F.col(name)) for name, value in replaced.items()})
+        .groupBy(*_HOUR, "flow_zone")
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    )
+
+
 def _deliver(generated: DataFrame, imports: DataFrame, traced: DataFrame) -> DataFrame:
     """Each zone's generation plus its imports, split by source as far as they are `traced`."""
     suppliers = traced.withColumnRenamed("zone", "flow_zone")
@@ -113,11 +182,7 @@ def _trace_instant(terms: pa.Table) -> pa.Table:
 def _solve(
     fixed: np.ndarray, importer: np.ndarray, supplier: np.ndarray, mw: np.ndarray
 ) -> np.ndarray:
-    """Solve `supplied = fixed + imports of supplied`, with a row per zone and a column per source.
-
-    Sweeps over the borders settle most zones quickly. Zones in a loop that carries far more than
-    they generate would need very many, so the last unsettled ones are solved directly.
-    """
+    """Solve `supplied = fixed + imports of supplied`, a row per zone and a column per source."""
     supply = fixed.sum(axis=1) + np.bincount(importer, mw, len(fixed))
     weight = mw / supply[supplier]
     cells = (importer[:, None] * len(SOURCES) + np.arange(len(SOURCES))).ravel()
@@ -126,14 +191,57 @@ def _solve(
         received = np.bincount(cells, (weight[:, None] * supplied[supplier]).ravel(), fixed.size)
         return fixed + received.reshape(fixed.shape)
 
-    supplied, unsettled = fixed, None
-    while unsettled is None or unsettled.sum() > _DIRECT_SOLVE_ZONES:
+    supplied, untraced, advancing = fixed, np.ones(len(fixed)), True
+    while advancing:
         for _ in range(_SWEEPS_PER_CHECK):
             supplied = sweep(supplied)
-        unsettled = 1 - supplied.sum(axis=1) / supply > _UNTRACED
+        before, untraced = untraced, 1 - supplied.sum(axis=1) / supply
+        unsettled = untraced > _UNTRACED
+        advancing = unsettled.any() and (2 * untraced <= before)[unsettled].mean() >= _MIN_ADVANCING
 
     place, inside = np.cumsum(unsettled) - 1, unsettled[importer] & unsettled[supplier]
-    system = np.eye(unsettled.sum())
-    system[place[importer[inside]], place[supplier[inside]]] -= weight[inside]
-    supplied[unsettled] += np.linalg.solve(system, (sweep(supplied) - supplied)[unsettled])
+    links = place[importer[inside]], place[supplier[inside]], weight[inside]
+    supplied[unsettled] += _eliminate((sweep(supplied) - supplied)[unsettled], *links)
     return supplied
+
+
+def _eliminate(
+    given: np.ndarray, importer: np.ndarray, supplier: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Solve `x = given + weights of x`, first for the zones with few links and then densely."""
+    x, zones = given.copy(), range(len(given))
+    suppliers, importers = [{} for _ in zones], [set() for _ in zones]
+    for zone, other, share in zip(importer.tolist(), supplier.tolist(), weight.tolist()):
+        suppliers[zone][other] = share
+        importers[other].add(zone)
+
+    def cost(zone: int) -> int:
+        return (len(suppliers[zone]) + 1) * (len(importers[zone]) + 1)
+
+    queue, eliminated = sorted((cost(zone), zone) for zone in zones), []
+    while queue and queue[0][0] * _DENSE_SPEEDUP < len(queue) ** 2:
+        expected, zone = heapq.heappop(queue)
+        if cost(zone) > expected:
+            heapq.heappush(queue, (cost(zone), zone))
+            continue
+        scale = 1 / (1 - suppliers[zone].pop(zone, 0.0))
+        x[zone] *= scale
+        suppliers[zone] = {other: share * scale for other, share in suppliers[zone].items()}
+        for taker in importers[zone] - {zone}:
+            taken = suppliers[taker].pop(zone)
+            x[taker] += taken * x[zone]
+            for other, share in suppliers[zone].items():
+                suppliers[taker][other] = suppliers[taker].get(other, 0.0) + taken * share
+                importers[other].add(taker)
+        for other in suppliers[zone]:
+            importers[other].remove(zone)
+        eliminated.append(zone)
+
+    rest = sorted(zone for _, zone in queue)
+    system = np.eye(len(rest))
+    for row, zone in zip(system, rest):
+        row[np.searchsorted(rest, list(suppliers[zone]))] -= list(suppliers[zone].values())
+    x[rest] = np.linalg.solve(system, x[rest])
+    for zone in reversed(eliminated):
+        x[zone] += list(suppliers[zone].values()) @ x[list(suppliers[zone])]
+    return x

@@ -48,7 +48,7 @@ def follow_exports(flow_readings: DataFrame, origin: str) -> DataFrame:
 def find_loops(flow_readings: DataFrame) -> DataFrame:
     """Per day, the zones whose net exports lead back to them, and what each sends to its loop."""
     links = materialize(net_export_links(flow_readings))
-    members = graph.strong_components(links, ["date"])
+    members = materialize(graph.strong_components(links, ["date"]))
     senders = members.withColumnRenamed("node", "src")
     receivers = members.withColumnRenamed("node", "dst")
     return (

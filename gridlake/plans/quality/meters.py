@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.energy import per_source
 from gridlake.functions.times import add_hours, epoch_hour, hour_start, utc_hour
-from gridlake.operators.groups import TASK_ROWS, join_back, largest_group
+from gridlake.operators.groups import TASK_ROWS, join_back, split_by_size
 from gridlake.operators.latest import current_mix, located, on_the_hour
 from gridlake.operators.ordering import split_medians
 from gridlake.operators.series import hour_runs, in_blocks, with_earlier
@@ -43,29 +43,27 @@ def find_outliers(
 
     Far means more than `deviations` times the group's median absolute deviation. Hourly data
     gives a group one value per day, which a task sorts with ease. If one turns out to have more
-    than `task_rows`, the medians are found across tasks instead, just as exactly.
+    than `task_rows` readings, its medians are found across tasks instead, just as exactly.
     """
     versions = located(mix_readings).withColumn("hour", utc_hour("datetime"))
-    hours = current_mix(versions)
+    small, large = split_by_size(versions, ["zone", "hour"], task_rows)
     group = ["zone", "hour", "source"]
     value, distance = F.col("value_mw"), F.abs(F.col("value_mw") - F.col("median_mw"))
 
     def values_of(rows: DataFrame) -> DataFrame:
         return rows.select(*MIX.key, "hour", per_source(value_mw=F.col)).where(value.isNotNull())
 
-    # Counting all versions is cheaper, and usually settles the question.
-    if any(largest_group(rows, ["zone", "hour"]) <= task_rows for rows in (versions, hours)):
-        peers = Window.partitionBy(*group)
-        measured = (
-            values_of(hours.repartition("zone", "hour"))
-            .withColumns({"median_mw": F.median(value).over(peers), "n": F.count("*").over(peers)})
-            .withColumn("mad_mw", F.median(distance).over(peers))
-        )
-    else:
-        values = values_of(hours)
+    peers = Window.partitionBy(*group)
+    measured = (
+        values_of(current_mix(small).repartition("zone", "hour"))
+        .withColumns({"median_mw": F.median(value).over(peers), "n": F.count("*").over(peers)})
+        .withColumn("mad_mw", F.median(distance).over(peers))
+    )
+    if large is not None:
+        values = values_of(current_mix(large))
         centred = join_back(values, split_medians(values, group, value, "median_mw"), group)
         spreads = split_medians(centred, group, distance, "mad_mw").drop("n")
-        measured = join_back(centred, spreads, group)
+        measured = measured.unionByName(join_back(centred, spreads, group))
 
     usable = (F.col("n") >= min_values) & (F.col("mad_mw") > 0)
     outliers = measured.where(usable & (distance > F.col("mad_mw") * deviations))

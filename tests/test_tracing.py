@@ -65,7 +65,7 @@ def test_chains_loops_and_silent_neighbours(spark, task_rows):
     assert_traced(spark, [*outputs, ("A", 1, "solar", 6.0)], borders + silent, task_rows)
 
 
-@pytest.mark.parametrize("task_rows", [1_000, 7])
+@pytest.mark.parametrize("task_rows", [1_000, 7, 3])
 def test_a_loop_that_carries_far_more_than_it_generates(spark, task_rows):
     outputs = [("A", 0, "wind", 0.25), ("B", 0, "gas", 0.75), ("C", 0, "oil", 5.0)]
     loop = [("A", 0, "B", 9_000.0), ("B", 0, "A", 9_000.0), ("A", 0, "A", 5.0)]
@@ -73,6 +73,24 @@ def test_a_loop_that_carries_far_more_than_it_generates(spark, task_rows):
     assert_traced(spark, outputs, loop + feeders, task_rows)
 
 
+@pytest.mark.parametrize(
+    ("ring", "task_rows"), [(2, 100_000), (3, 100_000), (1_002, 100_000), (1_002, 1_500)]
+)
+def test_a_thousand_zones_in_tight_loops(spark, ring, task_rows):
+    zones = range(1_002)
+    outputs = [(f"Z{n}", 0, SOURCES[n % 7], 0.25 + n % 3) for n in zones]
+    borders = [(f"Z{n}", 0, f"Z{n - n % ring + (n + 1) % ring}", 9_000.0) for n in zones]
+    assert_traced(spark, outputs, borders, task_rows)
+
+
+def test_a_mesh_of_tight_loops(spark):
+    zones = range(40 * 40)
+    outputs = [(f"Z{n}", 0, SOURCES[n // 200], 1.0) for n in zones]
+    steps = (-40, -1, 1, 40)
+    borders = [(f"Z{n}", 0, f"Z{n + s}", 900.0 + s) for n in zones for s in steps if n + s in zones]
+    assert_traced(spark, outputs, borders, 100_000)
+
+
 def daily_supply(mix: list[dict], flows: list[dict]) -> dict[tuple, np.ndarray]:
     days = defaultdict(float)
     for (zone, instant), mw in solve_densely(mix, flows).items():
