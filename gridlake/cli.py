@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 
 from gridlake.catalog import named_queries
 from gridlake.plans.etl.fetch import fetch
+from gridlake.plans.etl.gate import publish_checked
 from gridlake.plans.etl.gold import rebuild_gold
 from gridlake.plans.etl.maintenance import compact, reload_zone
+from gridlake.plans.etl.mirroring import repair_mirror
+from gridlake.plans.etl.resampling import store_resampled
 from gridlake.plans.etl.run import ingest, replay, run
+from gridlake.runtime import releasing_scratch
 from gridlake.schemas import RESPONSE, SIGNALS
 from gridlake.session import build_session
 from gridlake.sources.lake import Lake
@@ -33,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"--base-url needs the provider's token in {TOKEN_VARIABLE}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridlake").setLevel(logging.INFO)
-    options.job(options)
+    with releasing_scratch():
+        options.job(options)
 
 
 def _run(options: Namespace) -> None:
@@ -69,6 +74,27 @@ def _compact(options: Namespace) -> None:
         compact(lake, signal)
 
 
+def _publish(options: Namespace) -> None:
+    """Rebuild Gold from the zone-days of Silver that are whole, and hold the others back."""
+    lake = _open_lake(options)
+    lake.zone_names().recover()
+    silver = {signal: lake.silver(signal).read() for signal in SIGNALS}
+    publish_checked(silver, lake.zone_names().read(), lake, strict=options.strict)
+
+
+def _resample(options: Namespace) -> None:
+    """Store all of Bronze as hourly means in MW, whatever its granularity and unit."""
+    lake = _open_lake(options)
+    store_resampled({signal: lake.bronze(signal).read() for signal in SIGNALS}, lake)
+
+
+def _sync(options: Namespace) -> None:
+    """Repair the dates on which Parquet Silver differs from its table in --mirror-format."""
+    lake = _open_lake(options)
+    for signal in SIGNALS:
+        repair_mirror(lake, signal)
+
+
 def _query(options: Namespace) -> None:
     """Run a named query on a folder of input tables and store its result as Parquet."""
     named_queries()[options.name](build_session(), options.data_dir).write.parquet(options.output)
@@ -110,6 +136,9 @@ def _parser() -> ArgumentParser:
     command("replay", _replay, on_lake).add_argument("--strict", **_STRICT)
     command("reload", _reload, on_lake).add_argument("--zone", required=True, help="its code")
     command("compact", _compact, on_lake)
+    command("publish", _publish, on_lake).add_argument("--strict", **_STRICT)
+    command("resample", _resample, on_lake)
+    command("sync", _sync, on_lake)
     _add_query_options(command("query", _query))
     command("list", _list)
     return parser

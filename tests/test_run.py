@@ -5,11 +5,25 @@ import pytest
 from gridlake import cli
 from gridlake.plans.etl import run as etl
 from gridlake.plans.etl.fetch import fetch
+from gridlake.plans.etl.resampling import hourly_table
 from gridlake.plans.etl.silver import latest_flows
+from gridlake.runtime import work_folder
 from gridlake.schemas import FLOWS, MIX, RESPONSE
+from gridlake.sources import files
 from gridlake.sources.provider import RecordedProvider, zone_frame
 from gridlake.sources.tables import Table
-from tests.rows import body, entry, flow_entry, frame, response, text_at, tuples, write_rows
+from gridlake.streaming.layers import catch_up
+from tests.rows import (
+    body,
+    data_files,
+    entry,
+    flow_entry,
+    frame,
+    response,
+    text_at,
+    tuples,
+    write_rows,
+)
 
 
 def fetched(first_id: int, zone: str, hour: float, mw: float) -> list[dict]:
@@ -110,6 +124,37 @@ def test_incremental_runs_give_what_the_other_commands_leave_unchanged(lake, tmp
         assert figures(lake) == expected(FR=30, DE=20)
     assert lake.quarantine(MIX).read().count() == 3
 
+    command("resample")
+    assert hourly_table(lake, MIX).read().count() == 4
+    command("publish")
+    assert figures(lake) == []
+
+
+def test_a_merge_after_a_replay_breaks_ties_as_a_replay_does(spark, lake):
+    etl.ingest(lake, frame(spark, RESPONSE, fetched(9, "FR", 5, 90)))
+    catch_up(lake)
+    etl.replay(lake)
+    etl.ingest(lake, frame(spark, RESPONSE, fetched(1, "FR", 5, 10)))
+    catch_up(lake)
+    assert figures(lake) == expected(FR=90)
+    etl.replay(lake)
+    assert figures(lake) == expected(FR=90)
+
+
+def test_a_run_caches_nothing_and_leaves_no_scratch_data(spark, lake, written_plans):
+    before = files.children(spark, work_folder(spark))
+    etl.run(lake, frame(spark, RESPONSE, LOG))
+    assert not any("InMemoryTableScan" in plan for plan in written_plans)
+    assert files.children(spark, work_folder(spark)) == before
+
+
+def test_only_files_with_malformed_entries_are_read_again(spark, lake, written_plans):
+    etl.ingest(lake, frame(spark, RESPONSE, [response(1, "mix", "FR", 30, body("FR", [entry(0)]))]))
+    etl.run(lake, frame(spark, RESPONSE, fetched(2, "FR", 5, 10)))
+    unsound, sound = sorted(data_files(lake.bronze(MIX).path))
+    assert [sound in plan for plan in written_plans if unsound in plan] == [False]
+    assert lake.quarantine(MIX).read().count() == 1
+
 
 def test_a_listed_query_can_be_run_by_name(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
