@@ -18,8 +18,9 @@ _TOKEN = re.compile(r"""\w+(?:'\w+)?|[,:"“”„«»]""")
 # A clause ends at the end of a sentence or line, but not inside a short quotation.
 _CLAUSE = re.compile(r"""(?:[^.!?;\n"“„«]++|["“„«][^"“”«»\n]{0,300}+["“”»]|["“„«])++""")
 
-_LISTED_WEIGHT = 1.5
-_EVIDENCE_FLOOR = 0.05
+# However telling a word is, a negation or a quotation must be able to outweigh it.
+_LISTED_WEIGHT, _MAX_WEIGHT = 1.5, 2.5
+_PARAGRAPH_TOKENS = 100
 _FINDINGS = """struct<
     n_tokens: long, evidence: double,
     clauses: array<struct<start: long, end: long, weight: double>>>"""
@@ -34,7 +35,7 @@ class ToxicityModel:
     """
 
     insults: Mapping[str, float] = field(default_factory=dict)
-    coefficients: tuple[float, ...] = (0.0, 2.0, 0.0)
+    coefficients: tuple[float, ...] = (-4.0, 6.0, -0.25)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -62,9 +63,8 @@ def find_clauses(insults: Mapping[str, float]) -> Column:
 
 def score_features(findings: Column) -> list[Column]:
     """A constant, the evidence and the length, which lets a stray match in a long text pass."""
-    evidence = findings["evidence"]
-    length = F.when(evidence > 0, F.log1p(findings["n_tokens"])).otherwise(0.0)
-    return [F.lit(1.0), F.log(evidence + _EVIDENCE_FLOOR), length]
+    paragraphs = findings["n_tokens"] / _PARAGRAPH_TOKENS
+    return [F.lit(1.0), F.log1p(findings["evidence"]), F.log1p(paragraphs)]
 
 
 def tokens_of(text: str) -> list[str]:
@@ -119,5 +119,5 @@ class _ClauseMatcher:
         readings = {PLAIN: 1.0, symbol: _LISTED_WEIGHT} if listed else {symbol: 1.0}
         if self._head(token) in self._trigger_heads:
             learned = sum(self._learned.get(term, 0.0) for term in terms_of(token))
-            readings[INSULT] = max(learned, readings.get(INSULT, 0.0))
+            readings[INSULT] = max(min(learned, _MAX_WEIGHT), readings.get(INSULT, 0.0))
         return list(readings.items())

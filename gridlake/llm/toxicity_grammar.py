@@ -53,7 +53,7 @@ WORD_CLASSES = {
 
 # Over how many words an intention or a negation holds.
 _REACH = 3
-_STRESSED, _NEGATED, _REPORTED = 1.5, 0.1, 0.15
+_STRESSED, _NEGATED, _REPORTED = 1.5, 0.05, 0.08
 # By the kind of match, and whether the clause names someone.
 _AIMED = {(INSULT, True): 2.0, (INSULT, False): 1.0, (THREAT, True): 3.0, (THREAT, False): 0.1}
 

@@ -44,20 +44,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
     """The terms that are significantly more common in toxic texts.
 
-    On the toxic side a term counts once per pair of neighbours rather than per text, so near
-    copies of one toxic text do not make its innocent words look toxic.
+    A word counts once per text, for itself and for its stems. On the toxic side it counts only
+    once between the same two neighbours, so near copies of one toxic text do not make its
+    innocent words look toxic.
     """
 
-    def terms_in_context(text: bytes) -> list[tuple[str, str]]:
+    def words_in_context(text: bytes) -> list[tuple[str, str]]:
         tokens = ["", *tokens_of(text.decode(errors="replace")), ""]
         contexts = {token: f"{a} {b}" for a, token, b in zip(tokens, tokens[1:], tokens[2:])}
-        by_term = {term: context for token, context in contexts.items() for term in terms_of(token)}
-        return list(by_term.items())
+        return list(contexts.items())
 
-    found = F.inline(per_text(terms_in_context, "array<struct<term: string, context: string>>"))
-    in_toxic = sample.where("toxic").select(found).distinct().groupBy("term").count()
-    terms = F.explode(per_text(lambda text: list(_terms(text)), "array<string>")).alias("term")
-    in_clean = sample.where("NOT toxic").select(terms).groupBy("term").count()
+    def count_terms(words: DataFrame) -> DataFrame:
+        terms = per_text(lambda word: terms_of(word.decode()), "array<string>")
+        by_word = words.groupBy("text").count().withColumn("term", F.explode(terms))
+        return by_word.groupBy("term").agg(F.sum("count"))
+
+    found = F.inline(per_text(words_in_context, "array<struct<text: string, context: string>>"))
+    in_toxic = count_terms(sample.where("toxic").select(found).distinct())
+    in_clean = count_terms(sample.where("NOT toxic").select(found))
     counts = in_toxic.toDF("term", "toxic").join(in_clean.toDF("term", "clean"), "term", "left")
 
     toxic, clean = F.col("toxic"), F.coalesce("clean", F.lit(0))
