@@ -101,20 +101,23 @@ def _leaf_budgets(
     sizes: DataFrame, depth: int, total_tokens: int | None, max_epochs: float
 ) -> DataFrame:
     leaves = materialize(sizes.groupBy("path", "weights").agg(F.sum("tokens").alias("tokens")))
-    total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens)
-    budgets = leaves.agg(F.array().cast("array<string>").alias("path"), total.alias("budget"))
-
+    if total_tokens is None:
+        total_tokens = leaves.agg(F.sum("tokens")).first()[0] or 0
     leaves = leaves.withColumn("supply", F.floor(F.col("tokens") * max_epochs))
     leaves = leaves.where((F.col("supply") > 0) & (F.array_min("weights") > 0))
-    for level in range(depth):
+
+    def nodes_at(level: int) -> DataFrame:
         nodes = leaves.groupBy(F.slice("path", 1, level + 1).alias("path")).agg(
             F.sum("tokens").alias("tokens"),
             F.sum("supply").alias("supply"),
             F.max(F.col("weights")[level]).alias("weight"),
         )
+        return nodes.withColumn("parent", F.slice("path", 1, level))
+
+    budgets = _share(nodes_at(0).withColumn("budget", F.lit(total_tokens)))
+    for level in range(1, depth):
         parents = budgets.select(F.col("path").alias("parent"), "budget")
-        children = nodes.withColumn("parent", F.slice("path", 1, level))
-        budgets = _share(children.join(parents, "parent"))
+        budgets = _share(nodes_at(level).join(parents, "parent"))
     return budgets.select("path", "tokens", F.round("budget").cast("long").alias("budget"))
 
 
