@@ -121,7 +121,8 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
         while portion := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(portion, arrow_schema)
 
-    whole, cut = parts.where("n_turns = total_turns"), parts.where("n_turns < total_turns")
+    # Spark would make an equality a further key of the join below, and shuffle the texts again.
+    whole, cut = parts.where("n_turns >= total_turns"), parts.where("n_turns < total_turns")
     in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return whole.mapInArrow(digest_partition, schema).union(
         in_order.mapInArrow(digest_partition, schema)
