@@ -6,13 +6,15 @@ result is exactly that of encoding each text whole, which is what other kinds of
 """
 
 import json
+import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _PUNCTUATION = "!\"#$%&()*,-./:;?"
-_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 1_000_000, 32
+_MAX_REMEMBERED_BYTES = 48 * 2**20
 _PIECES_PER_CALL = 1_000
 
 
@@ -24,12 +26,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuttable = _can_be_cut(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text. Bytes that are not UTF-8 count as the replacement character."""
-        content = np.frombuffer(b"".join(texts), np.uint8)
+        content = b"".join(texts)
         bounds = np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuttable:
@@ -39,26 +41,34 @@ class TextEncoder:
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary.to_numpy(zero_copy_only=False))
-        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
+        _, offsets, ids = self._ids_of(pieces).buffers()
         ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, bounds[1:])] // 4
         return np.split(np.frombuffer(ids or b"", "<u4"), ends)[:-1]
 
-    def _encode_distinct(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, pieces))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            places = unknown[first : first + _PIECES_PER_CALL]
-            texts = [pieces[at].decode(errors="replace") for at in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, result in zip(places, results):
-                encoded[at] = np.array(result.ids, "<u4").tobytes()
-                if len(pieces[at]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[pieces[at]] = encoded[at]
-        return encoded
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as little-endian 32-bit bytes."""
+        if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary
+        # Looking the known pieces up among the few new ones keeps the hash table small.
+        found_at = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[found_at.drop_null()] = pc.indices_nonzero(found_at.is_valid())
+
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(unknown))
+        calls = range(0, len(unknown), _PIECES_PER_CALL)
+        new_ids = [self._tokenize(unknown[at : at + _PIECES_PER_CALL]) for at in calls]
+        self._pieces = pa.concat_arrays([self._pieces, unknown])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places).take(numbered.indices)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        packed = [struct.pack(f"<{len(result)}I", *result.ids) for result in results]
+        return pa.array(packed, pa.large_binary())
 
 
 def _can_be_cut(definition: dict) -> bool:
@@ -80,7 +90,7 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
-def _boundaries(content: np.ndarray) -> np.ndarray:
+def _boundaries(content: bytes) -> np.ndarray:
     """Whether the byte-level pattern is certain to start a new word at each byte.
 
     It does at a space or line feed after a visible character, at a visible character after such
@@ -89,7 +99,7 @@ def _boundaries(content: np.ndarray) -> np.ndarray:
     """
 
     def among(values: bytes | range) -> np.ndarray:
-        return np.isin(np.arange(256), list(values)).take(content)
+        return np.frombuffer(content.translate(bytes(byte in values for byte in range(256))), bool)
 
     def after(flags: np.ndarray, distance: int = 1) -> np.ndarray:
         return np.concatenate([np.zeros(distance, bool), flags])[: len(flags)]

@@ -31,7 +31,7 @@ from gridlake.sources import files
 
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long"
 _MANIFEST = "shard int, file string, n_docs long, n_tokens long, start long"
-_BYTES_AT_ONCE = 8 * 2**20
+_BYTES_AT_ONCE = 2 * 2**20
 
 
 def write_token_files(
@@ -112,8 +112,8 @@ def _in_portions(items: Iterable[tuple], size_of: Callable[[tuple], int]) -> Ite
 def _write_partition(
     folder_uri: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
+    rows = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch))
+    if (first := next(rows, None)) is None:
         return
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -121,14 +121,10 @@ def _write_partition(
     id_bytes = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
 
     def documents() -> Iterator[tuple[int | None, np.ndarray]]:
-        rows = (
-            (doc_id.as_py(), text.as_py())
-            for batch in chain([first], batches)
-            for doc_id, text in zip(*batch.columns)
-        )
-        for portion in _in_portions(rows, lambda row: len(row[1])):
+        for portion in _in_portions(chain([first], rows), lambda row: len(row[1])):
             doc_ids, texts = zip(*portion)
             yield from zip(doc_ids, (np.concatenate([ids, end]) for ids in encoder.encode(texts)))
+            pa.default_memory_pool().release_unused()
 
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:07d}-{uuid.uuid4().hex}.zst"
