@@ -80,7 +80,7 @@ def fewest_hops(
     edges: DataFrame, keys: Sequence[str], origin: str, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Each other `node` that `origin` reaches, in how many `hops`, and the least node `via`."""
-    edges = _in_regions(materialize(edges.select(*keys, "src", "dst")), keys, task_rows)
+    edges = _in_regions(edges.select(*keys, "src", "dst"), keys, task_rows)
     start = F.struct(F.lit(0).alias("hops"), F.col("src").alias("via"))
     return _spread_from(origin, start, edges, keys, lambda path, src, _: (path[0] + 1, src))
 
@@ -90,7 +90,7 @@ def widest_paths(edges: DataFrame, origin: str, task_rows: int = TASK_ROWS) -> D
 
     A route is as wide as its smallest `capacity`.
     """
-    edges = materialize(edges.select("src", "dst", (-F.col("capacity")).alias("weight")))
+    edges = edges.select("src", "dst", (-F.col("capacity")).alias("weight"))
     start = F.struct(F.lit(float("-inf")).alias("narrowness"))
     regions = _in_regions(edges, [], task_rows)
     reached = _spread_from(origin, start, regions, [], lambda path, _, weight: max(path, (weight,)))
@@ -137,16 +137,17 @@ def _in_regions(edges: DataFrame, keys: Sequence[str], task_rows: int) -> DataFr
     The edges are cut into ranges along a walk through the contracted graph, in which merged nodes
     stay side by side. A node with very many edges lies in several regions.
     """
+    edges = materialize(edges.withColumn("region", F.lit(0)))
     contracted, merges = _contract(edges, keys, task_rows)
     if not merges:
-        return edges.withColumn("region", F.lit(0))
+        return edges
     walk = _group_each(contracted, keys, _undirected_groups).withColumn("place", F.array("place"))
     within = F.array_append(F.coalesce("place", F.array()), F.xxhash64("label"))
     places = _expand(walk, merges, keys, "place", within).toDF(*keys, "src", "place")
     ranges = edges.join(places, [*keys, "src"]).repartitionByRange(
         ceil(edges.count() / task_rows), *keys, "place", "src", "dst"
     )
-    return materialize(ranges.select(*edges.columns, F.spark_partition_id().alias("region")))
+    return materialize(ranges.withColumn("region", F.spark_partition_id()).drop("place"))
 
 
 def _spread_from(

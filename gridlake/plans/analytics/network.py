@@ -7,8 +7,8 @@ from gridlake.functions.times import utc_date
 from gridlake.operators import graph
 from gridlake.operators.borders import border_days, transfers
 from gridlake.operators.latest import current_flows, located
+from gridlake.plans.defaults import HOME_ZONE
 from gridlake.runtime import materialize
-from gridlake.schemas import HOME_ZONE
 from gridlake.sources.inputs import read_input
 
 

@@ -8,8 +8,9 @@ from gridlake.operators.latest import current_flows
 from gridlake.operators.names import with_zone_names
 from gridlake.operators.ordering import write_in_order
 from gridlake.operators.wide import to_long, to_wide
+from gridlake.plans.defaults import HOME_ZONE
 from gridlake.runtime import cached, materialize, new_work_folder
-from gridlake.schemas import FLOWS, GOLD_FLOW_COLUMNS, HOME_ZONE
+from gridlake.schemas import FLOWS, GOLD_FLOW_COLUMNS
 from gridlake.sources.inputs import read_input
 
 

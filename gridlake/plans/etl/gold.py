@@ -1,6 +1,6 @@
 """Silver to Gold: storing daily imports, exports and generation shares, and refreshing them."""
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +11,13 @@ from gridlake.operators import daily
 from gridlake.operators.daily import Zones, is_among_zones
 from gridlake.operators.groups import distinct_dates
 from gridlake.operators.latest import current_flows, current_mix
+from gridlake.plans.defaults import LAST_REFRESH
 from gridlake.runtime import run_together
 from gridlake.schemas import DATE_PARTS, DIRECTIONS, GOLD_FLOW_COLUMNS, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Dates, WriteReport
 
-LAST_REFRESH = datetime(2025, 1, 2, tzinfo=UTC)
-
 
 def store_flow_report(
     flows: DataFrame,
@@ -30,16 +29,16 @@ def store_flow_report(
 ) -> WriteReport:
     """Store one direction's daily sums of the current `flows`, replacing the dates they cover.
 
-    A date on which they have only the other direction is emptied, and so are any further `dates`
-    (`None` for all). All zones share a date's partition, so naming `zones` carries the other
-    zones' rows over.
+    A date on which they have only the other direction is emptied. `dates` says which dates they
+    stand for, `None` being all, where some of those may have no flow at all. All zones share a
+    date's partition, so naming `zones` carries the other zones' rows over.
     """
     selected = daily.select_flows(flows, direction, zones)
     report, table = daily.flow_report(selected, lookup, direction), lake.gold_flows(direction)
     if not table.exists():
         return table.replace(report, derived_from=selected)
-    if dates is not None:
-        dates = {*dates, *distinct_dates(flows.where(is_among_zones(zones)), utc_date("datetime"))}
+    if dates == ():
+        dates = distinct_dates(flows.where(is_among_zones(zones)), utc_date("datetime"))
     if zones is None:
         return table.replace(report, dates, derived_from=selected)
     stored = table.read_for_rewrite(dates)
@@ -90,7 +89,7 @@ def refresh_flow_reports(readings: DataFrame, since: datetime, lake: Lake) -> li
         affected = readings.where(is_among_dates(F.make_date(*DATE_PARTS), dates))
     else:
         affected = readings.where(falls_on_dates(F.col("datetime"), dates))
-    store_flow_reports(current_flows(affected), lake.zone_names().read(), lake)
+    store_flow_reports(current_flows(affected), lake.zone_names().read(), lake, dates)
     return dates
 
 

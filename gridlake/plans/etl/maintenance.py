@@ -11,9 +11,10 @@ from gridlake.operators import history
 from gridlake.operators.daily import is_among_zones
 from gridlake.operators.groups import distinct_dates, join_back
 from gridlake.operators.latest import keep_latest
+from gridlake.plans.defaults import HOME_ZONE
 from gridlake.plans.etl.silver import CheckedEntries, append_readings, load_readings
 from gridlake.runtime import materialize, releasing_scratch, run_together
-from gridlake.schemas import DATE_PARTS, FLOWS, HOME_ZONE, MIX, Signal
+from gridlake.schemas import DATE_PARTS, FLOWS, MIX, Signal
 from gridlake.sources.inputs import read_input
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Dates

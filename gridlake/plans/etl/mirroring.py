@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.energy import generation, or_zero, sum_or_zero
 from gridlake.functions.times import utc_date
 from gridlake.operators.groups import distinct_dates, join_back
-from gridlake.plans.etl.gold import LAST_REFRESH
+from gridlake.plans.defaults import LAST_REFRESH
 from gridlake.plans.etl.silver import as_silver, load_readings
 from gridlake.runtime import materialize, run_together
 from gridlake.schemas import DATE_PARTS, MIX, SIGNALS, Signal

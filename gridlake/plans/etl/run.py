@@ -66,7 +66,13 @@ def replay(
 
     def rebuild(signal: Signal) -> list[WriteReport]:
         payloads = archive[signal] if signal in (archive or {}) else lake.bronze(signal).read()
-        return [build_silver(payloads, lake, signal, strict=strict), *rebuild_gold(lake, signal)]
+        gold = []
+
+        def build_gold() -> None:
+            gold.extend(rebuild_gold(lake, signal))
+
+        silver = build_silver(payloads, lake, signal, strict=strict, afterwards=build_gold)
+        return [silver, *gold]
 
     lake.zone_names().recover()
     mix, flows = run_together(lake.spark, partial(rebuild, MIX), partial(rebuild, FLOWS))

@@ -1,8 +1,8 @@
 """Bronze to Silver: building the hourly tables and merging new payloads into them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial
 from itertools import pairwise
 
@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.times import date_parts, utc_date
 from gridlake.operators import history
-from gridlake.operators.conform import field_or_null
 from gridlake.operators.groups import distinct_dates, with_keys_of, without_keys_of
 from gridlake.operators.latest import keep_latest, summarize_versions
 from gridlake.operators.triage import require_none
+from gridlake.plans.defaults import NEW_YEAR
 from gridlake.runtime import materialize, releasing_scratch, run_together
-from gridlake.schemas import DATE_PARTS, FLOWS, MEASURES, MIX, STRING, Signal
+from gridlake.schemas import DATE_PARTS, FLOWS, MEASURES, MIX, Signal
 from gridlake.sources.inputs import read_input, read_payloads
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import WriteReport
 
-NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
-
 
 class CheckedEntries:
     """The flat `versions` in some payloads, for one action, and a quarantine for what they omit.
@@ -32,14 +30,13 @@ class CheckedEntries:
     """
 
     def __init__(self, payloads: DataFrame, signal: Signal, *, strict: bool = False) -> None:
-        self._payloads, self._signal, self._seen = payloads, signal, Observation()
-        self._file = field_or_null(payloads, STRING, "source_file")
-        entries = history.explode_history(payloads, "source_file")
+        self._signal, self._seen = signal, Observation()
+        self._entries = history.explode_history(payloads, "source_file")
         if strict:
-            require_none(history.malformed_entries(entries), "An entry has a malformed time")
+            require_none(history.malformed_entries(self._entries), "An entry has a malformed time")
         # These are among the files that Spark has listed, so their names fit where that list does.
         unsound_file = F.when(F.col("reason").isNotNull(), F.coalesce("source_file", F.lit("")))
-        watched = entries.observe(self._seen, F.collect_set(unsound_file).alias("files"))
+        watched = self._entries.observe(self._seen, F.collect_set(unsound_file).alias("files"))
         self.versions = history.versions(watched, signal)
 
     def quarantine(self, lake: Lake, *, any_sound: bool) -> None:
@@ -48,27 +45,34 @@ class CheckedEntries:
         Spark may drop the notes of an action that found no rows, so without `any_sound` entry all
         the payloads are read.
         """
-        payloads = self._payloads
+        entries, file = self._entries, F.col("source_file")
         if any_sound:
             if not (files := list(self._seen.get["files"])):
                 return
-            payloads = payloads.where(self._file.isNull() | self._file.isin(files))
-        malformed = materialize(history.malformed_entries(history.explode_history(payloads)))
+            entries = entries.where(file.isNull() | file.isin(files))
+        malformed = materialize(history.malformed_entries(entries))
         lake.quarantine(self._signal).append_new(malformed, history.FETCH_ORDER)
 
 
 @releasing_scratch()
 def build_silver(
-    payloads: DataFrame, lake: Lake, signal: Signal, *, strict: bool = False
+    payloads: DataFrame,
+    lake: Lake,
+    signal: Signal,
+    *,
+    strict: bool = False,
+    afterwards: Callable[[], object] = lambda: None,
 ) -> WriteReport:
     """Store the last fetched version of every key, replacing the dates that `payloads` cover.
 
     `payloads` must be all that Bronze has for those dates; `merge_into_silver` takes a part.
+    `afterwards` starts as soon as Silver is stored, while the quarantine is being filled.
     """
     entries = CheckedEntries(payloads, signal, strict=strict)
     rows = history.last_fetched(entries.versions, signal)
     report = lake.silver_with_lineage(signal).replace(rows, derived_from=payloads)
-    entries.quarantine(lake, any_sound=report.rows > 0)
+    quarantine = partial(entries.quarantine, lake, any_sound=report.rows > 0)
+    run_together(lake.spark, afterwards, quarantine)
     return replace(report, columns=len(signal.silver))
 
 

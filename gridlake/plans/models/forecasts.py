@@ -5,7 +5,7 @@ in. Only the few coefficients that all zones share are held as Python values.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -20,13 +20,12 @@ from gridlake.operators.groups import join_back
 from gridlake.operators.latest import on_the_hour
 from gridlake.operators.series import with_earlier
 from gridlake.plans.analytics.load import hourly_load
+from gridlake.plans.defaults import TRAINED_UNTIL
 from gridlake.plans.quality.revisions import pair_estimates
 from gridlake.runtime import cached, materialize
 from gridlake.schemas import MIX
 from gridlake.sources.inputs import read_input
 
-TRAINED_UNTIL = datetime(2024, 12, 30, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class LoadModel:

@@ -1,6 +1,6 @@
 """What the versions of an hour reveal: past states, changes, bad overwrites and estimate errors."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from gridlake.functions.times import add_hours, utc_date
 from gridlake.operators.groups import join_back
 from gridlake.operators.latest import current_flows, located
 from gridlake.operators.series import with_episodes
+from gridlake.plans.defaults import AUDITED_AT
 from gridlake.schemas import FLOWS, MIX, SOURCES
 from gridlake.sources.inputs import read_input
 
-AUDITED_AT = datetime(2024, 12, 31, 12, tzinfo=UTC)
-
 
 def known_at(mix_readings: DataFrame, instant: datetime) -> DataFrame:
     """Each hour's generation as it was known at `instant`, and whether it has changed since."""

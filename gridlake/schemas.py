@@ -173,6 +173,3 @@ SIGNALS = (MIX, FLOWS)
 
 # The third kind of request returns the list of zones instead of a time series.
 ZONE_LISTING = "zones"
-
-# The zone that single-zone queries are about unless they are given another.
-HOME_ZONE = "XHUB"

@@ -56,6 +56,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.listStatus(location))
 
 
+def descendants(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> list[str]:
+    """The paths below `folder` whose name at each level begins with that level's prefix."""
+    paths = [folder]
+    for prefix in prefixes:
+        inside = (child for path in paths for child in children(spark, path))
+        paths = [path for path in inside if path.rpartition("/")[2].startswith(prefix)]
+    return paths
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless there is one."""
     file_system, location = _locate(spark, path)
@@ -87,16 +96,20 @@ class OwnedFolder:
         Each keeps its unique name but for the `extension`, and appears there whole.
         """
         file_system, source = _locate(self._spark, f"{self._path}/{part}")
-        if not file_system.exists(source):
-            return
-        location_of, root = _path_class(self._spark), file_system.makeQualified(source).toString()
-        written = file_system.listFiles(source, True)
-        while written.hasNext():
-            file = written.next().getPath()
-            stem = file.toString().removeprefix(root).rpartition(".")[0]
-            target = location_of(f"{destination}{stem}.{extension}")
-            if not (file_system.mkdirs(target.getParent()) and file_system.rename(file, target)):
-                raise OSError(f"Could not move {file.toString()} to {target.toString()}")
+
+        def move_content(folder: JavaObject, target: JavaObject) -> None:
+            file_system.mkdirs(target)
+            for status in file_system.listStatus(folder):
+                path = status.getPath()
+                if status.isDirectory():
+                    move_content(path, target.suffix(f"/{path.getName()}"))
+                    continue
+                name = f"{path.getName().rpartition('.')[0]}.{extension}"
+                if not file_system.rename(path, target.suffix(f"/{name}")):
+                    raise OSError(f"Could not move {path.toString()} to {target.toString()}")
+
+        if file_system.exists(source):
+            move_content(source, _path_class(self._spark)(destination))
 
     def remove(self) -> None:
         """Remove the folder with everything that this run wrote into it."""

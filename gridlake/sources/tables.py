@@ -127,8 +127,7 @@ class Table:
         `derived_from` is a cheaper frame to tell that by.
         """
         self.recover()
-        if dates is None:
-            dates = self.dates_of(self.read()) if self.exists() else ()
+        dates = self._listed_dates() if dates is None else dates
         if has_rows(rows if derived_from is None else derived_from):
             report = self._save(self._clustered(rows), "overwrite")
         else:
@@ -177,6 +176,15 @@ class Table:
     def _partition_date(self) -> Column:
         return F.expr(self._date_sql())
 
+    def _listed_dates(self) -> list[date | None]:
+        """The dates that have a folder."""
+        dates, prefixes = [], [f"{name}=" for name in self.partition_by]
+        for folder in files.descendants(self.spark, self.path, prefixes):
+            levels = folder.split("/")[-len(prefixes) :]
+            text = "-".join(level.partition("=")[2] for level in levels)
+            dates.append(None if _NULL_PARTITION in text else date(*map(int, text.split("-"))))
+        return dates
+
     def _empty(self, dates: Dates) -> None:
         """Overwrite with no rows each of `dates` that still has some."""
         for copy in self.copies() if dates else ():

@@ -7,7 +7,8 @@ are drawn from short lists so that ties are common, and the days lie around the
 import json
 from random import Random
 
-from gridlake.schemas import DIRECTIONS, HOME_ZONE, SOURCES
+from gridlake.plans.defaults import HOME_ZONE
+from gridlake.schemas import DIRECTIONS, SOURCES
 from tests.rows import at, body, flow_reading, mix_reading, payload, response, text_at
 
 ZONES = [HOME_ZONE, HOME_ZONE, "AA", "AA-N", "B_B", "aa", " AA", "Ünï", "", None]

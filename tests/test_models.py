@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.plans.defaults import TRAINED_UNTIL
 from gridlake.plans.models import forecasts, patterns
-from gridlake.plans.models.forecasts import TRAINED_UNTIL
 from gridlake.schemas import MEASURES, MIX_READING, SOURCES
 from gridlake.sources.inputs import read_input
 from tests.brute_force import current_flow_rows, current_mix_rows, output_by_source
@@ -187,7 +187,7 @@ def test_a_short_day_is_judged_by_the_hours_that_it_has(spark, tmp_path):
     for day in range(40):
         for hour in short_days.get(day, range(24)):
             solar = random.uniform(280, 320) if 9 <= hour < 16 or day == 7 else 0.0
-            gas = random.gauss(90, 9)
+            gas = 95.0 if day in short_days else random.gauss(90, 9)
             mix.append(mix_reading("FR", 24 * day + hour, 999, solar=solar, gas=gas))
     days = patterns.unusual_day_detection(spark, write_inputs(tmp_path, mix_readings=mix))
 

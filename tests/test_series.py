@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.operators import ordering
+import gridlake.operators.series
 from gridlake.operators.series import BLOCK_HOURS, hour_runs, with_earlier, with_episodes
 from gridlake.plans.quality.meters import find_outliers
 from gridlake.sources.inputs import read_input
@@ -71,7 +72,7 @@ def test_episodes_are_counted_across_ranges(spark, task_rows):
         "alternating": [1, 2] * 25,
         "single": [None],
     }
-    rows = [(key, *placed) for key, series in states.items() for placed in enumerate(series)]
+    rows = [(key, *placed) for key, values in states.items() for placed in enumerate(values)]
     random.shuffle(rows)
     expected = [
         (
@@ -88,6 +89,20 @@ def test_episodes_are_counted_across_ranges(spark, task_rows):
     assert tuples(numbered) == sorted(expected)
 
 
+def test_only_the_large_keys_are_cut_into_ranges(spark, monkeypatch):
+    cut, number_in_ranges = [], gridlake.operators.series._number_in_ranges
+
+    def note_keys(rows, *arguments):
+        cut.extend(set(tuples(rows, "key")))
+        return number_in_ranges(rows, *arguments)
+
+    monkeypatch.setattr(gridlake.operators.series, "_number_in_ranges", note_keys)
+    rows = [(key, step) for key, size in ((None, 4), ("small", 3)) for step in range(size)]
+    steps = frame(spark, "key string, step int", rows)
+    assert with_episodes(steps, ["key"], ["step"], F.lit(1), task_rows=3).count() == 7
+    assert cut == [(None,)]
+
+
 def test_running_totals_and_medians_over_bands(spark):
     random = Random(3)
     groups = {

@@ -9,8 +9,8 @@ from gridlake.plans.etl.gold import read_flow_reports
 from gridlake.runtime import work_folder
 from gridlake.schemas import FLOWS, MIX
 from gridlake.sources.inputs import INPUT_SCHEMAS, read_input
-from gridlake.streaming import boards, health, layers, pairing
-from gridlake.streaming.feeds import read_feed
+from gridlake.streaming import boards, feeds, health, layers, pairing
+from gridlake.streaming.feeds import read_feed, stream_input
 from tests.comparison import assert_same_table, run_sql
 from tests.odd_tables import odd_rows
 from tests.rows import at, payload, response, tuples, write_rows
@@ -97,6 +97,19 @@ def test_tables_of_many_files_are_streamed_where_they_lie(spark, tmp_path, odd_d
     assert set(Path(work_folder(spark)).glob("feed-*")) == copies
 
 
+@pytest.mark.parametrize(("max_batch_bytes", "n_batches"), [(2**30, 3), (1, 9)])
+def test_batches_are_bounded_in_bytes_and_drain_the_table(
+    spark, tmp_path, max_batch_bytes, n_batches
+):
+    for part in range(9):
+        path = tmp_path / "zone_lookup.parquet" / f"{part}.parquet"
+        write_rows(path, INPUT_SCHEMAS["zone_lookup"], [(f"Z{part}", None)])
+    feed = stream_input(spark, str(tmp_path), "zone_lookup", max_batch_bytes=max_batch_bytes)
+    sizes, progress = [], str(tmp_path / "progress")
+    feeds.start(feed, lambda batch: sizes.append(batch.count()), progress).awaitTermination()
+    assert (len(sizes), sum(sizes)) == (n_batches, 9)
+
+
 def test_a_late_failure_joins_incidents_that_span_other_days(lake):
     def fail_at(*minutes: int) -> list[tuple]:
         failures = [response(minute, "mix", "FR", minute / 60, None, 503) for minute in minutes]
