@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models.
 
-The operators take a DataFrame of documents with `doc_id` and `text`. Unless one says otherwise:
+The operators take a DataFrame of documents with an integer `doc_id` and a `text`. Unless one says
+otherwise:
 
 - a null text counts as an empty one, and `doc_id` may be null or repeated;
 - a repeated row gets the same result each time, and an empty table gives an empty result;

@@ -28,7 +28,8 @@ def plain_words(text: Column) -> Column:
 
 def row_key() -> Column:
     """What joins a result back to its document. It is never null, and repeated rows share it."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # This is the type that a stored key has, so a join needs no cast and no shuffle for one.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def in_fold(fold: int, folds: int) -> Column:

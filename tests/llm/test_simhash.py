@@ -10,6 +10,7 @@ import xxhash
 from gridlake.llm import components
 from gridlake.llm.queries import near_duplicate_report, read_table
 from gridlake.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from tests.comparison import plan_of
 from tests.llm.corpus import DOCUMENT, prose
 from tests.rows import frame, tuples
 
@@ -79,3 +80,11 @@ def test_one_row_of_each_group_stays_even_among_ties(spark):
     assert kept == [(None, "c"), (5, "a"), (8, "e")]
     groups = set(tuples(near_duplicate_groups(docs), "doc_id", "component_id"))
     assert groups == {(None, None), (None, 5), (5, 5), (7, 5), (8, 8), (9, 8)}
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(drop_near_duplicates(read_table(session, sample_dir, "documents")))
+    above_the_texts, *_ = plan.split("documents.parquet")
+    assert above_the_texts.count("Exchange") == 1
