@@ -75,7 +75,10 @@ def close_links(prints: DataFrame, max_distance: int = 3, bucket_rows: int = 2_0
     """
     if max_distance < 0 or bucket_rows < 2**max_distance:
         raise ValueError("max_distance must be at least 0, and bucket_rows 2 to that power.")
-    entries = prints.select("fingerprint").distinct().withColumn("mask", F.lit(0).cast("long"))
+    # With a fixed number, Spark does not merge partitions that are about to grow twentyfold.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(partitions, "fingerprint")
+    entries = distinct.withColumn("mask", F.lit(0).cast("long"))
     entries, links = _split(entries, [0], max_distance, _SHARED_BLOCKS), []
     while True:
         sizes = entries.groupBy("mask", "bits").count().where("count > 1")
