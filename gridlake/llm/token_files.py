@@ -12,6 +12,7 @@ import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -32,6 +33,7 @@ from gridlake.sources import files
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long"
 _MANIFEST = "shard int, file string, n_docs long, n_tokens long, start long"
 _BYTES_AT_ONCE = 2 * 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_token_files(
@@ -59,7 +61,8 @@ def write_token_files(
 
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     write = partial(_write_partition, files.uri_of(spark, f"{folder}/tokens"), definition, end_id)
-    ordered.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    with _small_arrow_batches(spark):
+        ordered.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
     shards = _read_index(spark, folder).groupBy("shard", "file")
     sizes = shards.agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
@@ -92,6 +95,19 @@ def read_token_files(
     )
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, send tasks few texts at a time, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, _BYTES_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_LIMIT)
+
+
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 

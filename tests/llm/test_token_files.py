@@ -87,7 +87,9 @@ def test_the_report_matches_encoding_each_text_whole(spark, corpus_dir, tokenize
 def test_odd_rows_come_back_in_order_and_on_request(spark, tmp_path, tokenizer_file):
     folder = str(tmp_path / "token files é")
     decode = Tokenizer.from_file(str(tokenizer_file)).decode
+    settings_before = spark.conf.getAll
     write_token_files(frame(spark, DOCUMENT, ODD_ROWS), folder, tokenizer_file, end_id=99_999)
+    assert spark.conf.getAll == settings_before
     Path(folder, "tokens", "shard-0000000-of-a-lost-executor.zst").write_bytes(b"cut short")
 
     stored = tuples(read_token_files(spark, folder), "start", "doc_id", "token_ids")
