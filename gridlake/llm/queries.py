@@ -28,8 +28,8 @@ from gridlake.sources.inputs import spread
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The training mixture. A source that is not listed is web text, and sources weigh the same.
-DOMAIN_SOURCES = {"reference": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.25, "news": 0.2}
+DOMAIN_SOURCES = {"books": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
+DOMAIN_WEIGHTS = {"web": 0.55, "books": 0.25, "news": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.05
 MAX_EPOCHS = 3
