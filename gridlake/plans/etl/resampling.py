@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.times import date_parts, epoch_hour, hour_start
+from gridlake.functions.times import date_parts, epoch_hour, hour_start, utc_date
 from gridlake.operators import history
 from gridlake.operators.conform import field_or_null
-from gridlake.runtime import run_together
+from gridlake.operators.groups import distinct_dates
+from gridlake.runtime import materialize, releasing_scratch, run_together
 from gridlake.schemas import (
     BYTE,
     DATE_PARTS,
@@ -100,16 +101,22 @@ def resample(entries: DataFrame, signal: Signal) -> DataFrame:
     )
 
 
+@releasing_scratch()
 def store_resampled(payloads: Mapping[Signal, DataFrame], lake: Lake) -> None:
     """Replace the dates that `payloads` cover in each `hourly_table`, and quarantine the rest."""
-    steps = []
-    for signal, rows in payloads.items():
-        entries, table = check_entries(rows), hourly_table(lake, signal)
-        unusable = history.malformed_entries(entries)
-        steps += [
-            partial(table.replace, resample(entries, signal), derived_from=rows),
-            partial(unusable_entries(lake, signal).append_new, unusable, history.FETCH_ORDER),
-        ]
+
+    def store(signal: Signal, entries: DataFrame) -> None:
+        table, usable = hourly_table(lake, signal), entries.where("reason IS NULL")
+        # A later fetch without values can leave a stored date with no rows at all.
+        dates = distinct_dates(usable, utc_date("datetime")) if table.exists() else ()
+        table.replace(resample(entries, signal), dates, derived_from=payloads[signal])
+
+    def quarantine(signal: Signal, entries: DataFrame) -> None:
+        unusable = materialize(history.malformed_entries(entries))
+        unusable_entries(lake, signal).append_new(unusable, history.FETCH_ORDER)
+
+    checked = [(signal, check_entries(rows)) for signal, rows in payloads.items()]
+    steps = (partial(step, *arguments) for arguments in checked for step in (store, quarantine))
     run_together(lake.spark, *steps)
 
 

@@ -40,3 +40,10 @@ def test_unusable_input_is_set_aside_and_a_rerun_adds_nothing(spark, lake):
         (2, "unknown_unit"),
         (3, "no_zone"),
     ]
+
+
+def test_a_later_fetch_without_values_empties_the_hour(spark, lake):
+    rows = [payload(n, "FR", n, [flow_entry(0, flows)]) for n, flows in enumerate([{"DE": 4}, {}])]
+    for known, n_rows in ((rows[:1], 1), (rows, 0)):
+        store_resampled({FLOWS: frame(spark, FLOWS.payload, known)}, lake)
+        assert hourly_table(lake, FLOWS).read().count() == n_rows
