@@ -27,7 +27,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return conform(spark.range(0).select().limit(0), schema)
+    return conform(spark.range(1).select(), schema).where(F.lit(False))
 
 
 def type_at(rows: DataFrame, *path: str) -> DataType | None:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,8 +100,9 @@ def start_zone_status(
     )
 
     def publish(batch: DataFrame) -> None:
-        board = materialize(batch)
-        front = board.agg(F.max("latest_hour")).scalar()
+        seen = Observation()
+        board = materialize(batch.observe(seen, F.max(F.unix_micros("latest_hour")).alias("front")))
+        front = F.timestamp_micros(F.lit(seen.get["front"]).cast("long"))
         lag = seconds_between("latest_hour", front) / SECONDS_PER_HOUR
         named = with_zone_names(board, lake.zone_names().read(), "zone")
         zone_status(lake).replace(named.withColumn("hours_behind", lag), derived_from=board)

@@ -42,7 +42,8 @@ def assert_scalable(rows: DataFrame | str) -> None:
     """No step of the plan pairs all rows, gathers them in one task or calls Python once per row."""
     steps = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
     plan = rows if isinstance(rows, str) else plan_of(rows)
-    assert [step for step in steps if step in plan] == [], plan
+    offending = [line.lstrip() for line in plan.splitlines() if any(s in line for s in steps)]
+    assert not offending, offending
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

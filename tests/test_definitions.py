@@ -51,5 +51,4 @@ def test_queries_without_sql_accept_empty_tables(spark, empty_dir, query):
 
 
 def test_what_the_queries_above_stored_on_their_way_can_scale_too(all_written_plans):
-    for plan in all_written_plans:
-        assert_scalable(plan)
+    assert_scalable("\n".join(all_written_plans))
