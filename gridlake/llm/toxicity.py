@@ -1,6 +1,7 @@
 """Scoring documents for toxicity by the clauses that a weighted pattern grammar matches."""
 
 import re
+import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from operator import itemgetter
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.columns import per_text, with_fields
-from gridlake.llm.toxicity_grammar import HARM, INSULT, PLAIN, WORD_CLASSES, clause_grammar
+from gridlake.llm.toxicity_grammar import INSULT, PLAIN, TRIGGERS, WORD_CLASSES, clause_grammar
 from gridlake.llm.transducers import Readings, total_weight
 
 STEM_LENGTHS = (5, 6, 7)
@@ -18,6 +19,11 @@ _TOKEN = re.compile(r"""\w+(?:'\w+)?|[,:"“”„«»]""")
 # A clause ends at the end of a sentence or line, but not inside a short quotation.
 _CLAUSE = re.compile(r"""(?:[^.!?;\n"“„«]++|["“„«][^"“”«»\n]{0,300}+["“”»]|["“„«])++""")
 
+# Ways to slip a word past a filter: invisible characters, digits for letters, stretched letters.
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
+_DIGITS_IN_WORD, _LOOKALIKES = re.compile("[013457]++[a-z]?"), str.maketrans("013457", "oieast")
+_STRETCHED = re.compile(r"([a-z])\1\1++")
+
 # However telling a word is, a negation or a quotation must be able to outweigh it.
 _LISTED_WEIGHT, _MAX_WEIGHT = 1.5, 2.5
 _PARAGRAPH_TOKENS = 100
@@ -68,8 +74,9 @@ def score_features(findings: Column) -> list[Column]:
 
 
 def tokens_of(text: str) -> list[str]:
-    """The words of `text` in lower case, and the punctuation that the grammar reads."""
-    return _TOKEN.findall(text.lower().replace("’", "'"))
+    """The words of `text`, undisguised and in lower case, and the punctuation of the grammar."""
+    text = unicodedata.normalize("NFKC", _INVISIBLE.sub("", text)).lower().replace("’", "'")
+    return _TOKEN.findall(_STRETCHED.sub(r"\1", _DIGITS_IN_WORD.sub(_as_letters, text)))
 
 
 def terms_of(token: str) -> list[str]:
@@ -77,6 +84,10 @@ def terms_of(token: str) -> list[str]:
     return [token, *(f"{token[:length]}*" for length in STEM_LENGTHS if length <= len(token))]
 
 
+def _as_letters(digits: re.Match) -> str:
+    return digits[0] if digits[0].isdigit() else digits[0].translate(_LOOKALIKES)
+
+
 def _score(findings: Column, model: ToxicityModel) -> Column:
     log_odds = sum(value * x for value, x in zip(model.coefficients, score_features(findings)))
     return 1 / (1 + F.exp(-log_odds))
@@ -92,8 +103,8 @@ class _ClauseMatcher:
             word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()
         }
         self._head = itemgetter(slice(min(STEM_LENGTHS)))
-        triggers = [*insults, *WORD_CLASSES[INSULT].split(), *WORD_CLASSES[HARM].split()]
-        self._trigger_heads = set(map(self._head, triggers))
+        listed = (word for word, symbol in self._classes.items() if symbol in TRIGGERS)
+        self._trigger_heads = set(map(self._head, [*insults, *listed]))
 
     def __call__(self, encoded: bytes) -> tuple[int, float, list[tuple[int, int, float]]]:
         text = encoded.decode(errors="replace")
@@ -115,8 +126,7 @@ class _ClauseMatcher:
 
     def _readings(self, token: str) -> Readings:
         symbol = self._classes.get(token, PLAIN)
-        listed = symbol in (INSULT, HARM)
-        readings = {PLAIN: 1.0, symbol: _LISTED_WEIGHT} if listed else {symbol: 1.0}
+        readings = {PLAIN: 1.0, symbol: _LISTED_WEIGHT} if symbol in TRIGGERS else {symbol: 1.0}
         if self._head(token) in self._trigger_heads:
             learned = sum(self._learned.get(term, 0.0) for term in terms_of(token))
             readings[INSULT] = max(min(learned, _MAX_WEIGHT), readings.get(INSULT, 0.0))

@@ -6,41 +6,61 @@ idiot" weighs more than the bare word, and "you are not an idiot" or "he called
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from gridlake.llm.transducers import Arc, Transducer, compose, tabulate
 
-PLAIN, INSULT, HARM, THREAT = "plain", "insult", "harm", "threat"
-STRESS, INTENT, TARGET = "stress", "intent", "target"
-NEGATION, PAUSE, REPORT, QUOTE = "negation", "pause", "report", "quote"
-SYMBOLS = (PLAIN, INSULT, HARM, THREAT, STRESS, INTENT, TARGET, NEGATION, PAUSE, REPORT, QUOTE)
+PLAIN, INSULT, ADJECTIVE, STRESS, HARM = "plain", "insult", "adjective", "stress", "harm"
+SPEAKER, FUTURE, INTENT, TARGET, OBJECT = "speaker", "future", "intent", "target", "object"
+NEGATION, EXCEPTION, PAUSE, CONTRAST = "negation", "exception", "pause", "contrast"
+REPORT, QUOTE = "report", "quote"
+# No word has these classes. One transducer writes them for the next.
+THREAT, THING = "threat", "thing"
 
 # The words of each class in English, German, French and Spanish. Labelled texts add insults.
 WORD_CLASSES = {
-    INSULT: """asshole bastard cretin idiot idiots imbecile loser moron morons scum stupid
+    INSULT: """asshole bastard cretin idiot idiots imbecile loser moron morons scum
         arschloch dummkopf trottel vollidiot
         abruti connard crétin imbécile salaud
-        estúpido gilipollas idiota imbécil""",
-    HARM: """beat hurt kill murder punch shoot stab strangle
-        erschießen töten umbringen verprügeln
-        égorger frapper tuer
-        golpear matar""",
+        gilipollas idiota imbécil""",
+    ADJECTIVE: """brainless moronic stupid
+        bescheuert hirnlos
+        stupide
+        estúpida estúpido""",
     STRESS: """absolute complete damn total utter
         totaler verdammter
         espèce sale
         maldito pedazo""",
-    INTENT: """going gonna i'll shall we'll will
-        werde werden
+    HARM: """hurt kill murder punch shoot stab strangle
+        erschießen töten umbringen verprügeln
+        égorger frapper tuer
+        golpear matar""",
+    SPEAKER: """i i'm we we're
+        ich wir
+        j'ai je nous
+        nosotros yo""",
+    FUTURE: """going gonna shall will
+        werden""",
+    INTENT: """go i'll should we'll
+        werde
         allons vais
         vamos voy""",
     TARGET: """he her him she them they you you're your yourself
-        dich dir du euch
-        te toi tu vous
+        du
+        toi tu
         eres tú usted""",
-    NEGATION: """aren't don't isn't never no nobody not wasn't won't
+    OBJECT: """dich dir euch
+        te vous""",
+    NEGATION: """aren't can't cannot didn't don't isn't never no nobody not wasn't won't wouldn't
         kein keine nicht nie
         jamais pas
         jamás nunca""",
-    PAUSE: """, : but
+    EXCEPTION: """doubt just only
+        nur
+        seulement
+        solo""",
+    PAUSE: ", :",
+    CONTRAST: """but
         aber sondern
         mais
         pero sino""",
@@ -50,61 +70,123 @@ WORD_CLASSES = {
         dijo llamó""",
     QUOTE: '" “ ” „ « »',
 }
+SYMBOLS = (PLAIN, THREAT, THING, *WORD_CLASSES)
+# A clause without a word of one of these classes cannot match.
+TRIGGERS = (INSULT, ADJECTIVE, HARM)
 
-# Over how many words an intention or a negation holds.
+_MATCHES = (INSULT, THREAT)
+# Over how many words a speaker, an intention or a negation holds, and a threat finds its target.
 _REACH = 3
+# How far a verb may follow an object that stands before it, as in German.
+_REACH_AFTER_OBJECT = 8
 _STRESSED, _NEGATED, _REPORTED = 1.5, 0.05, 0.08
-# By the kind of match, and whether the clause names someone.
-_AIMED = {(INSULT, True): 2.0, (INSULT, False): 1.0, (THREAT, True): 3.0, (THREAT, False): 0.1}
+# By the kind of match, and whether it is aimed at someone.
+_AIMED = {
+    (INSULT, True): 2.0,
+    (INSULT, False): 1.0,
+    (THING, True): 2.0,
+    (THING, False): 0.1,
+    (THREAT, True): 3.0,
+    (THREAT, False): 0.1,
+}
+
+
+class _Aim(NamedTuple):
+    """The one match so far, the class of the word that names someone, and a threat's reach."""
+
+    match: str | None = None
+    named_by: str | None = None
+    reach: int = 0
+
+    def weight(self) -> float:
+        return _AIMED.get((self.match, bool(self.named_by)), 0.0)
+
+
+class _Voice(NamedTuple):
+    """What began someone else's words, and whether a match awaits the closing quotation mark."""
+
+    opened_by: str | None = None
+    quoted_match: bool = False
+    after_speaker: bool = False
 
 
 def clause_grammar() -> Transducer:
     """The insult, threat, target, negation and reported-speech transducers, composed."""
     stages = (
-        tabulate(SYMBOLS, False, _insult),
-        tabulate(SYMBOLS, 0, _threat),
-        tabulate(SYMBOLS, (None, False), _target, lambda state: _AIMED.get(state, 0.0)),
+        tabulate(SYMBOLS, None, _insult),
+        tabulate(SYMBOLS, (0, 0), _threat),
+        tabulate(SYMBOLS, _Aim(), _target, _Aim.weight),
         tabulate(SYMBOLS, 0, _negation),
-        tabulate(SYMBOLS, None, _reported_speech),
+        tabulate(SYMBOLS, _Voice(), _reported_speech),
     )
     return reduce(compose, stages)
 
 
-def _insult(stressed: bool, symbol: str) -> Arc:
-    """An insult weighs more right after a word that stresses it."""
-    return symbol, _STRESSED if stressed and symbol == INSULT else 1.0, symbol == STRESS
+def _insult(previous: str | None, symbol: str) -> Arc:
+    """An insult weighs more after a stressing word. A plain word after an adjective is a thing."""
+    if symbol in (INSULT, ADJECTIVE):
+        weight = _STRESSED if previous == STRESS else 1.0
+        return INSULT, weight, symbol if symbol == ADJECTIVE else None
+    written = THING if (previous, symbol) == (ADJECTIVE, PLAIN) else symbol
+    return written, 1.0, symbol if symbol == STRESS else None
 
 
-def _threat(reach: int, symbol: str) -> Arc | None:
-    """A word for harm is a threat shortly after an intention, and otherwise only plain."""
-    if symbol == HARM:
-        return (THREAT, 1.0, 0) if reach else None
-    return symbol, 1.0, _count_down(reach, symbol, INTENT)
-
+def _threat(reaches: tuple[int, int], symbol: str) -> Arc | None:
+    """A word for harm is a threat shortly after an intention, and otherwise only plain.
 
-def _target(state: tuple[str | None, bool], symbol: str) -> Arc | None:
-    """Remember the one match, and whether anyone is named before or after it."""
-    match, named = state
-    if symbol in (INSULT, THREAT):
-        return None if match else (symbol, 1.0, (symbol, named))
-    return symbol, 1.0, (match, named or symbol == TARGET)
+    A future tense is an intention only if it is the speaker's: "smoking will kill you" is not.
+    """
+    speaker, intent = reaches
+    if symbol == HARM:
+        return (THREAT, 1.0, (0, 0)) if intent else None
+    if symbol == INTENT or symbol == FUTURE and speaker:
+        return symbol, 1.0, (0, _REACH)
+    if intent and symbol in (OBJECT, SPEAKER):
+        return symbol, 1.0, (0, _REACH_AFTER_OBJECT if symbol == OBJECT else _REACH)
+    return symbol, 1.0, (_count_down(speaker, symbol, SPEAKER), _count_down(intent, symbol, INTENT))
+
+
+def _target(aim: _Aim, symbol: str) -> Arc | None:
+    """An insult is aimed at anyone whom the clause names, and a threat only at its own object."""
+    if symbol in _MATCHES and aim.match:
+        return None
+    if symbol == THREAT:
+        aim = _Aim(THREAT, TARGET) if aim.named_by == OBJECT else _Aim(THREAT, None, _REACH)
+    elif symbol in (INSULT, THING):
+        aim = _Aim(symbol, aim.named_by and TARGET)
+    elif symbol not in (TARGET, OBJECT):
+        aim = aim._replace(reach=_count_down(aim.reach, symbol, THREAT))
+    elif not aim.match:
+        aim = _Aim(None, symbol)
+    elif aim.match == INSULT or aim.reach:
+        aim = _Aim(aim.match, TARGET)
+    return symbol, 1.0, aim
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    """A match shortly after a negation weighs little."""
-    weight = _NEGATED if reach and symbol in (INSULT, THREAT) else 1.0
-    return symbol, weight, _count_down(reach, symbol, NEGATION)
+    """A match shortly after a negation weighs little, but not after "not only" or "no doubt"."""
+    weight = _NEGATED if reach and symbol in _MATCHES else 1.0
+    return symbol, weight, 0 if symbol == EXCEPTION else _count_down(reach, symbol, NEGATION)
+
 
+def _reported_speech(voice: _Voice, symbol: str) -> Arc:
+    """A match weighs little in a quotation that is closed, or in what someone else is said to say.
 
-def _reported_speech(opened_by: str | None, symbol: str) -> Arc:
-    """A match weighs little inside quotation marks, or after a verb of saying."""
-    if symbol == QUOTE:
-        return symbol, 1.0, None if opened_by == QUOTE else QUOTE
-    weight = _REPORTED if opened_by and symbol in (INSULT, THREAT) else 1.0
-    return symbol, weight, opened_by or (REPORT if symbol == REPORT else None)
+    Such a report ends where the speaker objects with "but".
+    """
+    is_match = symbol in _MATCHES
+    if voice.opened_by == QUOTE and symbol == QUOTE:
+        return symbol, _REPORTED if voice.quoted_match else 1.0, _Voice()
+    if QUOTE in (voice.opened_by, symbol):
+        return symbol, 1.0, _Voice(QUOTE, voice.quoted_match or is_match)
+    if voice.opened_by == REPORT and symbol != CONTRAST:
+        return symbol, _REPORTED if is_match else 1.0, voice
+    if symbol == REPORT and not voice.after_speaker:
+        return symbol, 1.0, _Voice(REPORT)
+    return symbol, 1.0, _Voice(after_speaker=symbol == SPEAKER)
 
 
 def _count_down(reach: int, symbol: str, opener: str) -> int:
     if symbol == opener:
         return _REACH
-    return 0 if symbol == PAUSE else max(reach - 1, 0)
+    return 0 if symbol in (PAUSE, CONTRAST) else max(reach - 1, 0)
