@@ -6,7 +6,8 @@ because a text that is half noise and half filler has an ordinary ratio overall.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from gridlake.llm.columns import per_text, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
-_LEVEL = 3
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _MEASURES = """struct<
     n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
@@ -40,11 +41,16 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of `apply_quality_rules`. `bands` are interpolated over the length's logarithm."""
+    """The limits of `apply_quality_rules`. `bands` are interpolated over the length's logarithm.
+
+    So are `floors`, the lengths and least ratios that `fit_floors` finds for each `script_width`.
+    Between their first and last length, they raise the lower edge of the bands.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    floors: Mapping[int, tuple[tuple[float, float], ...]] = field(default_factory=dict)
     chunk_bytes: int = 1_024
     max_chunk_share: float = 0.3
 
@@ -78,6 +84,18 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
 
 
+def compression_ratios(pieces: list[bytes]) -> np.ndarray:
+    """Each piece's compressed size over its size. None of them may be empty."""
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    return np.array([len(compress(piece)) / len(piece) for piece in pieces])
+
+
+def script_width(piece: bytes) -> int:
+    """Bytes per character, rounded: 1 for Latin text, 2 for Cyrillic or Arabic, 3 for Chinese."""
+    characters = len(piece.translate(None, _CONTINUATION_BYTES))
+    return min(round(len(piece) / max(characters, 1)), 4)
+
+
 def _measure(rules: QualityRules, text: bytes) -> tuple:
     words = text.split()
     lines = list(filter(bytes.strip, text.split(b"\n")))
@@ -104,11 +122,17 @@ def _compression(rules: QualityRules, text: bytes) -> tuple[float, ...]:
     """The whole text's ratio and limits, and its shares in chunks below and above theirs."""
     size = rules.chunk_bytes
     pieces = [text, *(text[at : at + size] for at in range(0, len(text), size))]
-    compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
-    sizes = np.array([len(piece) for piece in pieces])
-    ratios = np.array([len(compress(piece)) for piece in pieces]) / sizes
+    sizes, ratios = np.array([len(piece) for piece in pieces]), compression_ratios(pieces)
+    lows, highs = _limits(rules, sizes, np.array([script_width(piece) for piece in pieces]))
+    below, above = (sizes[1:] @ odd[1:] / len(text) for odd in (ratios < lows, ratios > highs))
+    return ratios[0], lows[0], highs[0], below, above
+
 
+def _limits(rules: QualityRules, sizes: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
     lengths, *limits = zip(*rules.bands)
     lows, highs = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
-    below, above = (sizes[1:] @ odd[1:] / len(text) for odd in (ratios < lows, ratios > highs))
-    return ratios[0], lows[0], highs[0], below, above
+    for width in rules.floors.keys() & widths.tolist():
+        lengths, floors = zip(*rules.floors[width])
+        raised = np.interp(np.log(sizes), np.log(lengths), floors, left=0, right=0)
+        lows = np.maximum(lows, raised * (widths == width))
+    return lows, highs

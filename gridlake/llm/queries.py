@@ -18,6 +18,7 @@ from gridlake.llm.licenses import scan_licenses
 from gridlake.llm.lines import drop_common_lines
 from gridlake.llm.mixing import mix_sources, weights_of
 from gridlake.llm.quality import apply_quality_rules
+from gridlake.llm.quality_floors import fit_floors
 from gridlake.llm.simhash import near_duplicate_groups
 from gridlake.llm.token_files import read_token_files, write_token_files
 from gridlake.llm.toxicity import ToxicityModel, score_toxicity
@@ -161,7 +162,8 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, whether it is kept, and if not, why."""
-    return apply_quality_rules(read_documents(spark, data_dir)).select(
+    docs = read_documents(spark, data_dir)
+    return apply_quality_rules(docs, fit_floors(docs)).select(
         "doc_id",
         "n_words",
         "word_chars",

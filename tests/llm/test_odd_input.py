@@ -9,6 +9,7 @@ from gridlake.llm.licenses import scan_licenses
 from gridlake.llm.lines import drop_common_lines
 from gridlake.llm.mixing import mix_sources
 from gridlake.llm.quality import apply_quality_rules
+from gridlake.llm.quality_floors import fit_floors
 from gridlake.llm.queries import export_tokens
 from gridlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from gridlake.llm.toxicity import drop_toxic, score_toxicity
@@ -51,6 +52,7 @@ OPERATORS = {
     "identify_languages": (lambda docs: identify_languages(docs, fit_languages(docs)), ALL),
     "mix_sources": (mix_evenly, ALL - WORDLESS),
     "apply_quality_rules": (apply_quality_rules, ALL),
+    "fit_floors": (lambda docs: apply_quality_rules(docs, fit_floors(docs)), ALL),
 }
 
 

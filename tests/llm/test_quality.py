@@ -6,6 +6,7 @@ from random import Random
 from textwrap import wrap
 
 from gridlake.llm.quality import QualityRules, apply_quality_rules
+from gridlake.llm.quality_floors import fit_floors
 from gridlake.llm.queries import quality_report, read_table
 from tests.llm.corpus import documents, prose
 from tests.rows import records, tuples
@@ -24,6 +25,14 @@ def judge(spark, texts, rules=QualityRules()) -> list[dict]:
     return records(apply_quality_rules(documents(spark, texts), rules).orderBy("doc_id"))
 
 
+def padded(n_words: int, seed: int) -> str:
+    return prose(n_words, seed).replace(" ", " *** ")
+
+
+def usual_texts() -> list[str]:
+    return [prose(100 + 3 * n, n) for n in range(400)]
+
+
 def test_prose_of_any_length_is_kept(spark):
     english = " ".join(topics["objects"].split())
     texts = [english[:400], english[:1_500], english, *(prose(n, n) for n in (50, 900, 60_000))]
@@ -64,3 +73,36 @@ def test_the_bands_keep_the_documents_that_are_labelled_good(spark, sample_dir):
     good = read_table(spark, sample_dir, "labels").where("quality = 1")
     judged = quality_report(spark, sample_dir).join(good, "doc_id").where("NOT base_failed")
     assert set(tuples(judged, "kept")) == {(True,)}
+
+
+def test_fitted_floors_reject_padding_that_the_fixed_bands_pass(spark):
+    texts = [*usual_texts(), padded(200, 1), padded(400, 2)]
+    assert all(row["kept"] for row in judge(spark, texts))
+    rows = judge(spark, texts, fit_floors(documents(spark, texts)))
+    assert [row["reason"] for row in rows] == [None] * 400 + ["repetitive"] * 2
+
+
+def test_masses_of_copies_do_not_move_the_floors(spark):
+    usual = usual_texts()
+    near_copies = [f"{text} {n}" for text in (padded(200, 1), noise(4_000)) for n in range(300)]
+    rules = fit_floors(documents(spark, usual + near_copies))
+    assert [row["kept"] for row in judge(spark, usual + near_copies, rules)] == (
+        [True] * 400 + [False] * 600
+    )
+    with_copies = documents(spark, usual + near_copies + [usual[9], None, ""] * 300)
+    assert fit_floors(with_copies.repartition(5)) == rules
+
+
+def test_floors_leave_other_scripts_and_unseen_lengths_to_the_fixed_bands(spark):
+    cyrillic = {letter: letter - ord("a") + ord("а") for letter in range(ord("a"), ord("z") + 1)}
+    texts = [*usual_texts(), prose(300, 1).translate(cyrillic), prose(60_000, 2), prose(50, 3)]
+    assert all(row["kept"] for row in judge(spark, texts, fit_floors(documents(spark, texts))))
+
+
+def test_the_report_rejects_much_of_the_junk_that_the_base_rules_pass(spark, sample_dir):
+    larger_dir = sample_dir.replace("sf0.01", "sf0.1")
+    judged = quality_report(spark, larger_dir).where("NOT base_failed")
+    labelled = judged.join(read_table(spark, larger_dir, "labels"), "doc_id")
+    pairs = tuples(labelled, "quality", "kept")
+    assert pairs.count((0, False)) > 0.5 * pairs.count((0, True))
+    assert pairs.count((1, False)) == 0
