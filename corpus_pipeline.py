@@ -2,8 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns that they got.
+
+As a job: `spark-submit corpus_pipeline.py --data-dir <tables> --output <folder>`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.llm.columns import keeping_columns
@@ -14,10 +20,13 @@ from gridlake.llm.queries import (
     mix_for_training,
     read_documents,
     read_table,
+    store_tokens,
 )
+from gridlake.llm.resuming import write_once
 from gridlake.llm.simhash import drop_near_duplicates
 from gridlake.llm.toxicity import drop_toxic
-from gridlake.runtime import LoopState
+from gridlake.runtime import LoopState, releasing_scratch
+from gridlake.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +69,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Like `run`, but keep each stage's result in `output`, and return the token files' folder.
+
+    After a stop, the same call goes on with the first stage that had not finished. Finished stages
+    are taken as they are, so changed tables or settings need a new `output`.
+    """
+
+    @releasing_scratch()
+    def store(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(path)
+
+    docs = read_documents(spark, sf_dir)
+    *selections, (last_name, _) = STAGES
+    for name, stage in selections:
+        path = write_once(spark, f"{output}/{name}", partial(store, stage, docs))
+        docs = spark.read.schema(docs.schema).parquet(path)
+    return write_once(spark, f"{output}/{last_name}", partial(store_tokens, docs))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the token files, and print their folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder, or one to resume")
+    options = parser.parse_args(arguments)
+    print(build(build_session(), options.data_dir, options.output))
+
+
+if __name__ == "__main__":
+    main()

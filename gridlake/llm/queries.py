@@ -104,14 +104,19 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write `docs` as token files in the shared folder, and describe each document read back.
+def store_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> None:
+    """Write `docs` as token files to the new `folder`.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = new_work_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, tokenizer_file)
+
+
+def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`store_tokens` in the shared folder, and describe each document that is read back."""
+    folder = new_work_folder(docs.sparkSession, "tokens")
+    store_tokens(docs, folder, tokenizer_dir)
     stored = read_token_files(docs.sparkSession, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

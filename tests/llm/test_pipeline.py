@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 
 import corpus_pipeline
+from gridlake.llm.token_files import read_token_files
 from gridlake.runtime import materialize
 from tests.llm.corpus import DOCUMENT, ODD_ROWS, prose
 from tests.rows import frame, tuples
@@ -51,3 +52,30 @@ def test_odd_and_empty_tables_get_through(spark, tmp_path, rows):
     written = tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)), "doc_id")
     assert bool(written) == bool(rows)
     assert set(written) <= {row[:1] for row in rows}
+
+
+def test_a_stopped_build_goes_on_with_the_stage_that_had_not_finished(
+    spark, tmp_path, monkeypatch, capsys
+):
+    tables, output, calls = write_tables(spark, tmp_path, CLEAN[:4]), tmp_path / "output", []
+
+    def drop_least(spark, docs, sf_dir):
+        calls.append(least := tuples(docs, "doc_id")[0][0])
+        if calls == [0, 1]:
+            return docs.where("raise_error('stopped') IS NULL")
+        return docs.where(f"doc_id > {least}")
+
+    stages = [("first", drop_least), ("second", drop_least), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    left_by_a_killed_run = output / "second" / "attempt-0"
+    frame(spark, DOCUMENT, CLEAN).write.parquet(str(left_by_a_killed_run))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, tables, str(output))
+    assert list((output / "second").iterdir()) == [left_by_a_killed_run]
+
+    for _ in range(2):
+        corpus_pipeline.main(["--data-dir", tables, "--output", str(output)])
+        folder = capsys.readouterr().out.strip()
+        assert tuples(read_token_files(spark, folder), "doc_id") == [(2,), (3,)]
+    assert calls == [0, 1, 1]
+    assert len(list((output / "token_files").iterdir())) == 1
