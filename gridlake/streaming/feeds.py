@@ -62,10 +62,23 @@ def start(
     With an interval such as "1 minute" for `every`, the job runs until it is stopped. Without
     one, it ends when it has caught up.
     """
+    return start_numbered(
+        stream, lambda batch, _: apply_batch(batch), progress_folder, every, output_mode
+    )
+
+
+def start_numbered(
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], object],
+    progress_folder: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like `start`, with each batch's number. A batch that is given again has the same number."""
 
-    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
         with releasing_scratch():
-            apply_batch(batch)
+            apply_batch(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,5 +1,6 @@
 """Watching the provider: failure rates over a sliding hour, and incidents across zones."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.functions.times import is_among_dates, seconds_between, time_slot, utc_date
-from gridlake.operators.groups import distinct_dates, join_back
-from gridlake.operators.latest import keep_latest
+from gridlake.operators.groups import distinct_dates, join_back, without_keys_of
 from gridlake.operators.triage import has_failed, is_rate_limited
 from gridlake.runtime import cached, run_together
-from gridlake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
+from gridlake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, extend, struct
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Table
-from gridlake.streaming.feeds import start, stream_input
+from gridlake.streaming.feeds import start, start_numbered, stream_input
 
 INCIDENT_GAP_SECONDS = 600
 
@@ -29,6 +29,9 @@ _HEALTH = struct(
     mean_duration_ms=DOUBLE,
     date=DATE,
 )
+_HEALTH_WITH_SUMS = extend(_HEALTH, timed=LONG, duration_ms=LONG, batch=LONG)
+_WINDOW = ("window_start", "signal", "date")
+_SUMS = ("requests", "failed", "rate_limited", "timed", "duration_ms")
 _FAILURE = struct(
     response_id=LONG, signal=STRING, zone=STRING, fetched_at=TIMESTAMP, status=INT, date=DATE
 )
@@ -44,34 +47,47 @@ _INCIDENT = struct(
 
 def fetch_health(lake: Lake) -> Table:
     """Failure rate and speed per signal, over an hour that starts every quarter hour."""
-    return lake.table("live/fetch_health", _HEALTH, ("date",))
+    return lake.table("live/provider_health", _HEALTH, ("date",))
 
 
 def start_fetch_health(
     responses: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `fetch_health` current. The stream's state grows by 96 rows per signal and day."""
-    windows = (
+    """Keep `fetch_health` current, however late a response comes. The stream holds no state.
+
+    A batch adds its sums to the stored windows of the dates that it touches. Each window notes the
+    last batch that it took, so one that is given again after a stop is not counted twice. The
+    table and the job's progress folder therefore belong together: to start over, replace both.
+    """
+    table = replace(fetch_health(lake), schema=_HEALTH_WITH_SUMS)
+    totals = [*(F.sum(name).alias(name) for name in _SUMS), F.max("batch").alias("batch")]
+    rates = {
+        "failure_rate": F.col("failed") / F.col("requests"),
+        "mean_duration_ms": F.try_divide("duration_ms", "timed"),
+    }
+
+    def add(batch: DataFrame, number: int) -> None:
+        with cached(_sum_windows(batch).withColumn("batch", F.lit(number))) as sums:
+            stored = table.read_for_rewrite(table.dates_of(sums)).select(sums.columns)
+            uncounted = without_keys_of(sums, stored, [*_WINDOW, "batch"])
+            table.rewrite(stored.union(uncounted).groupBy(*_WINDOW).agg(*totals).withColumns(rates))
+
+    return start_numbered(responses, add, lake.stream_progress("provider_health"), every)
+
+
+def _sum_windows(responses: DataFrame) -> DataFrame:
+    return (
         responses.groupBy(F.window("fetched_at", "60 minutes", "15 minutes"), "signal")
         .agg(
             F.count("*").alias("requests"),
             F.count_if(has_failed()).alias("failed"),
             F.count_if(is_rate_limited()).alias("rate_limited"),
-            F.avg(has_failed().cast("int")).alias("failure_rate"),
-            F.avg("duration_ms").alias("mean_duration_ms"),
+            F.count("duration_ms").alias("timed"),
+            F.sum("duration_ms").alias("duration_ms"),
         )
         .withColumns({"window_start": F.col("window.start"), "date": utc_date("window.start")})
-        .select(_HEALTH.names)
+        .select(*_WINDOW, *_SUMS)
     )
-    table = fetch_health(lake)
-
-    def upsert(changed: DataFrame) -> None:
-        with cached(changed):
-            both = table.read_for_rewrite(table.dates_of(changed)).union(changed)
-            # A window only ever gains requests, so its newest figures are those with the most.
-            table.rewrite(keep_latest(both, ["window_start", "signal"], ["requests"]))
-
-    return start(windows, upsert, lake.stream_progress("fetch_health"), every, "update")
 
 
 def incidents(lake: Lake) -> Table:

@@ -110,6 +110,16 @@ def test_batches_are_bounded_in_bytes_and_drain_the_table(
     assert (len(sizes), sum(sizes)) == (n_batches, 9)
 
 
+def test_a_very_late_response_reaches_its_windows_although_the_stream_holds_no_state(lake):
+    for number, (hour, status) in enumerate([(0, 200), (9_000, 200), (0, 503)]):
+        arrived = [response(number, "mix", "FR", hour, None, status)]
+        deliver(lake, health.start_fetch_health, api_responses=arrived)
+        forget_last_commit(lake)
+    figures = tuples(health.fetch_health(lake).read(), "requests", "failed", "failure_rate")
+    assert figures == [(1, 0, 0.0)] * 4 + [(2, 1, 0.5)] * 4
+    assert not list(Path(lake.root).glob("progress/*/state"))
+
+
 def test_a_late_failure_joins_incidents_that_span_other_days(lake):
     def fail_at(*minutes: int) -> list[tuple]:
         failures = [response(minute, "mix", "FR", minute / 60, None, 503) for minute in minutes]
