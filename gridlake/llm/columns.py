@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from gridlake.llm.portions import in_portions
+
 # What stands between ASCII white space, as in Python's `bytes.split`.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # A run of ASCII letters, digits and non-ASCII characters.
@@ -66,7 +68,10 @@ def keeping_columns(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -
 
 
 def per_text(function: Callable[..., object], result_type: str, *more: Column) -> Column:
-    """`function` of each row's text as UTF-8 bytes, and of `more`, computed in Arrow batches."""
+    """`function` of each row's text as UTF-8 bytes, and of `more`, computed in Arrow batches.
+
+    Results can be many times larger than the texts, so they leave Python a portion at a time.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -74,6 +79,7 @@ def per_text(function: Callable[..., object], result_type: str, *more: Column) -
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = zip(*(map(lambda cell: cell.as_py(), field) for field in batch.flatten()))
-            yield pa.array([function(*row) for row in rows], arrow_type)
+            for portion in in_portions(rows, lambda row: len(row[0])):
+                yield pa.array([function(*row) for row in portion], arrow_type)
 
     return of_texts(F.struct(text_or_empty().cast("binary"), *more))

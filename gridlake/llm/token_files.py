@@ -11,7 +11,7 @@ into the index. What a lost executor leaves behind is never read.
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import chain
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.columns import text_or_empty
 from gridlake.llm.encoding import TextEncoder
+from gridlake.llm.portions import PORTION_BYTES, in_portions
 from gridlake.llm.shards import ShardReader, write_shard
 from gridlake.operators.groups import with_keys_of
 from gridlake.sources import files
 
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long"
 _MANIFEST = "shard int, file string, n_docs long, n_tokens long, start long"
-_BYTES_AT_ONCE = 2 * 2**20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -101,7 +101,7 @@ def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
     if spark.conf.get(_BATCH_LIMIT, None) is not None:
         yield
         return
-    spark.conf.set(_BATCH_LIMIT, _BYTES_AT_ONCE)
+    spark.conf.set(_BATCH_LIMIT, PORTION_BYTES)
     try:
         yield
     finally:
@@ -112,19 +112,6 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _in_portions(items: Iterable[tuple], size_of: Callable[[tuple], int]) -> Iterator[list[tuple]]:
-    """Consecutive items in lists of bounded size, unless one item alone is larger."""
-    portion, size = [], 0
-    for item in items:
-        portion.append(item)
-        size += size_of(item) + 64
-        if size >= _BYTES_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
-
-
 def _write_partition(
     folder_uri: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -137,7 +124,7 @@ def _write_partition(
     id_bytes = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
 
     def documents() -> Iterator[tuple[int | None, np.ndarray]]:
-        for portion in _in_portions(chain([first], rows), lambda row: len(row[1])):
+        for portion in in_portions(chain([first], rows), lambda row: len(row[1])):
             doc_ids, texts = zip(*portion)
             yield from zip(doc_ids, (np.concatenate([ids, end]) for ids in encoder.encode(texts)))
             pa.default_memory_pool().release_unused()
@@ -174,7 +161,7 @@ def _read_partition(
                     start = shard["start"] + reader.starts[frame]
                     yield reader.doc_ids[frame], start, reader.token_ids(frame).astype("<i4")
 
-    for portion in _in_portions(documents(), lambda document: document[2].nbytes):
+    for portion in in_portions(documents(), lambda document: document[2].nbytes):
         doc_ids, starts, ids = zip(*portion)
         yield pa.record_batch(
             {
