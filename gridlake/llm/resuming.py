@@ -17,7 +17,7 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     """
     for earlier in files.children(spark, folder):
         if files.exists(spark, f"{earlier}/{_FINISHED}"):
-            return earlier
+            return f"{folder}/{earlier.rpartition('/')[2]}"
     attempt = files.OwnedFolder(spark, folder, "attempt")
     try:
         write(attempt.path)

@@ -76,6 +76,6 @@ def test_a_stopped_build_goes_on_with_the_stage_that_had_not_finished(
     for _ in range(2):
         corpus_pipeline.main(["--data-dir", tables, "--output", str(output)])
         folder = capsys.readouterr().out.strip()
+        assert [folder] == [str(path) for path in (output / "token_files").iterdir()]
         assert tuples(read_token_files(spark, folder), "doc_id") == [(2,), (3,)]
     assert calls == [0, 1, 1]
-    assert len(list((output / "token_files").iterdir())) == 1
