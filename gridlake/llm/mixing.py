@@ -4,7 +4,8 @@ A token budget flows down the tree. Each node shares its part among its children
 what a child cannot supply goes to its siblings. Only when they are exhausted too does the shortage
 move up a level. Each leaf then spends its budget on whole epochs and a prefix of one more.
 
-Only DataFrame functions are used, and no leaf's documents are ever sorted or gathered.
+Only DataFrame functions are used. Neither a leaf's documents nor a node's children, which may be
+millions of web sites, are ever gathered in one task.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ from gridlake.runtime import LoopState, materialize
 
 # A prefix's end is found ten bits of the random order at a time, and then among what is left.
 _SEARCH_SHIFTS = (54, 44, 0)
+# Siblings are ordered by supply per weight within bands of that value.
+_BANDS_PER_DOUBLING = 256
 
 
 def weights_of(column: str, weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -101,8 +104,8 @@ def _leaf_budgets(
     sizes: DataFrame, depth: int, total_tokens: int | None, max_epochs: float
 ) -> DataFrame:
     leaves = materialize(sizes.groupBy("path", "weights").agg(F.sum("tokens").alias("tokens")))
-    if total_tokens is None:
-        total_tokens = leaves.agg(F.sum("tokens")).first()[0] or 0
+    total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens)
+    budgets = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg(total.alias("budget"))
     leaves = leaves.withColumn("supply", F.floor(F.col("tokens") * max_epochs))
     leaves = leaves.where((F.col("supply") > 0) & (F.array_min("weights") > 0))
 
@@ -114,26 +117,51 @@ def _leaf_budgets(
         )
         return nodes.withColumn("parent", F.slice("path", 1, level))
 
-    budgets = _share(nodes_at(0).withColumn("budget", F.lit(total_tokens)))
-    for level in range(1, depth):
-        parents = budgets.select(F.col("path").alias("parent"), "budget")
-        budgets = _share(nodes_at(level).join(parents, "parent"))
+    for level in range(depth):
+        budgets = _share(nodes_at(level), budgets.select(F.col("path").alias("parent"), "budget"))
     return budgets.select("path", "tokens", F.round("budget").cast("long").alias("budget"))
 
 
-def _share(nodes: DataFrame) -> DataFrame:
-    """Replace the parent's `budget` by each child's part of it.
+def _share(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each node's part of its parent's `budget`.
 
     The children that can supply their share get the same number of tokens per unit of weight, and
-    the others give all they have. With the children in order of supply per weight, that rate is
-    the greatest over all the places at which they could be cut into those two kinds.
+    the others give all they have. That rate is the greatest over all `_cuts` into those two kinds.
     """
-    siblings = Window.partitionBy("parent")
-    richer = _so_far(siblings.orderBy((F.col("supply") / F.col("weight")).desc(), "path"))
-    from_poorer = F.sum("supply").over(siblings) - F.sum("supply").over(richer)
-    rates = nodes.withColumn("rate", (F.col("budget") - from_poorer) / F.sum("weight").over(richer))
-    part = F.least("supply", F.max("rate").over(siblings) * F.col("weight"))
-    return rates.select("path", "tokens", part.alias("budget"))
+    rate = F.max((F.col("budget") - F.col("poorer_supply")) / F.col("richer_weight"))
+    rates = join_back(_cuts(nodes), parents, ["parent"]).groupBy("parent").agg(rate.alias("rate"))
+    part = F.least("supply", F.col("rate") * F.col("weight"))
+    return join_back(nodes, rates, ["parent"]).select("path", "tokens", part.alias("budget"))
+
+
+def _cuts(nodes: DataFrame) -> DataFrame:
+    """The ways to cut siblings in order of supply per weight, as sums over the two sides.
+
+    Equal siblings are merged. The sums run within narrow bands, and then over the bands' totals.
+    """
+
+    def with_sides(rows: DataFrame, order: WindowSpec) -> DataFrame:
+        supply, weight = (F.sum(name).over(_so_far(order)) for name in ("supply", "weight"))
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns({"poorer": F.sum("supply").over(whole) - supply, "richer": weight})
+
+    plenty = F.col("supply") / F.col("weight")
+    kinds = nodes.groupBy("parent", "supply", "weight").count().select(
+        "parent",
+        F.floor(F.log2(plenty) * _BANDS_PER_DOUBLING).alias("band"),
+        F.struct(-plenty, "supply", "weight").alias("rank"),
+        *((F.col(name) * F.col("count")).alias(name) for name in ("supply", "weight")),
+    )
+    within = with_sides(kinds, Window.partitionBy("parent", "band").orderBy("rank"))
+    bands = within.groupBy("parent", "band").agg(
+        F.sum("supply").alias("supply"), F.max("richer").alias("weight")
+    )
+    across = with_sides(bands, Window.partitionBy("parent").orderBy(F.desc("band"))).selectExpr(
+        "parent", "band", "poorer AS poorer_bands", "richer - weight AS richer_bands"
+    )
+    return within.join(across, ["parent", "band"]).selectExpr(
+        "parent", "poorer + poorer_bands AS poorer_supply", "richer + richer_bands AS richer_weight"
+    )
 
 
 def _prefix_ends(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
