@@ -26,6 +26,7 @@ _BITS = 64
 _SEED = 42
 _SHARED_BLOCKS = 3
 _HASHES_AT_ONCE = 65_535
+_BUCKETS_AT_ONCE = 256
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -137,25 +138,45 @@ def _finer_masks(mask: int, max_distance: int, shared_blocks: int) -> list[int]:
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
     def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = [np.sort(bucket.values) for bucket in batch["members"]]
-            parents = [_least_connected(bucket, max_distance) for bucket in buckets]
-            yield pa.record_batch(
-                {"node": np.concatenate(buckets), "parent": np.concatenate(parents)}
-            )
+            for at in range(0, len(batch), _BUCKETS_AT_ONCE):
+                yield _least_connected(batch["members"][at : at + _BUCKETS_AT_ONCE], max_distance)
 
     buckets = entries.groupBy("mask", "bits").agg(F.collect_list("fingerprint").alias("members"))
     links = buckets.select("members").mapInArrow(link_buckets, "node long, parent long")
     return links.where("node <> parent")
 
 
-def _least_connected(members: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each of the sorted `members`, the least one that close pairs connect it to."""
-    least, unsigned, rest = members.copy(), members.view(np.uint64), np.arange(len(members))
-    while len(rest) > 1:
-        root, frontier, rest = members[rest[0]], rest[:1], rest[1:]
-        while len(frontier) and len(rest):
-            distances = np.bitwise_count(unsigned[frontier, None] ^ unsigned[rest])
-            close = (distances <= max_distance).any(axis=0)
-            frontier, rest = rest[close], rest[~close]
-            least[frontier] = root
-    return least
+def _least_connected(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
+    """Each member as `node`, with the least `parent` that close pairs in its bucket lead to.
+
+    In a large corpus most buckets are small and shared by chance, so many are compared at once:
+    laid end to end by size, each member meets the one that stands `gap` places after it.
+    """
+    sizes = buckets.value_lengths().to_numpy()
+    members, bucket = buckets.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((members, bucket, sizes[bucket]))
+    members, bucket, least = members[order], bucket[order], np.arange(len(members))
+    unsigned, gaps = members.view(np.uint64), np.arange(1, sizes.max())
+    for gap, start in zip(gaps, np.searchsorted(sizes[bucket], gaps, "right")):
+        distances = np.bitwise_count(unsigned[start:-gap] ^ unsigned[start + gap :])
+        close = start + np.flatnonzero(distances <= max_distance)
+        close = close[bucket[close] == bucket[close + gap]]
+        _unite(least, close, close + gap)
+    return pa.record_batch({"node": members, "parent": members[_roots(least, least)]})
+
+
+def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the trees of each pair of places under the lesser of their roots."""
+    while len(left):
+        left, right = _roots(parents, left), _roots(parents, right)
+        left, right = left[left != right], right[left != right]
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+
+
+def _roots(parents: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The root above each place. The paths are halved on the way."""
+    places = parents[places]
+    while (places != (above := parents[parents[places]])).any():
+        parents[places] = above
+        places = above
+    return places

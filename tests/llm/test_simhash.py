@@ -1,13 +1,14 @@
 """SimHash groups against comparing all pairs."""
 
 import re
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from gridlake.llm import components
+from gridlake.llm import components, simhash
 from gridlake.llm.queries import near_duplicate_report, read_table
 from gridlake.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import plan_of
@@ -55,6 +56,14 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, max_distance, bucket
     assert dict(tuples(roots)) == {value: root for value, root in least.items() if value != root}
 
 
+def test_the_links_of_a_bucket_do_not_depend_on_the_buckets_beside_it():
+    random = Random(7)
+    buckets = [random.sample(range(-128, 128), random.choice([2, 3, 9, 70])) for _ in range(200)]
+    links = simhash._least_connected(pa.array(buckets)[1:], max_distance=1).to_pydict()
+    expected = [least_reachable(dict(zip(bucket, bucket)), 1).items() for bucket in buckets[1:]]
+    assert sorted(zip(links["node"], links["parent"])) == sorted(chain(*expected))
+
+
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     nodes, passes, move_up = Random(3).sample(range(500), 500), [], components._move_up
     monkeypatch.setattr(components, "_move_up", lambda links: passes.append(1) or move_up(links))
