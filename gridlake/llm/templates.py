@@ -27,8 +27,6 @@ from gridlake.llm.template_syntax import (
 )
 
 _FUNCTIONS = {
-    "or": lambda left, right: left or right,
-    "and": lambda left, right: left and right,
     "not": operator.not_,
     "==": operator.eq,
     "!=": operator.ne,
@@ -165,6 +163,11 @@ def _fold_expression(expression: Expression, names: Mapping[str, Expression]) ->
     match expression:
         case Variable(name) if name in names:
             return names[name]
+        case Apply("and" | "or" as function, operands):
+            left, right = (_fold_expression(operand, names) for operand in operands)
+            if not isinstance(left, Constant):
+                return Apply(function, (left, right))
+            return left if bool(left.value) == (function == "or") else right
         case Apply(function, operands) if function in _FUNCTIONS:
             operands = tuple(_fold_expression(operand, names) for operand in operands)
             if not all(isinstance(operand, Constant) for operand in operands):
@@ -237,6 +240,11 @@ def _generate_expression(expression: Expression) -> Callable[[_Scope], object]:
             return lambda scope: value
         case Variable(name):
             return operator.itemgetter(name)
-    function = _FUNCTIONS[expression.function]
     operands = [_generate_expression(operand) for operand in expression.operands]
+    match expression.function, operands:
+        case "and", [left, right]:
+            return lambda scope: left(scope) and right(scope)
+        case "or", [left, right]:
+            return lambda scope: left(scope) or right(scope)
+    function = _FUNCTIONS[expression.function]
     return lambda scope: function(*(operand(scope) for operand in operands))

@@ -24,6 +24,7 @@ def each(body: str) -> str:
         ("{{ loop.index0 + 1 ~ '/' ~ loop.length }} ", "1/3 2/3 3/3 "),
         ("{% if loop.first %}a{% elif not loop.last %}b{% else %}c{% endif %}", "abc"),
         ("{% if 's' in m.role and (loop.index % 2 == 0 or false) %}x{% endif %}", "x"),
+        ("{{ loop.index0 and 5 % loop.index0 }}{{ loop.first or 5 % loop.index0 }}", "0True0011"),
         ("{% if m.content | length >= 4 %}y{% endif %}", "yy"),
         (" \n {{- '}}\\n' -}} \n {# it's {{ nothing }} #}", "}}\n" * 3),
     ],
@@ -42,6 +43,11 @@ def test_constants_are_folded_and_dead_branches_dropped():
     )
 
 
+def test_a_constant_settles_the_condition_that_it_opens():
+    source = each("{% if prompt and loop.last %}>{% endif %}{{ prompt or m.role }}")
+    assert ChatTemplate(source, [], prompt=False).tree == (Loop("m", (Output(Variable("role")),)),)
+
+
 @pytest.mark.parametrize(
     "source",
     [
