@@ -28,7 +28,7 @@ from gridlake.llm.columns import text_or_empty
 from gridlake.llm.encoding import TextEncoder
 from gridlake.llm.portions import PORTION_BYTES, in_portions
 from gridlake.llm.shards import ShardReader, write_shard
-from gridlake.operators.groups import with_keys_of
+from gridlake.operators.groups import TASK_ROWS, split_by_size, with_keys_of
 from gridlake.sources import files
 
 _INDEX = "doc_id long, shard int, file string, frame int, n_tokens long"
@@ -42,22 +42,21 @@ def write_token_files(
     tokenizer_file: str | os.PathLike,
     end_id: int = 0,
     shard_bytes: int = 128 * 2**20,
+    task_rows: int = TASK_ROWS,
 ) -> None:
     """Encode every text, append `end_id`, and write the ids by ascending `doc_id` to a new folder.
 
     `tokenizer_file` is a JSON file of the tokenizers library. A shard takes about `shard_bytes` of
     text, or less if cores would stay idle. A null or empty text is just the end id. Null ids come
     first, rows that share an id are ordered by a hash of their text, and repeated rows are each
-    written. Other columns are ignored. An empty table gives a folder without shards.
+    written, over several shards if there are more than `task_rows`. Other columns are ignored. An
+    empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / shard_bytes))
-    order = "doc_id", F.xxhash64("text")
-    ordered = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+    ordered = _in_shards(texts, shard_bytes, task_rows)
 
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     write = partial(_write_partition, files.uri_of(spark, f"{folder}/tokens"), definition, end_id)
@@ -95,6 +94,42 @@ def read_token_files(
     )
 
 
+def _in_shards(texts: DataFrame, shard_bytes: int, task_rows: int) -> DataFrame:
+    """The texts in their order, in one partition per shard, among rows whose text is null.
+
+    Spark makes ranges of equal numbers of rows. Each text brings one such empty row for each mean
+    length that it has, so that a range of ids with long texts is cut into more shards.
+    """
+    n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(cores, math.ceil((n_bytes or 1) / shard_bytes))
+
+    weight = (F.length("text") * (n_rows / (n_bytes or 1))).cast("int")
+    keyed = _number_repeats(texts, task_rows).withColumn("hash", F.xxhash64("text"))
+    weighted = keyed.withColumn("slot", F.explode(F.sequence(F.lit(0), weight)))
+    weighted = weighted.withColumn("text", F.when(F.col("slot") == 0, F.col("text")))
+    order = "doc_id", "hash", "repeat"
+    ordered = weighted.drop("slot").repartitionByRange(n_shards, *order)
+    return ordered.sortWithinPartitions(*order).select("doc_id", "text")
+
+
+def _number_repeats(texts: DataFrame, task_rows: int) -> DataFrame:
+    """Add `repeat`, which tells equal rows apart where their id has more than `task_rows` rows.
+
+    They are counted and made anew, because a random number would change when a task is repeated.
+    """
+    few, many = split_by_size(texts, ["doc_id"], task_rows)
+    few = few.withColumn("repeat", F.lit(0))
+    if many is None:
+        return few
+    first = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(task_rows)))
+    runs = many.groupBy("doc_id", "text").count().withColumn("first", first)
+    # With a fixed number, Spark does not merge partitions that are about to grow.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeat = F.explode(F.sequence("first", F.least(F.col("first") + task_rows, "count") - 1))
+    return few.union(runs.repartition(partitions, *runs.columns).select("doc_id", "text", repeat))
+
+
 @contextmanager
 def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """Within the block, send tasks few texts at a time, unless the session has its own limit."""
@@ -115,7 +150,8 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
 def _write_partition(
     folder_uri: str, definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = ((doc_id.as_py(), text.as_py()) for batch in batches for doc_id, text in zip(*batch))
+    cells = chain.from_iterable(zip(*batch) for batch in batches)
+    rows = ((doc_id.as_py(), text.as_py()) for doc_id, text in cells if text.is_valid)
     if (first := next(rows, None)) is None:
         return
     # Spark already runs a task on every core.

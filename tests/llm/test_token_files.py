@@ -3,6 +3,7 @@
 import io
 import struct
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -107,3 +108,28 @@ def test_odd_rows_come_back_in_order_and_on_request(spark, tmp_path, tokenizer_f
 def test_an_existing_folder_is_refused(spark, tmp_path, tokenizer_file):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ["a"]), str(tmp_path), tokenizer_file)
+
+
+def shard_sizes(spark, folder: str) -> list[int]:
+    return [size for (size,) in tuples(spark.read.parquet(f"{folder}/manifest"), "n_tokens")]
+
+
+def test_neighbouring_long_texts_do_not_pile_up_in_one_shard(spark, tmp_path, tokenizer_file):
+    folder, texts = str(tmp_path / "tokens"), ["a"] * 2_000 + [" a" * 5_000] * 80
+    write_token_files(documents(spark, texts), folder, tokenizer_file, shard_bytes=100_000)
+    sizes = shard_sizes(spark, folder)
+    assert sum(sizes) == 2_000 * 2 + 80 * 5_001
+    assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize("repeated", [(5, "b"), (None, None)])
+def test_a_much_repeated_row_is_spread_over_shards(spark, tmp_path, tokenizer_file, repeated):
+    folder, rows = str(tmp_path / "tokens"), [repeated] * 1_001 + [(5, "c"), (6, "d")]
+    docs = frame(spark, "doc_id long, text string", rows)
+    write_token_files(docs, folder, tokenizer_file, shard_bytes=250, task_rows=100)
+    assert max(sizes := shard_sizes(spark, folder)) < sum(sizes) / 3
+
+    decode = Tokenizer.from_file(str(tokenizer_file)).decode
+    stored = tuples(read_token_files(spark, folder), "start", "doc_id", "token_ids")
+    assert [doc_id for _, doc_id, _ in stored] == [doc_id for doc_id, _ in rows]
+    assert Counter((doc_id, decode(ids[:-1]) or None) for _, doc_id, ids in stored) == Counter(rows)
