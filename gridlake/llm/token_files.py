@@ -102,7 +102,8 @@ def _in_shards(texts: DataFrame, shard_bytes: int, task_rows: int) -> DataFrame:
     """
     n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, math.ceil((n_bytes or 1) / shard_bytes))
+    # Every core gets as many shards, so that the job does not wait for an odd one at the end.
+    n_shards = cores * math.ceil((n_bytes or 1) / (cores * shard_bytes))
 
     weight = (F.length("text") * (n_rows / (n_bytes or 1))).cast("int")
     keyed = _number_repeats(texts, task_rows).withColumn("hash", F.xxhash64("text"))
