@@ -1,7 +1,9 @@
 """Finding benchmark passages in a corpus with an Aho-Corasick automaton.
 
-Every window of consecutive words of a question or answer goes into one automaton, which each task
-runs once over each normalised text. The corpus is neither exploded nor shuffled.
+Questions and answers are cut into pieces of half a window, so that every window of consecutive
+words holds a whole piece. The pieces go into one automaton, which each task runs once over each
+normalised text, and only the windows around a match are looked up. So the automaton is no larger
+than the benchmark, no window is missed, and the corpus is neither exploded nor shuffled.
 """
 
 import re
@@ -10,11 +12,18 @@ from functools import partial
 
 import ahocorasick
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.columns import PLAIN_WORD, keeping_columns, per_text, unused_name, with_fields
-from gridlake.runtime import LoopState
+from gridlake.llm.columns import (
+    PLAIN_WORD,
+    keeping_columns,
+    per_text,
+    row_key,
+    unused_name,
+    with_fields,
+)
+from gridlake.runtime import Journal, materialize
 
 _FINDINGS = """struct<
     n_words: long, n_hit: long, item_ids: array<string>,
@@ -25,6 +34,9 @@ _NORMAL_BYTES = bytes(
     byte if re.fullmatch(PLAIN_WORD, chr(byte)) else ord(" ") for byte in range(256)
 ).lower()
 
+# The memory allowed for a node of the automaton, and for a window beside its text.
+_NODE_BYTES, _WINDOW_BYTES = 80, 180
+
 
 def find_contamination(
     docs: DataFrame,
@@ -32,7 +44,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    max_nodes: int = 4_000_000,
+    max_bytes: int = 256 * 2**20,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated` to each document.
 
@@ -46,19 +58,26 @@ def find_contamination(
     Null and empty texts and fields have no words. An item with a null id still hits, but is not
     listed; repeated items count once. An empty benchmark contaminates nothing.
 
-    The automaton is broadcast, so it is closed at `max_nodes`, about 50 bytes each. A larger
-    benchmark takes one more pass over the corpus for each further automaton, with the same result.
+    The automaton is broadcast with its windows, so it is closed at `max_bytes`, where a word
+    counts about 750. Each further one reads the corpus once more and stores only its hits, which
+    are joined back by `doc_id` and text. The result is the same.
     """
-    found, state = unused_name(docs, "found"), LoopState()
-    scanned = docs.withColumn(found, F.lit(None).cast(_FINDINGS))
-    for number, automaton in enumerate(_automata(_windows(benchmark, fields, window), max_nodes)):
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(automaton))
-        earlier = state.advance(scanned) if number else scanned
-        scanned = earlier.withColumn(found, per_text(scan, _FINDINGS, F.col(found)))
-
-    n_hit = F.col("n_hit")
-    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
-    return with_fields(scanned, F.col(found)).drop(found).withColumn("contaminated", contaminated)
+    indexes = _indexes(_texts(benchmark, fields), window, max_bytes)
+    shared = map(docs.sparkSession.sparkContext.broadcast, indexes)
+    first, journal, n_others = next(shared), Journal(), 0
+    for n_others, index in enumerate(shared, start=1):
+        scanned = docs.select(row_key().alias("key"), _findings(index).alias("found"))
+        journal.add(scanned.where("found.n_hit > 0"))
+
+    if n_others:
+        key, earlier = unused_name(docs, "key"), unused_name(docs, "found")
+        hits = journal.read().groupBy("key").agg(F.collect_set("found")).toDF(key, earlier)
+        marked = docs.withColumn(key, row_key()).join(materialize(hits), key, "left")
+        found = with_fields(marked, _findings(first, F.col(earlier))).drop(key, earlier)
+    else:
+        found = with_fields(docs, _findings(first))
+    n_hit, n_words = F.col("n_hit"), F.col("n_words")
+    return found.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * n_words))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: object) -> DataFrame:
@@ -77,49 +96,85 @@ def _spaced(words: Sequence[bytes]) -> str:
     return (b" %b " % b" ".join(words)).decode("latin-1")
 
 
-def _windows(
-    benchmark: DataFrame, fields: Sequence[str], window: int
-) -> Iterator[tuple[list[bytes], str | None]]:
+def _texts(benchmark: DataFrame, fields: Sequence[str]) -> Iterator[tuple[str | None, bytes]]:
     texts = F.explode(F.array(*(F.col(field).cast("binary") for field in fields))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).where("text IS NOT NULL")
-    for item_id, text in items.toLocalIterator():
+    items = benchmark.select(F.col("item_id").cast("string"), texts)
+    return items.where("text IS NOT NULL").toLocalIterator()
+
+
+class _Index:
+    """The items that each window is from, and an automaton with one piece of every window."""
+
+    def __init__(self, window: int) -> None:
+        self._window, self._piece = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._items: dict[bytes, list[str | None]] = {}
+        self.n_bytes = 0
+
+    def add(self, words: list[bytes], first: int, item_id: str | None) -> None:
+        """Enter the window that starts at word `first` of an item's `words`."""
+        window = words[first : first + self._window]
+        piece = window[-first % self._piece :][: self._piece]
+        piece = piece if len(window) == self._window else window
+        if self._automaton.add_word(pattern := _spaced(piece), len(piece)):
+            self.n_bytes += _NODE_BYTES * len(pattern)
+        self._items.setdefault(joined := b" ".join(window), []).append(item_id)
+        self.n_bytes += _WINDOW_BYTES + len(joined)
+
+    def closed(self) -> "_Index":
+        """This index, ready for `find`."""
+        self._automaton.make_automaton()
+        return self
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
+        """The first word and the end of every occurring window, and the ids of their items."""
+        hits, windows = [], set()
+        for first, end in self._candidates(words) if self._items else ():
+            if (joined := b" ".join(words[first:end])) in self._items:
+                hits.append((first, end))
+                windows.add(joined)
+        return hits, set().union(*map(self._items.get, windows))
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Each match, which may be all of a short item, and once each the windows around them."""
+        spaced, end, counted, untried = _spaced(words), 0, 0, 0
+        for last_space, length in self._automaton.iter(spaced):
+            end += spaced.count(" ", counted, last_space)
+            counted = last_space
+            yield end - length, end
+            if length == self._piece:
+                last = min(end - length, len(words) - self._window)
+                for first in range(max(end - self._window, untried), last + 1):
+                    yield first, first + self._window
+                    untried = first + 1
+
+
+def _indexes(
+    texts: Iterator[tuple[str | None, bytes]], window: int, max_bytes: int
+) -> Iterator[_Index]:
+    """At least one index. Together they hold every window of the items' `texts`."""
+    index = _Index(window)
+    for item_id, text in texts:
         words = _words(bytes(text))
-        for at in range(max(len(words) - window + 1, bool(words))):
-            yield words[at : at + window], item_id
-
-
-def _automata(
-    windows: Iterator[tuple[list[bytes], str | None]], max_nodes: int
-) -> Iterator[ahocorasick.Automaton]:
-    """At least one automaton. Each maps a window to its number of words and its items' ids."""
-    automaton, nodes = ahocorasick.Automaton(), 0
-    for words, item_id in windows:
-        pattern = _spaced(words)
-        if nodes >= max_nodes:
-            automaton.make_automaton()
-            yield automaton
-            automaton, nodes = ahocorasick.Automaton(), 0
-        if pattern not in automaton:
-            automaton.add_word(pattern, (len(words), set()))
-        automaton.get(pattern)[1].add(item_id)
-        nodes += len(pattern)
-    automaton.make_automaton()
-    yield automaton
-
-
-def _scan(automaton: Broadcast, text: bytes, earlier: dict | None) -> tuple:
-    """The findings of one automaton, merged with those of the `earlier` ones."""
-    words = _words(text)
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
+        for first in range(max(len(words) - window + 1, bool(words))):
+            if index.n_bytes >= max_bytes:
+                yield index.closed()
+                index = _Index(window)
+            index.add(words, first, item_id)
+    yield index.closed()
 
-    if len(automaton.value):
-        spaced, end_word, counted = _spaced(words), 0, 0
-        for last_space, (length, items) in automaton.value.iter(spaced):
-            end_word += spaced.count(" ", counted, last_space)
-            counted = last_space
-            hits.append((end_word - length, end_word))
-            item_ids |= items
+
+def _findings(index: Broadcast, *earlier: Column) -> Column:
+    return per_text(partial(_scan, index), _FINDINGS, *earlier)
+
+
+def _scan(index: Broadcast, text: bytes, earlier: list[dict] | None = None) -> tuple:
+    """The findings of one index, merged with those of the `earlier` ones."""
+    words = _words(text)
+    hits, item_ids = index.value.find(words)
+    for found in earlier or ():
+        hits += [(span["first_word"], span["end_word"]) for span in found["spans"]]
+        item_ids.update(found["item_ids"])
 
     stretches = _merge(hits)
     n_hit = sum(end - first for first, end in stretches)

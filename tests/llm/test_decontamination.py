@@ -1,7 +1,10 @@
 """Benchmark decontamination. The questions and answers are made up for the tests."""
 
+from random import Random
+
 import pytest
 
+from gridlake import runtime
 from gridlake.llm.decontamination import find_contamination
 from tests.comparison import plan_of
 from tests.llm.corpus import documents, prose
@@ -34,14 +37,54 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert [flag for _, flag in tuples(found, "doc_id", "contaminated")] == [True, *[False] * 3]
 
 
-@pytest.mark.parametrize("max_nodes", [1_000_000, 5])
-def test_overlapping_repeated_and_nameless_items_in_one_automaton_or_several(spark, max_nodes):
+@pytest.mark.parametrize("max_bytes", [1_000_000, 5])
+def test_overlapping_repeated_and_nameless_items_in_one_automaton_or_several(spark, max_bytes):
     items = [(9, "a b"), (9, "a b"), (10, "b a"), (None, "c"), (11, "..."), (12, None), (13, "e")]
     docs = documents(spark, ["a b a b d c"])
-    found = find_contamination(docs, frame(spark, ITEM, items), max_nodes=max_nodes)
+    found = find_contamination(docs, frame(spark, ITEM, items), max_bytes=max_bytes)
     assert tuples(found, "n_words", "n_hit", "item_ids") == [(6, 5, ["10", "9"])]
 
 
+@pytest.mark.parametrize("window", [1, 2, 6, 13])
+def test_pieces_find_what_trying_every_window_finds(spark, window):
+    random = Random(window)
+    items = [random.choices("abcd", k=length) for length in (3, 7, 12, 13, 14, 20, 27, 40)]
+    texts = [
+        [*random.choices("abe", k=n % 9), *item[random.randrange(len(item)) :][: n % 19], "a"]
+        for n, item in enumerate(items * 100)
+    ]
+
+    def by_trying(words: list[str]) -> tuple[int, list[str]]:
+        hits = [
+            (str(number), range(at, at + length))
+            for number, item in enumerate(items)
+            for length in [min(window, len(item))]
+            for first in range(len(item) - length + 1)
+            for at in range(len(words))
+            if words[at : at + length] == item[first : first + length]
+        ]
+        return len(set().union(*(span for _, span in hits))), sorted({name for name, _ in hits})
+
+    benchmark = frame(spark, ITEM, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, [*map(" ".join, texts)]), benchmark, window=window)
+    expected = [(n, *by_trying(words)) for n, words in enumerate(texts)]
+    assert tuples(found, "doc_id", "n_hit", "item_ids") == expected
+
+
+def test_further_automata_store_hits_and_never_the_corpus(spark, monkeypatch):
+    stored, write = [], runtime._write_and_reopen
+    monkeypatch.setattr(
+        runtime, "_write_and_reopen", lambda rows, path: stored.append(rows) or write(rows, path)
+    )
+    item = prose(300, seed=1)
+    docs = documents(spark, [item, item[500:1_500], *(prose(30, n) for n in range(2, 50))])
+    docs, benchmark = docs.union(docs), frame(spark, ITEM, [(1, item)])
+    in_one = tuples(find_contamination(docs, benchmark, max_bytes=300 * 1_000).drop("spans"))
+    assert not stored
+    assert tuples(find_contamination(docs, benchmark, max_bytes=80_000).drop("spans")) == in_one
+    assert stored and all("text" not in rows.columns and rows.count() <= 4 for rows in stored)
+
+
 def test_an_empty_benchmark_hits_nothing_and_no_scan_shuffles(spark):
     found = find_contamination(documents(spark, ["a b"]), frame(spark, ITEM, []))
     assert tuples(found, "n_words", "n_hit", "contaminated") == [(2, 0, False)]
