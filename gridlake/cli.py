@@ -9,9 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from gridlake.catalog import named_queries
+from gridlake.plans.etl.delivery import deliver
 from gridlake.plans.etl.fetch import fetch
-from gridlake.plans.etl.gate import publish_checked
-from gridlake.plans.etl.gold import rebuild_gold
+from gridlake.plans.etl.gate import publish_checked, publish_silver
 from gridlake.plans.etl.maintenance import compact, reload_zone
 from gridlake.plans.etl.mirroring import repair_mirror
 from gridlake.plans.etl.resampling import store_resampled
@@ -27,6 +27,7 @@ from gridlake.streaming.layers import catch_up
 TOKEN_VARIABLE = "GRIDLAKE_TOKEN"
 
 _STRICT = {"action": "store_true", "help": "fail on unsound input instead of setting it aside"}
+_CHECKED = {"action": "store_true", "help": "build Gold only from the days that `publish` passes"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,14 +49,14 @@ def _run(options: Namespace) -> None:
     if options.incremental:
         may_be_repeat = bool(options.responses or options.run_id)
         ingest(lake, responses, options.zones, skip_landed=may_be_repeat)
-        catch_up(lake)
+        catch_up(lake, checked=options.checked)
     else:
-        run(lake, responses, options.zones, strict=options.strict)
+        run(lake, responses, options.zones, strict=options.strict, checked=options.checked)
 
 
 def _replay(options: Namespace) -> None:
     """Rebuild Silver and Gold from all of Bronze, without fetching."""
-    replay(_open_lake(options), strict=options.strict)
+    replay(_open_lake(options), strict=options.strict, checked=options.checked)
 
 
 def _reload(options: Namespace) -> None:
@@ -64,7 +65,7 @@ def _reload(options: Namespace) -> None:
     lake.zone_names().recover()
     for signal in SIGNALS:
         dates = reload_zone(lake.bronze(signal).read(), lake, signal, options.zone)
-        rebuild_gold(lake, signal, dates)
+        publish_silver(lake, signal, dates, checked=options.checked)
 
 
 def _compact(options: Namespace) -> None:
@@ -79,7 +80,13 @@ def _publish(options: Namespace) -> None:
     lake = _open_lake(options)
     lake.zone_names().recover()
     silver = {signal: lake.silver(signal).read() for signal in SIGNALS}
-    publish_checked(silver, lake.zone_names().read(), lake, strict=options.strict)
+    publish_checked(silver, lake.zone_names().read(), lake, dates=None, strict=options.strict)
+
+
+def _deliver(options: Namespace) -> None:
+    """Write each history of a response log to a JSON file of its own, unless it has one."""
+    lake = _open_lake(options)
+    deliver(_responses(lake, options), lake, options.output)
 
 
 def _resample(options: Namespace) -> None:
@@ -132,13 +139,16 @@ def _parser() -> ArgumentParser:
     on_lake = ArgumentParser(add_help=False)
     on_lake.add_argument("--data-root", required=True, help="the folder or URI of the lake")
     on_lake.add_argument("--mirror-format", help="keep each table in this format too: delta")
-    _add_run_options(command("run", _run, on_lake))
-    command("replay", _replay, on_lake).add_argument("--strict", **_STRICT)
-    command("reload", _reload, on_lake).add_argument("--zone", required=True, help="its code")
+    to_gold = ArgumentParser(add_help=False, parents=[on_lake])
+    to_gold.add_argument("--checked", **_CHECKED)
+    _add_run_options(command("run", _run, to_gold))
+    command("replay", _replay, to_gold).add_argument("--strict", **_STRICT)
+    command("reload", _reload, to_gold).add_argument("--zone", required=True, help="its code")
     command("compact", _compact, on_lake)
     command("publish", _publish, on_lake).add_argument("--strict", **_STRICT)
     command("resample", _resample, on_lake)
     command("sync", _sync, on_lake)
+    _add_deliver_options(command("deliver", _deliver, on_lake))
     _add_query_options(command("query", _query))
     command("list", _list)
     return parser
@@ -159,6 +169,11 @@ def _add_run_options(command: ArgumentParser) -> None:
     mode.add_argument("--strict", **_STRICT)
 
 
+def _add_deliver_options(command: ArgumentParser) -> None:
+    command.add_argument("--responses", required=True, help="a Parquet log of responses")
+    command.add_argument("--output", required=True, help="the folder that consumers read")
+
+
 def _add_query_options(command: ArgumentParser) -> None:
     command.add_argument("name", choices=named_queries(), metavar="NAME", help="as `list` shows it")
     command.add_argument("--data-dir", required=True, help="the folder of the input tables")

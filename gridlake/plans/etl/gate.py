@@ -12,12 +12,12 @@ from gridlake.operators.groups import join_back, without_keys_of
 from gridlake.operators.latest import keep_latest
 from gridlake.operators.names import with_zone_names
 from gridlake.operators.triage import require_none
-from gridlake.plans.etl.gold import read_flow_reports, store_reports
+from gridlake.plans.etl.gold import read_flow_reports, rebuild_gold, store_reports
 from gridlake.runtime import materialize, releasing_scratch, run_together
 from gridlake.schemas import DATE, DATE_PARTS, FLOWS, MIX, SIGNALS, STRING, Signal, struct
 from gridlake.sources.inputs import read_input, read_readings
 from gridlake.sources.lake import Lake
-from gridlake.sources.tables import Dates, Table
+from gridlake.sources.tables import Dates, Table, WriteReport
 
 _GROUP = ["zone", "date"]
 
@@ -51,35 +51,54 @@ def judge_days(hours: DataFrame, signal: Signal) -> DataFrame:
 
 @releasing_scratch()
 def publish_checked(
-    readings: Mapping[Signal, DataFrame], lookup: DataFrame, lake: Lake, *, strict: bool = False
-) -> None:
+    readings: Mapping[Signal, DataFrame],
+    lookup: DataFrame,
+    lake: Lake,
+    dates: Dates | None = (),
+    *,
+    strict: bool = False,
+) -> list[WriteReport]:
     """Judge every zone-day, then build Gold from those that pass and quarantine the others.
 
     `readings` may hold old versions, and must have all zones on the dates that they cover. Those
-    dates are replaced throughout, so a rerun releases days that now pass and withdraws days that
-    now fail. `strict` raises `DataQualityError` for a held day once the verdicts are stored, and
-    publishes nothing.
+    dates and `dates`, `None` being all, are replaced throughout, so a rerun releases days that now
+    pass and withdraws days that now fail. `strict` raises `DataQualityError` for a held day once
+    the verdicts are stored, and publishes nothing. Returns what the Gold tables were given.
     """
 
-    def judge(signal: Signal) -> tuple[Signal, DataFrame, Dates]:
+    def judge(signal: Signal) -> tuple[Signal, DataFrame, Dates | None]:
         hours = materialize(keep_latest(readings[signal], signal.key, ["ingestion_timestamp"]))
-        report = verdicts(lake, signal).replace(judge_days(hours, signal), derived_from=hours)
+        days = judge_days(hours, signal)
+        covered = verdicts(lake, signal).replace(days, dates, derived_from=hours).dates
         if strict:
-            require_none(_failures(lake, signal, report.dates), f"A day of {signal.name} is held")
-        return signal, hours.withColumn("date", utc_date("datetime")), report.dates
+            require_none(_failures(lake, signal, covered), f"A day of {signal.name} is held")
+        replaced = None if dates is None else covered.union(dates)
+        return signal, hours.withColumn("date", utc_date("datetime")), replaced
 
-    def publish(signal: Signal, hours: DataFrame, dates: Dates) -> None:
-        failures = materialize(_failures(lake, signal, dates))
+    def publish(signal: Signal, hours: DataFrame, replaced: Dates | None) -> list[WriteReport]:
+        failures = materialize(_failures(lake, signal, replaced))
         held = join_back(hours, failures, _GROUP).where("broken IS NOT NULL")
         passed = without_keys_of(hours, failures, _GROUP)
-        run_together(
+        _, reports = run_together(
             lake.spark,
-            partial(held_readings(lake, signal).replace, held, dates, derived_from=failures),
-            partial(store_reports, passed, lookup, lake, signal, dates),
+            partial(held_readings(lake, signal).replace, held, replaced, derived_from=failures),
+            partial(store_reports, passed, lookup, lake, signal, replaced),
         )
+        return reports
 
     judged = run_together(lake.spark, *(partial(judge, signal) for signal in readings))
-    run_together(lake.spark, *(partial(publish, *found) for found in judged))
+    published = run_together(lake.spark, *(partial(publish, *found) for found in judged))
+    return [report for reports in published for report in reports]
+
+
+def publish_silver(
+    lake: Lake, signal: Signal, dates: Dates | None = None, *, checked: bool
+) -> list[WriteReport]:
+    """Rebuild Gold from stored Silver, on `dates` or on all; if `checked`, only from sound days."""
+    if not checked:
+        return rebuild_gold(lake, signal, dates)
+    hours, lookup = lake.silver(signal).read(dates), lake.zone_names().read()
+    return publish_checked({signal: hours}, lookup, lake, dates)
 
 
 def describe_gate(lake: Lake, lookup: DataFrame) -> DataFrame:
@@ -107,5 +126,5 @@ def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_gate(lake, lookup)
 
 
-def _failures(lake: Lake, signal: Signal, dates: Dates) -> DataFrame:
+def _failures(lake: Lake, signal: Signal, dates: Dates | None) -> DataFrame:
     return verdicts(lake, signal).read(dates).where("broken <> ''")

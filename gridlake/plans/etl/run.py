@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.energy import generation, per_source
 from gridlake.operators.daily import Zones, is_among_zones
-from gridlake.plans.etl.gold import read_flow_reports, rebuild_gold
+from gridlake.plans.etl.gate import publish_silver
+from gridlake.plans.etl.gold import read_flow_reports
 from gridlake.plans.etl.landing import land
 from gridlake.plans.etl.silver import build_silver
 from gridlake.plans.etl.zones import store_zone_names
@@ -24,7 +25,12 @@ from gridlake.sources.tables import WriteReport
 
 
 def run(
-    lake: Lake, responses: DataFrame, zones: Zones = None, *, strict: bool = False
+    lake: Lake,
+    responses: DataFrame,
+    zones: Zones = None,
+    *,
+    strict: bool = False,
+    checked: bool = False,
 ) -> list[WriteReport]:
     """Take provider responses all the way to Gold, and report what the five tables were given.
 
@@ -34,9 +40,10 @@ def run(
         zones: Land only the responses for these zones. The tables are always rebuilt from all
             of Bronze, because every zone shares their partitions.
         strict: Fail on a rejected response or a malformed time instead of setting it aside.
+        checked: Keep the zone-days that fail `publish_checked` out of Gold.
     """
     ingest(lake, responses, zones, strict=strict)
-    return replay(lake, strict=strict)
+    return replay(lake, strict=strict, checked=checked)
 
 
 def ingest(
@@ -57,7 +64,11 @@ def ingest(
 
 
 def replay(
-    lake: Lake, archive: Mapping[Signal, DataFrame] | None = None, *, strict: bool = False
+    lake: Lake,
+    archive: Mapping[Signal, DataFrame] | None = None,
+    *,
+    strict: bool = False,
+    checked: bool = False,
 ) -> list[WriteReport]:
     """Rebuild the two Silver and three Gold tables from retained Bronze and the stored names.
 
@@ -69,7 +80,7 @@ def replay(
         gold = []
 
         def build_gold() -> None:
-            gold.extend(rebuild_gold(lake, signal))
+            gold.extend(publish_silver(lake, signal, checked=checked))
 
         silver = build_silver(payloads, lake, signal, strict=strict, afterwards=build_gold)
         return [silver, *gold]

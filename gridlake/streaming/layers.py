@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.functions.energy import sum_or_zero
 from gridlake.functions.times import is_among_dates, parse_instant, utc_date
 from gridlake.operators.groups import distinct_dates
-from gridlake.plans.etl.gold import read_flow_reports, rebuild_gold
+from gridlake.plans.etl.gate import publish_silver
+from gridlake.plans.etl.gold import read_flow_reports
 from gridlake.plans.etl.landing import history_responses, land
 from gridlake.plans.etl.run import gold_figures, ingest
 from gridlake.plans.etl.silver import merge_into_silver
@@ -38,22 +39,29 @@ def start_landing(responses: DataFrame, lake: Lake, every: str | None = None) ->
 
 
 def start_merging(
-    payloads: DataFrame, lake: Lake, signal: Signal, every: str | None = None, *, gold: bool = True
+    payloads: DataFrame,
+    lake: Lake,
+    signal: Signal,
+    every: str | None = None,
+    *,
+    gold: bool = True,
+    checked: bool = False,
 ) -> StreamingQuery:
     """Merge a stream of payloads into Silver and, with `gold`, rebuild the daily reports it alters.
 
-    `lake.bronze(signal).read_stream()` is such a stream.
+    `lake.bronze(signal).read_stream()` is such a stream. With `checked`, a zone-day enters the
+    reports only once it is whole and sound.
     """
 
     def merge_batch(batch: DataFrame) -> None:
         dates = merge_into_silver(batch, lake, signal)
         if gold:
-            rebuild_gold(lake, signal, dates)
+            publish_silver(lake, signal, dates, checked=checked)
 
     return start(payloads, merge_batch, lake.stream_progress(f"merge_{signal.name}"), every)
 
 
-def catch_up(lake: Lake, bytes_per_batch: int | None = None) -> None:
+def catch_up(lake: Lake, bytes_per_batch: int | None = None, *, checked: bool = False) -> None:
     """Take the Bronze files that have landed since the last call through Silver to Gold.
 
     This gives the figures of a replay for the cost of the new files and the dates they touch.
@@ -63,7 +71,8 @@ def catch_up(lake: Lake, bytes_per_batch: int | None = None) -> None:
     def merge_new_files(signal: Signal) -> None:
         bronze = lake.bronze(signal)
         if bronze.exists():
-            start_merging(bronze.read_stream(bytes_per_batch), lake, signal).awaitTermination()
+            payloads = bronze.read_stream(bytes_per_batch)
+            start_merging(payloads, lake, signal, checked=checked).awaitTermination()
 
     lake.zone_names().recover()
     run_together(lake.spark, partial(merge_new_files, MIX), partial(merge_new_files, FLOWS))

@@ -3,9 +3,10 @@
 import json
 from pathlib import Path
 
+from gridlake import cli
 from gridlake.plans.etl.delivery import deliver
 from gridlake.schemas import RESPONSE
-from tests.rows import data_files, frame, response, tuples
+from tests.rows import data_files, frame, response, tuples, write_rows
 
 FETCHED = 4 * 24 + 8.5 + 0.123456 / 3600
 STEM = "electricity_mix/year=2025/month=01/day=05/20250105T083000123456Z"
@@ -36,3 +37,10 @@ def test_a_name_is_given_once_and_a_repeat_only_fills_in_what_is_missing(spark,
     assert deliver(log(spark, 3, 7), lake, root) == 2
     owners = {name: json.loads(content)["n"] for name, content in data_files(root).items()}
     assert owners == {f"{STEM}.json": 5, f"{STEM}_7.json": 7, f"{STEM}_3.json": 3}
+
+
+def test_the_command_delivers_a_stored_log(lake, tmp_path):
+    stored, root = tmp_path / "log", str(tmp_path / "out")
+    write_rows(stored, RESPONSE, [response(1, "mix", "FR", FETCHED, {"history": []})])
+    cli.main(["deliver", "--data-root", lake.root, "--responses", str(stored), "--output", root])
+    assert list(data_files(root)) == [f"{STEM}.json"]

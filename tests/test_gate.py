@@ -4,10 +4,22 @@ from pathlib import Path
 
 import pytest
 
+from gridlake import cli
 from gridlake.errors import DataQualityError
 from gridlake.plans.etl.gate import describe_gate, held_readings, publish_checked, verdicts
-from gridlake.schemas import FLOW_READING, FLOWS, MIX, MIX_READING, ZONE_NAME
-from tests.rows import DAY, NEXT_DAY, flow_reading, frame, mix_reading, tuples
+from gridlake.schemas import FLOW_READING, FLOWS, MIX, MIX_READING, RESPONSE, ZONE_NAME
+from tests.rows import (
+    DAY,
+    NEXT_DAY,
+    body,
+    entry,
+    flow_reading,
+    frame,
+    mix_reading,
+    response,
+    tuples,
+    write_rows,
+)
 
 HOURLY = {"temporalGranularity": "hourly"}
 
@@ -66,3 +78,30 @@ def test_a_strict_run_stores_the_verdicts_and_no_gold(publish, lake):
         publish(day_of("A"), [flow_reading("A", 0, 9, "import", "B", 1.0) | HOURLY], strict=True)
     assert tuples(verdicts(lake, FLOWS).read()) == [("A", "missing_hours", DAY)]
     assert not Path(lake.root, "gold").exists()
+
+
+@pytest.mark.parametrize("dates", [None, [DAY]])
+def test_a_date_without_readings_loses_its_verdicts_held_rows_and_gold(publish, dates):
+    publish(day_of("A", range(48)) + day_of("B", [0]))
+    assert publish(day_of("A", range(24, 48)), dates=dates) == [
+        ("mix", "A", NEXT_DAY, "", 0, 1, "Aland")
+    ]
+
+
+@pytest.mark.parametrize("mode", [[], ["--incremental"]], ids=["full", "incremental"])
+def test_checked_commands_publish_a_day_only_once_it_is_whole(lake, tmp_path, mode):
+    def command(*arguments: str) -> list[tuple]:
+        cli.main([*arguments, "--checked", "--data-root", lake.root])
+        days = describe_gate(lake, lake.zone_names().read())
+        return tuples(days, "date", "held_rows", "gold_rows")
+
+    def load(number: int, hours: range) -> list[tuple]:
+        sent, log = body("A", [entry(n, mix={"wind": 1}) for n in hours]), tmp_path / f"{number}"
+        write_rows(log, RESPONSE, [response(number, "mix", "A", hours.stop, sent)])
+        return command("run", "--responses", str(log), *mode)
+
+    assert load(1, range(20)) == [(DAY, 20, 0)]
+    assert not Path(lake.root, "gold").exists()
+    completed = [(DAY, 0, 2), (NEXT_DAY, 6, 0)]
+    assert load(2, range(20, 30)) == completed
+    assert command(*(["replay"] if mode else ["reload", "--zone", "A"])) == completed
