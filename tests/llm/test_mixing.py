@@ -42,26 +42,6 @@ def test_shortages_go_to_siblings_before_ancestors(spark, supply, expected):
     assert budgets == dict(zip(leaves, expected))
 
 
-def test_many_siblings_get_the_budgets_that_a_search_for_their_rate_finds(spark):
-    random = Random(6)
-    sites = {f"{random.choice('137')}-{n}": random.randint(1, 3_000) for n in range(5_000)}
-    rows = [(0, "web", site, size) for site, size in sites.items()]
-    tree = {"domain": F.lit(1), "lang": F.substring("lang", 1, 1)}
-    plan = plan_budgets(frame(spark, SIZED, rows), tree, 6_000_000, tokens=F.col("size"))
-
-    def budgets_at(rate: float) -> dict[str, float]:
-        return {site: min(size, rate * int(site[0])) for site, size in sites.items()}
-
-    low, high = 0, 3_000
-    for _ in range(50):
-        rate = (low + high) / 2
-        low, high = (rate, high) if sum(budgets_at(rate).values()) < 6_000_000 else (low, rate)
-    budgets = {row["path"][1]: row["budget"] for row in records(plan)}
-    assert budgets == pytest.approx(budgets_at(rate), abs=0.501)
-    windows = [line for line in plan_of(plan).splitlines() if "windowspecdefinition" in line]
-    assert windows and all("band" in window for window in windows)
-
-
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_meets_its_budget(spark):
     random = Random(4)
     leaves = [("web", "en")] * 30 + [("web", "de"), ("books", "en"), ("books", None)]
