@@ -68,7 +68,7 @@ def test_runs_for_different_zones_share_the_tables(spark, lake):
     assert figures(lake) == expected(FR=10, DE=20)
 
 
-@pytest.mark.parametrize("failing_step", ["build_silver", "rebuild_gold"])
+@pytest.mark.parametrize("failing_step", ["build_silver", "publish_silver"])
 def test_a_restart_after_a_stop_between_layers_adds_no_copy(spark, lake, monkeypatch, failing_step):
     log = frame(spark, RESPONSE, LOG)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
