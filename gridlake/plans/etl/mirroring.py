@@ -4,15 +4,17 @@ A lake with a second format writes that one first and Parquet after it. No trans
 two, so a run that stops in between leaves them apart. The first is then the one to believe.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.energy import generation, or_zero, sum_or_zero
 from gridlake.functions.times import utc_date
 from gridlake.operators.groups import distinct_dates, join_back
+from gridlake.operators.sizing import in_groups, task_count
 from gridlake.plans.defaults import LAST_REFRESH
 from gridlake.plans.etl.silver import as_silver, load_readings
 from gridlake.runtime import materialize, run_together
@@ -21,6 +23,9 @@ from gridlake.sources.inputs import read_readings
 from gridlake.sources.lake import Lake
 from gridlake.sources.tables import Table
 
+# The most zone-days whose numbers are sent to every executor.
+_BROADCAST_ZONE_DAYS = 1_000_000
+
 
 def silver_copies(lake: Lake, signal: Signal) -> list[Table]:
     """A signal's main Silver table, and its Parquet mirror."""
@@ -33,10 +38,51 @@ def compare_copies(lake: Lake, signal: Signal) -> DataFrame:
     """Count the keys of each `date` by how the stored mirror stands to the main table.
 
     They are `missing_rows`, `changed_rows`, `equal_rows`, or `extra_rows` that only the mirror has.
+    Both tables are read in full, but whole rows are shuffled only for the zone-days whose
+    checksums differ. Of the others, the keys are counted.
     """
+    zone_day = F.xxhash64("zone", utc_date("datetime"))
     main, mirror = (table.read().drop(*DATE_PARTS) for table in silver_copies(lake, signal))
     both = main.withColumn("is_main", F.lit(True)).union(mirror.withColumn("is_main", F.lit(False)))
-    variants = both.groupBy(main.columns).agg(
+    apart = materialize(_unequal_checksums(both, zone_day.alias("zone_day")))
+    if apart.count() <= _BROADCAST_ZONE_DAYS:
+        apart = F.broadcast(apart)
+    listed = zone_day == F.col("zone_day")
+
+    compared = _key_states(_by_series_day(both.join(apart, listed, "left_semi"), signal), signal)
+    agreed = _by_series_day(main.join(apart, listed, "left_anti").select(*signal.key), signal)
+    keys = compared.unionByName(agreed.distinct().withColumn("state", F.lit("equal")))
+    counts = (
+        F.count_if(F.col("state") == name).alias(f"{name}_rows")
+        for name in ("missing", "changed", "equal", "extra")
+    )
+    return keys.groupBy("date").agg(*counts)
+
+
+def _unequal_checksums(both: DataFrame, group: Column) -> DataFrame:
+    """The groups in which the two sides differ in their row count or sum of 128-bit row hashes."""
+    names = both.drop("is_main").columns
+    # A hash skips nulls, so it must be told where they stand. JSON tells that within `arrival`.
+    values = [F.to_json(name) if name == "arrival" else F.col(name) for name in names]
+    nulls = [F.isnull(name) for name in names]
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *nulls, *values) for seed in range(2)}
+    # Summed by halves, the hashes cannot overflow.
+    halves = [F.shiftright(h, bits).bitwiseAND(2**32 - 1) for h in hashes for bits in (0, 32)]
+    sign = F.when(F.col("is_main"), 1).otherwise(-1)
+    differs = F.greatest(*(F.sum(sign * amount) != 0 for amount in (F.lit(1), *halves)))
+    groups = both.withColumns(hashes).groupBy(group).agg(differs.alias("differs"))
+    return groups.where("differs").drop("differs")
+
+
+def _by_series_day(rows: DataFrame, signal: Signal) -> DataFrame:
+    """Add `date` and shuffle each series' day as one piece, which compresses well."""
+    series = [name for name in signal.key if name != "datetime"]
+    return in_groups(rows.withColumn("date", utc_date("datetime")), ["date", *series])
+
+
+def _key_states(both: DataFrame, signal: Signal) -> DataFrame:
+    """The `state` of every key, from comparing all columns of its rows on the two sides."""
+    variants = both.groupBy(both.drop("is_main").columns).agg(
         F.count_if("is_main").alias("in_main"), F.count_if(~F.col("is_main")).alias("in_mirror")
     )
     state = (
@@ -45,12 +91,7 @@ def compare_copies(lake: Lake, signal: Signal) -> DataFrame:
         .when(F.bool_or(F.col("in_main") != F.col("in_mirror")), "changed")
         .otherwise("equal")
     )
-    keys = variants.groupBy(*signal.key).agg(state.alias("state"))
-    counts = (
-        F.count_if(F.col("state") == name).alias(f"{name}_rows")
-        for name in ("missing", "changed", "equal", "extra")
-    )
-    return keys.groupBy(utc_date("datetime").alias("date")).agg(*counts)
+    return variants.groupBy("date", *signal.key).agg(state.alias("state"))
 
 
 def repair_mirror(lake: Lake, signal: Signal) -> DataFrame:
@@ -60,10 +101,18 @@ def repair_mirror(lake: Lake, signal: Signal) -> DataFrame:
     differs = F.expr("missing_rows + changed_rows + extra_rows > 0")
     found = materialize(compare_copies(lake, signal).withColumn("repaired", differs))
     dates = distinct_dates(found.where("repaired"), F.col("date"))
-    mirror.replace(main.read(dates), dates)
+    _copy_dates(main, mirror, dates)
     return found
 
 
+def _copy_dates(source: Table, target: Table, dates: list[date | None]) -> None:
+    """Stored files are clustered already. A few dates at a time keep each task's sort small."""
+    cores = source.spark.sparkContext.defaultParallelism
+    batches = min(len(dates), ceil((task_count(source.read(dates)) or cores) / cores))
+    for batch in (dates[first::batches] for first in range(batches)):
+        target.replace(source.read(batch), batch, clustered=True)
+
+
 def silver_mirror_sync(
     spark: SparkSession, data_dir: str, main_format: str = "orc", since: datetime = LAST_REFRESH
 ) -> DataFrame:
@@ -77,7 +126,7 @@ def silver_mirror_sync(
         readings = read_readings(spark, data_dir, signal)
         load_readings(readings.where(F.col("ingestion_timestamp") < since), lake, signal)
         main, mirror = silver_copies(lake, signal)
-        main.replace(as_silver(readings, signal), derived_from=readings)
+        main.replace(as_silver(readings, signal), derived_from=readings, clustered=True)
         found = repair_mirror(lake, signal).drop("extra_rows")
 
         mwh = generation() if signal == MIX else F.col("power_mw")

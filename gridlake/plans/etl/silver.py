@@ -13,6 +13,7 @@ from gridlake.functions.times import date_parts, utc_date
 from gridlake.operators import history
 from gridlake.operators.groups import distinct_dates, with_keys_of, without_keys_of
 from gridlake.operators.latest import keep_latest, summarize_versions
+from gridlake.operators.sizing import in_ranges
 from gridlake.operators.triage import require_none
 from gridlake.plans.defaults import NEW_YEAR
 from gridlake.runtime import materialize, releasing_scratch, run_together
@@ -117,14 +118,19 @@ def _upsert(incoming: DataFrame, dates: list[date | None], lake: Lake, signal: S
 
 
 def as_silver(readings: DataFrame, signal: Signal) -> DataFrame:
-    """The last ingested of the flat `readings` of every key, with Silver's partition columns."""
-    current = keep_latest(readings, signal.key, ["ingestion_timestamp"])
-    return current.withColumns(date_parts("datetime"))
+    """The last ingested of the flat `readings` of every key, with Silver's partition columns.
+
+    One shuffle both brings a key's versions together and clusters the result by date.
+    """
+    place = [*DATE_PARTS, *signal.key]
+    versions = in_ranges(readings.withColumns(date_parts("datetime")), place)
+    return keep_latest(versions, place, ["ingestion_timestamp"])
 
 
 def load_readings(readings: DataFrame, lake: Lake, signal: Signal) -> WriteReport:
     """Start Silver from flat readings that may hold copies and old versions."""
-    return lake.silver(signal).replace(as_silver(readings, signal), derived_from=readings)
+    rows = as_silver(readings, signal)
+    return lake.silver(signal).replace(rows, derived_from=readings, clustered=True)
 
 
 def append_readings(readings: DataFrame, lake: Lake, signal: Signal) -> WriteReport:

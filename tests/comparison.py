@@ -1,6 +1,7 @@
 """Comparing results with SQL, and looking at plans."""
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -25,6 +26,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sized_shuffles(plan: str) -> list[int]:
+    """The partitions of each shuffle whose number Spark may not lower, from the last one back."""
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+
 @contextmanager
 def recording_writes() -> Iterator[list[str]]:
     """The physical plan of every frame that is written within the block, in any thread."""

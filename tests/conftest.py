@@ -59,6 +59,13 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@pytest.fixture
+def small_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sizes tasks so that two kilobytes keep all cores busy, and a small file counts as large."""
+    task_bytes = 2_000 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("gridlake.operators.sizing.TASK_BYTES", task_bytes)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables with three weeks of two dozen zones."""

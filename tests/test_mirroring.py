@@ -1,12 +1,15 @@
 """Repairing a Parquet mirror from its main table."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
 from gridlake.errors import UnsupportedFormatError
+from gridlake.functions.times import date_parts
+from gridlake.plans.etl import mirroring
 from gridlake.plans.etl.mirroring import repair_mirror, silver_copies, silver_mirror_sync
-from gridlake.plans.etl.silver import as_silver
+from gridlake.plans.etl.silver import as_silver, load_readings
 from gridlake.schemas import MIX, MIX_READING
 from gridlake.sources.lake import Lake
 from tests.rows import DAY, NEXT_DAY, data_files, frame, mix_reading, tuples
@@ -35,6 +38,35 @@ def test_only_differing_dates_are_rewritten_and_then_nothing_differs(spark, tmp_
     assert set(tuples(repair_mirror(lake, MIX), "repaired")) == {(False,)}
 
 
+def test_a_load_shuffles_once_and_a_repair_copies_without_a_shuffle(
+    spark, tmp_path, small_tasks, written_plans
+):
+    lake = Lake(spark, str(tmp_path), "orc")
+    main, mirror = silver_copies(lake, MIX)
+    readings = frame(spark, MIX_READING, [mix_reading("FR", hour, 99) for hour in (0, 24, None)])
+    load_readings(readings.where("datetime IS NULL"), Lake(spark, lake.root), MIX)
+    assert written_plans[-1].count("Exchange") == 1
+
+    main.replace(as_silver(readings, MIX))
+    repair_mirror(lake, MIX)
+    assert [plan.count("Exchange") for plan in written_plans[-2:]] == [0, 0]
+    assert tuples(mirror.read()) == tuples(main.read())
+
+
+def test_only_zone_days_that_differ_are_compared_row_by_row(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "orc")
+    shared = [mix_reading(zone, 0, 9, wind=1.0) for zone in ("DE", "DE", "ES", None)]
+    own = [
+        [mix_reading("FR", 0, 9, wind=1.0)],
+        [mix_reading("FR", 0, 9, solar=1.0), shared[2], shared[2]],
+    ]
+    for table, rows in zip(silver_copies(lake, MIX), own):
+        table.append(frame(spark, MIX_READING, shared + rows).withColumns(date_parts("datetime")))
+    with patch.object(mirroring, "_key_states", wraps=mirroring._key_states) as compare_rows:
+        assert tuples(mirroring.compare_copies(lake, MIX)) == [(DAY, 0, 2, 2, 0)]
+    assert set(tuples(compare_rows.call_args.args[0], "zone")) == {("ES",), ("FR",)}
+
+
 @pytest.mark.parametrize("main_format", ["absent_format", "csv"])
 def test_an_unsupported_format_is_refused_and_not_swapped(spark, empty_dir, main_format):
     with pytest.raises(UnsupportedFormatError, match=main_format):
