@@ -10,6 +10,7 @@ from gridlake.functions.times import date_parts, epoch_hour, hour_start, utc_dat
 from gridlake.operators import history
 from gridlake.operators.conform import field_or_null
 from gridlake.operators.groups import distinct_dates
+from gridlake.operators.sizing import in_ranges
 from gridlake.runtime import materialize, releasing_scratch, run_together
 from gridlake.schemas import (
     BYTE,
@@ -33,6 +34,9 @@ from gridlake.sources.tables import Table
 
 UNITS_PER_MW = {"MW": 1, "kW": 1_000}
 
+# An entry becomes a row for each series, and those take several times its room.
+_FAN_OUT = 4
+
 _SERIES = ("zone", "datetime", "measure", "flow_zone")
 _HOURLY = struct(
     zone=STRING,
@@ -75,14 +79,18 @@ def resample(entries: DataFrame, signal: Signal) -> DataFrame:
 
     The last fetch that has entries in an hour supplies all of it, so fetches never blend. Of its
     entries with one time the last listed counts. `samples` is their number, and a series that one
-    of them lacks counts as zero there.
+    of them lacks counts as zero there. The result is clustered by date: entries are shuffled
+    once, before they become a row for each series.
     """
-    hour = Window.partitionBy("zone", "hour")
+    place = [*DATE_PARTS, "zone", "hour"]
+    hour = Window.partitionBy(*place)
     by_fetch = hour.orderBy(*map(F.desc, ("ingestion_timestamp", "arrival.file", "payload_id")))
     next_time = F.lead("datetime").over(hour.orderBy("datetime", "arrival.position"))
+    usable = entries.where("reason IS NULL AND datetime IS NOT NULL")
+    usable = usable.withColumns({"hour": epoch_hour("datetime"), **date_parts("datetime")})
     samples = (
-        entries.where("reason IS NULL AND datetime IS NOT NULL")
-        .withColumns({"hour": epoch_hour("datetime"), "payload_id": F.col("arrival.payload_id")})
+        in_ranges(usable, place, _FAN_OUT)
+        .withColumn("payload_id", F.col("arrival.payload_id"))
         .withColumn("fetch_rank", F.rank().over(by_fetch))
         .where("fetch_rank = 1")
         .withColumn("listed_again", next_time.eqNullSafe(F.col("datetime")))
@@ -94,9 +102,9 @@ def resample(entries: DataFrame, signal: Signal) -> DataFrame:
     mean = F.sum(F.col("value") / _units_per_mw()) / F.col("samples")
     return (
         values.where("value IS NOT NULL")
-        .groupBy(*_SERIES, "hour", "samples", "payload_id", "unit")
+        .groupBy(*DATE_PARTS, *_SERIES, "hour", "samples", "payload_id", "unit")
         .agg(mean.alias("power_mw"))
-        .withColumns({"source_unit": F.col("unit"), **date_parts("datetime")})
+        .withColumnRenamed("unit", "source_unit")
         .select(_HOURLY.names)
     )
 
@@ -109,7 +117,8 @@ def store_resampled(payloads: Mapping[Signal, DataFrame], lake: Lake) -> None:
         table, usable = hourly_table(lake, signal), entries.where("reason IS NULL")
         # A later fetch without values can leave a stored date with no rows at all.
         dates = distinct_dates(usable, utc_date("datetime")) if table.exists() else ()
-        table.replace(resample(entries, signal), dates, derived_from=payloads[signal])
+        means = resample(entries, signal)
+        table.replace(means, dates, derived_from=payloads[signal], clustered=True)
 
     def quarantine(signal: Signal, entries: DataFrame) -> None:
         unusable = materialize(history.malformed_entries(entries))

@@ -30,3 +30,13 @@ def test_a_task_gets_a_bounded_share_of_any_input(spark, odd_dir, monkeypatch, m
     monkeypatch.setattr(files, "total_bytes", lambda *_: megabytes * 2**20)
     (tasks,) = sized_shuffles(plan_of(sizing.in_groups(readings, ["zone"])))
     assert megabytes * 2**20 / tasks <= sizing.MAX_TASK_BYTES
+
+
+def test_resampling_shuffles_only_entries_and_by_their_size(checked_plan, written_plans):
+    checked_plan("hourly_resample")
+    hourly = [plan for plan in written_plans if "samples" in plan]
+    assert [(plan.count("Exchange range"), len(sized_shuffles(plan))) for plan in hourly] == [
+        (1, 2),
+        (1, 2),
+    ]
+    assert not any("REBALANCE" in plan for plan in hourly)
