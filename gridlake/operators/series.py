@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.times import epoch_hour, hour_start
 from gridlake.operators.groups import TASK_ROWS, split_by_size
+from gridlake.operators.sizing import in_groups, in_ranges
 
 BLOCK_HOURS = 28 * 24
 
+# Numbering episodes holds each row both in a hash table and in a sort.
+_EPISODE_FAN_OUT = 2
+
 
 def in_blocks(rows: DataFrame, lookback_hours: int) -> DataFrame:
     """Cut time into blocks of four weeks, each preceded by copies of the hours just before it.
@@ -85,7 +89,7 @@ def with_episodes(
     apart; only each range's first and last row then meet, to carry the count across the cuts.
     """
     small, large = split_by_size(rows, keys, task_rows)
-    whole_keys = small.repartition(*keys).distinct().withColumn("_state", state)
+    whole_keys = in_groups(small, keys, _EPISODE_FAN_OUT).distinct().withColumn("_state", state)
     numbered = _number_episodes(whole_keys, keys, order).drop("_state", "_place")
     if large is None:
         return numbered
@@ -95,7 +99,7 @@ def with_episodes(
 def _number_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column
 ) -> DataFrame:
-    ranges = rows.distinct().repartitionByRange(*keys, *order)
+    ranges = in_ranges(rows.distinct(), [*keys, *order])
     ranges = ranges.withColumns({"_state": state, "_range": F.spark_partition_id()})
     numbered = _number_episodes(ranges, [*keys, "_range"], order)
 

@@ -40,3 +40,8 @@ def test_resampling_shuffles_only_entries_and_by_their_size(checked_plan, writte
         (1, 2),
     ]
     assert not any("REBALANCE" in plan for plan in hourly)
+
+
+def test_revisions_are_numbered_by_more_tasks_than_cores(spark, checked_plan):
+    (tasks,) = sized_shuffles(checked_plan("mix_revision_history"))
+    assert tasks > spark.sparkContext.defaultParallelism
