@@ -1,7 +1,8 @@
 """Choosing the current version among the rows of a key.
 
-In every form, each task sends at most one row per key into the shuffle, so a key with very many
-versions does no harm. Null keys match each other, and rows that tie must be copies.
+Rows that are not grouped by key yet are thinned out before the shuffle, to one per key and task.
+Large tables of readings have too many keys for that and are shuffled first; a task then holds one
+row per key, however many versions it reads. Null keys match, and rows that tie must be copies.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.times import is_whole_hour
+from gridlake.operators.sizing import in_groups_if_large
 from gridlake.schemas import FLOWS, MIX
 
 
@@ -35,7 +37,7 @@ def summarize_versions(
 
 def current_mix(readings: DataFrame) -> DataFrame:
     """The last fetched generation reading of every zone and time."""
-    return _last_ingested(readings, MIX.key)
+    return _last_ingested(in_groups_if_large(readings, MIX.key), MIX.key)
 
 
 def current_flows(readings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from gridlake.functions.times import is_weekend, utc_date, utc_hour, utc_month
 from gridlake.operators.groups import join_back
 from gridlake.operators.latest import current_mix, located, on_the_hour
 from gridlake.operators.series import hour_runs
+from gridlake.operators.sizing import in_groups
 from gridlake.runtime import materialize
 from gridlake.schemas import FOSSIL_SOURCES, MIX, RENEWABLE_SOURCES, SOURCES
 from gridlake.sources.inputs import read_input
@@ -100,15 +101,22 @@ def measure_storage(mix_readings: DataFrame) -> DataFrame:
 
 
 def profile_hours(mix_readings: DataFrame) -> DataFrame:
-    """Statistics of each zone's sources by hour of the day, on weekdays and at weekends."""
-    values = current_mix(located(mix_readings)).select(
+    """Statistics of each zone's sources by hour of the day, on weekdays and at weekends.
+
+    The hours of a slot meet before they become a row for each source, so no task holds partial
+    statistics for the slots of others. The calendar bounds a slot's hours.
+    """
+    slot = ["zone", "day_type", "hour_of_day"]
+    hours = current_mix(located(mix_readings)).select(
         "zone",
-        per_source(mw=F.col),
+        *SOURCES,
         F.when(is_weekend("datetime"), "weekend").otherwise("weekday").alias("day_type"),
         utc_hour("datetime").alias("hour_of_day"),
     )
     return (
-        values.where("mw IS NOT NULL")
+        in_groups(hours, slot)
+        .select(*slot, per_source(mw=F.col))
+        .where("mw IS NOT NULL")
         .groupBy("zone", "source", "day_type", "hour_of_day")
         .agg(
             F.count("*").alias("readings"),

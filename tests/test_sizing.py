@@ -45,3 +45,9 @@ def test_resampling_shuffles_only_entries_and_by_their_size(checked_plan, writte
 def test_revisions_are_numbered_by_more_tasks_than_cores(spark, checked_plan):
     (tasks,) = sized_shuffles(checked_plan("mix_revision_history"))
     assert tasks > spark.sparkContext.defaultParallelism
+
+
+def test_a_profile_shuffles_hours_and_no_partial_statistics(checked_plan):
+    plan = checked_plan("hourly_generation_profile")
+    assert len(sized_shuffles(plan)) == plan.count("Exchange") == 2
+    assert "stddev" not in plan.partition("Exchange")[2]
