@@ -8,6 +8,7 @@ from gridlake.functions.documents import evaluated_once
 from gridlake.functions.times import date_parts, parse_instant, utc_date
 from gridlake.operators.conform import conform, field_or_null, type_at
 from gridlake.operators.latest import keep_latest
+from gridlake.operators.sizing import in_groups_if_large
 from gridlake.schemas import (
     DIRECTIONS,
     DOUBLE,
@@ -127,7 +128,8 @@ def versions(entries: DataFrame, signal: Signal) -> DataFrame:
 
 def last_fetched(rows: DataFrame, signal: Signal) -> DataFrame:
     """The winning version of every key, with Silver's partition columns."""
-    return keep_latest(rows, signal.key, FETCH_ORDER).withColumns(date_parts("datetime"))
+    by_hour = in_groups_if_large(rows, ["zone", "datetime"])
+    return keep_latest(by_hour, signal.key, FETCH_ORDER).withColumns(date_parts("datetime"))
 
 
 def flatten(payloads: DataFrame, signal: Signal, *, ordered: bool = False) -> DataFrame:

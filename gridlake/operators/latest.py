@@ -26,13 +26,24 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def summarize_versions(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    untouched: Column | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """Like `keep_latest`, with further columns that are aggregated over all of a key's versions."""
-    values = [f"`{name}`" for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    grouped = rows.groupBy(*key).agg(latest, *(v.alias(name) for name, v in aggregates.items()))
-    return grouped.select(*key, "_latest.*", *aggregates)
+    """Like `keep_latest`, with further columns that are aggregated over all of a key's versions.
+
+    A key for which the aggregate `untouched` is true keeps all its rows. The versions of a key
+    are sorted by one task, so thin out first those that may be very many.
+    """
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    versions = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stays = F.row_number().over(latest_first) == 1
+    if untouched is not None:
+        stays |= untouched.over(versions)
+    summaries = {name: value.over(versions) for name, value in aggregates.items()}
+    return rows.withColumns({**summaries, "_stays": stays}).where("_stays").drop("_stays")
 
 
 def current_mix(readings: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.times import date_parts, utc_date
 from gridlake.operators import history
-from gridlake.operators.groups import distinct_dates, with_keys_of, without_keys_of
+from gridlake.operators.groups import distinct_dates
 from gridlake.operators.latest import keep_latest, summarize_versions
-from gridlake.operators.sizing import in_ranges
+from gridlake.operators.sizing import in_groups, in_ranges
 from gridlake.operators.triage import require_none
 from gridlake.plans.defaults import NEW_YEAR
 from gridlake.runtime import materialize, releasing_scratch, run_together
@@ -98,23 +98,32 @@ def merge_into_silver(
 
 
 def _upsert(incoming: DataFrame, dates: list[date | None], lake: Lake, signal: Signal) -> None:
-    """Only the stored rows whose key comes in again are compared; the others are carried over."""
+    """Only the stored rows whose key comes in again are compared; the others are carried over.
+
+    One shuffle by zone and time serves to tell the two kinds apart and to find the winners.
+    """
     table, key = lake.silver_with_lineage(signal), signal.key
     if not dates or not table.exists():
         table.replace(incoming.withColumn("action", F.lit("inserted")))
         return
     stored = table.read_for_rewrite(dates)
-    rivals = with_keys_of(stored, incoming, key).withColumn("is_stored", F.lit(True))
-    both = rivals.unionByName(incoming.withColumn("is_stored", F.lit(False)), True)
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        incoming.withColumn("is_stored", F.lit(False)), True
+    )
     order = [*history.FETCH_ORDER, "is_stored"]
-    winners = summarize_versions(both, key, order, was_stored=F.max("is_stored"))
+    survivors = summarize_versions(
+        in_groups(both, ["zone", "datetime"]),
+        key,
+        order,
+        untouched=F.min("is_stored"),
+        was_stored=F.max("is_stored"),
+    )
     action = (
         F.when(F.col("is_stored"), F.col("action"))
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
-    merged = winners.withColumn("action", action).select(stored.columns)
-    table.rewrite(without_keys_of(stored, incoming, key).union(merged))
+    table.rewrite(survivors.withColumn("action", action))
 
 
 def as_silver(readings: DataFrame, signal: Signal) -> DataFrame:

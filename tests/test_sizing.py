@@ -5,9 +5,12 @@ import pytest
 from gridlake.catalog import named_queries
 from gridlake.definitions import sql_definition
 from gridlake.operators import sizing
+from gridlake.plans.etl.silver import append_readings, merge_into_silver
+from gridlake.schemas import FLOW_READING, FLOWS
 from gridlake.sources import files
 from gridlake.sources.inputs import read_input
 from tests.comparison import assert_same_table, plan_of, run_sql, sized_shuffles
+from tests.rows import flow_entry, flow_reading, frame, payload, tuples
 
 
 @pytest.fixture
@@ -51,3 +54,20 @@ def test_a_profile_shuffles_hours_and_no_partial_statistics(checked_plan):
     plan = checked_plan("hourly_generation_profile")
     assert len(sized_shuffles(plan)) == plan.count("Exchange") == 2
     assert "stddev" not in plan.partition("Exchange")[2]
+
+
+def test_a_merge_shuffles_once_to_compare_and_once_to_publish(checked_plan, written_plans):
+    checked_plan("silver_flows_upsert")
+    (merge,) = (plan for plan in written_plans if "is_stored" in plan)
+    (publish,) = (plan for plan in written_plans if "_staging" in plan)
+    for plan in (merge, publish):
+        assert len(sized_shuffles(plan)) == plan.count("Exchange") == 1
+
+
+def test_a_merge_carries_over_the_copies_of_keys_that_do_not_come_in(spark, lake):
+    stored = [flow_reading("FR", 0, 1, "import", other, 1.0) for other in ("DE", "ES")] * 2
+    append_readings(frame(spark, FLOW_READING, stored), lake, FLOWS)
+    fetched = [payload(1, "FR", 1, [flow_entry(0, {"DE": 2.0})])]
+    merge_into_silver(frame(spark, FLOWS.payload, fetched), lake, FLOWS)
+    merged = tuples(lake.silver_with_lineage(FLOWS).read(), "flow_zone", "power_mw", "action")
+    assert merged == [("DE", 2.0, "updated"), ("ES", 1.0, None), ("ES", 1.0, None)]
