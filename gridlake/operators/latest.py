@@ -48,7 +48,7 @@ def summarize_versions(
 
 def current_mix(readings: DataFrame) -> DataFrame:
     """The last fetched generation reading of every zone and time."""
-    return _last_ingested(in_groups_if_large(readings, MIX.key), MIX.key)
+    return _last_ingested(readings, MIX.key)
 
 
 def current_flows(readings: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _last_ingested(readings: DataFrame, key: Sequence[str]) -> DataFrame:
     """One aggregate per column, which needs no sort as long as the caller only uses numbers."""
     values = [name for name in readings.columns if name not in key]
     latest = [F.expr(f"max_by(`{name}`, ingestion_timestamp) AS `{name}`") for name in values]
-    return readings.groupBy(*key).agg(*latest)
+    return in_groups_if_large(readings, key).groupBy(*key).agg(*latest)
 
 
 def located(readings: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_a_merge_carries_over_the_copies_of_keys_that_do_not_come_in(spark, lake
     merge_into_silver(frame(spark, FLOWS.payload, fetched), lake, FLOWS)
     merged = tuples(lake.silver_with_lineage(FLOWS).read(), "flow_zone", "power_mw", "action")
     assert merged == [("DE", 2.0, "updated"), ("ES", 1.0, None), ("ES", 1.0, None)]
+
+
+def test_quantiles_hold_no_keys_in_the_tasks_that_scan(spark, odd_dir, request):
+    query, exact = named_queries()["flow_quantiles_approx"], ("zone", "readings", "max_mw")
+    expected = tuples(query(spark, odd_dir), *exact)
+    request.getfixturevalue("small_tasks")
+    rows = query(spark, odd_dir)
+    assert "Aggregate" not in plan_of(rows).rpartition("Exchange")[2]
+    assert tuples(rows, *exact) == expected
