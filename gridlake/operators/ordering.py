@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.energy import or_zero
 from gridlake.operators.groups import join_back
+from gridlake.operators.sizing import task_count
 
 _BANDS_PER_LOG_UNIT = 32
 
@@ -22,11 +23,12 @@ def write_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataFr
     Returns the stored rows with `row_no`, their place from 1. It is the size of all earlier
     files plus the row's index in its own, so numbering needs no further sort or shuffle.
     """
-    spark = rows.sparkSession
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
+    spark, tasks = rows.sparkSession, task_count(rows)
+    if not tasks and int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
         ordered = rows.orderBy(*order)
     else:
-        ordered = rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+        n_files = min(tasks or _MAX_ORDERED_FILES, _MAX_ORDERED_FILES)
+        ordered = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")

@@ -80,3 +80,10 @@ def test_quantiles_hold_no_keys_in_the_tasks_that_scan(spark, odd_dir, request):
     rows = query(spark, odd_dir)
     assert "Aggregate" not in plan_of(rows).rpartition("Exchange")[2]
     assert tuples(rows, *exact) == expected
+
+
+def test_a_large_export_is_sorted_by_more_tasks_than_cores(spark, checked_plan, written_plans):
+    checked_plan("flows_ordered_export")
+    (plan,) = written_plans
+    sorting, grouping = sized_shuffles(plan)
+    assert sorting == grouping > spark.sparkContext.defaultParallelism
