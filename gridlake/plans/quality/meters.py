@@ -9,6 +9,7 @@ from gridlake.operators.groups import TASK_ROWS, join_back, split_by_size
 from gridlake.operators.latest import current_mix, located, on_the_hour
 from gridlake.operators.ordering import split_medians
 from gridlake.operators.series import hour_runs, in_blocks, with_earlier
+from gridlake.operators.sizing import in_groups
 from gridlake.schemas import MIX, SOURCES
 from gridlake.sources.inputs import read_input
 
@@ -55,7 +56,7 @@ def find_outliers(
 
     peers = Window.partitionBy(*group)
     measured = (
-        values_of(current_mix(small).repartition("zone", "hour"))
+        values_of(in_groups(current_mix(small), ["zone", "hour"]))
         .withColumns({"median_mw": F.median(value).over(peers), "n": F.count("*").over(peers)})
         .withColumn("mad_mw", F.median(distance).over(peers))
     )

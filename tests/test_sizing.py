@@ -87,3 +87,8 @@ def test_a_large_export_is_sorted_by_more_tasks_than_cores(spark, checked_plan,
     (plan,) = written_plans
     sorting, grouping = sized_shuffles(plan)
     assert sorting == grouping > spark.sparkContext.defaultParallelism
+
+
+def test_medians_are_found_by_more_tasks_than_cores(spark, checked_plan):
+    medians, grouping = sized_shuffles(checked_plan("generation_outliers"))
+    assert medians == grouping > spark.sparkContext.defaultParallelism
